@@ -1,0 +1,96 @@
+"""Quoting for SQL text, and the bridge from SQL text to the DataFrame API."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+type Sql = str
+type Constant = str | int | float | Decimal | date | None
+
+
+def identifier(name: str) -> Sql:
+    """Quote a column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def identifiers(names: Iterable[str]) -> Sql:
+    """Quote column names and separate them with commas."""
+    return ", ".join(map(identifier, names))
+
+
+def literal(value: Constant) -> Sql:
+    """Write a Python value as an SQL constant."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case int():
+            return str(value)
+        case float():
+            return f"{value}D"
+        case Decimal():
+            return f"{value}BD"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+    raise TypeError(f"cannot write {value!r} as an SQL constant")
+
+
+def named(**columns: Sql) -> list[Column]:
+    """Named expressions for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in columns.items()]
+
+
+def derived(**columns: Sql) -> dict[str, Column]:
+    """Named expressions for ``withColumns``."""
+    return {name: F.expr(sql) for name, sql in columns.items()}
+
+
+def counts(**conditions: Sql) -> list[Column]:
+    """For ``agg``: the number of rows that meet each condition."""
+    return named(**{name: f"count_if({condition})" for name, condition in conditions.items()})
+
+
+def sums(*columns: str) -> list[Column]:
+    """For ``agg``: the sum of each column, under its own name."""
+    return named(**{name: f"sum({identifier(name)})" for name in columns})
+
+
+def indicator(condition: Sql) -> Sql:
+    """1 where the condition holds, 0 where it is false or null."""
+    return f"if({condition}, 1, 0)"
+
+
+def any_of(conditions: Iterable[Sql]) -> Sql:
+    """True where at least one condition holds; false if there are none."""
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def present(*columns: str) -> Sql:
+    """True where none of the columns is null."""
+    return "(" + " AND ".join(f"{identifier(name)} IS NOT NULL" for name in columns) + ")"
+
+
+def one_of(column: str, values: Iterable[Constant]) -> Sql:
+    """True where the column holds one of ``values``; null where it is null."""
+    return f"{identifier(column)} IN ({', '.join(map(literal, values))})"
+
+
+def outside(column: str, values: Iterable[Constant]) -> Sql:
+    """True where the column holds something other than ``values``; null where it is null."""
+    return f"(NOT {one_of(column, values)})"
+
+
+def first_match(labels: Mapping[str, Sql], otherwise: str | None = None) -> Sql:
+    """The first label whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in labels.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def rows_of(rows: Iterable[Mapping[str, Sql]]) -> Sql:
+    """A generator that turns each input row into ``rows``, whose keys name the new columns."""
+    fields = (", ".join(f"{literal(name)}, {sql}" for name, sql in row.items()) for row in rows)
+    return "inline(array(" + ", ".join(f"named_struct({field})" for field in fields) + "))"

@@ -1,0 +1,166 @@
+"""Parquet tables that take numbered batches exactly once, for incremental loads and streaming sinks.
+
+Each batch goes to a folder of its own and counts only once an empty marker file names that folder. A stop
+at any moment therefore leaves the table as it was before or after the batch, never in between, and
+writing a batch that is already marked does nothing. A table has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+from epispark.functions.expressions import Sql, derived, identifier, named, sums
+from epispark.operators.keys import by_key, keep_first, null_safe_join
+from epispark.operators.shapes import empty_table
+from epispark.schemas import WHOLE
+from epispark.sources import filesystem
+
+BATCH = "_batch"
+
+
+class AppendTable:
+    """A table to which every batch adds rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.columns = list(declared.names)
+        self._stored_schema = StructType([*declared.fields, StructField(BATCH, WHOLE)])
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches that are done, in order."""
+        return list(self._marked("batch"))
+
+    def next_batch(self) -> int:
+        """The number that follows the last batch done."""
+        return max(self.batches(), default=-1) + 1
+
+    def write(self, batch: int, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Store ``rows`` as the given batch unless that is done. ``note`` is a little state kept with it."""
+        done = self.batches()
+        if batch in done:
+            return
+        if done and batch < done[-1]:
+            raise ValueError(f"batch {batch} cannot follow batch {done[-1]} in {self.path}")
+        numbered = rows.selectExpr(*map(identifier, self.columns), f"{batch}L AS {BATCH}")
+        self._publish("batch", batch, numbered, note)
+
+    def last_note(self, before: int) -> dict[str, Any]:
+        """The note of the last batch ahead of the given one; empty if there is no such batch."""
+        folders = list(self._marked("batch", before).values())
+        return json.loads(filesystem.read_file(self.spark, f"{folders[-1]}/_note.json")) if folders else {}
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ahead of a batch."""
+        return self.history(before).drop(BATCH)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._scan([self._marked("batch")[batch]]).drop(BATCH)
+
+    def history(self, before: int | None = None) -> DataFrame:
+        """The stored rows, each with the number of its batch in ``_batch``."""
+        return self._scan(list(self._marked("batch", before).values()))
+
+    def _marked(self, kind: str, before: int | None = None) -> dict[int, str]:
+        folders = {}
+        for name in filesystem.list_names(self.spark, f"{self.path}/_done/{kind}"):
+            number = int(name.split("-")[1])
+            if before is None or number < before:
+                folders.setdefault(number, f"{self.path}/{name}")
+        return dict(sorted(folders.items()))
+
+    def _publish(self, kind: str, number: int, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        name = f"{kind}-{number:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{name}")
+        if note is not None:
+            filesystem.create_file(self.spark, f"{self.path}/{name}/_note.json", json.dumps(note))
+        filesystem.create_file(self.spark, f"{self.path}/_done/{kind}/{name}")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key, into which batches are upserted.
+
+    Of a key's rows the first by ``precedence`` holds, by default that of the latest batch. A batch writes
+    only its own rows, and reading merges them over the last snapshot. A new snapshot is taken every
+    ``snapshot_every`` batches, which keeps that merge short without rewriting the table for each batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        precedence: Sql = f"{BATCH} DESC",
+        snapshot_every: int = 16,
+    ):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self._precedence = f"{precedence}, {BATCH}"
+        self._snapshot_every = snapshot_every
+
+    def write(self, batch: int, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Upsert ``rows``, which hold each key at most once, unless the batch is done."""
+        super().write(batch, rows, note)
+        _, recent = self._live_folders()
+        if len(recent) >= self._snapshot_every:
+            self.snapshot()
+
+    def add(self, batch: int, amounts: DataFrame) -> None:
+        """Upsert the stored counts plus ``amounts``, which hold each key at most once."""
+        stored = self._current(null_safe_join(self.history(before=batch), amounts, self.key, "left_semi"))
+        counters = [name for name in self.columns if name not in self.key]
+        both = stored.drop(BATCH).unionByName(amounts)
+        self.write(batch, both.groupBy(*self.key).agg(*sums(*counters)))
+
+    def snapshot(self) -> str:
+        """Merge all batches into one plain Parquet folder, unless that is done, and return the folder."""
+        snapshots, recent = self._live_folders()
+        if not snapshots and not recent:
+            raise ValueError(f"{self.path} has no batches yet")
+        if recent:
+            self._publish("snapshot", self.batches()[-1], self._current(self.history()))
+            snapshots, _ = self._live_folders()
+        return snapshots[0]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """One row per key, as the table is now or as it was ahead of a batch."""
+        snapshots, recent = self._live_folders(before)
+        rows = self._scan(snapshots + recent)
+        return (self._current(rows) if len(snapshots + recent) > 1 else rows).drop(BATCH)
+
+    def history(self, before: int | None = None) -> DataFrame:
+        """The rows of the last snapshot and of the batches since, outdated ones included."""
+        snapshots, recent = self._live_folders(before)
+        return self._scan(snapshots + recent)
+
+    def changes(self, batch: int) -> DataFrame:
+        """What a batch changed: rows it put in place with ``sign`` 1, and rows it displaced with -1."""
+        offered = self.read_batch(batch).withColumns(derived(**{BATCH: f"{batch}L"}))
+        rivals = null_safe_join(self.history(before=batch), offered, self.key, "left_semi")
+        ranking = f"({by_key(self.key)} ORDER BY {self._precedence})"
+        sign = f"""CASE
+            WHEN row_number() OVER {ranking} = 1 AND {BATCH} = {batch} THEN 1
+            WHEN row_number() OVER {ranking} = 2 AND lag({BATCH}) OVER {ranking} = {batch} THEN -1
+        END"""
+        return offered.unionByName(rivals).select(*self.columns, *named(sign=sign)).where("sign IS NOT NULL")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.key, self._precedence)
+
+    def _live_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        snapshots = self._marked("snapshot", before)
+        covered = max(snapshots, default=-1)
+        recent = [folder for number, folder in self._marked("batch", before).items() if number > covered]
+        return list(snapshots.values())[-1:], recent
