@@ -27,7 +27,8 @@ UNKNOWN_CODES = {
 
 # The case codes that published figures depend on.
 CRITICAL_CASE_CODES = {
-    field: VALID_CODES[CASES][field] for field in ("sex", "hospitalized", "icu_admission", "died", "case_status")
+    field: VALID_CODES[CASES][field]
+    for field in ("sex", "hospitalized", "icu_admission", "died", "case_status")
 }
 
 # Age groups, each with the age in years at which it begins.
@@ -42,10 +43,18 @@ ORDERED_DATES = {CASES: ("onset_date", "report_date"), LAB_RESULTS: ("collection
 # An investigation should be closed within this many days of the report.
 CLOSURE_TARGET_DAYS = 21
 
+# A field draws a warning, then an alert, when more than these percentages of its values are missing.
+MISSING_WARNING_PCT = 10
+MISSING_ALERT_PCT = 20
+
+# The columns that identify one local series of case counts.
+SERIES = ("jurisdiction_id", "disease_name")
+
 CONFIRMED = "case_status = 'Confirmed'"
 HOSPITALIZED = "hospitalized = 'Y'"
 IN_INTENSIVE_CARE = "icu_admission = 'Y'"
 DIED = "died = 'Y'"
+OUTBREAK_ASSOCIATED = "outbreak_associated = 'Y'"
 INVESTIGATION_CLOSED = "investigation_status IN ('Complete', 'Closed')"
 INVESTIGATION_OPEN = "investigation_status IN ('Open', 'In Progress')"
 

@@ -1,6 +1 @@
-"""Column expressions, written as Spark SQL text.
-
-Each function takes column names or SQL expressions and returns an SQL expression, so they nest freely and
-serve ``selectExpr``, ``where`` and ``spark.sql`` alike. None runs Python on the executors, and none depends
-on the session's time zone or ANSI mode.
-"""
+"""Column expressions. None runs Python on the executors or depends on the session's time zone."""

@@ -4,33 +4,51 @@ Spark's ``from_csv`` guesses its way past stray and unclosed quotes and hides th
 cannot tell a damaged line from a sound one. These expressions can.
 """
 
-from epispark.functions.expressions import Sql
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from epispark.functions.columns import ColumnOrName, column
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INTEGER = r"-?\d++"
+_NUMBER = rf"(?:{_INTEGER}(?:\.\d++)?)"
+_NUMBER_FIELD = rf'(?:"{_NUMBER}?"|{_NUMBER}?)'
+
+
+def record_fields(line: ColumnOrName) -> Column:
+    """The line's fields without their quoting, empty ones as null; null if a quote is stray or unclosed."""
+    line = column(line)
+    as_written = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+    )
+    return F.transform(as_written, _field_value)
+
+
+def _field_value(text: Column) -> Column:
+    unquoted = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.isin("", '""'), None).when(text.startswith('"'), unquoted).otherwise(text)
 
 
-def record_fields(line: Sql) -> Sql:
-    """The line's fields without their quoting; null if it has a stray or unclosed quote."""
-    as_written = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
-    unquote = """f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {line} RLIKE r'{_RECORD}' THEN transform({as_written}, {unquote})
-    END"""
+def fits_layout(line: ColumnOrName, numeric: Iterable[bool]) -> Column:
+    """True for a sound record with one field per flag, where each flagged field is a number or empty."""
+    layout = ",".join(_NUMBER_FIELD if is_numeric else _FIELD for is_numeric in numeric)
+    return column(line).rlike(rf"\A{layout}\z")
 
 
-def is_integer(text: Sql) -> Sql:
+def is_integer(text: ColumnOrName) -> Column:
     """True for ASCII digits with an optional minus."""
-    return rf"{text} RLIKE r'\A-?\d+\z'"
+    return column(text).rlike(rf"\A{_INTEGER}\z")
 
 
-def is_number(text: Sql) -> Sql:
+def is_number(text: ColumnOrName) -> Column:
     """True for an integer, optionally followed by a point and digits."""
-    return rf"{text} RLIKE r'\A-?\d+(?:\.\d+)?\z'"
+    return column(text).rlike(rf"\A{_NUMBER}\z")
 
 
-def strict_number(text: Sql) -> Sql:
+def strict_number(text: ColumnOrName) -> Column:
     """The number, if the text is plainly one; null for 'NaN', '1e3', ' 7' and other things a cast takes."""
-    return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS DOUBLE) END"
+    return F.when(is_number(text), column(text).try_cast("double"))

@@ -1,11 +1,18 @@
 """Reading days from text, and the epidemiological calendar: ISO weeks, which start on Monday."""
 
-from epispark.functions.expressions import Sql
+from typing import Literal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from epispark.functions.columns import ColumnOrName, column
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+YearBasis = Literal["iso", "calendar"]
+
 _YEAR = r"((?!0000)\d{4})"
 _ISO_DAY = rf"\A{_YEAR}-\d\d-\d\d\z"
 
@@ -19,54 +26,71 @@ _DAY_STYLES = {
 }
 
 
-def strict_date(text: Sql) -> Sql:
+def written_as_iso(text: ColumnOrName) -> Column:
+    """True where the text has the shape yyyy-MM-dd, whether or not there is such a day."""
+    return column(text).rlike(_ISO_DAY)
+
+
+def strict_date(text: ColumnOrName) -> Column:
     """The day, if the text is a real day written exactly yyyy-MM-dd; otherwise null.
 
     A cast alone would also accept '2022-06', '44562' and stray spaces.
     """
-    return f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS DATE) END"
+    text = column(text)
+    return F.when(written_as_iso(text), text.try_cast("date"))
 
 
-def lenient_date(text: Sql) -> Sql:
+def lenient_date(text: ColumnOrName) -> Column:
     """The day, if the text without outer spaces is a real day in one of the known styles; otherwise null."""
-    rewrites = " ".join(
-        f"WHEN trim({text}) RLIKE r'{style}' THEN regexp_replace(trim({text}), r'{style}', '{order}')"
-        for style, order in _DAY_STYLES.items()
-    )
-    return f"try_cast(CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN {text} {rewrites} END AS DATE)"
+    text = column(text)
+    trimmed = F.trim(text)
+    rewritten = F.when(written_as_iso(text), text)
+    for style, order in _DAY_STYLES.items():
+        rewritten = rewritten.when(trimmed.rlike(style), F.regexp_replace(trimmed, style, order))
+    return rewritten.try_cast("date")
 
 
-def week_start(day: Sql) -> Sql:
+def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before the day."""
-    return f"trunc({day}, 'week')"
+    return F.trunc(day, "week")
 
 
-def week_end(day: Sql) -> Sql:
+def week_end(day: ColumnOrName) -> Column:
     """The Sunday on or after the day."""
-    return f"date_add({week_start(day)}, 6)"
+    return F.date_add(week_start(day), 6)
 
 
-def weeks_between(earlier: Sql, later: Sql) -> Sql:
+def weeks_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The number of weeks from the week of one day to the week of another."""
-    return f"CAST(datediff({week_start(later)}, {week_start(earlier)}) DIV 7 AS INT)"
+    return (F.datediff(week_start(later), week_start(earlier)) / 7).cast("int")
 
 
-def iso_year(day: Sql) -> Sql:
-    """The year that the day's ISO week belongs to: 2021 for 1 January 2022."""
-    return f"extract(YEAROFWEEK FROM {day})"
+def days_from(first: ColumnOrName, last: ColumnOrName, step: int = 1) -> Column:
+    """An array of every ``step``-th day from ``first`` up to ``last``, which must not be earlier."""
+    return F.sequence(first, last, F.expr(f"INTERVAL {step:d} DAYS"))
 
 
-def week_label(day: Sql) -> Sql:
-    """ISO year and week, like '2022-W04'."""
-    year, week = f"CAST({iso_year(day)} AS STRING)", f"CAST(weekofyear({day}) AS STRING)"
-    return f"concat(lpad({year}, 4, '0'), '-W', lpad({week}, 2, '0'))"
+def iso_year(day: ColumnOrName) -> Column:
+    """The year that the day's ISO week belongs to: 2021 for 1 January 2022."""
+    return F.extract(F.lit("YEAROFWEEK"), day)
+
 
+def epi_week(day: ColumnOrName, year_basis: YearBasis = "iso") -> dict[str, Column]:
+    """The year, ISO week number and label (like '2022-W04') of a day, by column name.
 
-def epi_week(day: Sql) -> dict[str, Sql]:
-    """The two columns that identify the day's epidemiological week."""
-    return {"epi_year": iso_year(day), "epi_week_num": f"weekofyear({day})"}
+    On the calendar basis 1 January 2022 lies in week 52 of 2022 instead of 2021.
+    """
+    day = column(day)
+    year, week = {"iso": iso_year, "calendar": F.year}[year_basis](day), F.weekofyear(day)
+    label = F.concat(F.lpad(year, 4, "0"), F.lit("-W"), F.lpad(week, 2, "0"))
+    return {"epi_year": year, "epi_week_num": week, "epi_week_label": label}
 
 
-def utc_day(instant: Sql) -> Sql:
+def utc_day(instant: ColumnOrName) -> Column:
     """The day in UTC on which a timestamp falls."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / {SECONDS_PER_DAY}) AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The timestamp at which a day begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)

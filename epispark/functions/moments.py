@@ -6,43 +6,42 @@ raise or miss an alert by chance. Comparing squares of whole numbers settles tho
 
 from dataclasses import dataclass
 
-from epispark.functions.expressions import Sql, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from epispark.functions.columns import ColumnOrName, column
 
-def square(count: Sql) -> Sql:
+
+def square(count: ColumnOrName) -> Column:
     """The square of a count, in a type that cannot overflow."""
-    return f"(CAST({count} AS DECIMAL(19, 0)) * CAST({count} AS DECIMAL(19, 0)))"
+    exact = column(count).cast("decimal(19, 0)")
+    return exact * exact
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Moments:
     """A set of counts, known by how many they are, their sum and the sum of their squares."""
 
-    n: Sql
-    total: Sql
-    squares: Sql
+    n: Column
+    total: Column
+    squares: Column
 
-    @property
-    def mean(self) -> Sql:
+    def mean(self) -> Column:
         """Their mean."""
-        return f"try_divide({self.total}, {self.n})"
+        return F.try_divide(self.total, self.n)
 
-    @property
-    def deviation(self) -> Sql:
+    def deviation(self) -> Column:
         """Their sample standard deviation; null for a single count."""
-        return f"sqrt(try_divide({self._scatter}, 1D * {self.n} * ({self.n} - 1)))"
+        return F.sqrt(F.try_divide(self._scatter(), self.n * (self.n - 1.0)))
 
-    def exceeded_by(self, count: Sql, deviations: float, min_deviation: float = 0) -> Sql:
+    def exceeded_by(self, count: ColumnOrName, deviations: float, min_deviation: float = 0) -> Column:
         """True where ``count`` is strictly above their mean plus so many standard deviations."""
         if deviations < 0:
             raise ValueError("the number of deviations must not be negative")
-        excess = f"(1D * {self.n} * {count} - {self.total})"
-        return (
-            f"({excess} > {literal(float(deviations * min_deviation))} * {self.n}"
-            f" AND {excess} * {excess} * ({self.n} - 1)"
-            f" > {literal(float(deviations**2))} * {self.n} * {self._scatter})"
-        )
-
-    @property
-    def _scatter(self) -> Sql:
-        return f"CAST({self.n} * {self.squares} - {square(self.total)} AS DOUBLE)"
+        n = self.n.cast("double")
+        excess = n * column(count) - self.total
+        above_floor = excess > n * (deviations * min_deviation)
+        return above_floor & (excess * excess * (n - 1) > n * deviations**2 * self._scatter())
+
+    def _scatter(self) -> Column:
+        return (self.n * self.squares - square(self.total)).cast("double")

@@ -1,35 +1,40 @@
 """Rates and means as they are published: null for an empty denominator, halves rounded away from zero."""
 
-from epispark.functions.expressions import Sql
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+from epispark.functions.columns import ColumnOrName, column
 
 # Digits beyond these only reflect the order in which a floating-point sum was taken.
 _RELIABLE_DECIMALS = 10
 
 
-def ratio(part: Sql, whole: Sql, decimals: int | None = None, per: int = 1) -> Sql:
+def ratio(part: ColumnOrName, whole: ColumnOrName, decimals: int | None = None, per: int = 1) -> Column:
     """``part`` per ``per`` units of ``whole``.
 
     Multiplying first leaves a single division, so a quotient that lies exactly on a half is seen as one.
     """
-    quotient = f"try_divide({per}D * ({part}), {whole})"
-    return quotient if decimals is None else f"round({quotient}, {decimals})"
+    quotient = F.try_divide(column(part) * float(per), whole)
+    return quotient if decimals is None else F.round(quotient, decimals)
 
 
-def percent(part: Sql, whole: Sql, decimals: int | None = None) -> Sql:
+def percent(part: ColumnOrName, whole: ColumnOrName, decimals: int | None = None) -> Column:
     """``part`` as a percentage of ``whole``."""
     return ratio(part, whole, decimals, per=100)
 
 
-def per_100k(cases: Sql, population: Sql, decimals: int | None = None) -> Sql:
+def per_100k(cases: ColumnOrName, population: ColumnOrName, decimals: int | None = None) -> Column:
     """Cases per 100,000 residents."""
     return ratio(cases, population, decimals, per=100_000)
 
 
-def share_within(count: Sql, group: Sql, decimals: int | None = None) -> Sql:
+def share_within(count: str, group: Sequence[str], decimals: int | None = None) -> Column:
     """On aggregated rows: ``count`` as a percentage of its sum over the rows of the same ``group``."""
-    return percent(count, f"sum({count}) OVER (PARTITION BY {group})", decimals)
+    return percent(count, F.sum(count).over(Window.partitionBy(*group)), decimals)
 
 
-def rounded_mean(value: Sql, decimals: int = 1) -> Sql:
-    """The mean of the non-null values, rounded the same way however the rows are partitioned."""
-    return f"round(round(avg({value}), {_RELIABLE_DECIMALS}), {decimals})"
+def rounded_mean(value: ColumnOrName, decimals: int = 1) -> Column:
+    """For ``agg``: the mean of the non-null values, rounded alike however the rows are partitioned."""
+    return F.round(F.round(F.avg(value), _RELIABLE_DECIMALS), decimals)

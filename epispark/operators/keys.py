@@ -1,44 +1,51 @@
-"""Deduplicating and joining by key.
-
-Spark sorts by the first eight bytes of a key and compares whole rows only on a tie. Record ids such as
-'CS-0000012345' all begin alike, so every comparison is such a tie. Leading with a hash of the key avoids
-that and about halves the time of windows and sort-merge joins. The key itself always follows the hash, so
-collisions change nothing.
-"""
+"""Deduplicating and joining by key."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epispark.functions.expressions import Sql, identifier, identifiers
+from epispark.functions.columns import ColumnOrName
+
+FILE_ORDER = ("row_no",)
+ARRIVAL_ORDER = ("received_at", "row_no")
+
 
-FILE_ORDER = "row_no"
-ARRIVAL_ORDER = "received_at, row_no"
-LATEST_FIRST = "received_at DESC, row_no DESC"
+def latest_first() -> list[Column]:
+    """The reverse of the order of arrival."""
+    return [F.desc(name) for name in ARRIVAL_ORDER]
 
 
-def key_hash(key: Sequence[str]) -> Sql:
-    """A 64-bit hash of the key columns. It is never null."""
-    return f"xxhash64({identifiers(key)})"
+def hash_first(key: Sequence[str]) -> list[ColumnOrName]:
+    """The key, led by its hash, for groupings that Spark carries out by sorting.
+
+    Spark sorts by the first eight bytes of a key and compares whole rows only on a tie. Record ids such as
+    'CS-0000012345' all begin alike, so without the hash every comparison is such a tie. The key itself
+    follows the hash, so collisions change nothing.
+    """
+    return [F.xxhash64(*key), *key]
 
 
-def by_key(key: Sequence[str]) -> Sql:
-    """The clause that partitions a window by key."""
-    return f"PARTITION BY {key_hash(key)}, {identifiers(key)}"
+def by_key(key: Sequence[str]) -> WindowSpec:
+    """A window over the rows of each key."""
+    return Window.partitionBy(*hash_first(key))
 
 
-def keep_top(rows: DataFrame, key: Sequence[str], order: Sql, n: int, rank: str) -> DataFrame:
+def keep_top(
+    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], n: int, rank: str
+) -> DataFrame:
     """The first ``n`` rows of each key, numbered in the column ``rank``.
 
     Spark plans this as a group limit on both sides of the shuffle: every input partition passes on at most
     ``n`` rows per key, so even a key that holds most of the table never gathers in one task.
     """
-    ranked = rows.selectExpr("*", f"row_number() OVER ({by_key(key)} ORDER BY {order}) AS {rank}")
-    return ranked.where(f"{rank} <= {n:d}")
+    ranked = rows.withColumn(rank, F.row_number().over(by_key(key).orderBy(*order)))
+    return ranked.where(F.col(rank) <= n)
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sql = FILE_ORDER) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName] = FILE_ORDER) -> DataFrame:
     """The first row of each key, chosen before the shuffle as in ``keep_top``. Null keys count as equal."""
     return keep_top(rows, key, order, 1, "_occurrence").drop("_occurrence")
 
@@ -46,6 +53,5 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sql = FILE_ORDER) ->
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, with null equal to null. The result has the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}
-    equal = [f"{identifier(name)} <=> {identifier(other)}" for name, other in renamed.items()]
-    condition = " AND ".join([f"{key_hash(key)} = {key_hash(list(renamed.values()))}", *equal])
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    equal = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

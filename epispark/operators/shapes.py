@@ -1,13 +1,15 @@
 """Small reshaping steps that many reports share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epispark.functions.expressions import Sql, counts, derived, identifier, literal, rows_of
+from epispark.functions.columns import Condition, holds, named, row_count, sums
 from epispark.functions.rates import percent
 from epispark.sources.workspace import checkpoint
 
@@ -17,57 +19,63 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda united, table: united.unionByName(table), tables)
 
 
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows with constant text columns in front, to tell them apart after a union."""
+    return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the planner knows to be empty."""
-    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {identifier(field.name)}" for field in schema)
-    return spark.range(1).selectExpr(*columns).limit(0)
+    """A table without rows, which the optimizer knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def overall(rows: DataFrame, aggregate: Sql) -> Column:
+def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over a whole table, as a value that the rows of any table can use."""
-    return rows.agg(F.expr(aggregate)).scalar()
+    return rows.agg(aggregate).scalar()
 
 
 def with_share_of_total(groups: DataFrame, count: str, name: str, decimals: int | None = None) -> DataFrame:
     """Add each group's ``count`` as a percentage of the grand total, without gathering the groups."""
     computed = checkpoint(groups)
-    return (
-        computed.withColumn("_total", overall(computed, f"sum({count})"))
-        .withColumns(derived(**{name: percent(count, "_total", decimals)}))
-        .drop("_total")
-    )
+    return computed.withColumn(name, percent(count, overall(computed, F.sum(count)), decimals))
+
 
+def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, with the sums of all other columns."""
+    return rows.groupBy(*key).agg(*sums(*(name for name in rows.columns if name not in key)))
 
-def count_conditions(rows: DataFrame, conditions: Iterable[tuple[Mapping[str, str], Sql]]) -> DataFrame:
+
+def count_conditions(
+    rows: DataFrame, labels: Sequence[str], conditions: Mapping[tuple[str, ...], Condition]
+) -> DataFrame:
     """Count any number of conditions in one scan.
 
-    Each condition comes with labels, as column name and text. It gives one row with those labels,
-    ``matching_rows`` and ``total_rows``.
+    Each gives one row: its key in the columns ``labels``, then ``matching_rows`` and ``total_rows``.
     """
-    counters = {f"_matches_{position}": entry for position, entry in enumerate(conditions)}
-    totals = rows.agg(*counts(_total="true", **{name: condition for name, (_, condition) in counters.items()}))
-    return totals.selectExpr(
-        rows_of(
-            {column: literal(text) for column, text in labels.items()}
-            | {"matching_rows": name, "total_rows": "_total"}
-            for name, (labels, _) in counters.items()
-        )
+    matches = F.array(*(F.count_if(holds(condition)) for condition in conditions.values()))
+    keys = {label: F.lit([key[place] for key in conditions]) for place, label in enumerate(labels)}
+    return (
+        rows.agg(matches.cast("array<bigint>").alias("matching_rows"), row_count("total_rows"))
+        .withColumns({label: texts.cast("array<string>") for label, texts in keys.items()})
+        .select(F.inline(F.arrays_zip(*labels, "matching_rows")), "total_rows")
     )
 
 
+def listing(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few Python rows, such as a run's manifest, as a table that is read without starting Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), declared) if records else empty_table(spark, declared)
+
+
 def schema_listing(rows: DataFrame) -> DataFrame:
     """The position, name, type and nullability of each column."""
-    return rows.sparkSession.range(1, numPartitions=1).selectExpr(
-        rows_of(
-            {
-                "column_position": literal(position),
-                "column_name": literal(field.name),
-                "data_type": literal(field.dataType.simpleString()),
-                "nullable": literal(field.nullable),
-            }
-            for position, field in enumerate(rows.schema, start=1)
-        )
+    columns = (
+        (position, field.name, field.dataType.simpleString(), field.nullable)
+        for position, field in enumerate(rows.schema, start=1)
     )
+    layout = "column_position int, column_name string, data_type string, nullable boolean"
+    return listing(rows.sparkSession, columns, layout)
 
 
 def preview(rows: DataFrame, order_by: str, n: int = 5) -> DataFrame:

@@ -1,32 +1,35 @@
-"""Joins and running totals that stay balanced when one key holds a large share of the rows.
+"""Joins and windows that stay balanced when one key holds a large share of the rows.
 
 Two session settings tune them. Both affect only how the work is spread, never the result.
 
 ``spark.epispark.hotKeyRows``
     A key with more rows than this is split across tasks.
 ``spark.epispark.broadcastBytes``
-    A lookup table measured at no more than this is broadcast.
+    A lookup list measured at no more than this is broadcast.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.expressions import Sql, derived, identifier, identifiers, named
-from epispark.operators.keys import key_hash, null_safe_join
+from epispark.functions.columns import ColumnOrName, named
+from epispark.operators.keys import by_key, null_safe_join
+from epispark.sources.workspace import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.epispark.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.epispark.broadcastBytes"
 _DEFAULTS = {HOT_KEY_ROWS_SETTING: 100_000, BROADCAST_BYTES_SETTING: 32 * 1024 * 1024}
 
-# A key outside the thousand largest holds under 0.1% of the rows and takes the ordinary route.
-_MAX_HOT_KEYS = 1_000
-_MAX_PIECES = 10_000
+# A key outside the ten thousand largest holds under 0.01% of the rows and takes the ordinary route.
+_MAX_HOT_KEYS = 10_000
 _PROBE_ROWS_PER_HOT_KEY = 100
-_BYTES_PER_FIELD = 8
+# Pieces land in tasks by hash, so it takes several per core to keep the cores evenly busy.
+_PIECES_PER_CORE = 4
+
+Route = Callable[[DataFrame], DataFrame]
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -35,128 +38,156 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that need splitting: a condition that selects their rows, and into how many pieces."""
+    """The keys with too many rows for one task, known by their hashes. False if there are none."""
 
-    condition: Sql = "false"
-    pieces: int = 1
+    hashes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
-        return self.pieces > 1
+        return bool(self.hashes)
+
+    def include(self, key: Sequence[str]) -> Column:
+        """True where the key columns hold a hot key; never null."""
+        return F.xxhash64(*key).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Probe for the keys with too many rows for one task.
+def find_hot_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.inf) -> HotKeys:
+    """Probe for hot keys, unless ``max_rows``, a known bound on the rows of any key, rules them out.
 
-    The probe only routes rows: a key that it misjudges is still processed in full, the other way.
+    The probe only routes rows: a key that it misjudges is still processed in full, the other way. So it may
+    also run on a cheaper stand-in, such as the raw table from which the rows are derived.
     """
     limit = _setting(rows, HOT_KEY_ROWS_SETTING)
+    if max_rows <= limit:
+        return HotKeys()
     fraction = min(1.0, _PROBE_ROWS_PER_HOT_KEY / limit)
     largest = (
-        rows.select(*named(hash=key_hash([key])))
+        rows.select(*key)
         .sample(fraction, seed=0)
-        .groupBy("hash")
-        .agg(*named(size=f"count(*) / {fraction}D"))
-        .where(f"size > {limit}")
-        .orderBy(F.desc("size"))
+        .groupBy(F.xxhash64(*key).alias("hash"))
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    if not largest:
-        return HotKeys()
-    hashes = ", ".join(f"{row.hash}L" for row in largest)
-    return HotKeys(f"{key_hash([key])} IN ({hashes})", min(math.ceil(largest[0].size / limit), _MAX_PIECES))
+    return HotKeys(tuple(row.hash for row in largest))
 
 
-def total_bytes(columns: Sequence[str]) -> Sql:
-    """An aggregate that measures about how much memory the rows take."""
-    lengths = " + ".join(f"coalesce(octet_length(CAST({identifier(name)} AS STRING)), 0)" for name in columns)
-    return f"coalesce(sum({_BYTES_PER_FIELD * len(columns)}L + {lengths}), 0)"
+def pieces_per_hot_key(spark: SparkSession) -> int:
+    """Into how many pieces a join splits a hot key on this cluster."""
+    return _PIECES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", lookup_bytes: int | None = None
+def route_by_size(
+    rows: DataFrame, key: Sequence[str], ordinary: Route, split: Route, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key: by broadcast if that is small, otherwise salted.
+    """Apply ``split`` to the rows of hot keys and ``ordinary``, which must agree with it, to the rest.
 
-    ``lookup`` is measured first unless ``lookup_bytes`` bounds its size, and ``rows`` may be probed for hot
-    keys, so both should be cheap to read twice.
+    Without ``hot`` the rows are probed first, so they should be cheap to read more than once.
     """
-    if lookup_bytes is None:
-        lookup_bytes = lookup.agg(F.expr(total_bytes(lookup.columns))).first()[0]
-    if lookup_bytes <= _setting(rows, BROADCAST_BYTES_SETTING):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, [key], how, hot_left=find_hot_keys(rows, key))
+    hot = find_hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return ordinary(rows)
+    is_hot = hot.include(key)
+    return ordinary(rows.where(~is_hot)).unionByName(split(rows.where(is_hot)))
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
     how: str = "inner",
-    hot_left: HotKeys = HotKeys(),
-    hot_right: HotKeys = HotKeys(),
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join on equal keys, dealing a hot key's rows out over many tasks and copying its partners to each.
+    """Join ``rows`` to a table with one row per key, with any join that preserves only the left side.
 
-    Supports inner and left joins, including semi and anti; hot keys on the right only in an inner join.
+    A hot key's rows are dealt out over many tasks by their value of ``spread_by``, which should vary among
+    them, and its one partner is copied to each task. The deal is the same when a task is retried.
     """
-    if how != "inner" and (hot_right or not how.startswith("left")):
+    if how != "inner" and not how.startswith("left"):
         raise ValueError(f"copying rows would change the result of a {how} join")
-    if any(left.schema[name].dataType.simpleString() != right.schema[name].dataType.simpleString() for name in key):
-        raise TypeError(f"both sides must have the same types in {key}")
+    hot = find_hot_keys(rows, [key]) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    pieces = pieces_per_hot_key(rows.sparkSession)
+    is_hot = hot.include([key])
+    dealt = rows.withColumn("_piece", F.when(is_hot, F.pmod(F.hash(spread_by), pieces)).otherwise(0))
+    all_pieces = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
+    return dealt.join(lookup.withColumn("_piece", F.explode(all_pieces)), [key, "_piece"], how).drop("_piece")
+
+
+def join_list(rows: DataFrame, listed: DataFrame, key: str, how: str, *, spread_by: str) -> DataFrame:
+    """Join ``rows`` to a maintained list: by broadcast if it measures small, otherwise by ``salted_join``."""
+    size = listed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= _setting(rows, BROADCAST_BYTES_SETTING):
+        return rows.join(F.broadcast(listed), key, how)
+    return salted_join(rows, listed, key, how, spread_by=spread_by)
+
+
+def with_group_values(
+    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Add aggregates over each key's rows to all of those rows, as a window would.
 
-    def salts(side: DataFrame, hot: HotKeys, deal: bool) -> Sql:
-        if deal:
-            return f"array(pmod({key_hash(side.columns)}, {hot.pieces}))"
-        return f"sequence(0L, {hot.pieces - 1}L)"
+    The rows of a hot key stay where they are. They receive its aggregates by a broadcast that holds one row
+    for each hot key, of which there is a bounded number.
+    """
 
-    def salted(side: DataFrame, is_left: bool) -> DataFrame:
-        chosen = f"""CASE
-            WHEN {hot_left.condition} THEN {salts(side, hot_left, deal=is_left)}
-            WHEN {hot_right.condition} THEN {salts(side, hot_right, deal=not is_left)}
-            ELSE array(0L)
-        END"""
-        salt = f"explode({chosen})" if hot_left or hot_right else "0L"
-        return side.selectExpr("*", f"{salt} AS _salt").withColumns(derived(_route=key_hash([*key, "_salt"])))
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: value.over(by_key(key)) for name, value in aggregates.items()})
 
-    return salted(left, True).join(salted(right, False), ["_route", "_salt", *key], how).drop("_route", "_salt")
+    def by_broadcast(part: DataFrame) -> DataFrame:
+        return null_safe_join(part, F.broadcast(part.groupBy(*key).agg(*named(**aggregates))), key)
+
+    return route_by_size(rows, key, by_window, by_broadcast, hot)
 
 
 def running_totals(
     rows: DataFrame,
-    group: Sequence[str],
-    order: Sql,
-    block: Sql,
-    amounts: Mapping[str, Sql],
-    wanted_blocks: Sql = "true",
+    key: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, ColumnOrName],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Running totals within groups of any size.
 
-    For each entry of ``amounts`` this adds ``<name>``, the sum up to and including the row, and
-    ``<name>_total``, the sum over the group.
+    For each entry of ``amounts``, which must not be null, this adds ``<name>``, the sum up to and including
+    the row, and ``<name>_total``, the sum over all rows of the key.
+    """
+
+    def by_window(part: DataFrame) -> DataFrame:
+        whole = by_key(key)
+        so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        totals = {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+        return part.withColumns(running | totals)
 
-    An ordinary window would sort each group in one task. Here ``block``, an expression that never falls as
-    ``order`` rises, cuts a group into stretches. Only the stretches' subtotals meet in one task, and each
-    stretch then continues from the sum of those before it.
+    return route_by_size(rows, key, by_window, lambda part: split_running_totals(part, key, order, amounts), hot)
+
+
+def split_running_totals(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], amounts: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """``running_totals`` for rows known to belong to hot keys.
 
-    ``wanted_blocks`` can discard whole stretches before they are sorted. Besides the total it may use
-    ``<name>_before`` and ``<name>_after``, the running total on either side of the stretch.
+    Range partitioning cuts each key into stretches, and a checkpoint fixes the cuts. Only the stretches'
+    subtotals meet in one task; each stretch then continues from the sum of those before it.
     """
-    blocked = rows.withColumns(derived(_block=block))
-    stretch = [*group, "_block"]
-    whole_group = f"PARTITION BY {identifiers(group)}"
-    so_far = f"(PARTITION BY {key_hash(stretch)}, {identifiers(stretch)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    stretch = F.struct(F.spark_partition_id().alias("part"), F.struct(*key).alias("key"))
+    cut = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_stretch", stretch))
 
-    subtotals, bounds, running = {}, {}, {}
+    whole = Window.partitionBy("_stretch.key")
+    within = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offsets, running = {}, {}
     for name, amount in amounts.items():
-        subtotals[name] = f"sum({amount})"
-        bounds[f"{name}_after"] = f"sum({name}) OVER ({whole_group} ORDER BY _block)"
-        bounds[f"{name}_before"] = f"{bounds[f'{name}_after']} - {name}"
-        bounds[f"{name}_total"] = f"sum({name}) OVER ({whole_group})"
-        running[name] = f"{name}_before + sum({amount}) OVER {so_far}"
+        offsets[f"_before_{name}"] = F.sum(name).over(whole.orderBy("_stretch.part")) - F.col(name)
+        offsets[f"{name}_total"] = F.sum(name).over(whole)
+        running[name] = F.col(f"_before_{name}") + F.sum(amount).over(within)
 
-    stretches = blocked.groupBy(*stretch).agg(*named(**subtotals)).select(*stretch, *named(**bounds))
+    subtotals = cut.groupBy("_stretch").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     return (
-        null_safe_join(blocked, stretches.where(wanted_blocks), stretch)
-        .withColumns(derived(**running))
-        .drop("_block", *(f"{name}_{side}" for name in amounts for side in ("before", "after")))
+        cut.join(subtotals.select("_stretch", *named(**offsets)), "_stretch")
+        .withColumns(running)
+        .drop("_stretch", *(f"_before_{name}" for name in amounts))
     )

@@ -34,6 +34,10 @@ class Feed:
         """The fields that hold a measurement."""
         return [name for name in self.fields if self.schema[name].dataType == NUMBER]
 
+    def subset(self, *names: str) -> StructType:
+        """The schema of some of the columns."""
+        return StructType([self.schema[name] for name in names])
+
 
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -1,15 +1,17 @@
 """CSV files with a header, written and read so that every value survives unchanged."""
 
 import logging
-from collections.abc import Iterable
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from epispark.functions.columns import column
 from epispark.schemas import CORE_FEEDS, TEXT, Feed
+from epispark.session import map_together
 from epispark.sources.file_order import number_in_file_order
 from epispark.sources.filesystem import exists
 
@@ -26,7 +28,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -36,7 +38,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def with_load_time(rows: DataFrame) -> DataFrame:
     """Stamp all rows with the present time, fixed once so that recomputing them cannot change it."""
-    return rows.withColumn(LOAD_TIME, F.lit(datetime.now(UTC)))
+    return rows.withColumn(LOAD_TIME, F.lit(datetime.now(timezone.utc)))
 
 
 def load_csv(
@@ -66,21 +68,23 @@ def load_csv(
     if rows.isEmpty():
         raise ValueError(f"table has no rows: {path}")
     if schema is not None and "row_no" in schema.names and "row_no" not in header:
-        rows = number_in_file_order(rows).select("row_no", *(rows[name] for name in header))
+        rows = number_in_file_order(rows).select("row_no", *map(column, header))
     return with_load_time(rows).withColumn(SOURCE_FILE, F.lit(path.rstrip("/").rpartition("/")[2]))
 
 
 def load_raw_tables(
-    spark: SparkSession, folder: str, feeds: Iterable[Feed] = CORE_FEEDS
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = CORE_FEEDS
 ) -> dict[Feed, DataFrame]:
     """Load the raw CSV tables of a folder. A missing table is skipped with a warning; an empty one fails."""
-    tables = {}
-    for feed in feeds:
+
+    def load(feed: Feed) -> DataFrame | None:
         try:
-            tables[feed] = load_csv(spark, f"{folder}/{feed.csv_name}", feed.schema)
+            return load_csv(spark, f"{folder}/{feed.csv_name}", feed.schema)
         except FileNotFoundError as missing:
             log.warning("skipping %s: %s", feed.name, missing)
-    return tables
+            return None
+
+    return {feed: rows for feed, rows in zip(feeds, map_together(spark, load, feeds)) if rows is not None}
 
 
 def _header(reader: DataFrameReader, path: str) -> list[str]:

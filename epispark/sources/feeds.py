@@ -1,11 +1,12 @@
 """Finding the input tables in a folder, as Parquet or as CSV."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.schemas import CASE_FILE_LINES, Feed
+from epispark.session import map_together
 from epispark.sources.csv_files import load_csv, load_raw_tables
 from epispark.sources.file_order import read_file_lines
 from epispark.sources.filesystem import exists
@@ -33,18 +34,23 @@ def read_feeds(spark: SparkSession, folder: str, feeds: Iterable[Feed]) -> dict[
 
 
 @contextmanager
-def delivered_feeds(spark: SparkSession, folder: str, feeds: Iterable[Feed]) -> Iterator[dict[Feed, DataFrame]]:
+def delivered_feeds(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed], required: Iterable[Feed] = ()
+) -> Iterator[dict[Feed, DataFrame]]:
     """The tables and columns that a folder really holds, ready to be scanned many times.
 
-    A missing table is skipped with a warning. CSV is parsed once and held as Parquet during the block.
+    A missing table is skipped with a warning, unless it is ``required``. CSV is parsed once and held as
+    Parquet during the block.
     """
     with ExitStack() as staged:
-        tables = {}
-        for feed in feeds:
+
+        def find(feed: Feed) -> DataFrame | None:
             if exists(spark, parquet_path(folder, feed)):
-                tables[feed] = spark.read.parquet(parquet_path(folder, feed))
-            elif loaded := load_raw_tables(spark, folder, [feed]):
-                tables[feed] = staged.enter_context(temporary_table(loaded[feed]))
-        if not tables:
-            raise FileNotFoundError(f"found none of the input tables in {folder}")
+                return spark.read.parquet(parquet_path(folder, feed))
+            loaded = load_raw_tables(spark, folder, [feed])
+            return staged.enter_context(temporary_table(loaded[feed])) if loaded else None
+
+        tables = {feed: rows for feed, rows in zip(feeds, map_together(spark, find, feeds)) if rows is not None}
+        if absent := [feed.name for feed in required if feed not in tables]:
+            raise FileNotFoundError(f"{folder} lacks the tables {absent}")
         yield tables

@@ -1,43 +1,43 @@
 """Recovering the position of each row in the files it was read from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from epispark.functions.expressions import derived, named
-from epispark.operators.skew import lookup_join
+from epispark.functions.columns import named, row_count
+from epispark.schemas import CASE_FILE_LINES
 from epispark.sources.workspace import checkpoint
 
 
 def number_in_file_order(scan: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``line_no`` (within the file) and ``row_no`` (over all files by path), from 1.
+    """Add ``row_no`` (over all files by path), ``_line_no`` (within the file) and ``_file_name``.
 
     ``scan`` must come straight from a file reader. A task reads each split of a file in order, so a row's
-    number is its place in the split plus the rows of all earlier splits: only the splits get sorted.
+    number is its place in the split plus the rows of all earlier splits: only the splits get sorted. The
+    checkpoint fixes the counters, which would otherwise depend on how Spark packs splits into tasks.
     """
-    rows = scan.select(
-        "*",
+    position = named(
+        _file_name=F.col("_metadata.file_name"),
+        _split=F.struct("_metadata.file_path", "_metadata.file_block_start"),
+        _counter=F.monotonically_increasing_id(),
+    )
+    rows = checkpoint(scan.select("*", *position))
+    splits = rows.groupBy("_split").agg(row_count("size"), F.max("_counter").alias("last"))
+    in_order = Window.orderBy("_split")
+    offsets = splits.select(
+        "_split",
         *named(
-            file_name="_metadata.file_name",
-            _split="struct(_metadata.file_path AS path, _metadata.file_block_start AS start)",
-            _counter="monotonically_increasing_id()",
+            _in_all=F.sum("size").over(in_order) - F.col("last"),
+            _in_file=F.sum("size").over(in_order.partitionBy("_split.file_path")) - F.col("last"),
         ),
     )
-    offsets = (
-        rows.groupBy("_split")
-        .agg(*named(size="count(*)", last="max(_counter)"))
-        .selectExpr(
-            "_split",
-            "sum(size) OVER (PARTITION BY _split.path ORDER BY _split) - last AS _line_offset",
-            "sum(size) OVER (ORDER BY _split) - last AS _row_offset",
-        )
-    )
     return (
-        lookup_join(rows, checkpoint(offsets), "_split")
-        .withColumns(derived(line_no="_counter + _line_offset", row_no="_counter + _row_offset"))
-        .drop("_split", "_counter", "_line_offset", "_row_offset")
+        rows.join(offsets, "_split")
+        .withColumns({"row_no": F.expr("_counter + _in_all"), "_line_no": F.expr("_counter + _in_file")})
+        .drop("_split", "_counter", "_in_file", "_in_all")
     )
 
 
 def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of delivered files, unparsed. Files whose path sorts later count as delivered later."""
     lines = number_in_file_order(spark.read.text(folder))
-    return lines.selectExpr("row_no AS line_id", "file_name", "line_no", "value AS line_text")
+    return lines.select("row_no", "_file_name", "_line_no", "value").toDF(*CASE_FILE_LINES.fields)

@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if one is already there."""
     storage, location = _locate(spark, path)

@@ -1,16 +1,17 @@
 """Publishing a job's results, each under its own name in one output folder."""
 
+from __future__ import annotations
+
 import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
-from typing import Any, Self
+from datetime import datetime, timezone
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from epispark.functions.expressions import identifier
-from epispark.session import map_together
+from epispark.functions.columns import ColumnOrName, column, row_count
 from epispark.sources import filesystem
 from epispark.sources.csv_files import write_csv
 from epispark.sources.workspace import checkpoint, new_folder
@@ -39,43 +40,43 @@ class OutputFolder:
         self.path = path
 
     @classmethod
-    def for_job(cls, spark: SparkSession, chosen: str | None, job: str) -> Self:
+    def for_job(cls, spark: SparkSession, chosen: str | None, job: str) -> OutputFolder:
         """The output folder that the caller chose, or else a new one."""
         return cls(spark, job_folder(spark, chosen, job))
 
-    def section(self, name: str) -> Self:
+    def section(self, name: str) -> OutputFolder:
         """A subfolder for a group of outputs."""
-        return type(self)(self.spark, f"{self.path}/{name}")
+        return OutputFolder(self.spark, f"{self.path}/{name}")
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it, so that later steps read it instead of recomputing it."""
-        path = self._make_room(name)
+        path = self.make_room(name)
         rows.write.partitionBy(*partition_by).parquet(path)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.selectExpr(*map(identifier, rows.columns)) if partition_by else stored
-
-    def csv(self, name: str, rows: DataFrame) -> None:
-        """Write CSV with a header."""
-        write_csv(rows, self._make_room(name))
+        return stored.select(*map(column, rows.columns)) if partition_by else stored
 
-    def all_csv(self, reports: Mapping[str, DataFrame]) -> None:
-        """Write several CSV outputs side by side."""
-        map_together(self.spark, lambda name: self.csv(name, reports[name]), reports)
+    def csv(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> int:
+        """Write CSV with a header, each file sorted by ``order``, and return the number of rows."""
+        written = Observation()
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        write_csv(ordered.observe(written, row_count("rows")), self.make_room(name))
+        return written.get["rows"]
 
-    def report(self, name: str, rows: DataFrame) -> DataFrame:
+    def report(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Write an aggregate as CSV and return the very rows that were written."""
         computed = checkpoint(rows)
-        self.csv(name, computed)
+        self.csv(name, computed, order)
         return computed
 
     def figures(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a few figures about the run and keep them as JSON."""
         log.info("%s: %s", name, figures)
-        filesystem.create_file(self.spark, self._make_room(f"{name}.json"), json.dumps(figures, indent=2))
+        filesystem.create_file(self.spark, self.make_room(f"{name}.json"), json.dumps(figures, indent=2))
 
-    def _make_room(self, name: str) -> str:
+    def make_room(self, name: str) -> str:
+        """The path for an output, free to be written: an earlier edition has moved to the archive."""
         path = f"{self.path}/{name}"
         if filesystem.exists(self.spark, path):
-            edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             filesystem.move(self.spark, path, f"{self.path}/{ARCHIVE}/{name}/{edition}")
         return path

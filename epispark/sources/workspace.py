@@ -5,11 +5,10 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from epispark.functions.expressions import Sql, named
+from epispark.functions.columns import Condition, counts
 from epispark.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,14 +33,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/epispark/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, within: str | None = None) -> str:
+    """A path that nothing else uses, in the shared folder unless another is given."""
+    parent = within or f"{shared_folder(spark)}/epispark"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """A new folder in shared storage for the length of a ``with`` block."""
-    return TemporaryFolder(spark, new_folder(spark, label))
+def temporary_folder(spark: SparkSession, label: str, within: str | None = None) -> TemporaryFolder:
+    """A ``new_folder`` for the length of a ``with`` block."""
+    return TemporaryFolder(spark, new_folder(spark, label, within))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,21 +50,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint`` the rows and count them in the same pass."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, *counts(rows="true"))), observation.get["rows"]
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured_table(rows: DataFrame, folder: str, **measures: Sql) -> tuple[DataFrame, dict[str, Any]]:
-    """Write ``rows`` under ``folder`` and compute the given aggregates in the same pass.
+def counted_table(rows: DataFrame, folder: str, **conditions: Condition) -> tuple[DataFrame, dict[str, int]]:
+    """Write ``rows`` under ``folder``, counting in the same pass all ``rows`` and those of each condition.
 
-    Loops use this rather than ``checkpoint``, which hands the planner's size estimate on from one join to
+    Loops use this rather than ``checkpoint``, which hands the optimizer's size estimate on from one join to
     the next until planning itself grinds to a halt.
     """
     observation = Observation()
-    table = write_and_read(rows.observe(observation, *named(**measures)), f"{folder}/{uuid.uuid4().hex}")
-    return table, observation.get
+    observed = rows.observe(observation, *counts(rows="true", **conditions))
+    return write_and_read(observed, f"{folder}/{uuid.uuid4().hex}"), observation.get
 
 
 @contextmanager
@@ -76,9 +82,10 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` cached for the length of the block. Their lineage stays, so lost blocks are recomputed."""
+    """``rows`` computed in full and cached for the block. Their lineage stays, so lost parts are redone."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
