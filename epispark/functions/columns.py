@@ -14,7 +14,7 @@ Condition = Column | str
 
 def column(value: ColumnOrName) -> Column:
     """The column of exactly that name, dots included, or the given column itself."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    return F.expr("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
 
 
 def holds(condition: Condition) -> Column:

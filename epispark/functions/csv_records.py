@@ -19,18 +19,16 @@ _NUMBER_FIELD = rf'(?:"{_NUMBER}?"|{_NUMBER}?)'
 
 
 def record_fields(line: ColumnOrName) -> Column:
-    """The line's fields without their quoting, empty ones as null; null if a quote is stray or unclosed."""
+    """The line's fields without their quoting; null if a quote is stray or unclosed."""
     line = column(line)
-    as_written = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
-    )
-    return F.transform(as_written, _field_value)
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(as_written, _unquote))
 
 
-def _field_value(text: Column) -> Column:
-    unquoted = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.isin("", '""'), None).when(text.startswith('"'), unquoted).otherwise(text)
+def _unquote(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def fits_layout(line: ColumnOrName, numeric: Iterable[bool]) -> Column:

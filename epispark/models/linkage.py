@@ -20,7 +20,7 @@ from epispark.definitions import SERIES
 from epispark.functions.columns import how_many, indicator, named, present
 from epispark.operators.graphs import connected_components
 from epispark.operators.series import by_report_week
-from epispark.operators.skew import find_hot_keys, join_list, salted_join, with_group_values
+from epispark.operators.skew import find_hot_keys, lookup_join, salted_join, with_group_values
 from epispark.sources.workspace import checkpoint, temporary_table
 
 # What agreement on a field scores: two unrelated cases agree on it about once in 2 ** bits times.
@@ -37,7 +37,7 @@ AGREEMENT_BITS = {
 FULL_AGREEMENT = sum(AGREEMENT_BITS.values())
 
 
-def duplicate_groups(cases: DataFrame, max_days_apart: int = 3, margin_bits: int = 13) -> DataFrame:
+def duplicate_groups(cases: DataFrame, max_days_apart: int = 3, margin_bits: int = 11) -> DataFrame:
     """The cases that match another, grouped by chains of matches and compared with their group's first case.
 
     ``match_score`` is the agreement with that case in bits, and ``conflicting_fields`` counts the fields
@@ -77,11 +77,10 @@ def _links(records: DataFrame, max_days_apart: int, margin_bits: int) -> DataFra
 
     # Cases that are alike in everything are linked at once, and only the first of them goes on.
     profile = [*SERIES, "report_date", *AGREEMENT_BITS]
-    candidates = join_list(
+    candidates = lookup_join(
         with_group_values(records, profile, {"first_alike": F.min("case_id")}).select("*", series),
         thresholds,
         "series",
-        "inner",
         spread_by="case_id",
     ).withColumn("sets", usable_sets)
     is_first = F.col("case_id") == F.col("first_alike")

@@ -16,8 +16,8 @@ from epispark.sources.workspace import checkpoint
 
 # Hashing needs no list of the categories, so unseen values and long remarks are no special case.
 _HASHED_FEATURES = 1 << 14
-# A ridge penalty worth this many observations keeps rare categories close to the average.
-_PRIOR_STRENGTH = 4.0
+# A light ridge penalty keeps the weights of rare categories finite.
+_RIDGE = 0.005
 _SMALLEST_RISK = 1e-6
 
 
@@ -53,14 +53,7 @@ class RiskModel:
             .agg(row_count("weight"))
             .unionByName(one_of_each, allowMissingColumns=True)
         )
-        observations = combinations.agg(F.sum("weight")).first()[0]
-        regression = LogisticRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=_PRIOR_STRENGTH / observations,
-            standardization=False,
-            tol=1e-5,
-        )
+        regression = LogisticRegression(family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-4)
         PipelineModel([derive, hasher, regression.fit(hasher.transform(combinations))]).save(path)
         return PipelineModel.load(path)
 

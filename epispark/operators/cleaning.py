@@ -33,13 +33,15 @@ def deduplicate(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def clean(raw: DataFrame, feed: Feed, parse: DateParser = strict_date) -> DataFrame:
-    """One row per record, standardised. Readers pay only for the columns that they go on to use."""
-    return standardize(deduplicate(raw, feed), feed, parse)
+    """One row per record, standardised. Readers pay only for the columns that they go on to use.
+
+    Dates are parsed ahead of the deduplicating shuffle, because a date is smaller than its text.
+    """
+    return standardize_values(deduplicate(standardize_dates(raw, feed.date_fields, parse), feed), feed)
 
 
-def standardize(rows: DataFrame, feed: Feed, parse: DateParser = strict_date) -> DataFrame:
-    """Standardise dates and codes; for cases also fill age groups, add the week and flag doubtful records."""
-    rows = standardize_dates(rows, feed.date_fields, parse)
+def standardize_values(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Replace invalid codes; for cases also fill age groups, add the week and flag doubtful records."""
     rows = standardize_codes(rows, VALID_CODES[feed], UNKNOWN_CODES[feed])
     if feed is CASES:
         return rows.transform(fill_age_group).transform(add_epi_week).transform(flag_doubtful_records)
@@ -97,7 +99,7 @@ def applicable_flags(cases: DataFrame) -> dict[str, Condition]:
 
 
 def cleaning_effects(kept: DataFrame, feed: Feed) -> dict[str, Condition]:
-    """For each thing that ``standardize`` does to a table, the condition under which it affects a row."""
+    """For each thing that cleaning does to kept rows, the condition under which it affects a row."""
     effects: dict[str, Condition] = {}
     for field in kept.columns:
         if field in feed.date_fields:
@@ -149,7 +151,7 @@ def collapse_resubmissions(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
         rows.where(is_plain)
         .withColumn("n_rows", F.lit(1))
         .unionByName(respelled)
-        .groupBy(*hash_first(["base_id"]))
+        .groupBy(*hash_first(rows, ["base_id"]))
         .agg(earliest, *named(n_rows=F.sum("n_rows"), n_ids=F.count_if(~is_plain) + F.max(indicator(is_plain))))
         .select("base_id", "first.*", "n_rows", "n_ids")
     )

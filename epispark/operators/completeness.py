@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from epispark.definitions import MISSING_ALERT_PCT, MISSING_WARNING_PCT, NO_ALERT
 from epispark.functions.columns import column, counts, first_match, how_many, named, present, row_count, rows_of
 from epispark.functions.rates import percent, rounded_mean
+from epispark.operators.cleaning import deduplicate, standardize_dates, standardize_values
 from epispark.operators.shapes import count_conditions, with_share_of_total
-from epispark.schemas import DELIVERY_COLUMNS
+from epispark.schemas import DELIVERY_COLUMNS, Feed
 
 # Each of these fields earns a case an equal part of its completeness score.
 SCORED_FIELDS = (
@@ -69,6 +70,19 @@ def missingness(
     )
 
 
+def cleaned_nulls(raw: DataFrame, feed: Feed, with_values: Sequence[str] = ()) -> DataFrame:
+    """The cleaned table with just true or null in each field, apart from the fields ``with_values``.
+
+    That is all ``missingness`` needs. It crosses the deduplicating shuffle as one bit per field.
+    """
+    rows = standardize_values(standardize_dates(raw, feed.date_fields), feed)
+    bits = list(enumerate(name for name in data_fields(rows) if name not in (feed.id_column, *with_values)))
+    filled = F.expr(" | ".join(f"if(`{name}` IS NULL, 0L, {1 << bit}L)" for bit, name in bits))
+    kept = deduplicate(rows.select("row_no", feed.id_column, *with_values, filled.alias("_filled")), feed)
+    markers = {name: F.expr(f"if(bit_get(_filled, {bit}) = 1, true, NULL)") for bit, name in bits}
+    return kept.select(feed.id_column, *with_values, *named(**markers))
+
+
 def key_field_completeness(raw: DataFrame) -> DataFrame:
     """The nulls in the scored fields that are due with the first report, marked above the warning level."""
     report = missingness(raw, [field for field in SCORED_FIELDS if field != "close_date"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epispark.definitions import CRITICAL_CASE_CODES, VALID_CODES
 from epispark.functions.columns import any_of, column, first_match, outside
-from epispark.operators.keys import by_key, keep_first, null_safe_join
+from epispark.operators.keys import by_key, join_on_id, keep_first, null_safe_join
 from epispark.operators.shapes import count_conditions
 from epispark.operators.skew import HotKeys, salted_join
 from epispark.schemas import CASES, CONTACTS, JURISDICTIONS, LAB_RESULTS, Feed
@@ -79,7 +79,7 @@ def with_row_numbers(raw: DataFrame, table: DeclaredTable) -> DataFrame:
     """The rows with a ``row_no`` that tells apart those of one id. A list without one gets it made up."""
     if "row_no" in raw.columns:
         return raw
-    copies = by_key([table.feed.id_column]).orderBy(*table.feed.fields)
+    copies = by_key(raw, [table.feed.id_column]).orderBy(*table.feed.fields)
     return raw.withColumn("row_no", F.row_number().over(copies).cast("long"))
 
 
@@ -97,7 +97,8 @@ def admissible(
     if table.parent:
         key = table.parent.id_column
         sound = salted_join(sound, parents.select(key), key, "left_semi", spread_by="row_no", hot=hot)
-    return keep_first(sound, [table.feed.id_column]).join(loaded, table.feed.id_column, "left_anti")
+    record_id = table.feed.id_column
+    return join_on_id(keep_first(sound, [record_id]), loaded, record_id, how="left_anti")
 
 
 def explain_rejections(

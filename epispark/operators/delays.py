@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epispark.functions.columns import named, present, row_count, rows_of, sum_where
 from epispark.functions.dates import MICROS_PER_DAY, strict_date, utc_day, utc_midnight, week_start, weeks_between
 from epispark.functions.rates import percent
-from epispark.operators.keys import ARRIVAL_ORDER, keep_first
+from epispark.operators.keys import ARRIVAL_ORDER, hash_first, keep_first
 
 DELAY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
@@ -17,8 +17,7 @@ def delay_counts(raw: DataFrame) -> DataFrame:
     """Cases per disease, report week and number of weeks until their first row was received."""
     delay = F.greatest(weeks_between("report_date", utc_day("received_at")), F.lit(0))
     return (
-        keep_first(raw, ["case_id"], ARRIVAL_ORDER)
-        .withColumn("report_date", strict_date("report_date"))
+        keep_first(raw.withColumn("report_date", strict_date("report_date")), ["case_id"], ARRIVAL_ORDER)
         .where(present("disease_name", "report_date"))
         .groupBy("disease_name", *named(week_start=week_start("report_date"), delay_weeks=delay))
         .agg(row_count("case_count"))
@@ -79,8 +78,8 @@ def delay_quantiles(cases: DataFrame, accuracy: int = 1_000) -> DataFrame:
     return (
         cases.select("*", rows_of({"measure": F.lit(name), "days": days} for name, days in measures.items()))
         .where("days >= 0")
-        .groupBy(*group)
+        .groupBy(*hash_first(cases, group))
         .agg(row_count("n"), quantiles.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(DELAY_QUANTILES)})
-        .drop("quantiles")
+        .select(*group, "n", *DELAY_QUANTILES)
     )

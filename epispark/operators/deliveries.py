@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from epispark.functions.columns import counts, first_match, named, present
 from epispark.functions.csv_records import fits_layout, is_integer, is_number, record_fields, strict_number
 from epispark.functions.dates import strict_date
-from epispark.operators.keys import keep_first
+from epispark.operators.keys import join_on_id, keep_first
+from epispark.operators.skew import lookup_join
 from epispark.schemas import CASES, Feed
 
 # The first line of a file is its header.
@@ -23,8 +24,7 @@ def parse_records(lines: DataFrame, feed: Feed = CASES) -> DataFrame:
 
     A malformed line keeps whatever could be read of it, which is nothing if its quoting is broken.
     """
-    values = F.col("_values")
-    texts = {field: F.get(values, place) for place, field in enumerate(feed.fields)}
+    texts = {field: F.expr(f"nullif(get(_values, {place}), '')") for place, field in enumerate(feed.fields)}
     numbers = {field: strict_number(texts[field]) for field in feed.number_fields}
     return (
         lines.where(IS_RECORD)
@@ -52,9 +52,9 @@ def infer_types(lines: DataFrame, feed: Feed = CASES) -> DataFrame:
     Every well-formed record takes part, so one stray word far down a file is not missed.
     """
     values = F.col("values")
-    usable = (F.array_size(values) == len(feed.fields)) & ~F.get(values, 0).eqNullSafe(feed.fields[0])
+    usable = (F.array_size(values) == len(feed.fields)) & (F.get(values, 0) != feed.fields[0])
     kinds = {
-        "empty": "value IS NULL",
+        "empty": "value = ''",
         "integer": is_integer("value"),
         "decimal": is_number("value"),
         "date": present(strict_date("value")),
@@ -99,8 +99,10 @@ def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored cases, with each ``delivered`` one put in as a whole row and marked by ``merge_action``.
 
     Only ids are joined, so a delivery small enough to broadcast spares the stored table a shuffle.
+    Both tables should be cheap to read more than once.
     """
     known = stored.select("case_id", *named(merge_action=F.lit("updated")))
-    incoming = delivered.join(known, "case_id", "left").fillna({"merge_action": "inserted"})
-    untouched = stored.join(delivered, "case_id", "left_anti").select(*CASES.fields)
-    return incoming.unionByName(untouched.withColumn("merge_action", F.lit("kept")), allowMissingColumns=True)
+    incoming = join_on_id(delivered, known, "case_id", how="left").fillna({"merge_action": "inserted"})
+    untouched = lookup_join(stored, delivered.select("case_id"), "case_id", "left_anti", spread_by="case_id")
+    kept = untouched.select(*CASES.fields, *named(merge_action=F.lit("kept")))
+    return incoming.unionByName(kept, allowMissingColumns=True)

@@ -19,7 +19,8 @@ from epispark.definitions import (
     POSITIVE,
 )
 from epispark.functions.columns import counts, indicator, named, row_count
-from epispark.operators.skew import join_list
+from epispark.operators.keys import group_for_join, join_on_id
+from epispark.operators.skew import lookup_join
 from epispark.schemas import JURISDICTIONS
 
 OUTCOME_INDICATORS = {
@@ -39,7 +40,7 @@ CONTACT_COUNTS = {
 
 def lab_summary(labs: DataFrame) -> DataFrame:
     """Per tested case: its tests, whether any was positive or negative, and the quickest result."""
-    return labs.groupBy("case_id").agg(
+    return group_for_join(labs, "case_id").agg(
         row_count("n_lab_tests"),
         *named(
             any_positive=F.max(indicator(POSITIVE)),
@@ -51,23 +52,24 @@ def lab_summary(labs: DataFrame) -> DataFrame:
 
 def contact_summary(contacts: DataFrame) -> DataFrame:
     """Per traced case: its contacts, and those who became cases, were lost or completed monitoring."""
-    return contacts.groupBy("case_id").agg(*counts(**CONTACT_COUNTS))
+    return group_for_join(contacts, "case_id").agg(*counts(**CONTACT_COUNTS))
 
 
 def with_lab_summary(cases: DataFrame, labs: DataFrame) -> DataFrame:
     """All cases with their ``lab_summary``; untested ones get zero counts."""
-    joined = cases.join(lab_summary(labs), "case_id", "left")
+    joined = join_on_id(cases, lab_summary(labs), "case_id", how="left")
     return joined.fillna(0, ["n_lab_tests", "any_positive", "any_negative"])
 
 
 def with_contact_summary(cases: DataFrame, contacts: DataFrame) -> DataFrame:
     """All cases with their ``contact_summary``; untraced ones get zero counts."""
-    return cases.join(contact_summary(contacts), "case_id", "left").fillna(0, list(CONTACT_COUNTS))
+    joined = join_on_id(cases, contact_summary(contacts), "case_id", how="left")
+    return joined.fillna(0, list(CONTACT_COUNTS))
 
 
 def traced_cases(cases: DataFrame, contacts: DataFrame) -> DataFrame:
     """The cases that have contacts, with their ``contact_summary``."""
-    return cases.join(contact_summary(contacts), "case_id")
+    return join_on_id(cases, contact_summary(contacts), "case_id")
 
 
 def analytical_table(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> DataFrame:
@@ -80,5 +82,5 @@ def analytical_table(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jur
         .withColumns({name: indicator(condition) for name, condition in OUTCOME_INDICATORS.items()})
     )
     listed = jurisdictions.select(*JURISDICTIONS.fields)
-    joined = join_list(summarized, listed, "jurisdiction_id", "left", spread_by="case_id")
+    joined = lookup_join(summarized, listed, "jurisdiction_id", "left", spread_by="case_id")
     return joined.select(*dict.fromkeys([*cases.columns, *listed.columns, *summarized.columns]))

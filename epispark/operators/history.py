@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import Condition, named, sum_where
-from epispark.operators.keys import ARRIVAL_ORDER, by_key, keep_first, latest_first
+from epispark.operators.keys import ARRIVAL_ORDER, by_key, join_on_id, keep_first, latest_first, with_hash
 from epispark.operators.skew import route_by_size, split_running_totals
 
 
 def versions(raw: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """One row for each run of a record's reports over which the ``tracked`` fields stay the same."""
-    reports = raw.select(key, *ARRIVAL_ORDER, F.struct(*tracked).alias("state"))
+    reports = with_hash(raw.select(key, *ARRIVAL_ORDER, F.struct(*tracked).alias("state")), key)
     starts = route_by_size(
         reports, [key], lambda rows: _starts_by_window(rows, key), lambda rows: _starts_by_joins(rows, key)
     )
@@ -31,16 +31,14 @@ def versions(raw: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
 
 def _starts_by_window(reports: DataFrame, key: str) -> DataFrame:
     """The reports that start a version, numbered among all reports and among the starts, with the next start."""
-    record = Window.partitionBy("_hash", key)
+    record = by_key(reports, [key])
     in_order = record.orderBy(*ARRIVAL_ORDER)
     return (
-        reports.withColumn("_hash", F.xxhash64(key))
-        .withColumns({"report_no": F.row_number().over(in_order), "previous": F.lag("state").over(in_order)})
+        reports.withColumns({"report_no": F.row_number().over(in_order), "previous": F.lag("state").over(in_order)})
         .withColumn("report_no_total", F.count("*").over(record))
         .where("state IS DISTINCT FROM previous")
         .withColumn("version_no", F.row_number().over(in_order))
         .withColumn("next", F.lead(F.struct("report_no", "received_at")).over(in_order))
-        .drop("_hash")
     )
 
 
@@ -48,10 +46,10 @@ def _starts_by_joins(reports: DataFrame, key: str) -> DataFrame:
     """The same for records with too many reports for one task, where neighbours find each other by number."""
     numbered = split_running_totals(reports, [key], ARRIVAL_ORDER, {"report_no": F.lit(1)})
     before = numbered.select(key, *named(report_no=F.col("report_no") + 1, previous="state"))
-    changed = numbered.join(before, [key, "report_no"], "left").where("state IS DISTINCT FROM previous")
+    changed = numbered.join(before, ["report_no", key], "left").where("state IS DISTINCT FROM previous")
     starts = split_running_totals(changed, [key], ["report_no"], {"version_no": F.lit(1)}).drop("version_no_total")
     after = starts.select(key, *named(version_no=F.col("version_no") - 1, next=F.struct("report_no", "received_at")))
-    return starts.join(after, [key, "version_no"], "left")
+    return starts.join(after, ["version_no", key], "left")
 
 
 def current_versions(rows: DataFrame, key: str) -> DataFrame:
@@ -60,11 +58,12 @@ def current_versions(rows: DataFrame, key: str) -> DataFrame:
 
 
 def signed_changes(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
-    """What ``arriving``, one row per record, changes: rows that become current with ``sign`` 1, and those
-    they displace with -1. A row no newer than a stored one changes nothing.
+    """The ``arriving`` rows that become current, with ``sign`` 1, and those that they displace, with -1.
+
+    ``arriving`` has one row per record. A row that is no newer than a stored one changes nothing.
     """
-    rivals = stored.join(arriving, key, "left_semi").withColumn("_arriving", F.lit(False))
-    newest_first = by_key([key]).orderBy(*latest_first(), "_arriving")
+    rivals = join_on_id(stored, arriving, key, how="left_semi").withColumn("_arriving", F.lit(False))
+    newest_first = by_key(arriving, [key]).orderBy(*latest_first(), "_arriving")
     rank = F.row_number().over(newest_first)
     sign = F.when((rank == 1) & F.col("_arriving"), 1).when((rank == 2) & F.lag("_arriving").over(newest_first), -1)
     return (

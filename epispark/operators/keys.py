@@ -1,10 +1,15 @@
-"""Deduplicating and joining by key."""
+"""Deduplicating, grouping and joining by key.
+
+Spark sorts by the first eight bytes of a key and compares whole rows only on a tie. Record ids such as
+'CS-0000012345' all begin alike, so every comparison would be such a tie. The windows and joins here
+therefore lead with a hash of the key. The key itself follows the hash, so collisions change nothing.
+"""
 
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import ColumnOrName
@@ -18,19 +23,21 @@ def latest_first() -> list[Column]:
     return [F.desc(name) for name in ARRIVAL_ORDER]
 
 
-def hash_first(key: Sequence[str]) -> list[ColumnOrName]:
-    """The key, led by its hash, for groupings that Spark carries out by sorting.
+def with_hash(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep the key's hash as a bookkeeping column, so that successive steps by that key share one shuffle."""
+    name = _hash_name(key)
+    return rows if name in rows.columns else rows.withColumn(name, F.xxhash64(*key))
 
-    Spark sorts by the first eight bytes of a key and compares whole rows only on a tie. Record ids such as
-    'CS-0000012345' all begin alike, so without the hash every comparison is such a tie. The key itself
-    follows the hash, so collisions change nothing.
-    """
-    return [F.xxhash64(*key), *key]
+
+def hash_first(rows: DataFrame, key: Sequence[str]) -> list[ColumnOrName]:
+    """The key led by its hash, which is the one from ``with_hash`` if the rows have that."""
+    name = _hash_name(key)
+    return [name if name in rows.columns else F.xxhash64(*key), *key]
 
 
-def by_key(key: Sequence[str]) -> WindowSpec:
+def by_key(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
     """A window over the rows of each key."""
-    return Window.partitionBy(*hash_first(key))
+    return Window.partitionBy(*hash_first(rows, key))
 
 
 def keep_top(
@@ -41,8 +48,8 @@ def keep_top(
     Spark plans this as a group limit on both sides of the shuffle: every input partition passes on at most
     ``n`` rows per key, so even a key that holds most of the table never gathers in one task.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(by_key(key).orderBy(*order)))
-    return ranked.where(F.col(rank) <= n)
+    ranked = rows.withColumn(rank, F.row_number().over(by_key(rows, key).orderBy(*order)))
+    return ranked.where(f"{rank} <= {n:d}")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName] = FILE_ORDER) -> DataFrame:
@@ -50,8 +57,27 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
     return keep_top(rows, key, order, 1, "_occurrence").drop("_occurrence")
 
 
+def group_for_join(rows: DataFrame, key: str) -> GroupedData:
+    """Group by an id so that the result is already partitioned as ``join_on_id`` needs it."""
+    return with_hash(rows, key).groupBy(_hash_name([key]), key)
+
+
+def join_on_id(left: DataFrame, right: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """An ordinary equi-join, which is quicker on long ids and reuses the partitioning of ``with_hash``."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[name] != right_types[name] for name in key):
+        return left.join(right, list(key), how)
+    name = _hash_name(key)
+    joined = with_hash(left, *key).join(with_hash(right, *key), [name, *key], how)
+    return joined if name in left.columns else joined.drop(name)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, with null equal to null. The result has the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in key}
     equal = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _hash_name(key: Sequence[str]) -> str:
+    return "_hash_" + "_".join(key)

@@ -9,6 +9,7 @@ from epispark.functions.dates import week_start
 from epispark.functions.rates import percent, share_within
 from epispark.operators.distributions import describe
 from epispark.operators.enrichment import with_lab_summary
+from epispark.operators.keys import join_on_id
 
 # A case has the first kind of evidence that applies.
 LAB_EVIDENCE = {"positive": "any_positive = 1", "negative": "any_negative = 1", "inconclusive": "n_lab_tests > 0"}
@@ -21,11 +22,13 @@ def weekly_positivity(cases: DataFrame, labs: DataFrame) -> DataFrame:
     case and makes the distinct count a plain one.
     """
     decided = F.col("positive_tests") + F.col("negative_tests")
-    return (
+    per_case_and_week = (
         labs.where(present("collection_date"))
         .groupBy("case_id", week_start("collection_date").alias("week_start"))
         .agg(row_count("tests"), *counts(positive_tests=POSITIVE, negative_tests=NEGATIVE))
-        .join(cases.select("case_id", "disease_name"), "case_id")
+    )
+    return (
+        join_on_id(cases, per_case_and_week, "case_id")
         .groupBy("disease_name", "week_start")
         .agg(*sums("tests"), row_count("cases_tested"), *sums("positive_tests", "negative_tests"))
         .withColumn("positivity_pct", percent("positive_tests", decided))

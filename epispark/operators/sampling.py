@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named, row_count
+from epispark.functions.columns import row_count
+from epispark.operators.keys import join_on_id
 
 # Three hexadecimal digits cut every stratum into 4,096 blocks of about equal size.
 _BLOCK_DIGITS = 3
@@ -21,23 +22,26 @@ def stratified_sample(rows: DataFrame, key: str, strata: Sequence[str], rate: fl
     if not 0 < rate <= 1:
         raise ValueError("the rate must be above 0 and at most 1")
     digest = F.sha2(F.concat(F.lit(prefix), key), 256)
-    drawn = rows.select(key, *named(stratum=F.struct(*strata), digest=digest)).withColumn(
-        "block", F.substring("digest", 1, _BLOCK_DIGITS)
-    )
-    stratum = Window.partitionBy("stratum")
+    block = F.struct(F.substring("digest", 1, _BLOCK_DIGITS).alias("digits"), F.struct(*strata).alias("stratum"))
+    drawn = rows.withColumn("digest", digest).select(key, "digest", block.alias("block"))
+    stratum = Window.partitionBy("block.stratum")
     leading_blocks = (
-        drawn.groupBy("block", "stratum")
+        drawn.groupBy("block")
         .agg(row_count("size"))
-        .withColumn("stratum_size", F.sum("size").over(stratum))
-        .withColumn("before", F.sum("size").over(stratum.orderBy("block")) - F.col("size"))
+        .withColumns(
+            {
+                "stratum_size": F.sum("size").over(stratum),
+                "before": F.sum("size").over(stratum.orderBy("block.digits")) - F.col("size"),
+            }
+        )
         .withColumn("sample_size", F.ceil(F.col("stratum_size") * F.lit(Decimal(str(rate)))).cast("long"))
         .where("before < sample_size")
     )
-    in_block = Window.partitionBy("block", "stratum").orderBy("digest")
+    in_block = Window.partitionBy("block").orderBy("digest")
     return (
-        drawn.join(leading_blocks, ["block", "stratum"])
+        join_on_id(drawn, leading_blocks, "block")
         .withColumn("rank", F.col("before") + F.row_number().over(in_block))
         .where("rank <= sample_size")
-        .select(key, "stratum.*", "stratum_size", "sample_size")
+        .select(key, "block.stratum.*", "stratum_size", "sample_size")
         .withColumn("sample_weight", F.col("stratum_size") / F.col("sample_size"))
     )

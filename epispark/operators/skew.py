@@ -5,18 +5,19 @@ Two session settings tune them. Both affect only how the work is spread, never t
 ``spark.epispark.hotKeyRows``
     A key with more rows than this is split across tasks.
 ``spark.epispark.broadcastBytes``
-    A lookup list measured at no more than this is broadcast.
+    A lookup table measured at no more than this is broadcast.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import ColumnOrName, named
-from epispark.operators.keys import by_key, null_safe_join
+from epispark.operators.keys import by_key, join_on_id, null_safe_join
 from epispark.sources.workspace import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.epispark.hotKeyRows"
@@ -109,20 +110,24 @@ def salted_join(
         raise ValueError(f"copying rows would change the result of a {how} join")
     hot = find_hot_keys(rows, [key]) if hot is None else hot
     if not hot:
-        return rows.join(lookup, key, how)
+        return join_on_id(rows, lookup, key, how=how)
     pieces = pieces_per_hot_key(rows.sparkSession)
     is_hot = hot.include([key])
     dealt = rows.withColumn("_piece", F.when(is_hot, F.pmod(F.hash(spread_by), pieces)).otherwise(0))
     all_pieces = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
-    return dealt.join(lookup.withColumn("_piece", F.explode(all_pieces)), [key, "_piece"], how).drop("_piece")
+    copied = lookup.withColumn("_piece", F.explode(all_pieces))
+    return join_on_id(dealt, copied, key, "_piece", how=how).drop("_piece")
 
 
-def join_list(rows: DataFrame, listed: DataFrame, key: str, how: str, *, spread_by: str) -> DataFrame:
-    """Join ``rows`` to a maintained list: by broadcast if it measures small, otherwise by ``salted_join``."""
-    size = listed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """Join by broadcast if ``lookup`` measures small, and otherwise as ``salted_join`` does.
+
+    This spares wide rows a shuffle where the lookup is usually small. It should be cheap to read twice.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= _setting(rows, BROADCAST_BYTES_SETTING):
-        return rows.join(F.broadcast(listed), key, how)
-    return salted_join(rows, listed, key, how, spread_by=spread_by)
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how, spread_by=spread_by)
 
 
 def with_group_values(
@@ -135,7 +140,7 @@ def with_group_values(
     """
 
     def by_window(part: DataFrame) -> DataFrame:
-        return part.withColumns({name: value.over(by_key(key)) for name, value in aggregates.items()})
+        return part.withColumns({name: value.over(by_key(part, key)) for name, value in aggregates.items()})
 
     def by_broadcast(part: DataFrame) -> DataFrame:
         return null_safe_join(part, F.broadcast(part.groupBy(*key).agg(*named(**aggregates))), key)
@@ -157,13 +162,14 @@ def running_totals(
     """
 
     def by_window(part: DataFrame) -> DataFrame:
-        whole = by_key(key)
+        whole = by_key(part, key)
         so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         totals = {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
         return part.withColumns(running | totals)
 
-    return route_by_size(rows, key, by_window, lambda part: split_running_totals(part, key, order, amounts), hot)
+    by_stretches = partial(split_running_totals, key=key, order=order, amounts=amounts)
+    return route_by_size(rows, key, by_window, by_stretches, hot)
 
 
 def split_running_totals(

@@ -10,17 +10,18 @@ from epispark.functions.columns import Condition, any_of, column, counts, holds,
 from epispark.functions.dates import strict_date
 from epispark.functions.rates import percent
 from epispark.operators.cleaning import applicable_flags
-from epispark.operators.keys import FILE_ORDER
-from epispark.operators.shapes import count_conditions, labelled, union_all
-from epispark.operators.skew import running_totals, salted_join
-from epispark.schemas import CONTACTS, MESSAGE_FEEDS, Feed
+from epispark.operators.keys import FILE_ORDER, group_for_join, join_on_id
+from epispark.operators.shapes import count_conditions, labelled, overall, union_all
+from epispark.operators.skew import lookup_join, running_totals
+from epispark.schemas import CONTACTS, Feed
+from epispark.sources.workspace import checkpoint
 
 CodeLists = Mapping[str, Iterable[str]]
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each value of ``key`` that occurs more than once, with its ``row_count``."""
-    return _key_counts(rows, key).where("row_count > 1")
+    return rows.groupBy(key).agg(row_count("row_count")).where("row_count > 1")
 
 
 def repeated_rows(raw: DataFrame, key: str) -> DataFrame:
@@ -39,7 +40,9 @@ def numbered_repeats(raw: DataFrame, key: str) -> DataFrame:
 
 def orphan_keys(rows: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Each value of ``key`` that is null or that no parent has, with its ``row_count``."""
-    return _key_counts(rows, key).join(_distinct_keys(parents, parent_key or key, key), key, "left_anti")
+    used = group_for_join(rows, key).agg(row_count("row_count"))
+    known = group_for_join(parents.select(column(parent_key or key).alias(key)), key).count()
+    return join_on_id(used, known, key, how="left_anti").select(key, "row_count")
 
 
 def orphan_rows(raw: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
@@ -118,21 +121,26 @@ def flags_by_sender(kept: DataFrame) -> DataFrame:
     )
 
 
-def check_tables(tables: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One violation count per check. A check is skipped if a column or table that it needs is absent."""
-    results = []
-    for feed in MESSAGE_FEEDS:
-        if feed not in tables:
-            continue
-        raw, parent = tables[feed], PARENT_FEEDS[feed]
-        checks = [_duplicate_check(raw, feed.id_column)]
-        if parent in tables and parent.id_column in raw.columns:
-            checks.append(_orphan_check(raw, tables[parent], parent.id_column))
-        if conditions := _row_checks(raw, feed):
-            checks.append(count_conditions(raw, ["check_name", "field"], conditions))
-        results.append(labelled(union_all(checks), table_name=feed.name))
-    violations = F.col("matching_rows").alias("violations")
-    return union_all(results).select("check_name", "table_name", "field", violations, "total_rows")
+def check_table(raw: DataFrame, feed: Feed, repeated: DataFrame, parents: DataFrame | None) -> DataFrame:
+    """One violation count per check of a table, given its ``repeated_rows`` and the table that it refers to.
+
+    A check is skipped if a column or table that it needs is absent.
+    """
+    findings = {("duplicate", feed.id_column): repeated.agg(row_count("violations"))}
+    parent_key = PARENT_FEEDS[feed].id_column
+    if parents is not None and parent_key in raw.columns:
+        orphans = orphan_keys(raw, parents, parent_key)
+        findings["orphan", parent_key] = orphans.agg(F.zeroifnull(F.sum("row_count")).alias("violations"))
+    checks = [
+        labelled(found, check_name=check, field=field).withColumn("total_rows", overall(raw, F.count("*")))
+        for (check, field), found in findings.items()
+    ]
+    if conditions := _row_checks(raw, feed):
+        counted = count_conditions(raw, ["check_name", "field"], conditions)
+        checks.append(counted.withColumnRenamed("matching_rows", "violations"))
+    return labelled(union_all(checks), table_name=feed.name).select(
+        "check_name", "table_name", "field", "violations", "total_rows"
+    )
 
 
 def _row_checks(raw: DataFrame, feed: Feed) -> dict[tuple[str, str], Condition]:
@@ -147,31 +155,8 @@ def _row_checks(raw: DataFrame, feed: Feed) -> dict[tuple[str, str], Condition]:
     return checks
 
 
-def _duplicate_check(raw: DataFrame, key: str) -> DataFrame:
-    return labelled(_rows_behind(_key_counts(raw, key), "row_count > 1"), check_name="duplicate", field=key)
-
-
-def _orphan_check(raw: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    known = _distinct_keys(parents, key, key).withColumn("known", F.lit(True))
-    keys = _key_counts(raw, key).join(known, key, "left")
-    return labelled(_rows_behind(keys, "known IS NULL"), check_name="orphan", field=key)
-
-
-def _rows_behind(key_counts: DataFrame, condition: Condition) -> DataFrame:
-    matching = F.sum(F.when(holds(condition), F.col("row_count")))
-    return key_counts.agg(*named(matching_rows=matching, total_rows=F.sum("row_count"))).fillna(0)
-
-
 def _rows_with_keys(raw: DataFrame, key_counts: DataFrame, key: str, count: str) -> DataFrame:
     # Inside a struct, a null key joins like any other.
     boxed = F.struct(key).alias("_key")
-    wanted = key_counts.select(boxed, F.col("row_count").alias(count))
-    return salted_join(raw.select("*", boxed), wanted, "_key", spread_by="row_no").drop("_key")
-
-
-def _key_counts(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(row_count("row_count"))
-
-
-def _distinct_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
-    return rows.select(column(key).alias(name)).distinct()
+    wanted = checkpoint(key_counts.select(boxed, F.col("row_count").alias(count)))
+    return lookup_join(raw.select("*", boxed), wanted, "_key", spread_by="row_no").drop("_key")

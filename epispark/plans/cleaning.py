@@ -61,7 +61,7 @@ def harmonize_case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probable_duplicate_persons(
-    spark: SparkSession, data_dir: str, max_days_apart: int = 3, margin_bits: int = 13
+    spark: SparkSession, data_dir: str, max_days_apart: int = 3, margin_bits: int = 11
 ) -> DataFrame:
     """Groups of cases that are probably one person entered under several ids, scored for manual review."""
     return duplicate_groups(cleaned(spark, data_dir, CASES), max_days_apart, margin_bits)

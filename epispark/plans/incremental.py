@@ -18,6 +18,7 @@ from epispark.sources.arrivals import DEFAULT_BATCHES, Arrivals
 from epispark.sources.batch_tables import BatchTable, MergedTable
 from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import job_folder
+from epispark.sources.workspace import checkpoint
 
 
 def incremental_case_load(
@@ -47,18 +48,17 @@ def upsert_case_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     quarantine = BatchTable(spark, f"{folder}/quarantine", CASE_FILE_LINES.schema)
     lines = read_feed(spark, data_dir, CASE_FILE_LINES)
 
-    def merge() -> None:
-        if not table.batches():
-            table.replace(0, kept(spark, data_dir, CASES).withColumn("merge_action", F.lit("kept")))
-        merged = deliveries.merge_deliveries(table.read(), deliveries.latest_deliveries(lines))
-        table.replace(table.next_batch(), merged)
+    def start_table() -> None:
+        table.replace(0, kept(spark, data_dir, CASES).withColumn("merge_action", F.lit("kept")))
 
     def set_aside() -> None:
         unusable = lines.where(deliveries.IS_RECORD).where(~deliveries.is_usable_case())
         new_lines = unusable.join(quarantine.read(), ["file_name", "line_no", "line_text"], "left_anti")
         quarantine.append(quarantine.next_batch(), new_lines)
 
-    run_together(spark, merge, set_aside)
+    first_steps = [set_aside] if table.batches() else [set_aside, start_table]
+    delivered, *_ = run_together(spark, lambda: checkpoint(deliveries.latest_deliveries(lines)), *first_steps)
+    table.replace(table.next_batch(), deliveries.merge_deliveries(table.read(), delivered))
     shown = ["disease_name", "report_date", "case_status", "investigation_status", "days_to_close"]
     return table.read().select("case_id", *shown, "merge_action", "line_id")
 

@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.operators.cleaning import clean, deduplicate
+from epispark.operators.keys import with_hash
 from epispark.operators.shapes import labelled, union_all
-from epispark.schemas import Feed
+from epispark.schemas import CASES, Feed
 from epispark.session import map_together
 from epispark.sources.feeds import read_feed
 
@@ -21,6 +22,11 @@ def cleaned(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return clean(read_feed(spark, data_dir, feed), feed)
 
 
+def cases_to_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned cases, left partitioned so that a join by case needs no second shuffle of them."""
+    return clean(with_hash(read_feed(spark, data_dir, CASES), "case_id"), CASES)
+
+
 def for_each_table(
     spark: SparkSession, data_dir: str, feeds: Iterable[Feed], examine: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:

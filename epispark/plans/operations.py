@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epispark.definitions import CLOSURE_TARGET_DAYS
 from epispark.operators import completeness, delays, incidence, investigations, laboratory
-from epispark.plans.inputs import cleaned
-from epispark.schemas import CASES, JURISDICTIONS, LAB_RESULTS, MESSAGE_FEEDS
+from epispark.plans.inputs import cases_to_join, cleaned
+from epispark.schemas import CASES, CONTACTS, JURISDICTIONS, LAB_RESULTS
 from epispark.sources.feeds import read_feed
 
 
@@ -35,7 +35,8 @@ def data_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jurisdiction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per listed jurisdiction on burden, completeness, timeliness, laboratory work and tracing."""
-    cases, labs, contacts = (cleaned(spark, data_dir, feed) for feed in MESSAGE_FEEDS)
+    cases = cases_to_join(spark, data_dir)
+    labs, contacts = cleaned(spark, data_dir, LAB_RESULTS), cleaned(spark, data_dir, CONTACTS)
     return incidence.scorecard(cases, labs, contacts, read_feed(spark, data_dir, JURISDICTIONS))
 
 
@@ -51,7 +52,7 @@ def approx_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_positivity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly test volume and positivity by the disease of the tested case."""
-    return laboratory.weekly_positivity(cleaned(spark, data_dir, CASES), cleaned(spark, data_dir, LAB_RESULTS))
+    return laboratory.weekly_positivity(cases_to_join(spark, data_dir), cleaned(spark, data_dir, LAB_RESULTS))
 
 
 def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,4 @@ def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_lab_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How case classification agrees with laboratory evidence, such as confirmed cases with no positive test."""
-    return laboratory.concordance(cleaned(spark, data_dir, CASES), cleaned(spark, data_dir, LAB_RESULTS))
+    return laboratory.concordance(cases_to_join(spark, data_dir), cleaned(spark, data_dir, LAB_RESULTS))

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from epispark.definitions import CRITICAL_CASE_CODES, ORDERED_DATES, PARENT_FEEDS, SERIES, VALID_CODES
 from epispark.functions.columns import named
 from epispark.operators import completeness, constraints, validation
-from epispark.operators.cleaning import clean
 from epispark.operators.sampling import stratified_sample
 from epispark.operators.shapes import labelled, union_all
 from epispark.plans import steps
-from epispark.plans.inputs import cleaned, for_each_table, kept
+from epispark.plans.inputs import for_each_table, kept
 from epispark.schemas import CASES, CORE_FEEDS, LAB_RESULTS, MESSAGE_FEEDS, Feed
 from epispark.sources.feeds import delivered_feeds, read_feed
 from epispark.sources.outputs import OutputFolder
@@ -39,7 +38,7 @@ def missingness_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 def completeness_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case field's missingness before and after cleaning."""
     raw = read_feed(spark, data_dir, CASES)
-    return completeness.missingness_change(raw, clean(raw, CASES))
+    return completeness.missingness_change(raw, completeness.cleaned_nulls(raw, CASES))
 
 
 def case_completeness_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,8 @@ def key_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_missing_fields(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The fields of the cleaned cases that are most often missing."""
-    return completeness.most_missing(completeness.missingness(cleaned(spark, data_dir, CASES)), top)
+    nulls = completeness.cleaned_nulls(read_feed(spark, data_dir, CASES), CASES)
+    return completeness.most_missing(completeness.missingness(nulls), top)
 
 
 def jurisdiction_completeness_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,7 +236,7 @@ def quality_report_run(spark: SparkSession, data_dir: str, output_dir: str | Non
 def situation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the tables behind the situation report and its charts, and return the disease summary."""
     output = OutputFolder.for_job(spark, output_dir, "situation_report")
-    rows = cleaned(spark, data_dir, CASES)
-    with temporary_table(rows.select(completeness.data_fields(rows))) as cases:
+    needed = ["disease_name", "report_date", "case_status", "hospitalized", "died"]
+    with temporary_table(completeness.cleaned_nulls(read_feed(spark, data_dir, CASES), CASES, needed)) as cases:
         missingness = checkpoint(completeness.missingness(cases))
         return steps.publish_situation_report(output, cases, case_counts.weekly_summary(cases), missingness)

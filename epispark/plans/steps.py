@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from epispark.definitions import PARENT_FEEDS
 from epispark.functions.columns import counts
 from epispark.operators import case_counts, cleaning, completeness, enrichment, incidence, tracing, validation
 from epispark.operators.shapes import labelled, union_all
@@ -46,23 +46,26 @@ def publish_validation(output: OutputFolder, tables: Mapping[Feed, DataFrame]) -
     """Run the validation suite on those raw tables that are there, and write its findings."""
     feeds = [feed for feed in MESSAGE_FEEDS if feed in tables]
 
-    def publish_duplicates(feed: Feed) -> DataFrame:
-        return output.table(f"duplicates_{feed.name}", validation.repeated_rows(tables[feed], feed.id_column))
+    def examine(feed: Feed) -> tuple[DataFrame, DataFrame]:
+        repeated = output.table(f"duplicates_{feed.name}", validation.repeated_rows(tables[feed], feed.id_column))
+        return repeated, validation.check_table(tables[feed], feed, repeated, tables.get(PARENT_FEEDS[feed]))
 
-    checks, missingness, *duplicates = run_together(
+    examined, missingness = run_together(
         output.spark,
-        lambda: output.report("checks", validation.check_tables(tables)),
+        lambda: map_together(output.spark, examine, feeds),
         lambda: publish_missingness(output, {feed.name: tables[feed] for feed in feeds}),
-        *(partial(publish_duplicates, feed) for feed in feeds),
     )
-    return Validation(checks, missingness, dict(zip(feeds, duplicates)))
+    repeated, checks = zip(*examined)
+    counted = output.report("checks", union_all(checks).hint("rebalance"), ["table_name", "check_name", "field"])
+    return Validation(counted, missingness, dict(zip(feeds, repeated)))
 
 
 def publish_cleaned(output: OutputFolder, raw: DataFrame, feed: Feed) -> CleanedTable:
     """Write a cleaned table, and next to it what cleaning changed, counted during the same pass."""
     kept, effects = cleaning.deduplicate(raw, feed), Observation()
     observed = kept.observe(effects, *counts(rows_kept="true", **cleaning.cleaning_effects(kept, feed)))
-    rows = cleaning.standardize(observed, feed).drop(*DELIVERY_COLUMNS)
+    dated = cleaning.standardize_dates(observed.drop(*DELIVERY_COLUMNS), feed.date_fields)
+    rows = cleaning.standardize_values(dated, feed)
     stored, rows_read = run_together(output.spark, lambda: output.table(f"{feed.name}_clean", rows), raw.count)
     figures = {"rows_read": rows_read, "rows_removed": rows_read - effects.get["rows_kept"], **effects.get}
     output.figures(f"{feed.name}_cleaning", figures)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epispark.operators import sketches, tracing, transmission
 from epispark.operators.skew import find_hot_keys
 from epispark.plans import steps
-from epispark.plans.inputs import cleaned
+from epispark.plans.inputs import cases_to_join, cleaned
 from epispark.schemas import CASE_LINKS, CASES, CONTACTS
 from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import OutputFolder
@@ -69,4 +69,4 @@ def transmission_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cases_and_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return cleaned(spark, data_dir, CASES), cleaned(spark, data_dir, CONTACTS)
+    return cases_to_join(spark, data_dir), cleaned(spark, data_dir, CONTACTS)

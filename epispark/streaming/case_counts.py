@@ -30,7 +30,7 @@ def first_reports(cases: DataFrame, fields: list[str]) -> DataFrame:
     """
     return (
         cases.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*hash_first(["case_id"]))
+        .groupBy(*hash_first(cases, ["case_id"]))
         .agg(
             F.min_by(F.struct(*fields), F.struct(*ARRIVAL_ORDER)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

@@ -17,7 +17,16 @@ from epispark.sources.workspace import temporary_folder
 
 log = logging.getLogger(__name__)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_SETTINGS = {
+    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# In a replay the next delivery follows at once and expires old state, so no extra batch has to.
+_REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _DELIVERY = "through"
 
 
@@ -55,14 +64,13 @@ def start(consumer: Consumer, streams: Mapping[str, DataFrame], **trigger: Any)
 
     Unless the session says otherwise, state is kept in RocksDB, where it need not fit in memory.
     """
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(consumer.spark.sparkContext.defaultParallelism),
-    }
-    with default_settings(consumer.spark, settings):
-        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in consumer.writers(**streams)]
+    spark = consumer.spark
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
+        settings |= _ROCKSDB_SETTINGS
+    writers = consumer.writers(**streams)
+    with default_settings(spark, settings):
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
 
 def catch_up(consumer: Consumer, streams: Mapping[str, DataFrame]) -> None:
@@ -98,7 +106,8 @@ def replay(consumer: Consumer, batches: int, **feeds: Arrivals) -> DataFrame:
                 if delivery is not None:
                     log.info("delivering %s %s", name, delivery)
                     filesystem.move(spark, f"{staging}/{name}/{delivery}", f"{landing[name]}/{delivery}")
-            catch_up(consumer, streams)
+            with default_settings(spark, _REPLAY_SETTINGS):
+                catch_up(consumer, streams)
     return consumer.result()
 
 
