@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epispark.functions.columns import named, present, rows_of
 from epispark.operators.distributions import describe, describe_counts, value_counts
 from epispark.operators.frequencies import cross_tables, field_frequencies, one_way
-from epispark.operators.shapes import add_up
+from epispark.operators.shapes import add_up, listing
 
 # The study's frequency tables, each with its row field and, if it has one, its column field.
 TABULATIONS = {
@@ -68,8 +68,11 @@ def scores_by_scope(cases: DataFrame) -> DataFrame:
         {"scope": F.lit("all"), "jurisdiction_id": F.lit(None).cast("string")},
         {"scope": F.when(present("jurisdiction_id"), "jurisdiction"), "jurisdiction_id": "jurisdiction_id"},
     )
+    # Counting nothing once more gives the overall row even when there are no cases.
+    nothing = listing(cases.sparkSession, [(0,)], "frequency bigint")
     counted = (
         value_counts(cases, "completeness_score", ["jurisdiction_id"])
+        .unionByName(nothing, allowMissingColumns=True)
         .select(rows_of(scopes), "value", "frequency")
         .where(present("scope"))
     )

@@ -20,6 +20,8 @@ from epispark.plans import (
     tracing,
 )
 
+_SQL = files("epispark.plans") / "sql"
+
 _MODULES = (
     runs,
     loading,
@@ -43,9 +45,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def equivalent_sql(job: str) -> str | None:
-    """A DuckDB query over the input tables that returns what the job does by default; None if there is none."""
-    folder = files("epispark.plans") / "sql"
-    if not (folder / f"{job}.sql").is_file():
-        return None
-    shared, query = ((folder / f"{name}.sql").read_text("utf-8") for name in ("cleaned_tables", job))
-    return f"WITH RECURSIVE\n{shared}SELECT * FROM (\n{query})"
+    """A DuckDB query over the input tables that returns what the job does by default, if there is one."""
+    statement = _SQL / f"{job}.sql"
+    return with_cleaned_tables(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_cleaned_tables(query: str) -> str:
+    """A DuckDB query, preceded by the definitions of the deduplicated and cleaned tables that it may use."""
+    definitions = (_SQL / "cleaned_tables.sql").read_text("utf-8")
+    return f"WITH\n{definitions}SELECT * FROM (\n{query})"

@@ -24,6 +24,7 @@ SOURCE_FILE = "_source_file"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -50,7 +51,8 @@ def load_csv(
     the types. If the schema has ``row_no`` and the files do not, rows are numbered in file order.
 
     A file whose values may span lines is read by one task. For very large single files known to hold one
-    record per line, pass ``multiline=False`` so that Spark can split them.
+    record per line, pass ``multiline=False`` so that Spark can split them. In a file whose lines end in
+    CRLF, Spark reads a CRLF within a value as LF; files from ``write_csv`` are not affected.
 
     Raises ``FileNotFoundError`` if the path is absent and ``ValueError`` if it holds no rows.
     """

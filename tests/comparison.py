@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from epispark.plans.catalog import equivalent_sql
+from epispark.plans.catalog import equivalent_sql, with_cleaned_tables
 from epispark.schemas import ALL_FEEDS
 
 
@@ -21,6 +21,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def cleaned_rows(folder: str, query: str) -> list[tuple]:
+    return rows(run_sql(folder, with_cleaned_tables(query)))
+
+
 def rows(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as sorted tuples, with timestamps in UTC and without a zone."""
     if isinstance(result, DataFrame):

@@ -59,6 +59,11 @@ def awkward_dir(awkward, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -166,7 +166,7 @@ class _Draw(random.Random):
 
     def line(self, line_no: int) -> str:
         if line_no == 1:
-            return "﻿" + csv_line(CASES.fields)
+            return "\ufeff" + csv_line(CASES.fields)
         case = self.case()
         values = [None if case[name] is None else " ".join(str(case[name]).splitlines()) for name in CASES.fields]
         damaged = (
