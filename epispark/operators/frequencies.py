@@ -98,11 +98,12 @@ def chi_square(rows: DataFrame, row_field: str, column_field: str) -> DataFrame:
     empty_cells = F.try_divide((square("n") - F.col("margins")).cast("double"), "n")
     statistic = F.when(freedom > 0, F.col("deviation") + empty_cells)
     strength = F.sqrt(F.try_divide(statistic, F.col("n") * F.least("free_rows", "free_columns")))
-    test = checkpoint(table.select("n", *named(degrees_of_freedom=freedom, chi_square=statistic, cramers_v=strength)))
+    figures = named(degrees_of_freedom=freedom, chi_square=statistic, p_value=F.lit(0.0), cramers_v=strength)
+    test = checkpoint(table.select("n", *figures))
 
     result = test.first()
     p_value = chi_square_tail(result.chi_square, result.degrees_of_freedom) if result.degrees_of_freedom else None
-    return test.select("n", "degrees_of_freedom", "chi_square", F.lit(p_value).cast("double").alias("p_value"), "cramers_v")
+    return test.withColumn("p_value", F.lit(p_value).cast("double"))
 
 
 def chi_square_tail(statistic: float, degrees_of_freedom: int) -> float:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epispark.functions.columns import Condition, holds, named, row_count, sums
+from epispark.functions.columns import Condition, holds, row_count, sums
 from epispark.functions.rates import percent
 from epispark.sources.workspace import checkpoint
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from epispark.definitions import OUTCOME_COUNTS
-from epispark.functions.columns import counts, named, present
+from epispark.functions.columns import counts, present
 from epispark.functions.dates import epi_week, strict_date, week_start
 from epispark.operators.keys import ARRIVAL_ORDER, hash_first, keep_first
 from epispark.operators.series import by_report_week

@@ -105,4 +105,6 @@ class FeedGaps:
                 .withColumn("silent_hours", silence / MICROS_PER_HOUR)
             )
             latest = heard.groupBy("jurisdiction_id").agg(F.max("last").alias("last"))
-            run_together(self.spark, lambda: self.gaps.append(batch, gaps), lambda: self.last_heard.replace(batch, latest))
+            run_together(
+                self.spark, lambda: self.gaps.append(batch, gaps), lambda: self.last_heard.replace(batch, latest)
+            )

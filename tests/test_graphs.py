@@ -3,8 +3,6 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from epispark.operators import graphs
 from epispark.plans.tracing import transmission_clusters, transmission_generations
 from tests.comparison import assert_same_rows, rows, run_sql

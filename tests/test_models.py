@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 
 from epispark.definitions import AGE_GROUPS
@@ -40,7 +39,8 @@ def assert_beats_group_rates(scores, records) -> None:
 
 
 def test_hospitalization_risk_beats_disease_rates_and_is_saved(spark, sample_dir, out):
-    records = cleaned_rows(sample_dir, "SELECT case_id, disease_name, hospitalized, report_year > 2023 FROM dated_cases")
+    query = "SELECT case_id, disease_name, hospitalized, report_year > 2023 FROM dated_cases"
+    records = cleaned_rows(sample_dir, query)
     assert_beats_group_rates(statistics.hospitalization_risk(spark, sample_dir, out), records)
 
     newcomers = frame(spark, CASES, [{"age_years": 30}, {"age_years": 90}, {"disease_name": "New", "age_years": 1e300}])
@@ -116,8 +116,8 @@ def test_age_sex_estimates_equal_sharing_out_case_by_case(spark, awkward_dir):
     cells, series = list(itertools.product(AGE_GROUPS, "MF")), defaultdict(list)
     query = "SELECT jurisdiction_id, disease_name, age_group, sex FROM kept_cases"
     for place, disease, age, sex in cleaned_rows(awkward_dir, query):
-        agreeing = [(a, s) for a, s in cells if (a == age or age not in AGE_GROUPS) and (s == sex or sex not in ("M", "F"))]
-        series[place, disease].append(agreeing)
+        ages, sexes = [age] if age in AGE_GROUPS else AGE_GROUPS, [sex] if sex in ("M", "F") else "MF"
+        series[place, disease].append(list(itertools.product(ages, sexes)))
     expected = []
     for key, cases in series.items():
         estimates = dict.fromkeys(cells, 1.0)

@@ -155,7 +155,8 @@ def test_validation_skips_checks_of_absent_columns_and_keeps_the_repeats(spark,
 def test_constraint_audit_counts_a_row_under_all_that_it_breaks(spark, tmp_path):
     sound = {"case_id": "A", "specimen_type": "Swab", "test_type": "Strip", "result": "Pending", "lab_name": "L"}
     labs = [sound, sound | {"result": "pos", "lab_name": None}, sound | {"result": None}]
+    broken = [("check", "result"), ("not_null", "result"), ("not_null", "lab_name")]
     assert_same_rows(
         quality.constraint_audit(spark, write_tables(tmp_path, lab_results=labs)).where("violations > 0"),
-        [("lab_results", *broken, 1, 3) for broken in (("check", "result"), ("not_null", "result"), ("not_null", "lab_name"))],
+        [("lab_results", *constraint, 1, 3) for constraint in broken],
     )

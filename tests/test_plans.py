@@ -25,7 +25,8 @@ def shuffles(plan_text: str) -> int:
 
 def test_a_report_on_cleaned_cases_reads_only_its_columns(plan):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan("outbreak_case_clustering"))
-    assert re.findall(r"(\w+):", schema) == ["row_no", "case_id", "disease_name", "jurisdiction_id", "outbreak_associated"]
+    columns = re.findall(r"(\w+):", schema)
+    assert columns == ["row_no", "case_id", "disease_name", "jurisdiction_id", "outbreak_associated"]
 
 
 def test_repeats_are_dropped_ahead_of_the_shuffle(plan):
