@@ -18,12 +18,17 @@ _NUMBER = rf"(?:{_INTEGER}(?:\.\d++)?)"
 _NUMBER_FIELD = rf'(?:"{_NUMBER}?"|{_NUMBER}?)'
 
 
+def is_well_quoted(line: ColumnOrName) -> Column:
+    """True for a record without a stray or unclosed quote."""
+    return column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def record_fields(line: ColumnOrName) -> Column:
     """The line's fields without their quoting; null if a quote is stray or unclosed."""
     line = column(line)
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(as_written, _unquote))
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(is_well_quoted(line), F.transform(as_written, _unquote))
 
 
 def _unquote(field: Column) -> Column:

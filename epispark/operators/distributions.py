@@ -27,7 +27,7 @@ def value_counts(rows: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
 def describe(
     rows: DataFrame,
     measure: str,
-    by: Sequence[str],
+    by: Sequence[str] = (),
     percentiles: Sequence[int] = QUARTILES,
     method: QuantileMethod = "averaged",
 ) -> DataFrame:
@@ -36,6 +36,8 @@ def describe(
     ``lowest`` takes the smallest value that at least that share of the values does not exceed. ``averaged``
     does too, but goes halfway to the next value where the share is met exactly. ``linear`` interpolates.
     """
+    if not by:
+        return describe(rows.withColumn("_all", F.lit(True)), measure, ["_all"], percentiles, method).drop("_all")
     return describe_counts(value_counts(rows, measure, by), by, percentiles, method)
 
 

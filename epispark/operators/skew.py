@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import ColumnOrName, named
@@ -73,11 +73,6 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.in
     return HotKeys(tuple(row.hash for row in largest))
 
 
-def pieces_per_hot_key(spark: SparkSession) -> int:
-    """Into how many pieces a join splits a hot key on this cluster."""
-    return _PIECES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
 def route_by_size(
     rows: DataFrame, key: Sequence[str], ordinary: Route, split: Route, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -101,17 +96,17 @@ def salted_join(
     spread_by: str,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, with any join that preserves only the left side.
+    """Join ``rows`` to a table with few rows per key, with any join that preserves only the left side.
 
     A hot key's rows are dealt out over many tasks by their value of ``spread_by``, which should vary among
-    them, and its one partner is copied to each task. The deal is the same when a task is retried.
+    them, and its partners are copied to each task. The deal is the same when a task is retried.
     """
     if how != "inner" and not how.startswith("left"):
         raise ValueError(f"copying rows would change the result of a {how} join")
     hot = find_hot_keys(rows, [key]) if hot is None else hot
     if not hot:
         return join_on_id(rows, lookup, key, how=how)
-    pieces = pieces_per_hot_key(rows.sparkSession)
+    pieces = _PIECES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     is_hot = hot.include([key])
     dealt = rows.withColumn("_piece", F.when(is_hot, F.pmod(F.hash(spread_by), pieces)).otherwise(0))
     all_pieces = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
@@ -119,6 +114,20 @@ def salted_join(
     return join_on_id(dealt, copied, key, "_piece", how=how).drop("_piece")
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str], max_rows: float = math.inf
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side. ``spread_by`` names a column of each."""
+    hot_left, hot_right = (find_hot_keys(side, [key], max_rows) for side in (left, right))
+    return route_by_size(
+        right,
+        [key],
+        ordinary=lambda part: salted_join(left, part, key, spread_by=spread_by[0], hot=hot_left),
+        split=lambda part: salted_join(part, left, key, spread_by=spread_by[1], hot=hot_right),
+        hot=hot_right,
+    )
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
     """Join by broadcast if ``lookup`` measures small, and otherwise as ``salted_join`` does.
 

@@ -55,6 +55,12 @@ def code_violations(rows: DataFrame, valid: CodeLists) -> dict[str, Column]:
     return {field: outside(field, codes) for field, codes in valid.items() if field in rows.columns}
 
 
+def invalid_code_counts(rows: DataFrame, valid: CodeLists) -> DataFrame:
+    """Per coded field that the table has, the number of rows with an invalid code, all from one scan."""
+    conditions = {(field,): invalid for field, invalid in code_violations(rows, valid).items()}
+    return count_conditions(rows, ["field"], conditions).withColumnRenamed("matching_rows", "invalid_rows")
+
+
 def invalid_code_rows(rows: DataFrame, valid: CodeLists) -> DataFrame:
     """The rows with at least one invalid code."""
     return rows.where(any_of(code_violations(rows, valid).values()))

@@ -38,12 +38,21 @@ def cleaning_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(effects, MESSAGE_FEEDS)).toDF("table_name", "effect", "affected_rows", "kept_rows")
 
 
-def analytical_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the cleaned tables and the one-row-per-case analytical table; return what this adds to a case."""
+def analytical_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, also_csv: bool = False
+) -> DataFrame:
+    """Store the cleaned tables and the one-row-per-case analytical table; return what this adds to a case.
+
+    With ``also_csv`` the four tables are exported under ``csv`` as well, for tools that cannot read Parquet.
+    """
     output = OutputFolder.for_job(spark, output_dir, "analytical_dataset")
     raw = read_feeds(spark, data_dir, CORE_FEEDS)
     tables = steps.publish_all_cleaned(output, raw)
     analytical = steps.publish_analytical(output, tables, raw[JURISDICTIONS])
+    if also_csv:
+        stored = {f"{feed.name}_clean": table.rows for feed, table in tables.items()}
+        for name, rows in (stored | {"analytical_dataset": analytical}).items():
+            output.section("csv").csv(name, rows)
     added = [name for name in analytical.columns if name not in tables[CASES].rows.columns]
     return analytical.select("case_id", "disease_name", "jurisdiction_id", *added)
 

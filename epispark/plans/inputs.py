@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epispark.operators.cleaning import clean, deduplicate
 from epispark.operators.keys import with_hash
 from epispark.operators.shapes import labelled, union_all
-from epispark.schemas import CASES, Feed
+from epispark.schemas import CASES, JURISDICTIONS, MESSAGE_FEEDS, Feed
 from epispark.session import map_together
 from epispark.sources.feeds import read_feed
 
@@ -27,6 +27,15 @@ def cases_to_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(with_hash(read_feed(spark, data_dir, CASES), "case_id"), CASES)
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer the cleaned tables and the jurisdictions to ``spark.sql``, and the raw ones as ``<name>_raw``."""
+    read_feed(spark, data_dir, JURISDICTIONS).createOrReplaceTempView(JURISDICTIONS.name)
+    for feed in MESSAGE_FEEDS:
+        raw = read_feed(spark, data_dir, feed)
+        raw.createOrReplaceTempView(f"{feed.name}_raw")
+        clean(raw, feed).createOrReplaceTempView(feed.name)
+
+
 def for_each_table(
     spark: SparkSession, data_dir: str, feeds: Iterable[Feed], examine: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:

@@ -79,9 +79,9 @@ def surveillance_run(spark: SparkSession, data_dir: str, output_dir: str | None
     processed, reports = output.section("processed"), output.section("reports")
     with delivered_feeds(spark, data_dir, CORE_FEEDS, required=[CASES]) as delivered:
         raw = {feed: empty_table(spark, feed.schema) for feed in CORE_FEEDS if feed not in delivered} | delivered
-        _, tables, jurisdictions = run_together(
+        steps.publish_validation(output.section("validation"), delivered)
+        tables, jurisdictions = run_together(
             spark,
-            lambda: steps.publish_validation(output.section("validation"), delivered),
             lambda: steps.publish_all_cleaned(processed, raw),
             lambda: processed.table("jurisdictions", raw[JURISDICTIONS]),
         )

@@ -8,10 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epispark.definitions import POSITIVE
-from epispark.operators.skew import find_hot_keys
 from epispark.schemas import CASE_FILE_LINES, CASES, CONTACTS, LAB_RESULTS, Feed
-from epispark.session import map_together
 from epispark.sources.arrivals import DEFAULT_BATCHES, Arrivals
 from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import job_folder
@@ -90,13 +87,8 @@ def stream_lab_case_match(
     """Positive results paired with the case reports received within ``hours``, and those with no report."""
     labs = _arrivals(spark, data_dir, LAB_RESULTS, LabCaseMatch.LAB_FIELDS)
     cases = _arrivals(spark, data_dir, CASES, LabCaseMatch.CASE_FIELDS)
-    hot_in_labs, hot_in_cases = map_together(
-        spark, lambda rows: find_hot_keys(rows, ["case_id"]), [labs.rows.where(POSITIVE), cases.rows]
-    )
-    folder = job_folder(spark, output_dir, "stream_lab_case_match")
-    consumer = LabCaseMatch(spark, folder, hours, hot_in_labs=hot_in_labs, hot_in_cases=hot_in_cases)
-    replay(consumer, batches, labs=labs, cases=cases)
-    return consumer.close(labs.rows)
+    consumer = LabCaseMatch(spark, job_folder(spark, output_dir, "stream_lab_case_match"), hours)
+    return replay(consumer, batches, labs=labs, cases=cases)
 
 
 def _arrivals(spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str]) -> Arrivals:

@@ -12,17 +12,20 @@ from pyspark.sql.types import StructField, StructType
 from epispark.functions.columns import column
 from epispark.schemas import CORE_FEEDS, TEXT, Feed
 from epispark.session import map_together
-from epispark.sources.file_order import number_in_file_order
-from epispark.sources.filesystem import exists
+from epispark.sources.file_order import number_in_file_order, read_csv_records
+from epispark.sources.filesystem import exists, largest_file
 
 log = logging.getLogger(__name__)
 
 LOAD_TIME = "_load_timestamp"
 SOURCE_FILE = "_source_file"
 
+# Files larger than this are read by many tasks.
+CSV_SPLIT_BYTES_SETTING = "spark.epispark.csvSplitBytes"
+_DEFAULT_SPLIT_BYTES = 256 * 1024 * 1024
+
 # Quotes are doubled, a backslash is plain text, outer spaces count, and only an empty field is null.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -34,7 +37,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, one per partition."""
-    rows.write.options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
+    rows.write.options(**_DIALECT, header=True, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
 
 
 def with_load_time(rows: DataFrame) -> DataFrame:
@@ -42,35 +45,26 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.lit(datetime.now(timezone.utc)))
 
 
-def load_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Load a CSV file or folder, adding the load time and the source's name to every row.
 
     Columns get their type from ``schema`` by name, and others stay text; without a schema Spark infers
     the types. If the schema has ``row_no`` and the files do not, rows are numbered in file order.
 
-    A file whose values may span lines is read by one task. For very large single files known to hold one
-    record per line, pass ``multiline=False`` so that Spark can split them. In a file whose lines end in
-    CRLF, Spark reads a CRLF within a value as LF; files from ``write_csv`` are not affected.
+    In a file whose lines end in CRLF, a CRLF within a value may be read as LF. Files from ``write_csv`` are
+    not affected.
 
     Raises ``FileNotFoundError`` if the path is absent and ``ValueError`` if it holds no rows.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"no such table: {path}")
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    header = _header(reader, path)
-    if not header:
+    header = _header(spark, path)
+    if not header or _reader(spark).csv(path, _as_text(header)).isEmpty():
         raise ValueError(f"table has no rows: {path}")
     if schema is None:
-        rows = reader.csv(path, inferSchema=True).toDF(*header)
+        rows = _reader(spark).csv(path, inferSchema=True).toDF(*header)
     else:
-        fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
-        rows = reader.csv(path, schema=StructType(fields))
-    if rows.isEmpty():
-        raise ValueError(f"table has no rows: {path}")
-    if schema is not None and "row_no" in schema.names and "row_no" not in header:
-        rows = number_in_file_order(rows).select("row_no", *map(column, header))
+        rows = _read_declared(spark, path, header, schema)
     return with_load_time(rows).withColumn(SOURCE_FILE, F.lit(path.rstrip("/").rpartition("/")[2]))
 
 
@@ -89,9 +83,27 @@ def load_raw_tables(
     return {feed: rows for feed, rows in zip(feeds, map_together(spark, load, feeds)) if rows is not None}
 
 
-def _header(reader: DataFrameReader, path: str) -> list[str]:
+def _read_declared(spark: SparkSession, path: str, header: list[str], schema: StructType) -> DataFrame:
+    layout = StructType([schema[field.name] if field.name in schema.names else field for field in _as_text(header)])
+    numbering = ["row_no"] if "row_no" in schema.names and "row_no" not in header else []
+    if largest_file(spark, path) > int(spark.conf.get(CSV_SPLIT_BYTES_SETTING, str(_DEFAULT_SPLIT_BYTES))):
+        fields = F.from_csv("record", layout.toDDL(), _DIALECT).alias("fields")
+        return read_csv_records(spark, path).select(*numbering, fields).select(*numbering, "fields.*")
+    rows = _reader(spark).csv(path, layout)
+    return number_in_file_order(rows).select("row_no", *map(column, header)) if numbering else rows
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, header=True, multiLine=True)
+
+
+def _as_text(header: list[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in header])
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
     try:
-        return [name.removeprefix(_BYTE_ORDER_MARK) for name in reader.csv(path).columns]
+        return [name.removeprefix(_BYTE_ORDER_MARK) for name in _reader(spark).csv(path).columns]
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return []

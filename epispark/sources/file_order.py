@@ -1,9 +1,11 @@
-"""Recovering the position of each row in the files it was read from."""
+"""Recovering the position of each row in the files it was read from, and records that span lines."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named, row_count
+from epispark.functions.columns import named, present, row_count
+from epispark.functions.csv_records import is_well_quoted
+from epispark.operators.skew import lookup_join, running_totals
 from epispark.schemas import CASE_FILE_LINES
 from epispark.sources.workspace import checkpoint
 
@@ -31,7 +33,7 @@ def number_in_file_order(scan: DataFrame) -> DataFrame:
         ),
     )
     return (
-        rows.join(offsets, "_split")
+        lookup_join(rows, checkpoint(offsets), "_split", spread_by="_counter")
         .withColumns({"row_no": F.expr("_counter + _in_all"), "_line_no": F.expr("_counter + _in_file")})
         .drop("_split", "_counter", "_in_file", "_in_all")
     )
@@ -41,3 +43,34 @@ def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of delivered files, unparsed. Files whose path sorts later count as delivered later."""
     lines = number_in_file_order(spark.read.text(folder))
     return lines.select("row_no", "_file_name", "_line_no", "value").toDF(*CASE_FILE_LINES.fields)
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each ``record`` below the headers of CSV files, with its first line as ``row_no``.
+
+    Spark reads a file whose values may span lines in a single task. This reads it as lines, in parallel.
+    Lines with an odd number of quotes open and close such a record by turns, so only the lines between
+    them are shuffled and joined again. A stray quote would upset that count, and fails the read.
+    """
+    lines = number_in_file_order(spark.read.text(path, lineSep="\n"))
+    turns = checkpoint(lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("_file_name", "row_no"))
+    continued = checkpoint(
+        running_totals(turns, ["_file_name"], ["row_no"], {"turn": F.lit(1)})
+        .groupBy("_file_name", F.ceil(F.col("turn") / 2))
+        .agg(*named(first_line=F.min("row_no"), last_line=F.max("row_no")))
+        .select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("row_no"))
+    )
+    marked = lookup_join(lines, continued, "row_no", "left", spread_by="row_no")
+
+    record = F.regexp_replace("value", r"\r\z", "")
+    whole_lines = marked.where("first_line IS NULL AND _line_no > 1").select("row_no", record.alias("record"))
+    pieces = F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"]
+    complaint = F.format_string("stray or unclosed quote in %s at line %d", "_file_name", "line")
+    joined_lines = (
+        marked.where(present("first_line"))
+        .groupBy("_file_name", "first_line")
+        .agg(*named(value=F.array_join(pieces, "\n"), line=F.min("_line_no")))
+        .where("line > 1")
+        .select("first_line", F.when(is_well_quoted(record), record).otherwise(F.raise_error(complaint)))
+    )
+    return whole_lines.where("record != ''").union(joined_lines)

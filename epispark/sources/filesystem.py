@@ -1,6 +1,11 @@
 """Small file operations on whatever storage Spark is configured for: local disk, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +27,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file, or of the largest data file in a folder."""
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     storage, location = _locate(spark, path)
@@ -38,16 +48,6 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_file(spark: SparkSession, path: str) -> str:
-    """The text of a small file."""
-    storage, location = _locate(spark, path)
-    stream = storage.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a new place in the same storage."""
     storage, origin = _locate(spark, source)
@@ -57,18 +57,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-class TemporaryFolder:
-    """A folder that is created on entry and removed on exit. It refuses a path that already exists."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = path
-        self._storage, self._location = _locate(spark, path)
-
-    def __enter__(self) -> str:
-        if self._storage.exists(self._location):
-            raise FileExistsError(self._path)
-        self._storage.mkdirs(self._location)
-        return self._path
-
-    def __exit__(self, *_error) -> None:
-        self._storage.delete(self._location, True)
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a fresh name, and remove that folder, and nothing else, after the block."""
+    own_folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    storage, location = _locate(spark, own_folder)
+    storage.mkdirs(location)
+    try:
+        yield own_folder
+    finally:
+        storage.delete(location, True)

@@ -4,12 +4,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from epispark.functions.columns import Condition, counts
-from epispark.sources.filesystem import TemporaryFolder
+from epispark.sources.filesystem import temporary_subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,15 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str, within: str | None = None) -> str:
-    """A path that nothing else uses, in the shared folder unless another is given."""
-    parent = within or f"{shared_folder(spark)}/epispark"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/epispark/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str, within: str | None = None) -> TemporaryFolder:
-    """A ``new_folder`` for the length of a ``with`` block."""
-    return TemporaryFolder(spark, new_folder(spark, label, within))
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in shared storage for the length of a ``with`` block."""
+    return temporary_subfolder(spark, f"{shared_folder(spark)}/epispark", label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

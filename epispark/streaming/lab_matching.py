@@ -1,92 +1,92 @@
 """Matching positive laboratory messages with case reports as both feeds arrive."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from epispark.definitions import POSITIVE
-from epispark.functions.columns import named, present
-from epispark.operators.skew import HotKeys, pieces_per_hot_key
-from epispark.sources import filesystem
+from epispark.functions.columns import named, present, row_count
+from epispark.functions.dates import MICROS_PER_HOUR
+from epispark.operators.skew import many_to_many_join
+from epispark.session import run_together
 from epispark.sources.batch_tables import BatchTable
-from epispark.streaming.runner import to_parquet
+from epispark.sources.workspace import cached
+from epispark.streaming.runner import each_batch
 
 
 class LabCaseMatch:
     """Pairs each positive result with the reports of its case received within ``hours`` before or after.
 
-    A result without a report is appended with null case columns once the watermark has passed its window,
-    which also frees its state. Each feed must arrive in order, give or take ``disorder``.
+    Rows wait in the table ``recent`` until the other feed has moved past their window, and a result that
+    leaves it without a report is appended with null case columns. Each feed must arrive in order, give or
+    take ``disorder_hours``.
 
-    A case that is hot in one feed has that feed's rows dealt out over many lanes, and the other feed's rows
-    copied to all of them. State is filed by lane, so the first choice made for a folder holds from then on.
+    Spark's stream-stream join files its state by key, so it cannot split a hot case. Joining each batch to
+    the waiting rows can, and spares the rows of a long batch a trip through the state store.
     """
 
     LAB_FIELDS = ("row_no", "lab_id", "case_id", "result", "received_at")
     CASE_FIELDS = ("row_no", "case_id", "disease_name", "received_at")
-    _SCHEMA = """lab_row_no bigint, case_row_no bigint, lab_id string, case_id string, disease_name string,
-        lag_seconds bigint"""
+    _SHARED_COLUMNS = "lab_row_no bigint, case_row_no bigint, lab_id string, case_id string, disease_name string"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        hours: int = 720,
-        disorder: str = "1 day",
-        hot_in_labs: HotKeys = HotKeys(),
-        hot_in_cases: HotKeys = HotKeys(),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, hours: int = 720, disorder_hours: int = 24):
         self.spark, self.folder = spark, folder
-        self.hours, self.disorder = hours, disorder
-        self.unanswered = BatchTable(spark, f"{folder}/unanswered_at_close", self._SCHEMA)
-
-        path = f"{folder}/_lanes.json"
-        if not filesystem.exists(spark, path):
-            only_in_cases = sorted(set(hot_in_cases.hashes) - set(hot_in_labs.hashes))
-            choice = {"lanes": pieces_per_hot_key(spark), "labs": hot_in_labs.hashes, "cases": only_in_cases}
-            filesystem.create_file(spark, path, json.dumps(choice))
-        self._choice = json.loads(filesystem.read_file(spark, path))
+        self.hours, self.disorder_hours = hours, disorder_hours
+        self.matches = BatchTable(spark, f"{folder}/matches", f"{self._SHARED_COLUMNS}, lag_seconds bigint")
+        waiting = f"{self._SHARED_COLUMNS}, lab_time timestamp, case_time timestamp, answered boolean"
+        self.recent = BatchTable(spark, f"{folder}/recent", waiting)
 
     def writers(self, labs: DataFrame, cases: DataFrame) -> list[DataStreamWriter]:
-        """The query that joins the two streams and appends to ``matches``."""
-        positives = self._in_lanes(labs.where(POSITIVE), dealt="labs", copied="cases").alias("lab")
-        reports = self._in_lanes(cases, dealt="cases", copied="labs").alias("report")
-        window = f"INTERVAL {self.hours:d} HOURS"
-        answers = F.expr(f"""lab.case_id = report.case_id AND lab.lane = report.lane
-            AND report.received_at >= lab.received_at - {window}
-            AND report.received_at <= lab.received_at + {window}""")
-        matches = positives.join(reports, answers, "left").select(
-            *named(lab_row_no=F.col("lab.row_no"), case_row_no=F.col("report.row_no")),
-            "lab.lab_id",
-            "lab.case_id",
-            "report.disease_name",
-            (F.unix_seconds("report.received_at") - F.unix_seconds("lab.received_at")).alias("lag_seconds"),
+        """The query that takes in both feeds and appends to ``matches``."""
+        positives = labs.where(POSITIVE).select(
+            "case_id", "lab_id", *named(lab_row_no="row_no", lab_time="received_at", answered=F.lit(False))
         )
-        # One lane cannot tell that a copied result has no match anywhere; that is left to ``close``.
-        decided = matches.where(present("case_row_no") | ~self._is_hot_in("cases"))
-        return [to_parquet(decided, f"{self.folder}/matches")]
+        reports = cases.select("case_id", "disease_name", *named(case_row_no="row_no", case_time="received_at"))
+        return [each_batch(positives.unionByName(reports, allowMissingColumns=True), self._apply, self.folder)]
 
     def result(self) -> DataFrame:
-        """The pairs so far, and the results known to have no report."""
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/matches")
+        """All pairs so far, and the results without a report, including those whose window is still open."""
+        return self.matches.read().unionByName(self.recent.read().where("NOT answered").to(self.matches.schema))
+
+    def _apply(self, arrived: DataFrame, batch: int) -> None:
+        earlier = self.recent.read(before=batch).withColumn("is_new", F.lit(False))
+        rows = earlier.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        size, lab_clock, case_clock = rows.agg(
+            row_count("size"), F.unix_micros(F.max("lab_time")), F.unix_micros(F.max("case_time"))
+        ).first()
+        expired = self._passed("lab_time", case_clock) | self._passed("case_time", lab_clock)
 
-    def close(self, delivered_labs: DataFrame) -> DataFrame:
-        """At the end of the feeds: store the results still waiting, and return them with all others."""
-        positives = delivered_labs.where(POSITIVE).select(*named(lab_row_no="row_no"), "lab_id", "case_id")
-        waiting = positives.join(self.result().select("lab_row_no").distinct(), "lab_row_no", "left_anti")
-        self.unanswered.replace(self.unanswered.next_batch(), waiting)
-        return self.result().unionByName(self.unanswered.read())
+        with cached(self._new_pairs(rows, size)) as pairs:
+            paired = pairs.select("lab_row_no", F.lit(True).alias("paired")).distinct()
+            given_up = rows.where(expired & ~F.col("answered")).join(paired, "lab_row_no", "left_anti")
+            waiting_results = (
+                rows.where(~expired & present("lab_time"))
+                .join(paired, "lab_row_no", "left")
+                .withColumn("answered", F.coalesce("paired", "answered"))
+            )
+            waiting = waiting_results.drop("paired").unionByName(rows.where(~expired & present("case_time")))
+            run_together(
+                self.spark,
+                lambda: self.matches.append(batch, pairs.unionByName(given_up, allowMissingColumns=True)),
+                lambda: self.recent.replace(batch, waiting),
+            )
 
-    def _in_lanes(self, feed: DataFrame, dealt: str, copied: str) -> DataFrame:
-        count = self._choice["lanes"]
-        lanes = (
-            F.when(self._is_hot_in(dealt), F.array(F.pmod(F.hash("row_no"), count)))
-            .when(self._is_hot_in(copied), F.sequence(F.lit(0), F.lit(count - 1)))
-            .otherwise(F.lit([0]))
+    def _new_pairs(self, rows: DataFrame, size: int) -> DataFrame:
+        results = rows.where(present("lab_time")).select(
+            "case_id", "lab_row_no", "lab_id", "lab_time", *named(new_result="is_new")
+        )
+        reports = rows.where(present("case_time")).select(
+            "case_id", "case_row_no", "disease_name", "case_time", *named(new_report="is_new")
+        )
+        apart = F.abs(F.unix_micros("case_time") - F.unix_micros("lab_time"))
+        return (
+            many_to_many_join(results, reports, "case_id", ("lab_row_no", "case_row_no"), max_rows=size)
+            .where(F.expr("new_result OR new_report") & (apart <= self.hours * MICROS_PER_HOUR))
+            .withColumn("lag_seconds", F.unix_seconds("case_time") - F.unix_seconds("lab_time"))
+            .select(self.matches.schema.names)
         )
-        return feed.withColumn("lane", F.explode(lanes)).withWatermark("received_at", self.disorder)
 
-    def _is_hot_in(self, feed: str) -> Column:
-        return HotKeys(tuple(self._choice[feed])).include(["case_id"])
+    def _passed(self, received: str, other_feeds_clock: int | None) -> Column:
+        """True, and never null, for the rows whose window the other feed has left behind."""
+        patience = (self.hours + self.disorder_hours) * MICROS_PER_HOUR
+        return F.coalesce(F.unix_micros(received) + patience < F.lit(other_feeds_clock), F.lit(False))

@@ -1,6 +1,7 @@
 """Running a consumer: on folders where files land, or by replaying stored tables through it."""
 
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from itertools import zip_longest
 from typing import Any, Protocol
@@ -13,7 +14,6 @@ from epispark.functions.columns import first_match
 from epispark.session import default_settings, map_together
 from epispark.sources import filesystem
 from epispark.sources.arrivals import Arrivals
-from epispark.sources.workspace import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +23,12 @@ _ROCKSDB_SETTINGS = {
     _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# In a replay the next delivery follows at once and expires old state, so no extra batch has to.
-_REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _DELIVERY = "through"
 
+# A query copies the session's settings as it starts, so starts must not overlap.
+_starting = threading.Lock()
+
 
 class Consumer(Protocol):
     """Something that keeps a result current from one or more streams."""
@@ -69,7 +69,7 @@ def start(consumer: Consumer, streams: Mapping[str, DataFrame], **trigger: Any)
     if spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
         settings |= _ROCKSDB_SETTINGS
     writers = consumer.writers(**streams)
-    with default_settings(spark, settings):
+    with _starting, default_settings(spark, settings):
         return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
 
@@ -92,7 +92,7 @@ def replay(consumer: Consumer, batches: int, **feeds: Arrivals) -> DataFrame:
     """
     spark = consumer.spark
     landing = {name: f"{consumer.folder}/_landing/{name}" for name in feeds}
-    with temporary_folder(spark, "replay", within=f"{consumer.folder}/_staging") as staging:
+    with filesystem.temporary_subfolder(spark, consumer.folder, "_staging") as staging:
 
         def prepare(name: str) -> list[str]:
             filesystem.make_folder(spark, landing[name])
@@ -106,8 +106,7 @@ def replay(consumer: Consumer, batches: int, **feeds: Arrivals) -> DataFrame:
                 if delivery is not None:
                     log.info("delivering %s %s", name, delivery)
                     filesystem.move(spark, f"{staging}/{name}/{delivery}", f"{landing[name]}/{delivery}")
-            with default_settings(spark, _REPLAY_SETTINGS):
-                catch_up(consumer, streams)
+            catch_up(consumer, streams)
     return consumer.result()
 
 

@@ -45,9 +45,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, folder: str) -> None:
     expected = run_sql(folder, equivalent_sql(job))
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names, f"got {result.schema.names}, expected {expected.column_names}"
     assert_same_rows(result, expected)
 
 

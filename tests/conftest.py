@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from epispark.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from epispark.session import build_session, default_settings
 from epispark.sources.workspace import SHARED_FOLDER_SETTING
+from tests.running import AT_SCALE
 from tests.tables import awkward_rows, write_tables
 
 
@@ -15,7 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "epispark tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "3",
@@ -33,14 +33,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Make small tables take the routes meant for huge ones: keys count as hot and nothing is broadcast."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "20",
-        BROADCAST_BYTES_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with default_settings(spark, settings):
+    with default_settings(spark, AT_SCALE):
         yield
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from epispark.plans.catalog import JOBS
+from tests.running import run_selected_jobs
 from tests.tables import write_tables
 
 # Jobs that still have something to say, with their number of rows.
@@ -30,9 +31,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in REFUSING])
-def test_result_has_only_its_fixed_rows(spark, empty_dir, job):
-    assert len(JOBS[job](spark, empty_dir).collect()) == FIXED_ROWS.get(job, 0)
+def test_result_has_only_its_fixed_rows(empty_results, job):
+    assert empty_results[job].result().num_rows == FIXED_ROWS.get(job, 0)
 
 
 @pytest.mark.parametrize("job", REFUSING)

@@ -3,16 +3,31 @@
 import pytest
 
 from epispark.plans.catalog import JOBS, equivalent_sql
+from epispark.session import default_settings
 from tests.comparison import assert_matches_sql
+from tests.running import AT_SCALE, run_selected_jobs
 
 STATED = [name for name in JOBS if equivalent_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with default_settings(spark, AT_SCALE):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), job, sample_dir)
+def test_on_the_sample_tables(sample_results, sample_dir, job):
+    assert_matches_sql(sample_results[job].result(), job, sample_dir)
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_awkward_rows_by_the_routes_for_huge_tables(spark, awkward_dir, at_scale, job):
-    assert_matches_sql(JOBS[job](spark, awkward_dir), job, awkward_dir)
+def test_on_awkward_rows_by_the_routes_for_huge_tables(awkward_results, awkward_dir, job):
+    result = awkward_results[job].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, job, awkward_dir)

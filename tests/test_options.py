@@ -108,6 +108,12 @@ def test_missingness_judges_the_rounded_percentage_of_any_column(spark):
     )
 
 
+def test_invalid_codes_are_counted_for_the_fields_that_are_there(spark):
+    table = listing(spark, zip(["a", "A", None]), "code string")
+    assert_same_rows(validation.invalid_code_counts(table, {"code": ["a"], "absent": ["a"]}), [("code", 1, 3)])
+    assert_same_rows(validation.invalid_code_counts(table, {"absent": ["a"]}), [])
+
+
 def test_null_keys_are_repeats_of_each_other_and_orphans(spark):
     table = listing(spark, [(1, None), (2, None), (3, "a")], "row_no bigint, key string")
     assert_same_rows(validation.repeated_rows(table, "key"), [(1, None, 2), (2, None, 2)])

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from epispark.cli import build_parser, main
 from epispark.plans import cleaning, quality, runs
 from epispark.plans.catalog import JOBS, equivalent_sql
+from epispark.plans.inputs import register_views
 from epispark.schemas import CASES, CORE_FEEDS
 from epispark.sources.csv_files import LOAD_TIME, SOURCE_FILE
 from tests.comparison import assert_matches_sql, assert_same_rows, cleaned_rows, run_sql
@@ -130,6 +131,18 @@ def test_quality_report_and_checks(spark, awkward_dir, out):
         assert_csv_holds(spark, f"{out}/{job}", job, awkward_dir)
 
 
+def test_processed_tables_can_be_exported_as_csv(spark, awkward_dir, out):
+    cleaning.analytical_dataset(spark, awkward_dir, out, also_csv=True)
+    assert_csv_holds(spark, f"{out}/csv/contacts_clean", "clean_contacts", awkward_dir)
+    assert len(list(Path(out, "csv").iterdir())) == 4
+
+
+def test_cleaned_tables_can_be_queried_in_sql(spark, awkward_dir):
+    register_views(spark, awkward_dir)
+    assert_matches_sql(spark.sql("SELECT * EXCEPT (row_no, received_at) FROM cases"), "clean_cases", awkward_dir)
+    assert spark.table("cases_raw").count() == 900
+
+
 def test_cleaning_reports_what_it_changed(spark, tmp_path, out):
     cases = [
         {"case_id": "A", "report_date": "2021-02-30", "sex": "x", "age_years": 130},

@@ -5,21 +5,29 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from epispark.operators.shapes import add_up, listing
 from epispark.schemas import CASE_FILE_LINES, CASES, CONTACTS, JURISDICTIONS
 from epispark.session import default_settings
 from epispark.sources.batch_tables import BatchTable, MergedTable
-from epispark.sources.csv_files import load_csv, load_raw_tables, write_csv
+from epispark.sources.csv_files import CSV_SPLIT_BYTES_SETTING, load_csv, load_raw_tables, write_csv
 from epispark.sources.feeds import read_feed
-from epispark.sources.filesystem import TemporaryFolder
 from epispark.sources.outputs import OutputFolder
 from epispark.sources.workspace import shared_folder, temporary_table
 from tests.comparison import assert_same_rows
 from tests.tables import frame
 
 
-def test_every_value_survives_csv(spark, out):
+@pytest.fixture(params=["small", "large"])
+def file_size(spark, request):
+    """Have files count as small, or as so large that they are read in many splits."""
+    splitting = {CSV_SPLIT_BYTES_SETTING: "0", "spark.sql.files.maxPartitionBytes": "4000"}
+    with default_settings(spark, splitting if request.param == "large" else {}):
+        yield
+
+
+def test_every_value_survives_csv(spark, out, file_size):
     draw = random.Random(8)
     texts = ["".join(draw.choices(',"\\\n\r\t #a\0é😀', k=draw.randint(1, 5))) for _ in range(2_000)]
     rows = [{"exposure_setting": text, "days_monitored": draw.random()} for text in (*texts, "NA", "null", None)]
@@ -54,13 +62,25 @@ def test_missing_tables_are_skipped_and_empty_ones_refused(spark, tmp_path, capl
         read_feed(spark, str(tmp_path), CONTACTS)
 
 
-def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path):
+def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path, file_size):
     for file in range(3):
-        ids = (f"C{file * 500 + n}" for n in range(1, 501))
-        (tmp_path / f"part-{file}.csv").write_text("\n".join(["case_id", *ids]))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        loaded = load_csv(spark, str(tmp_path), CASES.schema, multiline=False)
-        assert_same_rows(loaded.select("row_no", "case_id"), [(n, f"C{n}") for n in range(1, 1_501)])
+        records = (f'C{file * 500 + n},"{chr(10) * (n % 4)}x"' for n in range(500))
+        (tmp_path / f"part-{file}.csv").write_text("\n".join(["case_id,report_source", *records]))
+    loaded = load_csv(spark, str(tmp_path), CASES.schema)
+    assert [row.case_id for row in loaded.orderBy("row_no").collect()] == [f"C{n}" for n in range(1_500)]
+
+
+@pytest.mark.parametrize("file_size", ["large"], indirect=True)
+def test_a_large_file_is_read_by_many_tasks_and_refused_with_a_stray_quote(spark, tmp_path, file_size):
+    lines = ["case_id,sex", *(f"C{n},M" for n in range(3_000))]
+    (tmp_path / "sound.csv").write_bytes("\r\n".join(lines).encode())
+    loaded = load_csv(spark, str(tmp_path / "sound.csv"), CASES.schema)
+    per_task = loaded.where("sex = 'M'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 3 and sum(row["count"] for row in per_task) == 3_000
+
+    (tmp_path / "damaged.csv").write_text("\n".join([*lines, 'C"1,M', "C2,F"]))
+    with pytest.raises(Exception, match="damaged.csv at line 3002"):
+        load_csv(spark, str(tmp_path / "damaged.csv"), CASES.schema).collect()
 
 
 def test_delivered_files_are_read_as_numbered_lines(spark, tmp_path):
@@ -106,12 +126,6 @@ def test_temporary_data_lives_in_the_shared_folder_and_is_removed(spark):
     assert not file.exists()
 
 
-def test_a_folder_that_was_there_is_never_treated_as_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError), TemporaryFolder(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
-
-
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -39,6 +39,11 @@ def test_a_group_of_nulls_has_no_statistics(spark):
     assert tuple(summary) == (1, 0, 1, *[None] * 7)
 
 
+def test_a_whole_table_is_described_without_groups(spark):
+    summary = describe(listing(spark, zip([1.0, 3.0, None]), "x double"), "x").first()
+    assert (summary.n, summary.n_missing, summary.p50) == (2, 1, 2.0)
+
+
 @pytest.mark.parametrize(
     ("statistic", "freedom", "tail"),
     [(3.841459, 1, 0.05), (9.21034, 2, 0.01), (11.070498, 5, 0.05), (124.342113, 100, 0.05), (0, 3, 1), (900, 8, 0)],
