@@ -15,7 +15,7 @@ from epispark.functions.columns import column, named, present, row_count, sum_wh
 from epispark.operators.skew import find_hot_keys, running_totals
 from epispark.sources.workspace import counted_checkpoint
 
-QuantileMethod = Literal["averaged", "lowest", "linear"]
+QuantileMethod = Literal["averaged", "lowest", "linear", "approx"]
 QUARTILES = (25, 50, 75)
 
 
@@ -35,7 +35,10 @@ def describe(
 
     ``lowest`` takes the smallest value that at least that share of the values does not exceed. ``averaged``
     does too, but goes halfway to the next value where the share is met exactly. ``linear`` interpolates.
+    ``approx`` estimates ``lowest`` from sketches, in a single aggregation.
     """
+    if method == "approx":
+        return _describe_by_sketch(rows, column(measure), by, percentiles)
     if not by:
         return describe(rows.withColumn("_all", F.lit(True)), measure, ["_all"], percentiles, method).drop("_all")
     return describe_counts(value_counts(rows, measure, by), by, percentiles, method)
@@ -68,6 +71,14 @@ def describe_counts(
     )
 
 
+def _describe_by_sketch(rows: DataFrame, value: Column, by: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
+    return rows.groupBy(*by).agg(
+        *named(n=F.count(value), n_missing=F.count_if(value.isNull()), mean=F.avg(value), sd=F.stddev(value)),
+        *named(min=F.min(value), max=F.max(value)),
+        *(F.percentile_approx(value, percentile / 100).alias(f"p{percentile}") for percentile in percentiles),
+    )
+
+
 def _quantile(percentile: int, method: QuantileMethod) -> Column:
     """Ranks are compared in hundredths, as whole numbers, so that no rounding can pick the wrong value."""
     if not 0 < percentile < 100:

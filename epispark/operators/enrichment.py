@@ -67,18 +67,12 @@ def with_contact_summary(cases: DataFrame, contacts: DataFrame) -> DataFrame:
     return joined.fillna(0, list(CONTACT_COUNTS))
 
 
-def traced_cases(cases: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The cases that have contacts, with their ``contact_summary``."""
-    return join_on_id(cases, contact_summary(contacts), "case_id")
-
-
 def analytical_table(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """One row per case with its jurisdiction's attributes, its summaries and 0/1 outcome indicators."""
     summarized = (
         cases.withColumn("report_year", F.year("report_date"))
         .transform(with_lab_summary, labs)
         .transform(with_contact_summary, contacts)
-        .drop("any_negative", "n_contacts_completed")
         .withColumns({name: indicator(condition) for name, condition in OUTCOME_INDICATORS.items()})
     )
     listed = jurisdictions.select(*JURISDICTIONS.fields)

@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import Condition, named, sum_where
-from epispark.operators.keys import ARRIVAL_ORDER, by_key, join_on_id, keep_first, latest_first, with_hash
+from epispark.functions.columns import Condition, counts, named, row_count, rows_of, sum_where
+from epispark.operators.keys import ARRIVAL_ORDER, by_key, hash_first, join_on_id, keep_first, latest_first, with_hash
 from epispark.operators.skew import route_by_size, split_running_totals
+from epispark.operators.validation import repeated_rows
+from epispark.schemas import Feed
 
 
 def versions(raw: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -52,6 +54,24 @@ def _starts_by_joins(reports: DataFrame, key: str) -> DataFrame:
     return starts.join(after, ["version_no", key], "left")
 
 
+def amendments(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Per field, the repeated records whose latest row fills in, changes or blanks what their first row says."""
+    fields = [field for field in feed.fields if field != feed.id_column]
+    values = F.struct(*(F.col(field).cast("string").alias(field) for field in fields))
+    pairs = ({"field": F.lit(field), "was": F.col("first")[field], "now": F.col("latest")[field]} for field in fields)
+    differences = counts(
+        filled_in="was IS NULL AND now IS NOT NULL", changed="was != now", blanked="was IS NOT NULL AND now IS NULL"
+    )
+    return (
+        repeated_rows(raw, feed.id_column)
+        .groupBy(*hash_first(raw, [feed.id_column]))
+        .agg(*named(first=F.min_by(values, "row_no"), latest=F.max_by(values, F.struct(*ARRIVAL_ORDER))))
+        .select(rows_of(pairs))
+        .groupBy("field")
+        .agg(row_count("repeated_records"), *differences)
+    )
+
+
 def current_versions(rows: DataFrame, key: str) -> DataFrame:
     """The last row to arrive for each record."""
     return keep_first(rows, [key], latest_first())

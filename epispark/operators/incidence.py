@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epispark.definitions import CLOSURE_TARGET_DAYS, CONFIRMED, DIED, HOSPITALIZED, INVESTIGATION_CLOSED
 from epispark.functions.columns import counts, holds, named, present, row_count, rows_of, sums
-from epispark.functions.rates import per_100k, percent, rounded_mean
+from epispark.functions.rates import per_100k, percent, ratio, rounded_mean
 from epispark.operators.enrichment import with_contact_summary, with_lab_summary
 
 _ATTRIBUTES = ("jurisdiction_name", "region", "population_2022")
@@ -67,6 +67,30 @@ def area_rollup(cases: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     )
 
 
+def standardized_admissions(cases: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per jurisdiction, hospital admissions over those expected from its mix of diseases and ages.
+
+    Only cases known to be admitted or not take part. The bounds are the square-root approximation of the
+    Poisson interval, at 95% by default.
+    """
+    stratum = Window.partitionBy("disease_name", "age_group")
+    usual_rate = F.sum("admissions").over(stratum) / F.sum("case_count").over(stratum)
+    estimates = {
+        "admission_ratio": F.col("admissions"),
+        "lower_bound": F.greatest(F.sqrt("admissions") - z / 2, F.lit(0)) ** 2,
+        "upper_bound": (F.sqrt(F.col("admissions") + 1) + z / 2) ** 2,
+    }
+    return (
+        cases.where("hospitalized IN ('Y', 'N')")
+        .groupBy("jurisdiction_id", "disease_name", "age_group")
+        .agg(row_count("case_count"), *counts(admissions=HOSPITALIZED))
+        .withColumn("expected_admissions", F.col("case_count") * usual_rate)
+        .groupBy("jurisdiction_id")
+        .agg(*sums("case_count", "admissions", "expected_admissions"))
+        .withColumns({name: ratio(count, "expected_admissions") for name, count in estimates.items()})
+    )
+
+
 def scorecard(cases: DataFrame, labs: DataFrame, contacts: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """One line per listed jurisdiction on burden, completeness, timeliness, laboratory work and tracing."""
     closing_days = F.when(holds(INVESTIGATION_CLOSED), F.col("days_to_close"))

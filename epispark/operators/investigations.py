@@ -1,10 +1,10 @@
 """How quickly investigations close, and how many are waiting."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.definitions import CLOSURE_TARGET_DAYS, INVESTIGATION_CLOSED, INVESTIGATION_OPEN
-from epispark.functions.columns import ColumnOrName, counts, holds, named, present, row_count, rows_of
+from epispark.functions.columns import ColumnOrName, counts, holds, named, present, row_count, rows_of, sum_where
 from epispark.functions.dates import week_end
 from epispark.functions.rates import percent, rounded_mean
 from epispark.operators.series import levels
@@ -61,3 +61,30 @@ def weekly_backlog(cases: DataFrame, target_days: int = CLOSURE_TARGET_DAYS) ->
     changes = spells.select("jurisdiction_id", rows_of(steps)).where(present("week_end"))
     backlog = levels(changes, ["jurisdiction_id"], "week_end", overall(spells, F.max("last_report")), step=7)
     return backlog.select("jurisdiction_id", "week_end", "open_cases", "overdue_cases")
+
+
+def closure_curves(cases: DataFrame) -> DataFrame:
+    """Per jurisdiction, the Kaplan-Meier percentage of investigations still open so many days after the report.
+
+    Means over closed investigations flatter an office that leaves its hard ones open. Here an open one
+    counts as at risk for as long as it has been open at the latest report date.
+    """
+    took = F.datediff("close_date", "report_date")
+    open_since = F.when(F.col("close_date").isNull() & holds(INVESTIGATION_OPEN), F.col("report_date"))
+    spells = checkpoint(
+        cases.groupBy("jurisdiction_id", *named(took=took, open_since=open_since)).agg(
+            row_count("cases"), F.max("report_date").alias("last_report")
+        )
+    )
+    observed_for = F.coalesce("took", F.datediff(overall(spells, F.max("last_report")), "open_since"))
+    in_time = Window.partitionBy("jurisdiction_id").orderBy("days")
+    return (
+        spells.withColumn("days", observed_for)
+        .where("days >= 0")
+        .groupBy("jurisdiction_id", "days")
+        .agg(*named(leaving=F.sum("cases"), closed=sum_where(present("took"), "cases")))
+        .withColumn("at_risk", F.sum("leaving").over(in_time.orderBy(F.desc("days"))))
+        .where("closed > 0")
+        .withColumn("pct_still_open", 100 * F.product(1 - F.col("closed") / F.col("at_risk")).over(in_time))
+        .select("jurisdiction_id", "days", "at_risk", "closed", "pct_still_open")
+    )

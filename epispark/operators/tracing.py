@@ -1,28 +1,33 @@
-"""Contact tracing: its reach, its results and its workload."""
+"""Contact tracing: its reach, its results and its workload.
+
+``summarized`` is a table of cases with their contact counts: from ``with_contact_summary``, or the
+analytical table.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.definitions import BECAME_CASE, SERIES
-from epispark.functions.columns import counts, named, present, row_count, rows_of
+from epispark.functions.columns import counts, holds, named, present, row_count, rows_of, sum_where
 from epispark.functions.rates import percent, ratio
-from epispark.operators.enrichment import traced_cases, with_contact_summary
 from epispark.operators.keys import keep_top
 from epispark.operators.series import levels
 from epispark.operators.shapes import overall, with_share_of_total
 from epispark.operators.skew import HotKeys, salted_join
 from epispark.sources.workspace import checkpoint
 
+_TRACED = "n_contacts_identified > 0"
+
 # A longer monitoring period would end after every valid date anyway, and could overflow.
 _DAYS_IN_CALENDAR = date.max.toordinal()
 
 
-def performance(cases: DataFrame, contacts: DataFrame) -> DataFrame:
+def performance(summarized: DataFrame) -> DataFrame:
     """Completion, secondary attack and loss-to-follow-up rates per jurisdiction and disease."""
     return (
-        traced_cases(cases.where(present(*SERIES)), contacts)
+        summarized.where(holds(_TRACED) & present(*SERIES))
         .groupBy(*SERIES)
         .agg(
             row_count("total_cases_traced"),
@@ -43,29 +48,25 @@ def performance(cases: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def coverage(cases: DataFrame, contacts: DataFrame) -> DataFrame:
+def coverage(summarized: DataFrame) -> DataFrame:
     """Per disease, the share of cases with traced contacts and the contacts per traced case."""
-    traced, total_contacts = F.count_if(F.col("n_contacts_identified") > 0), F.sum("n_contacts_identified")
-    return (
-        with_contact_summary(cases, contacts)
-        .groupBy("disease_name")
-        .agg(
-            row_count("total_cases"),
-            *named(
-                cases_with_contacts=traced,
-                pct_cases_traced=percent(traced, F.count("*"), 1),
-                total_contacts=total_contacts,
-                avg_contacts_per_case=ratio(total_contacts, traced, 1),
-            ),
-        )
+    traced, total_contacts = F.count_if(holds(_TRACED)), F.sum("n_contacts_identified")
+    return summarized.groupBy("disease_name").agg(
+        row_count("total_cases"),
+        *named(
+            cases_with_contacts=traced,
+            pct_cases_traced=percent(traced, F.count("*"), 1),
+            total_contacts=total_contacts,
+            avg_contacts_per_case=ratio(total_contacts, traced, 1),
+        ),
     )
 
 
-def attack_rates(cases: DataFrame, contacts: DataFrame) -> DataFrame:
+def attack_rates(summarized: DataFrame) -> DataFrame:
     """Per disease of the exposing case, the share of contacts who became cases and who were lost."""
     total, infected, lost = map(F.sum, ("n_contacts_identified", "n_contacts_became_case", "n_lost_to_followup"))
     return (
-        traced_cases(cases, contacts)
+        summarized.where(_TRACED)
         .groupBy("disease_name")
         .agg(
             *named(
@@ -93,16 +94,48 @@ def setting_mix(contacts: DataFrame) -> DataFrame:
     )
 
 
-def top_spreaders(cases: DataFrame, contacts: DataFrame, top: int = 10) -> DataFrame:
+def top_spreaders(summarized: DataFrame, top: int = 10) -> DataFrame:
     """Per disease and jurisdiction, the ``top`` cases with the most contacts who became cases."""
     tallies = named(secondary_cases="n_contacts_became_case", total_contacts="n_contacts_identified")
-    spreaders = traced_cases(cases, contacts).select("case_id", *SERIES, *tallies).where("secondary_cases > 0")
+    spreaders = summarized.select("case_id", *SERIES, *tallies).where("secondary_cases > 0")
     order = [F.desc("secondary_cases"), F.desc("total_contacts"), "case_id"]
     return keep_top(spreaders, SERIES, order, top, "spreader_rank").select(
         "case_id", "disease_name", "jurisdiction_id", "spreader_rank", "secondary_cases", "total_contacts"
     )
 
 
+def spread_concentration(summarized: DataFrame, share: float = 0.8) -> DataFrame:
+    """Per disease, how unevenly secondary cases are spread over the traced cases.
+
+    ``dispersion`` is the negative binomial k by the method of moments: the smaller, the more superspreading,
+    and null where the counts vary no more than by chance. ``pct_top_spreaders`` is the smallest percentage
+    of the cases that accounts for ``share`` of the secondary cases.
+    """
+    each, cases = F.col("n_contacts_became_case"), F.col("cases")
+    disease = Window.partitionBy("disease_name")
+    higher = disease.orderBy(each.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    unexplained = F.sum(each * cases).over(disease) * share - F.zeroifnull(F.sum(each * cases).over(higher))
+    needed = F.when(each > 0, F.least(cases, F.greatest(unexplained / each, F.lit(0))))
+    n, total, squares = (F.sum(cases * each**power) for power in range(3))
+    excess_variance = n * squares - total * total - n * total
+    return (
+        summarized.where(_TRACED)
+        .groupBy("disease_name", each)
+        .agg(row_count("cases"))
+        .withColumn("needed", needed)
+        .groupBy("disease_name")
+        .agg(
+            *named(
+                traced_cases=F.sum(cases),
+                mean_secondary_cases=total / n,
+                dispersion=F.when(excess_variance > 0, total * total / excess_variance),
+                pct_without_spread=percent(sum_where(each == 0, cases), n),
+                pct_top_spreaders=percent(F.sum("needed"), n),
+            )
+        )
+    )
+
+
 def daily_workload(cases: DataFrame, contacts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per jurisdiction and day, the contacts being monitored and those whose monitoring starts.
 

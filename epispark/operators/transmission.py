@@ -1,9 +1,13 @@
 """Chains of infection, from the links that investigators entered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named, present, sum_where
+from epispark.functions.columns import named, present, row_count, sum_where
+from epispark.functions.dates import week_start
+from epispark.functions.rates import ratio, share_within
 from epispark.operators.distributions import describe_counts, value_counts
 from epispark.operators.graphs import connected_components, distances_from_roots
 from epispark.operators.skew import find_hot_keys, salted_join
@@ -16,6 +20,17 @@ def usable_links(links: DataFrame) -> DataFrame:
     return edges.where("source != target")
 
 
+def linked_pairs(links: DataFrame, cases: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The distinct links between known cases, with ``fields`` of each end in ``source_case`` and ``target_case``."""
+    edges = usable_links(links)
+    hot = find_hot_keys(edges.select(F.explode(F.array("source", "target")).alias("end")), ["end"])
+    details = cases.select("case_id", F.struct(*fields))
+    pairs = edges.distinct()
+    for end, other_end in (("source", "target"), ("target", "source")):
+        pairs = salted_join(pairs, details.toDF(end, f"{end}_case"), end, spread_by=other_end, hot=hot)
+    return pairs
+
+
 def clusters(links: DataFrame) -> DataFrame:
     """Each linked case with its cluster: all cases joined to it by any chain of links, in either direction."""
     return connected_components(usable_links(links)).toDF("case_id", "cluster_id", "cluster_size")
@@ -28,19 +43,24 @@ def generations(links: DataFrame) -> DataFrame:
     )
 
 
+def flows(links: DataFrame, cases: DataFrame) -> DataFrame:
+    """How many infections lead from each jurisdiction into each, itself included, by the source's disease."""
+    route = named(
+        disease_name=F.col("source_case.disease_name"),
+        source_jurisdiction=F.col("source_case.jurisdiction_id"),
+        linked_jurisdiction=F.col("target_case.jurisdiction_id"),
+    )
+    return (
+        linked_pairs(links, cases.where(present("jurisdiction_id")), ["disease_name", "jurisdiction_id"])
+        .groupBy(*route)
+        .agg(row_count("infections"))
+        .withColumn("pct_of_source", share_within("infections", ["disease_name", "source_jurisdiction"]))
+    )
+
+
 def serial_intervals(links: DataFrame, cases: DataFrame) -> DataFrame:
     """Per disease, the quartiles of the days from onset in a source case to onset in the case it infected."""
-    edges = usable_links(links)
-    hot = find_hot_keys(edges.select(F.explode(F.array("source", "target")).alias("end")), ["end"])
-    onsets = cases.where(present("disease_name", "onset_date")).select("case_id", "disease_name", "onset_date")
-    pairs = edges.distinct()
-    for end, other_end in (("source", "target"), ("target", "source")):
-        end_cases = onsets.toDF(end, f"{end}_disease", f"{end}_onset")
-        pairs = salted_join(pairs, end_cases, end, spread_by=other_end, hot=hot)
-    intervals = pairs.where("source_disease = target_disease").select(
-        *named(disease_name="source_disease", days=F.datediff("target_onset", "source_onset"))
-    )
-    counted = checkpoint(value_counts(intervals, "days", ["disease_name"]))
+    counted = checkpoint(_interval_counts(links, cases))
     negative = counted.groupBy("disease_name").agg(sum_where("value < 0", "frequency").alias("negative_pairs"))
     return (
         describe_counts(counted, ["disease_name"], method="lowest")
@@ -52,3 +72,42 @@ def serial_intervals(links: DataFrame, cases: DataFrame) -> DataFrame:
             *named(p25_days="p25", median_days="p50", p75_days="p75"),
         )
     )
+
+
+def reproduction_numbers(links: DataFrame, cases: DataFrame, infectious_days: int = 28) -> DataFrame:
+    """Per disease and week of onset, the new cases for each case that was infectious then (Cori et al., 2013).
+
+    A case's infectiousness is spread over the ``infectious_days`` after its onset as the disease's observed
+    serial intervals are. The number is null for a week in which no case was infectious.
+    """
+    profile = (
+        _interval_counts(links, cases)
+        .where(F.col("value").between(1, infectious_days))
+        .withColumn("weight", ratio("frequency", F.sum("frequency").over(Window.partitionBy("disease_name"))))
+    )
+    daily = checkpoint(
+        cases.where(present("disease_name", "onset_date")).groupBy("disease_name", "onset_date").agg(row_count("n"))
+    )
+    onsets = daily.groupBy("disease_name", week_start("onset_date").alias("week_start")).agg(F.sum("n").alias("onsets"))
+    infectious = (
+        daily.join(profile, "disease_name")
+        .groupBy("disease_name", week_start(F.date_add("onset_date", "value")).alias("week_start"))
+        .agg(F.sum(F.col("n") * F.col("weight")).alias("infectiousness"))
+    )
+    weekly = onsets.join(infectious, ["disease_name", "week_start"], "left")
+    return weekly.withColumns(
+        {
+            "reproduction_number": ratio("onsets", "infectiousness"),
+            "standard_error": ratio(F.sqrt("onsets"), "infectiousness"),
+        }
+    )
+
+
+def _interval_counts(links: DataFrame, cases: DataFrame) -> DataFrame:
+    fields = ["disease_name", "onset_date"]
+    intervals = (
+        linked_pairs(links, cases.where(present(*fields)), fields)
+        .where("source_case.disease_name = target_case.disease_name")
+        .selectExpr("source_case.disease_name", "datediff(target_case.onset_date, source_case.onset_date) AS days")
+    )
+    return value_counts(intervals, "days", ["disease_name"])

@@ -6,11 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epispark.definitions import ICU_NOT_HOSPITALIZED, ORDERED_DATES, PARENT_FEEDS, VALID_CODES
-from epispark.functions.columns import Condition, any_of, column, counts, holds, indicator, named, outside, row_count
+from epispark.functions.columns import (
+    Condition,
+    any_of,
+    column,
+    counts,
+    holds,
+    indicator,
+    named,
+    outside,
+    present,
+    row_count,
+)
 from epispark.functions.dates import strict_date
 from epispark.functions.rates import percent
 from epispark.operators.cleaning import applicable_flags
-from epispark.operators.keys import FILE_ORDER, group_for_join, join_on_id
+from epispark.operators.keys import FILE_ORDER
 from epispark.operators.shapes import count_conditions, labelled, overall, union_all
 from epispark.operators.skew import lookup_join, running_totals
 from epispark.schemas import CONTACTS, Feed
@@ -39,10 +50,19 @@ def numbered_repeats(raw: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_keys(rows: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Each value of ``key`` that is null or that no parent has, with its ``row_count``."""
-    used = group_for_join(rows, key).agg(row_count("row_count"))
-    known = group_for_join(parents.select(column(parent_key or key).alias(key)), key).count()
-    return join_on_id(used, known, key, how="left_anti").select(key, "row_count")
+    """Each value of ``key`` that is null or that no parent has, with its ``row_count``.
+
+    Both tables may repeat a key without limit, so their keys are counted together instead of joined.
+    """
+    known = parents.select(column(parent_key or key).alias(key), F.lit(True).alias("_known")).where(present(key))
+    return (
+        rows.select(key, F.lit(False).alias("_known"))
+        .unionByName(known)
+        .groupBy(key)
+        .agg(row_count("row_count"), F.max("_known").alias("_known"))
+        .where("NOT _known")
+        .drop("_known")
+    )
 
 
 def orphan_rows(raw: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

@@ -41,7 +41,7 @@ def cleaning_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytical_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, also_csv: bool = False
 ) -> DataFrame:
-    """Store the cleaned tables and the one-row-per-case analytical table; return what this adds to a case.
+    """Store the cleaned tables and the one-row-per-case analytical table; return its main additions.
 
     With ``also_csv`` the four tables are exported under ``csv`` as well, for tools that cannot read Parquet.
     """
@@ -54,7 +54,9 @@ def analytical_dataset(
         for name, rows in (stored | {"analytical_dataset": analytical}).items():
             output.section("csv").csv(name, rows)
     added = [name for name in analytical.columns if name not in tables[CASES].rows.columns]
-    return analytical.select("case_id", "disease_name", "jurisdiction_id", *added)
+    return analytical.select("case_id", "disease_name", "jurisdiction_id", *added).drop(
+        "any_negative", "n_contacts_completed"
+    )
 
 
 def collapse_resubmitted_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def open_investigation_backlog(
     return investigations.weekly_backlog(cleaned(spark, data_dir, CASES), target_days)
 
 
+def investigation_closure_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per jurisdiction, the share of investigations still open after each number of days, open ones included."""
+    return investigations.closure_curves(cleaned(spark, data_dir, CASES))
+
+
 def completeness_trend(spark: SparkSession, data_dir: str, max_drop: float = 5.0) -> DataFrame:
     """The weekly mean completeness score, with an alert where it drops by more than ``max_drop`` points."""
     return completeness.weekly_trend(cleaned(spark, data_dir, CASES), max_drop)

@@ -31,6 +31,11 @@ def rolling_four_week_alerts(spark: SparkSession, data_dir: str, weeks: int = 4,
     return outbreaks.rolling_alerts(cleaned(spark, data_dir, CASES), weeks, k)
 
 
+def cusum_alerts(spark: SparkSession, data_dir: str, slack: float = 1.0, limit: float = 4.0) -> DataFrame:
+    """Each week per disease, tested on its accumulated excess, which reveals a slow and sustained rise."""
+    return outbreaks.cusum_alerts(cleaned(spark, data_dir, CASES), slack=slack, limit=limit)
+
+
 def seasonal_model_alerts(spark: SparkSession, data_dir: str, z: float = 3.09, min_cases: int = 3) -> DataFrame:
     """Each week with cases per jurisdiction and disease, tested against a seasonal model with a trend."""
     return seasonal_alerts(cleaned(spark, data_dir, CASES), z, min_cases)

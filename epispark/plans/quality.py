@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epispark.definitions import CRITICAL_CASE_CODES, ORDERED_DATES, PARENT_FEEDS, SERIES, VALID_CODES
 from epispark.functions.columns import named
-from epispark.operators import completeness, constraints, validation
+from epispark.operators import completeness, constraints, history, validation
 from epispark.operators.sampling import stratified_sample
 from epispark.operators.shapes import labelled, union_all
 from epispark.plans import steps
@@ -87,6 +87,11 @@ def duplicate_case_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.duplicate_keys(read_feed(spark, data_dir, CASES), "case_id")
 
 
+def amended_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often later rows amend each field, which is what cleaning gives up by keeping first occurrences."""
+    return for_each_table(spark, data_dir, MESSAGE_FEEDS, history.amendments)
+
+
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that refers to no case or jurisdiction, or to one that does not exist."""
 

@@ -1,7 +1,7 @@
 """Complete runs that publish many outputs. Each deduplicates a table once and shares the result."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,54 +19,60 @@ from epispark.operators import (
     tracing,
     validation,
 )
+from epispark.operators.enrichment import CONTACT_COUNTS, with_contact_summary
 from epispark.operators.shapes import empty_table, listing, preview, schema_listing
 from epispark.plans import steps
-from epispark.plans.inputs import cleaned
-from epispark.schemas import CASES, CONTACTS, CORE_FEEDS, DELIVERY_COLUMNS, JURISDICTIONS, LAB_RESULTS, Feed
+from epispark.plans.inputs import cases_to_join, cleaned
+from epispark.schemas import CASES, CONTACTS, CORE_FEEDS, JURISDICTIONS, LAB_RESULTS
 from epispark.session import map_together, run_together
 from epispark.sources.feeds import delivered_feeds, read_feed, read_feeds
 from epispark.sources.outputs import OutputFolder
 from epispark.sources.workspace import checkpoint, temporary_table
 
-# The standing analyses by section, each with its operator and the tables that this takes.
+# The standing analyses by section, each with its operator and the names of the tables that this takes.
 ANALYSES = {
     "surveillance": {
-        "disease_year_counts": (case_counts.yearly_counts, CASES),
-        "weekly_prior_week": (case_counts.against_prior_week, CASES),
-        "age_sex_distribution": (case_counts.age_sex_distribution, CASES),
-        "incidence_ranking": (incidence.yearly_ranking, CASES, JURISDICTIONS),
+        "disease_year_counts": (case_counts.yearly_counts, "cases"),
+        "weekly_prior_week": (case_counts.against_prior_week, "cases"),
+        "age_sex_distribution": (case_counts.age_sex_distribution, "cases"),
+        "incidence_ranking": (incidence.yearly_ranking, "cases", "jurisdictions"),
     },
     "operations": {
-        "investigation_timeliness": (investigations.timeliness, CASES),
-        "severity_tiers": (case_counts.severity_tiers, CASES),
-        "completeness_trend": (completeness.weekly_trend, CASES),
-        "data_source_mix": (completeness.source_mix, CASES),
+        "investigation_timeliness": (investigations.timeliness, "cases"),
+        "severity_tiers": (case_counts.severity_tiers, "cases"),
+        "completeness_trend": (completeness.weekly_trend, "cases"),
+        "data_source_mix": (completeness.source_mix, "cases"),
     },
     "tracing": {
-        "tracing_coverage": (tracing.coverage, CASES, CONTACTS),
-        "secondary_attack_rates": (tracing.attack_rates, CASES, CONTACTS),
-        "exposure_setting_mix": (tracing.setting_mix, CONTACTS),
+        "tracing_coverage": (tracing.coverage, "cases"),
+        "secondary_attack_rates": (tracing.attack_rates, "cases"),
+        "exposure_setting_mix": (tracing.setting_mix, "contacts"),
     },
     "outbreak": {
-        "outbreak_alerts": (outbreaks.same_week_alerts, CASES),
-        "outbreak_case_clustering": (outbreaks.case_clustering, CASES),
+        "outbreak_alerts": (outbreaks.same_week_alerts, "cases"),
+        "outbreak_case_clustering": (outbreaks.case_clustering, "cases"),
     },
 }
 
-# Columns that no standing analysis reads, and that the shared tables therefore leave out.
-_NOT_ANALYSED = (
-    *DELIVERY_COLUMNS,
-    "disease_code",
-    "onset_date",
-    "close_date",
-    "report_source",
-    "race_ethnicity",
-    "imported_flag",
-    "dq_flags",
-    "contact_id",
-    "contact_date",
-    "days_monitored",
-    "date_parse_errors",
+# The columns that the standing analyses read, and that their shared tables therefore hold.
+_ANALYSED_CONTACT_FIELDS = ("case_id", "exposure_setting", "contact_status", "became_case")
+_ANALYSED_CASE_FIELDS = (
+    "case_id",
+    "disease_name",
+    "jurisdiction_id",
+    "data_source",
+    "report_date",
+    "age_years",
+    "age_group",
+    "sex",
+    "hospitalized",
+    "icu_admission",
+    "died",
+    "case_status",
+    "investigation_status",
+    "days_to_close",
+    "outbreak_associated",
+    "completeness_score",
 )
 
 
@@ -96,13 +102,14 @@ def surveillance_run(spark: SparkSession, data_dir: str, output_dir: str | None
         section = output.section("situation_report")
         steps.publish_situation_report(section, cases, weekly, missingness.drop("table_name"))
 
-    covered, *_ = run_together(
+    analytical, *_ = run_together(
         spark,
-        lambda: checkpoint(case_counts.coverage(steps.publish_analytical(processed, tables, jurisdictions))),
+        lambda: steps.publish_analytical(processed, tables, jurisdictions),
         publish_situation_report,
         lambda: steps.publish_jurisdiction_summary(reports, cases, jurisdictions),
-        lambda: steps.publish_tracing_metrics(reports, cases, tables[CONTACTS].rows),
     )
+    steps.publish_tracing_metrics(reports, analytical)
+    covered = case_counts.coverage(analytical)
     sizes = {
         "raw_cases": tables[CASES].figures["rows_read"],
         "kept_cases": tables[CASES].figures["rows_kept"],
@@ -175,15 +182,7 @@ def analysis_reports_run(
         raise ValueError(f"unknown sections {sorted(unknown)}; choose from {list(ANALYSES)}")
     output = OutputFolder.for_job(spark, output_dir, "analysis_reports_run")
     chosen = {name: (section, *ANALYSES[section][name]) for section in sections for name in ANALYSES[section]}
-    feeds = list({feed: None for _, _, *inputs in chosen.values() for feed in inputs})
-    with ExitStack() as staged:
-
-        def share(feed: Feed) -> DataFrame:
-            if feed is JURISDICTIONS:
-                return read_feed(spark, data_dir, feed)
-            return staged.enter_context(temporary_table(cleaned(spark, data_dir, feed).drop(*_NOT_ANALYSED)))
-
-        tables = dict(zip(feeds, map_together(spark, share, feeds)))
+    with _analysed_tables(spark, data_dir, sections) as tables:
 
         def publish(name: str) -> tuple[str, str, int]:
             section, analyse, *inputs = chosen[name]
@@ -240,3 +239,18 @@ def situation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     with temporary_table(completeness.cleaned_nulls(read_feed(spark, data_dir, CASES), CASES, needed)) as cases:
         missingness = checkpoint(completeness.missingness(cases))
         return steps.publish_situation_report(output, cases, case_counts.weekly_summary(cases), missingness)
+
+
+@contextmanager
+def _analysed_tables(spark: SparkSession, data_dir: str, sections: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
+    """The tables that the sections need, deduplicated and joined once for all their reports."""
+    with ExitStack() as staged:
+        tables, cases, fields = {}, cases_to_join(spark, data_dir), _ANALYSED_CASE_FIELDS
+        if "surveillance" in sections:
+            tables["jurisdictions"] = read_feed(spark, data_dir, JURISDICTIONS)
+        if "tracing" in sections:
+            contacts = cleaned(spark, data_dir, CONTACTS).select(*_ANALYSED_CONTACT_FIELDS)
+            tables["contacts"] = staged.enter_context(temporary_table(contacts))
+            cases, fields = with_contact_summary(cases, tables["contacts"]), (*fields, *CONTACT_COUNTS)
+        tables["cases"] = cleaning.add_epi_week(staged.enter_context(temporary_table(cases.select(*fields))))
+        yield tables

@@ -1,0 +1,23 @@
+WITH calendar AS (
+    SELECT disease_name,
+        unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    FROM dated_cases
+    WHERE disease_name IS NOT NULL
+    GROUP BY disease_name
+),
+weeks AS (
+    SELECT disease_name, week_start, count(case_id) AS case_count,
+        CASE WHEN count(*) OVER earlier = 8 THEN avg(count(case_id)) OVER earlier END AS baseline_mean
+    FROM calendar LEFT JOIN dated_cases USING (disease_name, week_start)
+    GROUP BY disease_name, week_start
+    WINDOW earlier AS (PARTITION BY disease_name ORDER BY week_start ROWS BETWEEN 10 PRECEDING AND 3 PRECEDING)
+),
+histories AS (
+    SELECT *, list((case_count - baseline_mean) / sqrt(greatest(baseline_mean, 1)) - 1)
+        FILTER (baseline_mean IS NOT NULL) OVER (PARTITION BY disease_name ORDER BY week_start) AS excesses
+    FROM weeks
+)
+SELECT * EXCLUDE (excesses),
+    round(list_reduce(excesses, lambda total, excess: greatest(total + excess, 0), 0::DOUBLE), 6) AS cusum,
+    coalesce(cusum > 4, false) AS is_alert
+FROM histories

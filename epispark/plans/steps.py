@@ -99,9 +99,9 @@ def publish_jurisdiction_summary(output: OutputFolder, cases: DataFrame, jurisdi
     return output.report("jurisdiction_summary", summary, ["jurisdiction_id", "report_year", "disease_name"])
 
 
-def publish_tracing_metrics(output: OutputFolder, cases: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Write the contact-tracing metrics."""
-    metrics = tracing.performance(cases, contacts)
+def publish_tracing_metrics(output: OutputFolder, summarized: DataFrame) -> DataFrame:
+    """Write the contact-tracing metrics of cases that carry their contact counts."""
+    metrics = tracing.performance(summarized)
     return output.report("contact_tracing_metrics", metrics, ["jurisdiction_id", "disease_name"])
 
 

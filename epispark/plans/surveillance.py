@@ -65,3 +65,8 @@ def incidence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly cases and incidence per disease at jurisdiction, region and national level."""
     return incidence.area_rollup(cleaned(spark, data_dir, CASES), read_feed(spark, data_dir, JURISDICTIONS))
+
+
+def standardized_admission_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each jurisdiction's hospital admissions against those expected from its mix of diseases and ages."""
+    return incidence.standardized_admissions(cleaned(spark, data_dir, CASES))

@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.operators import sketches, tracing, transmission
+from epispark.operators.enrichment import with_contact_summary
 from epispark.operators.skew import find_hot_keys
 from epispark.plans import steps
 from epispark.plans.inputs import cases_to_join, cleaned
 from epispark.schemas import CASE_LINKS, CASES, CONTACTS
 from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import OutputFolder
+from epispark.sources.workspace import checkpoint, temporary_table
 
 
 def contact_tracing_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Completion, secondary attack and loss-to-follow-up rates per jurisdiction and disease."""
     output = OutputFolder.for_job(spark, output_dir, "contact_tracing_metrics")
-    return steps.publish_tracing_metrics(output, *_cases_and_contacts(spark, data_dir))
+    return steps.publish_tracing_metrics(output, _summarized(spark, data_dir))
 
 
 def tracing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each disease's cases with traced contacts, and the contacts per traced case."""
-    return tracing.coverage(*_cases_and_contacts(spark, data_dir))
+    return tracing.coverage(_summarized(spark, data_dir))
 
 
 def secondary_attack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secondary attack rate and loss to follow-up among contacts, by the disease of their case."""
-    return tracing.attack_rates(*_cases_and_contacts(spark, data_dir))
+    return tracing.attack_rates(_summarized(spark, data_dir))
 
 
 def exposure_setting_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,18 @@ def exposure_setting_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_spreading_cases(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Per disease and jurisdiction, the cases whose contacts most often became cases."""
-    return tracing.top_spreaders(*_cases_and_contacts(spark, data_dir), top)
+    return tracing.top_spreaders(_summarized(spark, data_dir), top)
+
+
+def superspreading(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
+    """Per disease, how far a few cases account for most of the spread, which tells where tracing pays most."""
+    return tracing.spread_concentration(_summarized(spark, data_dir), share)
 
 
 def contacts_under_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracing teams' workload: contacts being monitored per jurisdiction and day."""
     hot = find_hot_keys(read_feed(spark, data_dir, CONTACTS), ["case_id"])
-    return tracing.daily_workload(*_cases_and_contacts(spark, data_dir), hot)
+    return tracing.daily_workload(cleaned(spark, data_dir, CASES), cleaned(spark, data_dir, CONTACTS), hot)
 
 
 def approx_cases_traced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +65,18 @@ def serial_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return transmission.serial_intervals(read_feed(spark, data_dir, CASE_LINKS), cleaned(spark, data_dir, CASES))
 
 
+def reproduction_numbers(spark: SparkSession, data_dir: str, infectious_days: int = 28) -> DataFrame:
+    """The weekly reproduction number of each disease, which is above 1 while it is spreading."""
+    links = read_feed(spark, data_dir, CASE_LINKS)
+    with temporary_table(cleaned(spark, data_dir, CASES).select("case_id", "disease_name", "onset_date")) as cases:
+        return checkpoint(transmission.reproduction_numbers(links, cases, infectious_days))
+
+
+def transmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infections within and between jurisdictions, which show the health departments that must work together."""
+    return transmission.flows(read_feed(spark, data_dir, CASE_LINKS), cleaned(spark, data_dir, CASES))
+
+
 def transmission_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases grouped into clusters: all those connected through investigators' links."""
     return transmission.clusters(read_feed(spark, data_dir, CASE_LINKS))
@@ -68,5 +87,5 @@ def transmission_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     return transmission.generations(read_feed(spark, data_dir, CASE_LINKS))
 
 
-def _cases_and_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return cases_to_join(spark, data_dir), cleaned(spark, data_dir, CONTACTS)
+def _summarized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_contact_summary(cases_to_join(spark, data_dir), cleaned(spark, data_dir, CONTACTS))

@@ -46,9 +46,9 @@ class Arrivals:
 
         A batch that reached only some of the tables before a stop comes first, with the rows it had then.
         """
-        done = [set(table.batches()) for table in tables]
-        after = max(set.intersection(*done), default=None)
-        begun = sorted(end for end in set.union(*done) if after is None or end > after)
+        last = [max(table.batches(), default=None) for table in tables]
+        after = None if None in last else min(last)
+        begun = sorted(set(last) - {after})
         for end in begun + self.batch_ends(max(begun, default=after), batches):
             yield end, self.between(after, end)
             after = end

@@ -3,6 +3,8 @@
 Each batch goes to a folder of its own and counts only once an empty marker file names that folder. A stop
 at any moment therefore leaves the table as it was before or after the batch, never in between, and
 writing a batch that is already marked does nothing. A table has one writer at a time.
+
+No data is ever deleted. The markers in ``_superseded`` name the folders that the table no longer needs.
 """
 
 import uuid
@@ -31,7 +33,7 @@ class BatchTable:
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
     def batches(self) -> list[int]:
-        """The numbers of the batches that are done, in order."""
+        """The numbers of the batches that are done and not long superseded, in order."""
         return [batch.number for batch in self._done()]
 
     def next_batch(self) -> int:
@@ -45,6 +47,7 @@ class BatchTable:
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless the batch is done."""
         self._write(batch, "all", rows)
+        self._retire(before=batch)
 
     def folders(self, before: int | None = None) -> list[str]:
         """The Parquet folders that make up the table now, or that did so ahead of a batch."""
@@ -70,6 +73,14 @@ class BatchTable:
             done.append(_Batch(int(number), kind == "all", f"{self.path}/{name}"))
         return sorted(done)
 
+    def _retire(self, before: int) -> None:
+        """Set aside the markers of folders that even a repeat of the given batch would not read."""
+        needed = self.folders(before)
+        for old in self._done():
+            if old.number < before and old.folder not in needed:
+                name = old.folder.rpartition("/")[2]
+                filesystem.move(self.spark, f"{self.path}/_done/{name}", f"{self.path}/_superseded/{name}")
+
     def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
         done = self.batches()
         if batch in done:
@@ -85,8 +96,9 @@ class MergedTable(BatchTable):
     """A table with one row per key, into which batches are upserted.
 
     ``merge`` reduces the rows of several batches to one per key, say by keeping the latest or by adding up.
-    A batch writes only its own rows and reading merges them, so a small batch does not rewrite a large
-    table. Once there are ``max_folders`` to merge, the next batch rewrites the table as one.
+    None is needed where a key never comes twice. A batch writes only its own rows and reading merges them,
+    so a small batch does not rewrite a large table. Once there are ``max_folders`` to merge, the next batch
+    rewrites the table as one.
     """
 
     def __init__(
@@ -94,7 +106,7 @@ class MergedTable(BatchTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_folders: int = 16,
     ):
         super().__init__(spark, path, schema)

@@ -45,11 +45,12 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.lit(datetime.now(timezone.utc)))
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer_from: float = 1.0) -> DataFrame:
     """Load a CSV file or folder, adding the load time and the source's name to every row.
 
     Columns get their type from ``schema`` by name, and others stay text; without a schema Spark infers
-    the types. If the schema has ``row_no`` and the files do not, rows are numbered in file order.
+    the types from the share ``infer_from`` of the rows. If the schema has ``row_no`` and the files do not,
+    rows are numbered in file order.
 
     In a file whose lines end in CRLF, a CRLF within a value may be read as LF. Files from ``write_csv`` are
     not affected.
@@ -62,7 +63,7 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     if not header or _reader(spark).csv(path, _as_text(header)).isEmpty():
         raise ValueError(f"table has no rows: {path}")
     if schema is None:
-        rows = _reader(spark).csv(path, inferSchema=True).toDF(*header)
+        rows = _reader(spark).csv(path, inferSchema=True, samplingRatio=infer_from).toDF(*header)
     else:
         rows = _read_declared(spark, path, header, schema)
     return with_load_time(rows).withColumn(SOURCE_FILE, F.lit(path.rstrip("/").rpartition("/")[2]))

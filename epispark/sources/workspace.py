@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from epispark.functions.columns import Condition, counts
-from epispark.sources.filesystem import temporary_subfolder
+from epispark.sources.filesystem import qualified, temporary_subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,12 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if folder is None:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="epispark-")
-        if context.getCheckpointDir() is None:
+        if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

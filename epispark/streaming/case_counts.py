@@ -14,7 +14,7 @@ from epispark.operators.series import by_report_week
 from epispark.operators.shapes import add_up
 from epispark.operators.skew import running_totals
 from epispark.session import run_together
-from epispark.sources.batch_tables import BatchTable, MergedTable
+from epispark.sources.batch_tables import MergedTable
 from epispark.sources.workspace import cached
 from epispark.streaming.runner import each_batch
 
@@ -84,7 +84,7 @@ class OutbreakAlerts:
         self.spark, self.folder = spark, folder
         self.min_count, self.factor, self.weeks = min_count, factor, weeks
         self.counts = _count_table(spark, f"{folder}/weekly_counts", ["case_count"])
-        self.alerts = BatchTable(spark, f"{folder}/alerts", self._ALERT_SCHEMA)
+        self.alerts = MergedTable(spark, f"{folder}/alerts", self._ALERT_SCHEMA)
 
     def writers(self, cases: DataFrame) -> list[DataStreamWriter]:
         """The query that tests each batch's new cases and appends the alerts they raise."""
@@ -101,7 +101,7 @@ class OutbreakAlerts:
             new_alerts = raised.join(self.alerts.read(before=batch), list(_WEEK), "left_anti")
             run_together(
                 self.spark,
-                lambda: self.alerts.append(batch, new_alerts),
+                lambda: self.alerts.upsert(batch, new_alerts),
                 lambda: self.counts.upsert(batch, add_up(arrived.select(*_WEEK, "case_count"), _WEEK)),
             )
 

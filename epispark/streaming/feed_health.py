@@ -78,7 +78,7 @@ class FeedGaps:
             raise ValueError("a silence must last more than 0 hours")
         self.spark, self.folder = spark, folder
         self.limit_micros = round(hours * MICROS_PER_HOUR)
-        self.gaps = BatchTable(spark, f"{folder}/gaps", self._GAP_SCHEMA)
+        self.gaps = MergedTable(spark, f"{folder}/gaps", self._GAP_SCHEMA)
         self.last_heard = BatchTable(spark, f"{folder}/last_heard", "jurisdiction_id string, last timestamp")
 
     def writers(self, cases: DataFrame) -> list[DataStreamWriter]:
@@ -106,5 +106,5 @@ class FeedGaps:
             )
             latest = heard.groupBy("jurisdiction_id").agg(F.max("last").alias("last"))
             run_together(
-                self.spark, lambda: self.gaps.append(batch, gaps), lambda: self.last_heard.replace(batch, latest)
+                self.spark, lambda: self.gaps.upsert(batch, gaps), lambda: self.last_heard.replace(batch, latest)
             )

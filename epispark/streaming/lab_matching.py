@@ -30,6 +30,8 @@ class LabCaseMatch:
     _SHARED_COLUMNS = "lab_row_no bigint, case_row_no bigint, lab_id string, case_id string, disease_name string"
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 720, disorder_hours: int = 24):
+        if hours <= 0:
+            raise ValueError("the window must last more than 0 hours")
         self.spark, self.folder = spark, folder
         self.hours, self.disorder_hours = hours, disorder_hours
         self.matches = BatchTable(spark, f"{folder}/matches", f"{self._SHARED_COLUMNS}, lag_seconds bigint")
@@ -72,16 +74,26 @@ class LabCaseMatch:
             )
 
     def _new_pairs(self, rows: DataFrame, size: int) -> DataFrame:
-        results = rows.where(present("lab_time")).select(
-            "case_id", "lab_row_no", "lab_id", "lab_time", *named(new_result="is_new")
+        """Join by case and time slot. A slot is as long as a result's window, which so touches just two."""
+        reach = self.hours * MICROS_PER_HOUR
+
+        def meeting_point(micros: str) -> Column:
+            return F.struct("case_id", F.expr(f"{micros} - pmod({micros}, {2 * reach:d})").alias("slot"))
+
+        both_ends = F.array(*(meeting_point(f"unix_micros(lab_time) {sign} {reach:d}") for sign in "-+"))
+        results = rows.where(present("case_id", "lab_time")).select(
+            "case_id", "lab_row_no", "lab_id", "lab_time", *named(new_result="is_new", point=F.explode(both_ends))
         )
         reports = rows.where(present("case_time")).select(
-            "case_id", "case_row_no", "disease_name", "case_time", *named(new_report="is_new")
+            "case_row_no",
+            "disease_name",
+            "case_time",
+            *named(new_report="is_new", point=meeting_point("unix_micros(case_time)")),
         )
         apart = F.abs(F.unix_micros("case_time") - F.unix_micros("lab_time"))
         return (
-            many_to_many_join(results, reports, "case_id", ("lab_row_no", "case_row_no"), max_rows=size)
-            .where(F.expr("new_result OR new_report") & (apart <= self.hours * MICROS_PER_HOUR))
+            many_to_many_join(results, reports, "point", ("lab_row_no", "case_row_no"), max_rows=size)
+            .where(F.expr("new_result OR new_report") & (apart <= reach))
             .withColumn("lag_seconds", F.unix_seconds("case_time") - F.unix_seconds("lab_time"))
             .select(self.matches.schema.names)
         )

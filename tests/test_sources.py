@@ -115,7 +115,7 @@ def test_a_merged_table_stays_in_few_folders(spark, out):
     table = MergedTable(spark, out, "key string, n bigint", partial(add_up, key=["key"]), max_folders=2)
     for batch in range(6):
         table.upsert(batch, listing(spark, [("a", 1), (None, batch)], "key string, n bigint"))
-        assert len(table.folders()) <= 2
+        assert len(table.folders()) <= 2 and len(table.batches()) <= 4
     assert_same_rows(table.read(), [("a", 6), (None, 15)])
 
 

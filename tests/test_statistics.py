@@ -19,7 +19,12 @@ from tests.comparison import cleaned_rows
 
 @pytest.mark.parametrize(
     ("method", "numpy_method"),
-    [("averaged", "averaged_inverted_cdf"), ("lowest", "inverted_cdf"), ("linear", "linear")],
+    [
+        ("averaged", "averaged_inverted_cdf"),
+        ("lowest", "inverted_cdf"),
+        ("linear", "linear"),
+        ("approx", "inverted_cdf"),
+    ],
 )
 def test_quantiles_of_groups_of_all_sizes(spark, at_scale, method, numpy_method):
     draw = random.Random(2)
