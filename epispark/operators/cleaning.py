@@ -19,7 +19,7 @@ from epispark.functions.columns import (
     row_count,
 )
 from epispark.functions.dates import YearBasis, epi_week, lenient_date, strict_date, written_as_iso
-from epispark.operators.keys import hash_first, keep_first
+from epispark.operators.keys import keep_first, prefixed
 from epispark.schemas import CASES, Feed
 
 DateParser = Callable[[str], Column]
@@ -151,7 +151,7 @@ def collapse_resubmissions(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
         rows.where(is_plain)
         .withColumn("n_rows", F.lit(1))
         .unionByName(respelled)
-        .groupBy(*hash_first(rows, ["base_id"]))
+        .groupBy(*prefixed(rows, ["base_id"]))
         .agg(earliest, *named(n_rows=F.sum("n_rows"), n_ids=F.count_if(~is_plain) + F.max(indicator(is_plain))))
         .select("base_id", "first.*", "n_rows", "n_ids")
     )

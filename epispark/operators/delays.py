@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epispark.functions.columns import named, present, row_count, rows_of, sum_where
 from epispark.functions.dates import MICROS_PER_DAY, strict_date, utc_day, utc_midnight, week_start, weeks_between
 from epispark.functions.rates import percent
-from epispark.operators.keys import ARRIVAL_ORDER, hash_first, keep_first
+from epispark.operators.keys import ARRIVAL_ORDER, keep_first, prefixed
 
 DELAY_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
@@ -78,7 +78,7 @@ def delay_quantiles(cases: DataFrame, accuracy: int = 1_000) -> DataFrame:
     return (
         cases.select("*", rows_of({"measure": F.lit(name), "days": days} for name, days in measures.items()))
         .where("days >= 0")
-        .groupBy(*hash_first(cases, group))
+        .groupBy(*prefixed(cases, group))
         .agg(row_count("n"), quantiles.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(DELAY_QUANTILES)})
         .select(*group, "n", *DELAY_QUANTILES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import Condition, counts, named, row_count, rows_of, sum_where
-from epispark.operators.keys import ARRIVAL_ORDER, by_key, hash_first, join_on_id, keep_first, latest_first, with_hash
+from epispark.operators.keys import ARRIVAL_ORDER, by_key, join_on_id, keep_first, latest_first, prefixed, with_sort_prefix
 from epispark.operators.skew import route_by_size, split_running_totals
 from epispark.operators.validation import repeated_rows
 from epispark.schemas import Feed
@@ -14,7 +14,7 @@ from epispark.schemas import Feed
 
 def versions(raw: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """One row for each run of a record's reports over which the ``tracked`` fields stay the same."""
-    reports = with_hash(raw.select(key, *ARRIVAL_ORDER, F.struct(*tracked).alias("state")), key)
+    reports = with_sort_prefix(raw.select(key, *ARRIVAL_ORDER, F.struct(*tracked).alias("state")), key)
     starts = route_by_size(
         reports, [key], lambda rows: _starts_by_window(rows, key), lambda rows: _starts_by_joins(rows, key)
     )
@@ -64,7 +64,7 @@ def amendments(raw: DataFrame, feed: Feed) -> DataFrame:
     )
     return (
         repeated_rows(raw, feed.id_column)
-        .groupBy(*hash_first(raw, [feed.id_column]))
+        .groupBy(*prefixed(raw, [feed.id_column]))
         .agg(*named(first=F.min_by(values, "row_no"), latest=F.max_by(values, F.struct(*ARRIVAL_ORDER))))
         .select(rows_of(pairs))
         .groupBy("field")

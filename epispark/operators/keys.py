@@ -2,7 +2,8 @@
 
 Spark sorts by the first eight bytes of a key and compares whole rows only on a tie. Record ids such as
 'CS-0000012345' all begin alike, so every comparison would be such a tie. The windows and joins here
-therefore lead with a hash of the key. The key itself follows the hash, so collisions change nothing.
+therefore lead with a sort prefix: the last eight bytes of a text id, which also keeps serial numbers in
+their order, or a hash of any other key. The key itself follows, so equal prefixes change nothing.
 """
 
 import operator
@@ -23,21 +24,21 @@ def latest_first() -> list[Column]:
     return [F.desc(name) for name in ARRIVAL_ORDER]
 
 
-def with_hash(rows: DataFrame, *key: str) -> DataFrame:
-    """Keep the key's hash as a bookkeeping column, so that successive steps by that key share one shuffle."""
-    name = _hash_name(key)
-    return rows if name in rows.columns else rows.withColumn(name, F.xxhash64(*key))
+def with_sort_prefix(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep the sort prefix as a bookkeeping column, so that successive steps by that key share one shuffle."""
+    name = _prefix_name(key)
+    return rows if name in rows.columns else rows.withColumn(name, _sort_prefix(rows, key))
 
 
-def hash_first(rows: DataFrame, key: Sequence[str]) -> list[ColumnOrName]:
-    """The key led by its hash, which is the one from ``with_hash`` if the rows have that."""
-    name = _hash_name(key)
-    return [name if name in rows.columns else F.xxhash64(*key), *key]
+def prefixed(rows: DataFrame, key: Sequence[str]) -> list[ColumnOrName]:
+    """The key led by its sort prefix, which is the one from ``with_sort_prefix`` if the rows have that."""
+    name = _prefix_name(key)
+    return [name if name in rows.columns else _sort_prefix(rows, key), *key]
 
 
 def by_key(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
     """A window over the rows of each key."""
-    return Window.partitionBy(*hash_first(rows, key))
+    return Window.partitionBy(*prefixed(rows, key))
 
 
 def keep_top(
@@ -59,16 +60,16 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
 
 def group_for_join(rows: DataFrame, key: str) -> GroupedData:
     """Group by an id so that the result is already partitioned as ``join_on_id`` needs it."""
-    return with_hash(rows, key).groupBy(_hash_name([key]), key)
+    return with_sort_prefix(rows, key).groupBy(_prefix_name([key]), key)
 
 
 def join_on_id(left: DataFrame, right: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """An ordinary equi-join, which is quicker on long ids and reuses the partitioning of ``with_hash``."""
+    """An ordinary equi-join, which is quicker on long ids and reuses the partitioning of ``with_sort_prefix``."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if any(left_types[name] != right_types[name] for name in key):
         return left.join(right, list(key), how)
-    name = _hash_name(key)
-    joined = with_hash(left, *key).join(with_hash(right, *key), [name, *key], how)
+    name = _prefix_name(key)
+    joined = with_sort_prefix(left, *key).join(with_sort_prefix(right, *key), [name, *key], how)
     return joined if name in left.columns else joined.drop(name)
 
 
@@ -79,5 +80,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _hash_name(key: Sequence[str]) -> str:
-    return "_hash_" + "_".join(key)
+def _sort_prefix(rows: DataFrame, key: Sequence[str]) -> Column:
+    if len(key) == 1 and (key[0], "string") in rows.dtypes:
+        return F.expr(f"substr(binary(`{key[0]}`), -8)")
+    return F.xxhash64(*key)
+
+
+def _prefix_name(key: Sequence[str]) -> str:
+    return "_prefix_" + "_".join(key)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.operators.cleaning import clean, deduplicate
-from epispark.operators.keys import with_hash
+from epispark.operators.keys import with_sort_prefix
 from epispark.operators.shapes import labelled, union_all
 from epispark.schemas import CASES, JURISDICTIONS, MESSAGE_FEEDS, Feed
 from epispark.session import map_together
@@ -24,7 +24,7 @@ def cleaned(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def cases_to_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned cases, left partitioned so that a join by case needs no second shuffle of them."""
-    return clean(with_hash(read_feed(spark, data_dir, CASES), "case_id"), CASES)
+    return clean(with_sort_prefix(read_feed(spark, data_dir, CASES), "case_id"), CASES)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from epispark.definitions import OUTCOME_COUNTS
 from epispark.functions.columns import counts, present
 from epispark.functions.dates import epi_week, strict_date, week_start
-from epispark.operators.keys import ARRIVAL_ORDER, hash_first, keep_first
+from epispark.operators.keys import ARRIVAL_ORDER, keep_first, prefixed
 from epispark.operators.series import by_report_week
 from epispark.operators.shapes import add_up
 from epispark.operators.skew import running_totals
@@ -30,7 +30,7 @@ def first_reports(cases: DataFrame, fields: list[str]) -> DataFrame:
     """
     return (
         cases.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*hash_first(cases, ["case_id"]))
+        .groupBy(*prefixed(cases, ["case_id"]))
         .agg(
             F.min_by(F.struct(*fields), F.struct(*ARRIVAL_ORDER)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
