@@ -1,7 +1,8 @@
 """Graph algorithms on a table of edges with the columns ``source`` and ``target``.
 
-Both take a number of passes that grows with the logarithm of the longest chain, not with its length. Each
-pass is written to shared storage, so that a lost executor costs part of one pass at most.
+Both halve chains with every pass, so the passes grow with the logarithm of a chain's length. Distances take
+further passes only where several paths keep meeting. Each pass is written to shared storage, so that a lost
+executor costs part of one pass at most.
 """
 
 from pyspark.sql import DataFrame

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import Condition, counts, named, row_count, rows_of, sum_where
-from epispark.operators.keys import ARRIVAL_ORDER, by_key, join_on_id, keep_first, latest_first, prefixed, with_sort_prefix
+from epispark.operators.keys import (
+    ARRIVAL_ORDER,
+    by_key,
+    join_on_id,
+    keep_first,
+    latest_first,
+    prefixed,
+    with_sort_prefix,
+)
 from epispark.operators.skew import route_by_size, split_running_totals
 from epispark.operators.validation import repeated_rows
 from epispark.schemas import Feed

@@ -65,7 +65,9 @@ def listing(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) ->
     """A few Python rows, such as a run's manifest, as a table that is read without starting Python workers."""
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), declared) if records else empty_table(spark, declared)
+    if not records:
+        return empty_table(spark, declared)
+    return spark.createDataFrame(pa.Table.from_pylist(records), declared).hint("rebalance")
 
 
 def schema_listing(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from epispark.plans import (
+    analyses,
     cleaning,
     incremental,
     loading,
@@ -24,6 +25,7 @@ _SQL = files("epispark.plans") / "sql"
 
 _MODULES = (
     runs,
+    analyses,
     loading,
     quality,
     cleaning,

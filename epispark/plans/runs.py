@@ -1,80 +1,20 @@
 """Complete runs that publish many outputs. Each deduplicates a table once and shares the result."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.definitions import CRITICAL_CASE_CODES, ICU_NOT_HOSPITALIZED, ORDERED_DATES
-from epispark.operators import (
-    case_counts,
-    cleaning,
-    completeness,
-    descriptive,
-    frequencies,
-    incidence,
-    investigations,
-    outbreaks,
-    tracing,
-    validation,
-)
-from epispark.operators.enrichment import CONTACT_COUNTS, with_contact_summary
+from epispark.functions.columns import counts
+from epispark.operators import case_counts, cleaning, completeness, descriptive, frequencies, validation
 from epispark.operators.shapes import empty_table, listing, preview, schema_listing
 from epispark.plans import steps
-from epispark.plans.inputs import cases_to_join, cleaned
+from epispark.plans.inputs import cleaned
 from epispark.schemas import CASES, CONTACTS, CORE_FEEDS, JURISDICTIONS, LAB_RESULTS
 from epispark.session import map_together, run_together
 from epispark.sources.feeds import delivered_feeds, read_feed, read_feeds
 from epispark.sources.outputs import OutputFolder
 from epispark.sources.workspace import checkpoint, temporary_table
 
-# The standing analyses by section, each with its operator and the names of the tables that this takes.
-ANALYSES = {
-    "surveillance": {
-        "disease_year_counts": (case_counts.yearly_counts, "cases"),
-        "weekly_prior_week": (case_counts.against_prior_week, "cases"),
-        "age_sex_distribution": (case_counts.age_sex_distribution, "cases"),
-        "incidence_ranking": (incidence.yearly_ranking, "cases", "jurisdictions"),
-    },
-    "operations": {
-        "investigation_timeliness": (investigations.timeliness, "cases"),
-        "severity_tiers": (case_counts.severity_tiers, "cases"),
-        "completeness_trend": (completeness.weekly_trend, "cases"),
-        "data_source_mix": (completeness.source_mix, "cases"),
-    },
-    "tracing": {
-        "tracing_coverage": (tracing.coverage, "cases"),
-        "secondary_attack_rates": (tracing.attack_rates, "cases"),
-        "exposure_setting_mix": (tracing.setting_mix, "contacts"),
-    },
-    "outbreak": {
-        "outbreak_alerts": (outbreaks.same_week_alerts, "cases"),
-        "outbreak_case_clustering": (outbreaks.case_clustering, "cases"),
-    },
-}
-
-# The columns that the standing analyses read, and that their shared tables therefore hold.
-_ANALYSED_CONTACT_FIELDS = ("case_id", "exposure_setting", "contact_status", "became_case")
-_ANALYSED_CASE_FIELDS = (
-    "case_id",
-    "disease_name",
-    "jurisdiction_id",
-    "data_source",
-    "report_date",
-    "age_years",
-    "age_group",
-    "sex",
-    "hospitalized",
-    "icu_admission",
-    "died",
-    "case_status",
-    "investigation_status",
-    "days_to_close",
-    "outbreak_associated",
-    "completeness_score",
-)
-
 
 def surveillance_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, validate, clean, join, aggregate and publish everything; return the run's summary in one row.
@@ -124,30 +64,33 @@ def large_case_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Check and deduplicate the cases alone, publish weekly and jurisdiction summaries, return the weekly one."""
     output = OutputFolder.for_job(spark, output_dir, "large_case_run")
     needed = ["disease_name", "jurisdiction_id", "hospitalized", "died", "completeness_score", *ORDERED_DATES[CASES]]
-    with ExitStack() as staged:
-        raw = staged.enter_context(delivered_feeds(spark, data_dir, [CASES], required=[CASES]))[CASES]
+    with delivered_feeds(spark, data_dir, [CASES], required=[CASES]) as tables:
+        raw = tables[CASES]
         flagged = validation.flag_date_order(cleaning.deduplicate(raw, CASES).select(needed), *ORDERED_DATES[CASES])
-        kept, rows_read, *_ = run_together(
+        weekly, *_ = run_together(
             spark,
-            lambda: staged.enter_context(temporary_table(flagged)),
-            raw.count,
-            lambda: output.csv("schema", schema_listing(raw)),
+            lambda: _publish_case_summaries(output, flagged, raw.count()),
+            lambda: output.csv("schema", schema_listing(raw), ["column_position"]),
             lambda: output.csv("key_field_completeness", completeness.key_field_completeness(raw)),
         )
-        dated = cleaning.standardize_dates(kept, ["report_date"])
-        weekly, (rows_kept, date_errors), _ = run_together(
-            spark,
-            lambda: output.report("weekly_summary", case_counts.weekly_totals(dated), ["epi_year", "epi_week"]),
-            kept.agg(F.count("*"), F.count_if(F.col("_date_logic_error") == 1)).first,
-            lambda: output.csv(
-                "jurisdiction_missing_dates", completeness.missing_dates(kept), ["avg_completeness_score"]
-            ),
+    return weekly
+
+
+def _publish_case_summaries(output: OutputFolder, flagged: DataFrame, rows_read: int) -> DataFrame:
+    with temporary_table(flagged) as kept:
+        weekly = case_counts.weekly_totals(cleaning.standardize_dates(kept, ["report_date"]))
+        by_jurisdiction = completeness.missing_dates(kept)
+        published, tally, _ = run_together(
+            output.spark,
+            lambda: output.report("weekly_summary", weekly, ["epi_year", "epi_week", "disease_name"]),
+            lambda: kept.agg(*counts(kept="true", reversed="_date_logic_error = 1")).first(),
+            lambda: output.csv("jurisdiction_missing_dates", by_jurisdiction, ["avg_completeness_score"]),
         )
     output.figures(
         "run_figures",
-        {"rows_read": rows_read, "duplicates_removed": rows_read - rows_kept, "onset_after_report": date_errors},
+        {"rows_read": rows_read, "duplicates_removed": rows_read - tally.kept, "onset_after_report": tally.reversed},
     )
-    return weekly
+    return published
 
 
 def quality_checks_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -174,25 +117,6 @@ def quality_checks_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return listing(spark, sizes + found, "item string, item_count bigint")
 
 
-def analysis_reports_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sections: Sequence[str] = tuple(ANALYSES)
-) -> DataFrame:
-    """Publish the standing analyses of all or some sections, each to its own folder; return the manifest."""
-    if unknown := set(sections) - set(ANALYSES):
-        raise ValueError(f"unknown sections {sorted(unknown)}; choose from {list(ANALYSES)}")
-    output = OutputFolder.for_job(spark, output_dir, "analysis_reports_run")
-    chosen = {name: (section, *ANALYSES[section][name]) for section in sections for name in ANALYSES[section]}
-    with _analysed_tables(spark, data_dir, sections) as tables:
-
-        def publish(name: str) -> tuple[str, str, int]:
-            section, analyse, *inputs = chosen[name]
-            report = analyse(*(tables[feed] for feed in inputs))
-            return name, section, output.csv(name, report, report.columns)
-
-        manifest = map_together(spark, publish, chosen)
-    return listing(spark, manifest, "report_name string, section string, row_count bigint")
-
-
 def descriptive_statistics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the descriptive study of the cleaned cases and return its frequency tables."""
     output = OutputFolder.for_job(spark, output_dir, "descriptive_statistics_run")
@@ -208,7 +132,7 @@ def descriptive_statistics_run(spark: SparkSession, data_dir: str, output_dir: s
         lambda: output.csv("age_sex_chi_square", frequencies.chi_square(cases, "age_group", "sex")),
         lambda: output.csv("completeness_score_summary", descriptive.scores_by_disease(cases), ["disease_name"]),
         lambda: output.csv("days_to_close_summary", descriptive.closing_days_by_disease(cases), ["disease_name"]),
-        lambda: output.csv("case_columns", schema_listing(cases)),
+        lambda: output.csv("case_columns", schema_listing(cases), ["column_position"]),
         lambda: output.csv("first_cases", preview(cases, "row_no")),
     )
     return tables
@@ -239,18 +163,3 @@ def situation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     with temporary_table(completeness.cleaned_nulls(read_feed(spark, data_dir, CASES), CASES, needed)) as cases:
         missingness = checkpoint(completeness.missingness(cases))
         return steps.publish_situation_report(output, cases, case_counts.weekly_summary(cases), missingness)
-
-
-@contextmanager
-def _analysed_tables(spark: SparkSession, data_dir: str, sections: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
-    """The tables that the sections need, deduplicated and joined once for all their reports."""
-    with ExitStack() as staged:
-        tables, cases, fields = {}, cases_to_join(spark, data_dir), _ANALYSED_CASE_FIELDS
-        if "surveillance" in sections:
-            tables["jurisdictions"] = read_feed(spark, data_dir, JURISDICTIONS)
-        if "tracing" in sections:
-            contacts = cleaned(spark, data_dir, CONTACTS).select(*_ANALYSED_CONTACT_FIELDS)
-            tables["contacts"] = staged.enter_context(temporary_table(contacts))
-            cases, fields = with_contact_summary(cases, tables["contacts"]), (*fields, *CONTACT_COUNTS)
-        tables["cases"] = cleaning.add_epi_week(staged.enter_context(temporary_table(cases.select(*fields))))
-        yield tables

@@ -16,7 +16,7 @@ from epispark.operators.skew import running_totals
 from epispark.session import run_together
 from epispark.sources.batch_tables import MergedTable
 from epispark.sources.workspace import cached
-from epispark.streaming.runner import each_batch
+from epispark.streaming.runner import Consumer, each_batch
 
 _WEEK = ("disease_name", "week_start")
 
@@ -45,13 +45,13 @@ def _count_table(spark: SparkSession, path: str, counters: list[str]) -> MergedT
     return MergedTable(spark, path, schema, partial(add_up, key=_WEEK), max_folders=1)
 
 
-class WeeklyCounts:
+class WeeklyCounts(Consumer):
     """Counts per disease and report week. Repeats are ignored, and late reports go to their own week."""
 
     FIELDS = ("case_id", "disease_name", "report_date", "case_status", "hospitalized", "died", *ARRIVAL_ORDER)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.counts = _count_table(spark, f"{folder}/weekly_counts", list(OUTCOME_COUNTS))
 
     def writers(self, cases: DataFrame) -> list[DataStreamWriter]:
@@ -70,7 +70,7 @@ class WeeklyCounts:
             self.counts.upsert(batch, added)
 
 
-class OutbreakAlerts:
+class OutbreakAlerts(Consumer):
     """Alerts raised at the very report that takes a week past a multiple of the preceding weeks' mean.
 
     Batches must come in the order of arrival.
@@ -81,7 +81,7 @@ class OutbreakAlerts:
         count_at_alert bigint, baseline_mean double"""
 
     def __init__(self, spark: SparkSession, folder: str, min_count: int = 5, factor: float = 2, weeks: int = 4):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.min_count, self.factor, self.weeks = min_count, factor, weeks
         self.counts = _count_table(spark, f"{folder}/weekly_counts", ["case_count"])
         self.alerts = MergedTable(spark, f"{folder}/alerts", self._ALERT_SCHEMA)

@@ -7,7 +7,7 @@ from epispark.definitions import BECAME_CASE, LOST_TO_FOLLOWUP, UNDER_MONITORING
 from epispark.operators.keys import ARRIVAL_ORDER
 from epispark.schemas import CONTACTS
 from epispark.sources.amended_counts import AmendedCounts
-from epispark.streaming.runner import each_batch
+from epispark.streaming.runner import Consumer, each_batch
 
 TOTALS = {
     "n_contacts": "true",
@@ -17,13 +17,13 @@ TOTALS = {
 }
 
 
-class ContactTotals:
+class ContactTotals(Consumer):
     """Totals per case, where a follow-up replaces the contact's earlier message and may name another case."""
 
     FIELDS = ("contact_id", "case_id", "contact_status", "became_case", *ARRIVAL_ORDER)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.totals = AmendedCounts(spark, folder, CONTACTS.subset(*self.FIELDS), "contact_id", ["case_id"], TOTALS)
 
     def writers(self, contacts: DataFrame) -> list[DataStreamWriter]:

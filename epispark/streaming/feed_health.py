@@ -12,22 +12,23 @@ from epispark.operators.keys import keep_first
 from epispark.session import run_together
 from epispark.sources.batch_tables import BatchTable, MergedTable
 from epispark.sources.workspace import cached
-from epispark.streaming.runner import each_batch
+from epispark.streaming.runner import Consumer, each_batch
 
 
-class QualityMonitor:
+class QualityMonitor(Consumer):
     """Faults in the incoming rows per day of receipt and sending system.
 
     The state holds one row per day and system, so it needs no watermark and no row is ever too late.
     """
 
     FIELDS = ("data_source", "report_date", "onset_date", "hospitalized", "icu_admission", "received_at")
+    STATE_PARTITIONS = 4
     _KEY = ("received_day", "data_source")
     _SCHEMA = """received_day date, data_source string, records bigint, missing_onset bigint,
         bad_report_date bigint, icu_without_hosp bigint, late_records bigint, onset_status string"""
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 21):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.late_after_days = late_after_days
         self.figures = MergedTable(spark, f"{folder}/daily_quality", self._SCHEMA, self._most_complete)
 
@@ -64,7 +65,7 @@ class QualityMonitor:
         return keep_first(rows, self._KEY, [F.desc("records")])
 
 
-class FeedGaps:
+class FeedGaps(Consumer):
     """Silences of a jurisdiction longer than ``hours``, recorded when it resumes.
 
     Batches must come in the order of arrival.
@@ -76,7 +77,7 @@ class FeedGaps:
     def __init__(self, spark: SparkSession, folder: str, hours: float = 72):
         if hours <= 0:
             raise ValueError("a silence must last more than 0 hours")
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.limit_micros = round(hours * MICROS_PER_HOUR)
         self.gaps = MergedTable(spark, f"{folder}/gaps", self._GAP_SCHEMA)
         self.last_heard = BatchTable(spark, f"{folder}/last_heard", "jurisdiction_id string, last timestamp")

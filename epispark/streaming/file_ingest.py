@@ -11,16 +11,16 @@ from epispark.operators.shapes import add_up
 from epispark.schemas import CASES
 from epispark.sources.batch_tables import MergedTable
 from epispark.sources.csv_files import LOAD_TIME, SOURCE_FILE
-from epispark.streaming.runner import each_batch, to_parquet
+from epispark.streaming.runner import Consumer, each_batch, to_parquet
 
 
-class CaseFileIngest:
+class CaseFileIngest(Consumer):
     """Appends sound records to ``accepted`` and other lines to ``quarantine``, with a receipt per file."""
 
     _RECEIPT_SCHEMA = "file_name string, accepted_lines bigint, rejected_lines bigint, skipped_lines bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         by_file = partial(add_up, key=["file_name"])
         self.receipts = MergedTable(spark, f"{folder}/receipts", self._RECEIPT_SCHEMA, by_file)
 

@@ -11,10 +11,10 @@ from epispark.operators.skew import many_to_many_join
 from epispark.session import run_together
 from epispark.sources.batch_tables import BatchTable
 from epispark.sources.workspace import cached
-from epispark.streaming.runner import each_batch
+from epispark.streaming.runner import Consumer, each_batch
 
 
-class LabCaseMatch:
+class LabCaseMatch(Consumer):
     """Pairs each positive result with the reports of its case received within ``hours`` before or after.
 
     Rows wait in the table ``recent`` until the other feed has moved past their window, and a result that
@@ -32,7 +32,7 @@ class LabCaseMatch:
     def __init__(self, spark: SparkSession, folder: str, hours: int = 720, disorder_hours: int = 24):
         if hours <= 0:
             raise ValueError("the window must last more than 0 hours")
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.hours, self.disorder_hours = hours, disorder_hours
         self.matches = BatchTable(spark, f"{folder}/matches", f"{self._SHARED_COLUMNS}, lag_seconds bigint")
         waiting = f"{self._SHARED_COLUMNS}, lab_time timestamp, case_time timestamp, answered boolean"

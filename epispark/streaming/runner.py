@@ -2,25 +2,27 @@
 
 import logging
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from itertools import zip_longest
-from typing import Any, Protocol
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from epispark.functions.columns import first_match
-from epispark.session import default_settings, map_together
+from epispark.session import map_together, session_settings
 from epispark.sources import filesystem
 from epispark.sources.arrivals import Arrivals
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ROCKSDB_SETTINGS = {
-    _STATE_STORE: _ROCKSDB,
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -30,15 +32,21 @@ _DELIVERY = "through"
 _starting = threading.Lock()
 
 
-class Consumer(Protocol):
-    """Something that keeps a result current from one or more streams."""
+class Consumer(ABC):
+    """Something that keeps a result current from one or more streams, with all its files in ``folder``."""
 
-    spark: SparkSession
-    folder: str
+    # Consumers whose state does not grow with the feed set this, so as not to open a store for every core.
+    STATE_PARTITIONS: int | None = None
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @abstractmethod
     def writers(self, **streams: DataFrame) -> Sequence[DataStreamWriter]:
         """The streaming queries to start."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The result over everything that has arrived."""
 
@@ -65,12 +73,14 @@ def start(consumer: Consumer, streams: Mapping[str, DataFrame], **trigger: Any)
     Unless the session says otherwise, state is kept in RocksDB, where it need not fit in memory.
     """
     spark = consumer.spark
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
-        settings |= _ROCKSDB_SETTINGS
+    defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **_STATE_SETTINGS}
     writers = consumer.writers(**streams)
-    with _starting, default_settings(spark, settings):
-        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
+    with _starting:
+        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+        if consumer.STATE_PARTITIONS:
+            settings[_PARTITIONS] = str(consumer.STATE_PARTITIONS)
+        with session_settings(spark, settings):
+            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
 
 def catch_up(consumer: Consumer, streams: Mapping[str, DataFrame]) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from epispark.session import build_session, default_settings
+from epispark.session import build_session, session_settings
 from epispark.sources.workspace import SHARED_FOLDER_SETTING
 from tests.running import AT_SCALE
 from tests.tables import awkward_rows, write_tables
@@ -19,7 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -33,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    with default_settings(spark, AT_SCALE):
+    with session_settings(spark, AT_SCALE):
         yield
 
 

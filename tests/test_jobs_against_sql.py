@@ -3,7 +3,7 @@
 import pytest
 
 from epispark.plans.catalog import JOBS, equivalent_sql
-from epispark.session import default_settings
+from epispark.session import session_settings
 from tests.comparison import assert_matches_sql
 from tests.running import AT_SCALE, run_selected_jobs
 
@@ -17,7 +17,7 @@ def sample_results(request, spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_dir):
-    with default_settings(spark, AT_SCALE):
+    with session_settings(spark, AT_SCALE):
         return run_selected_jobs(request, spark, awkward_dir)
 
 

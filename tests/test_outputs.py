@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epispark.cli import build_parser, main
-from epispark.plans import cleaning, quality, runs
+from epispark.plans import analyses, cleaning, quality, runs
 from epispark.plans.catalog import JOBS, equivalent_sql
 from epispark.plans.inputs import register_views
 from epispark.schemas import CASES, CORE_FEEDS
@@ -99,14 +99,16 @@ def test_command_line_offers_every_job_with_its_parameters():
 
 
 def test_analysis_reports_equal_the_single_jobs(spark, awkward_dir, out):
-    outbreak_only = runs.analysis_reports_run(spark, awkward_dir, out, sections=["outbreak"])
+    outbreak_only = analyses.analysis_reports_run(spark, awkward_dir, out, sections=["outbreak"])
     assert {path.name for path in Path(out).iterdir()} == {row.report_name for row in outbreak_only.collect()}
-    manifest = runs.analysis_reports_run(spark, awkward_dir, out).collect()
+    manifest = analyses.analysis_reports_run(spark, awkward_dir, out).collect()
     assert len(manifest) == 13
     for name, _, row_count in manifest:
         assert row_count == assert_csv_holds(spark, f"{out}/{name}", name, awkward_dir)
+    shares = [int(row["case_count"]) for row in csv_rows(f"{out}/data_source_mix")]
+    assert shares == sorted(shares, reverse=True)
     with pytest.raises(ValueError, match="unknown sections"):
-        runs.analysis_reports_run(spark, awkward_dir, out, sections=["finance"])
+        analyses.analysis_reports_run(spark, awkward_dir, out, sections=["finance"])
 
 
 def test_descriptive_study(spark, awkward_dir, out):

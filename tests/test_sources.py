@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epispark.operators.shapes import add_up, listing
 from epispark.schemas import CASE_FILE_LINES, CASES, CONTACTS, JURISDICTIONS
-from epispark.session import default_settings
+from epispark.session import session_settings
 from epispark.sources.batch_tables import BatchTable, MergedTable
 from epispark.sources.csv_files import CSV_SPLIT_BYTES_SETTING, load_csv, load_raw_tables, write_csv
 from epispark.sources.feeds import read_feed
@@ -23,7 +23,7 @@ from tests.tables import frame
 def file_size(spark, request):
     """Have files count as small, or as so large that they are read in many splits."""
     splitting = {CSV_SPLIT_BYTES_SETTING: "0", "spark.sql.files.maxPartitionBytes": "4000"}
-    with default_settings(spark, splitting if request.param == "large" else {}):
+    with session_settings(spark, splitting if request.param == "large" else {}):
         yield
 
 
