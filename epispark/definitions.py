@@ -50,6 +50,7 @@ MISSING_ALERT_PCT = 20
 # The columns that identify one local series of case counts.
 SERIES = ("jurisdiction_id", "disease_name")
 
+# Conditions on case rows, then on laboratory rows and on contact rows.
 CONFIRMED = "case_status = 'Confirmed'"
 HOSPITALIZED = "hospitalized = 'Y'"
 IN_INTENSIVE_CARE = "icu_admission = 'Y'"

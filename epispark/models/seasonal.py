@@ -3,8 +3,8 @@
 Each series gets a quasi-Poisson regression with a trend and two yearly harmonics. Weeks far above the fit
 are weighted down and the model is fitted again, so that outbreaks do not raise their own threshold.
 
-The functions that run on the executors are pickled by value, so this module imports nothing from the
-package into them and the package need not be installed there.
+The functions that run on the executors are pickled by value and use nothing else from the package, so it
+need not be installed there.
 """
 
 import sys
@@ -20,6 +20,7 @@ from epispark.functions.columns import named
 from epispark.functions.dates import weeks_between
 from epispark.operators.series import by_report_week
 from epispark.operators.shapes import overall
+from epispark.session import shuffle_width
 from epispark.sources.workspace import checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,7 +51,7 @@ def seasonal_alerts(cases: DataFrame, z: float = 3.09, min_cases: int = 3) -> Da
         ),
     )
     # A series has at most one row per week. The rows are few but fitting takes time, so spread them widely.
-    tasks = cases.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_width(cases.sparkSession)
     fitted = series.repartition(tasks, *SERIES).groupBy(*SERIES).applyInPandas(_fit_series, series.schema)
 
     # Counts are close to normal on the scale of their 2/3 power.

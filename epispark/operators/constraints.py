@@ -43,6 +43,7 @@ class DeclaredTable:
         return first_match({kind: any_of(violations) for kind, violations in by_kind.items()})
 
 
+# The four declared tables, with the fields that must be filled and the values that are allowed.
 DECLARED_TABLES = (
     DeclaredTable(
         CASES,
@@ -76,7 +77,7 @@ def audit(raw: DataFrame, table: DeclaredTable) -> DataFrame:
 
 
 def with_row_numbers(raw: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The rows with a ``row_no`` that tells apart those of one id. A list without one gets it made up."""
+    """The rows with a ``row_no`` that tells apart those of one id. A table that lacks it gets one."""
     if "row_no" in raw.columns:
         return raw
     copies = by_key(raw, [table.feed.id_column]).orderBy(*table.feed.fields)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from epispark.functions.columns import ColumnOrName, named
 from epispark.operators.keys import by_key, join_on_id, null_safe_join
+from epispark.session import shuffle_width
 from epispark.sources.workspace import checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.epispark.hotKeyRows"
@@ -27,8 +28,9 @@ _DEFAULTS = {HOT_KEY_ROWS_SETTING: 100_000, BROADCAST_BYTES_SETTING: 32 * 1024 *
 # A key outside the ten thousand largest holds under 0.01% of the rows and takes the ordinary route.
 _MAX_HOT_KEYS = 10_000
 _PROBE_ROWS_PER_HOT_KEY = 100
-# Pieces land in tasks by hash, so it takes several per core to keep the cores evenly busy.
-_PIECES_PER_CORE = 4
+# Pieces land in tasks by hash, so it takes several per task to keep the tasks evenly busy.
+_PIECES_PER_TASK = 4
+_MAX_PIECES = 20_000
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -106,7 +108,7 @@ def salted_join(
     hot = find_hot_keys(rows, [key]) if hot is None else hot
     if not hot:
         return join_on_id(rows, lookup, key, how=how)
-    pieces = _PIECES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    pieces = min(_PIECES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_PIECES)
     is_hot = hot.include([key])
     dealt = rows.withColumn("_piece", F.when(is_hot, F.pmod(F.hash(spread_by), pieces)).otherwise(0))
     all_pieces = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))

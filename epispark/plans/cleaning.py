@@ -53,10 +53,9 @@ def analytical_dataset(
         stored = {f"{feed.name}_clean": table.rows for feed, table in tables.items()}
         for name, rows in (stored | {"analytical_dataset": analytical}).items():
             output.section("csv").csv(name, rows)
-    added = [name for name in analytical.columns if name not in tables[CASES].rows.columns]
-    return analytical.select("case_id", "disease_name", "jurisdiction_id", *added).drop(
-        "any_negative", "n_contacts_completed"
-    )
+    left_out = {*tables[CASES].rows.columns, "any_negative", "n_contacts_completed"}
+    added = [name for name in analytical.columns if name not in left_out]
+    return analytical.select("case_id", "disease_name", "jurisdiction_id", *added)
 
 
 def collapse_resubmitted_cases(spark: SparkSession, data_dir: str) -> DataFrame:

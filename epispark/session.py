@@ -20,6 +20,7 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_STEPS = 8
 
 
@@ -29,6 +30,18 @@ def build_session(app_name: str = "epispark", settings: Mapping[str, str] | None
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Over how many tasks work should be spread. Spark's default of 200 is too many for a local session."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block, and then restore what the session had."""

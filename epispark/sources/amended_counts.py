@@ -11,9 +11,7 @@ from epispark.functions.columns import Condition, any_of, present
 from epispark.operators.history import current_versions, net_counts, signed_changes
 from epispark.operators.shapes import add_up
 from epispark.schemas import WHOLE
-from epispark.session import run_together
 from epispark.sources.batch_tables import MergedTable
-from epispark.sources.workspace import cached
 
 
 class AmendedCounts:
@@ -34,21 +32,18 @@ class AmendedCounts:
         conditions: Mapping[str, Condition],
         max_count_folders: int = 16,
     ):
-        self._spark, self._key, self._by, self._conditions = spark, key, by, conditions
+        self._key, self._by, self._conditions = key, by, conditions
         counted = StructType([*(schema[name] for name in by), *(StructField(name, WHOLE) for name in conditions)])
         self.versions = MergedTable(spark, f"{folder}/versions", schema, partial(current_versions, key=key))
         self.counts = MergedTable(spark, f"{folder}/counts", counted, self._add_up, max_count_folders)
 
     def apply(self, batch: int, messages: DataFrame) -> None:
         """Bring both tables up to date with a batch of messages, which may come in any order."""
-        with cached(current_versions(messages, self._key)) as arriving:
-            changes = signed_changes(self.versions.stored_rows(before=batch), arriving, self._key)
-            moves = net_counts(changes.where(present(*self._by)), self._by, self._conditions)
-            run_together(
-                self._spark,
-                lambda: self.versions.upsert(batch, arriving),
-                lambda: self.counts.upsert(batch, self._without_zeros(moves)),
-            )
+        arriving = self.versions.append(batch, current_versions(messages, self._key))
+        changes = signed_changes(self.versions.stored_rows(before=batch), arriving, self._key)
+        moves = net_counts(changes.where(present(*self._by)), self._by, self._conditions)
+        self.counts.upsert(batch, self._without_zeros(moves))
+        self.versions.compact()
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return self._without_zeros(add_up(rows, self._by))

@@ -34,19 +34,19 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the batches that are done and not long superseded, in order."""
-        return [batch.number for batch in self._done()]
+        return sorted({batch.number for batch in self._done()})
 
     def next_batch(self) -> int:
         """The number that follows the last batch done."""
         return max(self.batches(), default=-1) + 1
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, unless the batch is done."""
-        self._write(batch, "add", rows)
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table unless that is done, and return the batch's rows as they are stored."""
+        return self._scan([self._write(batch, rows, replaces_all=False)])
 
     def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, unless the batch is done."""
-        self._write(batch, "all", rows)
+        """Make ``rows`` the whole table, unless that is done."""
+        self._write(batch, rows, replaces_all=True)
         self._retire(before=batch)
 
     def folders(self, before: int | None = None) -> list[str]:
@@ -57,15 +57,17 @@ class BatchTable:
 
     def stored_rows(self, before: int | None = None) -> DataFrame:
         """All rows in the table's ``folders``."""
-        folders = self.folders(before)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._scan(self.folders(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ahead of a batch."""
         return self.stored_rows(before)
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _done(self) -> list[_Batch]:
         done = []
         for name in filesystem.list_names(self.spark, f"{self.path}/_done"):
@@ -81,15 +83,17 @@ class BatchTable:
                 name = old.folder.rpartition("/")[2]
                 filesystem.move(self.spark, f"{self.path}/_done/{name}", f"{self.path}/_superseded/{name}")
 
-    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
-        done = self.batches()
-        if batch in done:
-            return
-        if done and batch < done[-1]:
-            raise ValueError(f"batch {batch} cannot follow batch {done[-1]} in {self.path}")
+    def _write(self, batch: int, rows: DataFrame, replaces_all: bool) -> str:
+        for done in self._done():
+            if (done.number, done.replaces_all) == (batch, replaces_all):
+                return done.folder
+            if done.number > batch:
+                raise ValueError(f"batch {batch} cannot follow batch {done.number} in {self.path}")
+        kind = "all" if replaces_all else "add"
         name = f"{kind}_{batch}_{uuid.uuid4().hex[:12]}"
         rows.to(self.schema).write.parquet(f"{self.path}/{name}")
         filesystem.create_file(self.spark, f"{self.path}/_done/{name}")
+        return f"{self.path}/{name}"
 
 
 class MergedTable(BatchTable):
@@ -120,7 +124,12 @@ class MergedTable(BatchTable):
         else:
             self.replace(batch, self.merge(self.stored_rows(before=batch).unionByName(rows.to(self.schema))))
 
+    def compact(self) -> None:
+        """After ``append``, which never rewrites: merge the folders into one if there are too many."""
+        if len(self.folders()) > self._max_folders:
+            self.replace(self.batches()[-1], self.read())
+
     def read(self, before: int | None = None) -> DataFrame:
         """One row per key, as the table is now or as it was ahead of a batch."""
-        rows = self.stored_rows(before)
-        return self.merge(rows) if len(self.folders(before)) > 1 else rows
+        folders = self.folders(before)
+        return self.merge(self._scan(folders)) if len(folders) > 1 else self._scan(folders)

@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from epispark.functions.columns import Condition, counts
+from epispark.session import is_local
 from epispark.sources.filesystem import qualified, temporary_subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="epispark-")
         if not f"{in_use}/".startswith(f"{qualified(spark, folder)}/"):

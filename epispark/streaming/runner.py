@@ -12,19 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from epispark.functions.columns import first_match
-from epispark.session import map_together, session_settings
+from epispark.session import SHUFFLE_PARTITIONS, map_together, session_settings, shuffle_width
 from epispark.sources import filesystem
 from epispark.sources.arrivals import Arrivals
 
 log = logging.getLogger(__name__)
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _DELIVERY = "through"
 
@@ -73,12 +73,10 @@ def start(consumer: Consumer, streams: Mapping[str, DataFrame], **trigger: Any)
     Unless the session says otherwise, state is kept in RocksDB, where it need not fit in memory.
     """
     spark = consumer.spark
-    defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **_STATE_SETTINGS}
     writers = consumer.writers(**streams)
     with _starting:
-        settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
-        if consumer.STATE_PARTITIONS:
-            settings[_PARTITIONS] = str(consumer.STATE_PARTITIONS)
+        settings = {key: spark.conf.get(key, default) for key, default in _STREAM_SETTINGS.items()}
+        settings[SHUFFLE_PARTITIONS] = str(consumer.STATE_PARTITIONS or shuffle_width(spark))
         with session_settings(spark, settings):
             return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
@@ -125,7 +123,7 @@ def _stage(feed: Arrivals, after: int | None, batches: int, folder: str) -> list
     ends = feed.batch_ends(after, batches)
     if not ends:
         return []
-    delivery = first_match({str(end): feed.position() <= end for end in ends})
+    delivery = first_match({str(end): feed.position() <= end for end in ends}).cast("long")
     feed.between(after, ends[-1]).withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
     names = filesystem.list_names(feed.rows.sparkSession, folder)
     return sorted((name for name in names if name.startswith(_DELIVERY)), key=_delivery_end)

@@ -1,3 +1,5 @@
+"""Column expressions. The damaged dates and lines here are made up for the tests."""
+
 import csv
 import random
 from datetime import date, timedelta

@@ -1,16 +1,19 @@
 """Incremental and streaming jobs give the same result however they are batched, stopped and repeated."""
 
 import itertools
+from datetime import timedelta
 
 import pytest
 
 from epispark.plans.catalog import JOBS
-from epispark.schemas import CASES
+from epispark.schemas import CASES, CONTACTS
 from epispark.sources import filesystem
 from epispark.streaming.case_counts import WeeklyCounts
+from epispark.streaming.contact_totals import ContactTotals
+from epispark.streaming.lab_matching import LabCaseMatch
 from epispark.streaming.runner import start, watch
 from tests.comparison import assert_matches_sql, assert_same_rows, cleaned_rows
-from tests.tables import frame, write_tables
+from tests.tables import START, frame, write_tables
 
 
 class Stopped(Exception):
@@ -61,6 +64,16 @@ def test_goes_on_when_the_feeds_have_grown(spark, awkward, awkward_dir, tmp_path
     assert_matches_sql(JOBS[job](spark, awkward_dir, out, batches=2), job, awkward_dir)
 
 
+def test_amendments_in_any_order_over_many_batches(spark, awkward, awkward_dir, out):
+    totals = ContactTotals(spark, out).totals
+    messages = frame(spark, CONTACTS, awkward["contacts"]).select(*ContactTotals.FIELDS)
+    for batch in (*range(17), 16, 17):
+        totals.apply(batch, messages.where(f"row_no % 18 = {batch}"))
+    assert len(totals.versions.folders()) == len(totals.counts.folders()) == 2
+    totals.apply(18, messages)
+    assert_matches_sql(totals.counts.read(), "stream_contact_totals", awkward_dir)
+
+
 def test_constrained_load_adds_no_row_twice(spark, awkward_dir, out, monkeypatch):
     job = "constrained_table_load"
     stop_before_marking(monkeypatch, "rejected/contacts", nth=1)
@@ -98,6 +111,18 @@ def test_ingest_stores_every_record_once(spark, awkward_dir, out):
     )
 
 
+def test_lab_matching_includes_the_bounds_and_lets_old_rows_go(spark, tmp_path, out):
+    def received(days: int, micros: int = 0, **fields) -> dict:
+        return {"received_at": START + timedelta(days=days, microseconds=micros), "case_id": "A"} | fields
+
+    labs = [received(days, result="Positive") for days in (100, 200, 400)]
+    cases = [received(70, -1), received(70), received(130), received(130, 1), received(400, case_id="B")]
+    result = JOBS["stream_lab_case_match"](spark, write_tables(tmp_path, lab_results=labs, cases=cases), out, batches=9)
+    month = 30 * 86_400
+    assert_same_rows(result.select("lab_row_no", "lag_seconds"), [(1, -month), (1, month), (2, None), (3, None)])
+    assert_same_rows(LabCaseMatch(spark, out).recent.read().select("lab_row_no", "case_row_no"), [(3, None), (None, 5)])
+
+
 def test_a_running_consumer_follows_a_folder(spark, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -1,6 +1,7 @@
 """The routes for hot keys give the results of plain joins and windows, and really spread the work."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,3 +73,15 @@ def test_running_totals_equal_a_window(skewed, at_scale):
     result = running_totals(skewed, ["key"], ["id"], {"so_far": "id"})
     assert_same_rows(result.select("id", "so_far", "so_far_total"), expected)
     assert tasks_with_hot_key(result) > 1
+
+
+def test_split_routes_give_the_same_rows_when_every_task_is_retried(skewed, lookup, at_scale):
+    def fail_at_the_end_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return salted_join(running_totals(rows, ["key"], ["id"], {"so_far": "id"}), lookup, "key", spread_by="id")
+
+    assert_same_rows(numbered(skewed.mapInArrow(fail_at_the_end_once, skewed.schema)), numbered(skewed))

@@ -1,3 +1,5 @@
+"""Reading and writing. The garbled values and damaged files here are made up for the tests."""
+
 import logging
 import random
 from functools import partial
