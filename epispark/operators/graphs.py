@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import named, row_count, rows_of
+from epispark.operators.keys import group_for_join, prefixed
 from epispark.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_values
 from epispark.sources.workspace import checkpoint, counted_table, temporary_folder
 
@@ -99,35 +100,40 @@ def distances_from_roots(edges: DataFrame) -> DataFrame:
 def _extend_backwards(paths: DataFrame, hot: HotKeys) -> DataFrame:
     """Prolong each path that does not start at a root by the best path into its source.
 
-    Where that is the only way into the source, the longer path replaces the shorter, so chains double in
-    length with every pass. Where there are several, the path stays, to be tried again as the source's
-    distance improves. Once no distance improves in a pass, all are final.
+    Where that is the only way into the source, not counting one from the path's own target, the longer path
+    replaces the shorter, so chains double in length with every pass. Otherwise the path stays, to be tried
+    again as the source's distance improves. Once no distance improves in a pass, all are final.
     """
-    ways_in = paths.groupBy(F.col("target").alias("source")).agg(
-        row_count("ways"),
-        F.min(F.struct((~F.col("from_root")).alias("is_open"), "length", "source")).alias("best"),
+    ranking = F.struct((~F.col("from_root")).alias("is_open"), "length", "source")
+    ways_in = group_for_join(paths.select(*named(source="target", way=ranking)), "source").agg(
+        row_count("ways"), *named(best=F.min("way"), worst=F.max("way"))
     )
+    choice = {
+        "way": F.expr("if(best.source = target, worst, best)"),
+        "is_only_way": F.expr("ways = 1 OR (ways = 2 AND target IN (best.source, worst.source))"),
+    }
     path = ["target", "source", "length", "from_root"]
     longer = {
         "target": "target",
-        "source": F.col("best.source"),
-        "length": F.col("length").cast("long") + F.col("best.length"),
-        "from_root": ~F.col("best.is_open"),
+        "source": F.col("way.source"),
+        "length": F.col("length").cast("long") + F.col("way.length"),
+        "from_root": ~F.col("way.is_open"),
         "is_new": F.lit(True),
-        "wanted": F.expr("ways = 1 OR NOT best.is_open"),
+        "wanted": F.expr("is_only_way OR NOT way.is_open"),
     }
-    unchanged = {name: name for name in path} | {"is_new": F.lit(False), "wanted": F.col("ways") > 1}
+    unchanged = {name: name for name in path} | {"is_new": F.lit(False), "wanted": ~F.col("is_only_way")}
     candidates = (
         salted_join(paths.where("NOT from_root"), ways_in, "source", spread_by="target", hot=hot)
+        .withColumns(choice)
         .select(rows_of([longer, unchanged]))
         .where("wanted AND source != target")
         .drop("wanted")
         .unionByName(paths.where("from_root").select(*path, F.lit(False).alias("is_new")))
     )
     # All paths from roots to one target compete with each other; other paths only if they share both ends.
-    rivalry = ["target", F.when(~F.col("from_root"), F.col("source")), "from_root"]
+    open_source = F.when(~F.col("from_root"), F.col("source"))
     return (
-        candidates.groupBy(F.xxhash64("target"), *rivalry)
+        candidates.groupBy(*prefixed(candidates, ["target"]), open_source, "from_root")
         .agg(F.min(F.struct("length", "source", "is_new")).alias("shortest"))
         .select("target", "from_root", "shortest.*")
     )

@@ -30,6 +30,12 @@ def with_sort_prefix(rows: DataFrame, *key: str) -> DataFrame:
     return rows if name in rows.columns else rows.withColumn(name, _sort_prefix(rows, key))
 
 
+def select_by_id(rows: DataFrame, key: str, name: str, *columns: ColumnOrName) -> DataFrame:
+    """``columns`` with the id under a new name, keeping the partitioning from ``with_sort_prefix``."""
+    prefix = F.col(_prefix_name([key])).alias(_prefix_name([name]))
+    return with_sort_prefix(rows, key).select(prefix, F.col(key).alias(name), *columns)
+
+
 def prefixed(rows: DataFrame, key: Sequence[str]) -> list[ColumnOrName]:
     """The key led by its sort prefix, which is the one from ``with_sort_prefix`` if the rows have that."""
     name = _prefix_name(key)

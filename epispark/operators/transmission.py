@@ -10,6 +10,7 @@ from epispark.functions.dates import week_start
 from epispark.functions.rates import ratio, share_within
 from epispark.operators.distributions import describe_counts, value_counts
 from epispark.operators.graphs import connected_components, distances_from_roots
+from epispark.operators.keys import select_by_id
 from epispark.operators.skew import find_hot_keys, salted_join
 from epispark.sources.workspace import checkpoint
 
@@ -24,10 +25,10 @@ def linked_pairs(links: DataFrame, cases: DataFrame, fields: Sequence[str]) -> D
     """The distinct links between known cases, with ``fields`` of each end in ``source_case`` and ``target_case``."""
     edges = usable_links(links)
     hot = find_hot_keys(edges.select(F.explode(F.array("source", "target")).alias("end")), ["end"])
-    details = cases.select("case_id", F.struct(*fields))
     pairs = edges.distinct()
     for end, other_end in (("source", "target"), ("target", "source")):
-        pairs = salted_join(pairs, details.toDF(end, f"{end}_case"), end, spread_by=other_end, hot=hot)
+        details = select_by_id(cases, "case_id", end, F.struct(*fields).alias(f"{end}_case"))
+        pairs = salted_join(pairs, details, end, spread_by=other_end, hot=hot)
     return pairs
 
 

@@ -62,7 +62,7 @@ def approx_heavy_contact_cases(spark: SparkSession, data_dir: str, tolerance: fl
 
 def serial_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per disease, the days between symptom onset in a source case and in the case it infected."""
-    return transmission.serial_intervals(read_feed(spark, data_dir, CASE_LINKS), cleaned(spark, data_dir, CASES))
+    return transmission.serial_intervals(read_feed(spark, data_dir, CASE_LINKS), cases_to_join(spark, data_dir))
 
 
 def reproduction_numbers(spark: SparkSession, data_dir: str, infectious_days: int = 28) -> DataFrame:
@@ -74,7 +74,7 @@ def reproduction_numbers(spark: SparkSession, data_dir: str, infectious_days: in
 
 def transmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infections within and between jurisdictions, which show the health departments that must work together."""
-    return transmission.flows(read_feed(spark, data_dir, CASE_LINKS), cleaned(spark, data_dir, CASES))
+    return transmission.flows(read_feed(spark, data_dir, CASE_LINKS), cases_to_join(spark, data_dir))
 
 
 def transmission_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,9 @@ def test_cycles_ties_and_tangles(spark, tmp_path):
     assert_both_match(spark, link_tables(tmp_path, closed_cycle_with_tail + tie_by_code_point + tangles + unusable))
 
 
-def test_a_long_chain_takes_few_passes(spark, tmp_path, monkeypatch):
+def test_a_long_chain_takes_few_passes_even_with_links_both_ways(spark, tmp_path, monkeypatch):
     names = [f"n{number}" for number in random.Random(5).sample(range(600), 600)]
     passes, write = [], graphs.counted_table
     monkeypatch.setattr(graphs, "counted_table", lambda *args, **named: passes.append(1) or write(*args, **named))
-    assert_both_match(spark, link_tables(tmp_path, zip(names, names[1:])))
+    assert_both_match(spark, link_tables(tmp_path, [*zip(names, names[1:]), *zip(names[301:], names[300:])]))
     assert len(passes) <= 26
