@@ -67,7 +67,7 @@ def listing(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) ->
     records = [dict(zip(declared.names, row)) for row in rows]
     if not records:
         return empty_table(spark, declared)
-    return spark.createDataFrame(pa.Table.from_pylist(records), declared).hint("rebalance")
+    return spark.createDataFrame(pa.Table.from_pylist(records), declared)
 
 
 def schema_listing(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def schema_listing(rows: DataFrame) -> DataFrame:
         for position, field in enumerate(rows.schema, start=1)
     )
     layout = "column_position int, column_name string, data_type string, nullable boolean"
-    return listing(rows.sparkSession, columns, layout)
+    return listing(rows.sparkSession, columns, layout).hint("rebalance")
 
 
 def preview(rows: DataFrame, order_by: str, n: int = 5) -> DataFrame:

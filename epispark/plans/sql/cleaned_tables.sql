@@ -73,6 +73,12 @@ local_series AS (
 used_links AS (
     SELECT DISTINCT source_case_id, linked_case_id FROM case_links WHERE source_case_id != linked_case_id
 ),
+onset_gaps AS (
+    SELECT s.disease_name, CASE WHEN s.disease_name = l.disease_name THEN (l.onset - s.onset)::INT END AS gap
+    FROM used_links
+    LEFT JOIN kept_cases s ON s.case_id = source_case_id
+    LEFT JOIN kept_cases l ON l.case_id = linked_case_id
+),
 split_lines AS (
     SELECT *,
         CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [

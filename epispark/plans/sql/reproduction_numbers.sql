@@ -1,14 +1,11 @@
 WITH profiles AS (
-    SELECT s.disease_name, (l.onset - s.onset)::INT AS lag_days,
-        count(*) / sum(count(*)) OVER (PARTITION BY s.disease_name) AS weight
-    FROM used_links
-    JOIN kept_cases s ON s.case_id = source_case_id
-    JOIN kept_cases l ON l.case_id = linked_case_id
-    WHERE s.disease_name = l.disease_name AND l.onset - s.onset BETWEEN 1 AND 28
-    GROUP BY s.disease_name, lag_days
+    SELECT disease_name, gap, count(*) / sum(count(*)) OVER (PARTITION BY disease_name) AS weight
+    FROM onset_gaps
+    WHERE gap BETWEEN 1 AND 28
+    GROUP BY disease_name, gap
 ),
 infectious AS (
-    SELECT disease_name, date_trunc('week', onset + lag_days)::DATE AS week_start, sum(weight) AS infectiousness
+    SELECT disease_name, date_trunc('week', onset + gap)::DATE AS week_start, sum(weight) AS infectiousness
     FROM kept_cases JOIN profiles USING (disease_name)
     GROUP BY ALL
 ),

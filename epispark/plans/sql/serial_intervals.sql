@@ -1,10 +1,7 @@
 WITH diseases AS (
-    SELECT s.disease_name, count(*) AS pairs, count(*) FILTER (l.onset < s.onset) AS negative_pairs,
-        list_sort(list((l.onset - s.onset)::INT)) AS v
-    FROM used_links
-    JOIN kept_cases s ON s.case_id = source_case_id
-    JOIN kept_cases l ON l.case_id = linked_case_id
-    WHERE s.disease_name = l.disease_name AND l.onset - s.onset IS NOT NULL
+    SELECT disease_name, count(*) AS pairs, count(*) FILTER (gap < 0) AS negative_pairs, list_sort(list(gap)) AS v
+    FROM onset_gaps
+    WHERE gap IS NOT NULL
     GROUP BY ALL
 )
 SELECT * EXCLUDE (v), v[(pairs + 3) // 4] AS p25_days, v[(pairs + 1) // 2] AS median_days,
