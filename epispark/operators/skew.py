@@ -53,19 +53,21 @@ class HotKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.inf) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, key: Sequence[str], max_rows: float = math.inf, derive: Route = lambda sample: sample
+) -> HotKeys:
     """Probe for hot keys, unless ``max_rows``, a known bound on the rows of any key, rules them out.
 
     The probe only routes rows: a key that it misjudges is still processed in full, the other way. So it may
-    also run on a cheaper stand-in, such as the raw table from which the rows are derived.
+    also run on a cheaper stand-in, such as the raw table from which the rows are derived. Where the keys are
+    costly to compute, ``derive`` computes them for the sampled rows alone.
     """
     limit = _setting(rows, HOT_KEY_ROWS_SETTING)
     if max_rows <= limit:
         return HotKeys()
     fraction = min(1.0, _PROBE_ROWS_PER_HOT_KEY / limit)
     largest = (
-        rows.select(*key)
-        .sample(fraction, seed=0)
+        derive(rows.sample(fraction, seed=0))
         .groupBy(F.xxhash64(*key).alias("hash"))
         .count()
         .where(F.col("count") > limit * fraction)
@@ -130,14 +132,19 @@ def many_to_many_join(
     )
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str | None
+) -> DataFrame:
     """Join by broadcast if ``lookup`` measures small, and otherwise as ``salted_join`` does.
 
     This spares wide rows a shuffle where the lookup is usually small. It should be cheap to read twice.
+    ``spread_by`` is None where the key itself identifies the rows, so that there is nothing to salt them by.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= _setting(rows, BROADCAST_BYTES_SETTING):
         return rows.join(F.broadcast(lookup), key, how)
+    if spread_by is None:
+        return join_on_id(rows, lookup, key, how=how)
     return salted_join(rows, lookup, key, how, spread_by=spread_by)
 
 

@@ -38,6 +38,12 @@ def largest_file(spark: SparkSession, path: str) -> int:
     return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     storage, location = _locate(spark, path)
