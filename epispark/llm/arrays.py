@@ -38,6 +38,11 @@ class Ragged(NamedTuple):
         """A view of one row."""
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def rows(self, start: int, end: int) -> "Ragged":
+        """A view of the rows from ``start`` up to ``end``."""
+        offsets = self.offsets[start : end + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         """The row in which each position of ``values`` lies."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
@@ -104,9 +109,9 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
-def text_sizes(batch: pa.RecordBatch) -> np.ndarray:
-    """The bytes of each row's ``text``, with an allowance for the row itself."""
-    return pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 16
+def text_sizes(batch: pa.RecordBatch, column: str = "text") -> np.ndarray:
+    """The bytes in each row's ``column``, with an allowance for the row itself."""
+    return pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 16
 
 
 def chunks(

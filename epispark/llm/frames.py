@@ -72,6 +72,13 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, by: str) -> DataFrame:
+    """At most ``max_rows`` rows from all over the table, chosen by the hash of a column and so alike in every run."""
+    draw = F.pmod(F.xxhash64(by), F.lit(1 << 52))
+    share = min(1.0, max_rows / max(rows.count(), 1))
+    return rows.where(draw < share * (1 << 52)).orderBy(draw).limit(max_rows)
+
+
 def grouped(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
     """The rows of each key together and in ``order``, for a task that works on many small groups at once."""
     return rows.repartition(*key).sortWithinPartitions(*key, *order)

@@ -10,9 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import named
-from epispark.llm import packing, sharding, token_files, warc
+from epispark.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    scoring,
+    sharding,
+    token_files,
+    warc,
+)
 from epispark.llm.frames import text_or_empty
-from epispark.sources.filesystem import total_bytes
+from epispark.sources.filesystem import exists, total_bytes
 from epispark.sources.outputs import job_folder
 from epispark.sources.workspace import checkpoint
 
@@ -43,6 +53,47 @@ def tokenizer_path(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def content_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> tuple[quality.Rule, ...]:
+    """The rules on style, and one against the words that mark toxic documents if the folder has ``labels``."""
+    has_labels = exists(spark, f"{data_dir}/labels.parquet")
+    blocked = quality.words_to_block(docs, read_table(spark, data_dir, "labels")) if has_labels else []
+    return (*quality.STYLE_RULES, quality.blocked_words_rule(blocked)) if blocked else quality.STYLE_RULES
+
+
+def document_scores(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
+    """Each document's probability and code length under a model of the corpus, a seventh of it held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return scoring.score_documents(read_documents(spark, data_dir), held_out, depth)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, whether they fail the base rules, and whether it also passes the cascade."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    judged = quality.measure_texts(quality.apply_cascade(docs, content_rules(spark, docs, data_dir)))
+    n_words = F.col("n_words")
+    base_failed = quality.is_too_short(n_words) | quality.is_repetitive(F.col("n_repeat_words"), n_words)
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & F.col("rejected_by").isNull()}
+    return judged.withColumns(verdicts).drop("text", "rejected_by")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir), shingle_words).drop("row_key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
+    """The spans of ``min_words`` or more in which a document repeats earlier documents, and which those are."""
+    likeness = passages.Likeness(min_words=min_words)
+    return passages.find_repeated_passages(read_documents(spark, data_dir), likeness).drop("row_key")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and how much of it they cover."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_contamination(read_documents(spark, data_dir), benchmark)
+    return found.withColumn("n_tiles", F.size("tiles")).drop("row_key", "tiles")
+
+
 def packed_pieces(docs: DataFrame, tokenizer: str = PACKING_TOKENIZER, length: int = 1024) -> DataFrame:
     """The pieces into which packing cuts the documents, each with its ``ids`` and their checksum."""
     pieces = packing.pieces_of(packing.pack_documents(docs, tokenizer_path(tokenizer), length=length))
