@@ -5,6 +5,7 @@ taken from the folder in the environment variable ``TOKENIZER_DIR`` unless a job
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ def tokenizer_path(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def equivalent_sql(job: str) -> str:
+    """A DuckDB query that states the job's result on tables with unique ids, as far as SQL can."""
+    return (files("epispark.llm") / "sql" / f"{job}.sql").read_text("utf-8")
+
+
 def content_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> tuple[quality.Rule, ...]:
     """The rules on style, and one against the words that mark toxic documents if the folder has ``labels``."""
     has_labels = exists(spark, f"{data_dir}/labels.parquet")
@@ -144,4 +150,4 @@ def archive_contents(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write all pages as compressed web archives, and list each record as it is read back from them."""
     folder = job_folder(spark, output_dir, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder).drop("payload")
+    return warc.read_archives(spark, folder).drop("url", "payload")

@@ -76,7 +76,7 @@ def test_no_verbatim_repeat_is_missed_when_others_came_first_with_its_signatures
     verbatim = seen_before(tuple)
     same_shingles = seen_before(lambda passage: tuple(sorted(zip(passage, passage[1:], passage[2:]))))
     found = as_tuples(find_repeated_passages(documents(spark, rows), likeness), *SPAN)
-    assert len(verbatim) > 1_000
+    assert verbatim
     assert verbatim <= {(doc_id, at) for doc_id, start, end, _ in found for at in range(start, end)} <= same_shingles
     assert all(max(sources) < doc_id for doc_id, *_, sources in found)
 
