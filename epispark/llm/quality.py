@@ -57,7 +57,7 @@ def repeated_words(words: Column) -> Column:
     """The number of words inside any window of ``WINDOW_WORDS`` words that the text holds more than once."""
 
     def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+        return F.struct(*named(text=F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)), start=start))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(one: Column, index: Column) -> Column:
@@ -69,14 +69,26 @@ def repeated_words(words: Column) -> Column:
         new = F.transform(found, lambda start, index: F.least(F.get(found, index + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(new, F.lit(0), lambda total, more: total + more)
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
     # Most texts repeat no window, which hashes prove cheaply. The others are counted on the words themselves.
-    may_repeat = repeats(F.transform(starts, lambda start: F.xxhash64(window(start)))) > 0
-    spelled = F.transform(starts, lambda start: F.struct(*named(text=F.concat_ws(" ", window(start)), start=start)))
-    counted = bound(bound(F.sort_array(spelled), repeated_starts), covered)
+    may_repeat = repeats(_window_hashes(words, WINDOW_WORDS)) > 0
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window)
+    counted = bound(bound(F.sort_array(windows), repeated_starts), covered)
     return F.when(F.size(words) <= WINDOW_WORDS, 0).when(may_repeat, counted).otherwise(0).cast("long")
 
 
+def _window_hashes(words: Column, size: int) -> Column:
+    """A hash of each window of ``size`` words, a power of two, made from the hashes of its halves."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = size // 2
+
+    def joined(halves: Column) -> Column:
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - half) for start in (1, half + 1))
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, half).bitwiseXOR(second))
+
+    return bound(_window_hashes(words, half), joined)
+
+
 def is_too_short(n_words: Column) -> Column:
     """Fewer than 20 words."""
     return n_words < 20
