@@ -38,8 +38,9 @@ def select_by_id(rows: DataFrame, key: str, name: str, *columns: ColumnOrName) -
 
 def prefixed(rows: DataFrame, key: Sequence[str]) -> list[ColumnOrName]:
     """The key led by its sort prefix, which is the one from ``with_sort_prefix`` if the rows have that."""
-    name = _prefix_name(key)
-    return [name if name in rows.columns else _sort_prefix(rows, key), *key]
+    if (name := _prefix_name(key)) in rows.columns:
+        return [name, *key]
+    return list(key) if _is_number(rows, key) else [_sort_prefix(rows, key), *key]
 
 
 def by_key(rows: DataFrame, key: Sequence[str]) -> WindowSpec:
@@ -72,7 +73,7 @@ def group_for_join(rows: DataFrame, key: str) -> GroupedData:
 def join_on_id(left: DataFrame, right: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """An ordinary equi-join, which is quicker on long ids and reuses the partitioning of ``with_sort_prefix``."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    if any(left_types[name] != right_types[name] for name in key):
+    if _is_number(left, key) or any(left_types[name] != right_types[name] for name in key):
         return left.join(right, list(key), how)
     name = _prefix_name(key)
     joined = with_sort_prefix(left, *key).join(with_sort_prefix(right, *key), [name, *key], how)
@@ -86,6 +87,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _is_number(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the key is one whole number, which fits the eight bytes and so needs no prefix."""
+    return len(key) == 1 and (key[0], "bigint") in rows.dtypes
+
+
 def _sort_prefix(rows: DataFrame, key: Sequence[str]) -> Column:
     if len(key) == 1 and (key[0], "string") in rows.dtypes:
         return F.expr(f"substr(binary(`{key[0]}`), -8)")
