@@ -33,8 +33,8 @@ class RiskModel:
         """Add ``label``: 1 for the outcome 'Y', 0 for 'N' and null for anything else."""
         return rows.withColumn("label", F.when(F.col(self.outcome) == "Y", 1).when(F.col(self.outcome) == "N", 0))
 
-    def train(self, rows: DataFrame, path: str) -> PipelineModel:
-        """Learn from the labelled rows, save the model with its feature definitions, and return it as saved.
+    def train(self, rows: DataFrame) -> PipelineModel:
+        """Learn from the labelled rows a model that includes its feature definitions.
 
         Rows with equal features and label are merged into one weighted row first, so the passes of the
         optimizer run over the distinct combinations and not over the records.
@@ -54,8 +54,7 @@ class RiskModel:
             .unionByName(one_of_each, allowMissingColumns=True)
         )
         regression = LogisticRegression(family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-4)
-        PipelineModel([derive, hasher, regression.fit(hasher.transform(combinations))]).save(path)
-        return PipelineModel.load(path)
+        return PipelineModel([derive, hasher, regression.fit(hasher.transform(combinations))])
 
     def score(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """Add ``label`` and ``risk``, the probability of the outcome, which is never exactly 0 or 1."""

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,7 @@ def _train_and_score(
     output: OutputFolder, kind: risk.RiskModel, records: DataFrame, day: str, score_from: date, ids: list[str]
 ) -> DataFrame:
     with temporary_table(records) as rows:
-        model = kind.train(rows.where(F.col(day) < score_from), output.make_room("model"))
-        scored = kind.score(model, rows.where(F.col(day) >= score_from))
+        with output.new_edition("model") as path:
+            kind.train(rows.where(F.col(day) < score_from)).save(path)
+        scored = kind.score(PipelineModel.load(f"{output.path}/model"), rows.where(F.col(day) >= score_from))
         return output.table("scores", scored.select(*ids, "label", "risk"))

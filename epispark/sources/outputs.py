@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from epispark.functions.columns import ColumnOrName, column, row_count
 from epispark.sources import filesystem
 from epispark.sources.csv_files import write_csv
-from epispark.sources.workspace import checkpoint, new_folder
+from epispark.sources.workspace import counted_checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
 ARCHIVE = "_replaced"
+_REPORT_ROWS_PER_FILE = 100_000
 
 
 def job_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -31,8 +33,8 @@ def job_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 class OutputFolder:
     """Where a job publishes. Publishing a name again replaces it and never appends.
 
-    Nothing is deleted: the edition being replaced is kept under ``_replaced``, so a wrong path or a run
-    that fails halfway loses no data.
+    A new edition is written in full before it takes the place of the old one, so a failed write leaves that
+    whole. The old edition is then kept under ``_replaced``, so even a wrong path loses no data.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,33 +52,38 @@ class OutputFolder:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it, so that later steps read it instead of recomputing it."""
-        path = self.make_room(name)
-        rows.write.partitionBy(*partition_by).parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
+        with self.new_edition(name) as path:
+            rows.write.partitionBy(*partition_by).parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
         return stored.select(*map(column, rows.columns)) if partition_by else stored
 
     def csv(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> int:
-        """Write CSV with a header, each file sorted by ``order``, and return the number of rows."""
+        """Write CSV with a header, sorted by ``order`` within and across files, and return the number of rows."""
         written = Observation()
-        ordered = rows.sortWithinPartitions(*order) if order else rows
-        write_csv(ordered.observe(written, row_count("rows")), self.make_room(name))
+        ordered = rows.orderBy(*order) if order else rows
+        with self.new_edition(name) as path:
+            write_csv(ordered.observe(written, row_count("rows")), path)
         return written.get["rows"]
 
     def report(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Write an aggregate as CSV and return the very rows that were written."""
-        computed = checkpoint(rows)
-        self.csv(name, computed, order)
+        computed, n_rows = counted_checkpoint(rows)
+        self.csv(name, computed.coalesce(1 + n_rows // _REPORT_ROWS_PER_FILE), order)
         return computed
 
     def figures(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a few figures about the run and keep them as JSON."""
         log.info("%s: %s", name, figures)
-        filesystem.create_file(self.spark, self.make_room(f"{name}.json"), json.dumps(figures, indent=2))
+        with self.new_edition(f"{name}.json") as path:
+            filesystem.create_file(self.spark, path, json.dumps(figures, indent=2))
 
-    def make_room(self, name: str) -> str:
-        """The path for an output, free to be written: an earlier edition has moved to the archive."""
+    @contextmanager
+    def new_edition(self, name: str) -> Iterator[str]:
+        """A path to write an output to, which takes the output's place if the block ends well."""
         path = f"{self.path}/{name}"
-        if filesystem.exists(self.spark, path):
-            edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            filesystem.move(self.spark, path, f"{self.path}/{ARCHIVE}/{name}/{edition}")
-        return path
+        with filesystem.temporary_subfolder(self.spark, self.path, "_unfinished") as draft:
+            yield f"{draft}/edition"
+            if filesystem.exists(self.spark, path):
+                edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+                filesystem.move(self.spark, path, f"{self.path}/{ARCHIVE}/{name}/{edition}")
+            filesystem.move(self.spark, f"{draft}/edition", path)
