@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType
 
 from epispark.functions.columns import ColumnOrName, column
 
@@ -36,6 +37,20 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def fields_ended(line: Column) -> Column:
+    """How many fields end in a line, which may stop inside a quoted one; null if a quote is stray."""
+    with_last_closed = record_fields(F.concat(line, F.lit('"')))
+    return F.coalesce(F.array_size(record_fields(line)), F.array_size(with_last_closed) - 1)
+
+
+def typed_value(text: Column, data_type: DataType) -> Column:
+    """The text as a value of that type, or null. A number may have an exponent, but must be finite."""
+    value = text.try_cast(data_type)
+    if isinstance(data_type, FractionalType):
+        return F.when(text.rlike(r"\A[-+.\deE ]++\z") & (F.abs(value) < float("inf")), value)
+    return value
+
+
 def fits_layout(line: ColumnOrName, numeric: Iterable[bool]) -> Column:
     """True for a sound record with one field per flag, where each flagged field is a number or empty."""
     layout = ",".join(_NUMBER_FIELD if is_numeric else _FIELD for is_numeric in numeric)

@@ -1,6 +1,6 @@
 """The constraints of the declared tables, and sorting raw rows into those that meet them and the rest."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -84,9 +84,8 @@ def with_row_numbers(raw: DataFrame, table: DeclaredTable) -> DataFrame:
     return raw.withColumn("row_no", F.row_number().over(copies).cast("long"))
 
 
-def without(rows: DataFrame, settled: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The raw rows that are not among ``settled``."""
-    identity = ["row_no", table.feed.id_column]
+def without(rows: DataFrame, settled: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The raw rows that are not among ``settled``, going by the columns ``identity``."""
     return null_safe_join(rows, settled.select(*identity), identity, "left_anti")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epispark.functions.columns import row_count
 from epispark.operators import constraints, deliveries
@@ -13,10 +14,11 @@ from epispark.operators.skew import find_hot_keys
 from epispark.schemas import CASE_FILE_LINES, CASES, CORE_FEEDS, Feed
 from epispark.session import map_together, run_together
 from epispark.sources.batch_tables import BatchTable
-from epispark.sources.csv_files import SOURCE_FILE, load_raw_tables, with_load_time
-from epispark.sources.feeds import delivered_feeds, read_feed
+from epispark.sources.csv_files import SOURCE_FILE, load_raw_tables, open_csv, with_load_time
+from epispark.sources.feeds import delivered_feeds, identified_feed, read_feed
+from epispark.sources.filesystem import exists
 from epispark.sources.outputs import OutputFolder, job_folder
-from epispark.sources.workspace import checkpoint
+from epispark.sources.workspace import checkpoint, temporary_folder
 
 
 def extract_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,16 +36,37 @@ def extract_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and characters per column of the raw CSV tables in a folder. Missing tables are skipped."""
-    tables = load_raw_tables(spark, data_dir)
-    if not tables:
+
+    def profile(feed: Feed, rows: DataFrame) -> DataFrame:
+        names = [name for name in rows.columns if not name.startswith("_")]
+        return labelled(column_profile(rows, names), table_name=feed.name, source_file=feed.csv_name)
+
+    with temporary_folder(spark, "csv") as staging:
+        if not (tables := load_raw_tables(spark, data_dir, staging=staging)):
+            raise FileNotFoundError(f"found none of the raw CSV tables in {data_dir}")
+        profiles = checkpoint(union_all(profile(feed, rows) for feed, rows in tables.items()))
+    return profiles.select("table_name", "column_name", "source_file", "row_count", "null_count", "total_chars")
+
+
+def load_sender_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the raw CSV tables despite differing headers and damaged lines, and count the outcomes per file.
+
+    Each table is written under its name. Damaged lines, repeated headers and records with unreadable numbers
+    are written under ``quarantine``, with their file, line and original text.
+    """
+    output = OutputFolder.for_job(spark, output_dir, "load_sender_files")
+    if not (feeds := [feed for feed in CORE_FEEDS if exists(spark, f"{data_dir}/{feed.csv_name}")]):
         raise FileNotFoundError(f"found none of the raw CSV tables in {data_dir}")
 
-    def profile(feed: Feed) -> DataFrame:
-        names = [name for name in tables[feed].columns if not name.startswith("_")]
-        return labelled(column_profile(tables[feed], names), table_name=feed.name, source_file=feed.csv_name)
+    def load(feed: Feed) -> DataFrame:
+        table = open_csv(spark, f"{data_dir}/{feed.csv_name}", feed.schema, staging)
+        output.table(feed.name, table.rows(numbered="row_no" in feed.schema.names))
+        output.section("quarantine").table(feed.name, table.quarantine())
+        return labelled(table.outcomes(), table_name=feed.name)
 
-    figures = ["row_count", "null_count", "total_chars"]
-    return union_all(map(profile, tables)).select("table_name", "column_name", "source_file", *figures)
+    with temporary_folder(spark, "csv") as staging:
+        outcomes = union_all(map_together(spark, load, feeds))
+        return output.report("outcomes", outcomes, ["table_name", "file_name", "outcome"])
 
 
 def load_case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +95,7 @@ def constrained_table_load(spark: SparkSession, data_dir: str, output_dir: str |
     same folder judges only the rows that are in neither.
     """
     folder = job_folder(spark, output_dir, "constrained_table_load")
-    loads = {table.feed: _TableLoad(read_feed(spark, data_dir, table.feed), table, folder) for table in DECLARED_TABLES}
+    loads = {table.feed: _TableLoad(spark, data_dir, table, folder) for table in DECLARED_TABLES}
     loads[CASES].admit(parents=None)
     cases = loads[CASES].loaded.read()
 
@@ -88,10 +111,12 @@ def constrained_table_load(spark: SparkSession, data_dir: str, output_dir: str |
 class _TableLoad:
     """The raw rows for one declared table, with the stored tables of its loaded and its rejected rows."""
 
-    def __init__(self, raw: DataFrame, table: DeclaredTable, folder: str):
-        spark, feed = raw.sparkSession, table.feed
-        self.table = table
-        self.raw = constraints.with_row_numbers(raw.to(feed.schema), table)
+    def __init__(self, spark: SparkSession, data_dir: str, table: DeclaredTable, folder: str):
+        feed = table.feed
+        raw, identity = identified_feed(spark, data_dir, feed)
+        stored = StructType([*feed.schema, *(raw.schema[name] for name in identity if name != "row_no")])
+        self.table, self.identity = table, [*identity, feed.id_column]
+        self.raw = constraints.with_row_numbers(raw.to(stored), table)
         self.hot = find_hot_keys(raw, [table.parent.id_column]) if table.parent else None
         self.loaded = BatchTable(spark, f"{folder}/{feed.name}", add_epi_week(self.raw).schema)
         self.rejected = BatchTable(spark, f"{folder}/rejected/{feed.name}", labelled(self.raw, outcome="").schema)
@@ -110,4 +135,4 @@ class _TableLoad:
 
     def _unsettled(self) -> DataFrame:
         settled = self.loaded.read().unionByName(self.rejected.read(), allowMissingColumns=True)
-        return constraints.without(self.raw, settled, self.table)
+        return constraints.without(self.raw, settled, self.identity)

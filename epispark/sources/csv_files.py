@@ -2,27 +2,26 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
-from epispark.functions.columns import column
-from epispark.schemas import CORE_FEEDS, TEXT, Feed
+from epispark.functions.columns import named, row_count
+from epispark.functions.csv_records import typed_value
+from epispark.schemas import CORE_FEEDS, INSTANT, NUMBER, TEXT, WHOLE, Feed
 from epispark.session import map_together
-from epispark.sources.file_order import number_in_file_order, read_csv_records
-from epispark.sources.filesystem import exists, largest_file
+from epispark.sources.csv_reading import BAD_NUMBER, LOADED, read_records
+from epispark.sources.filesystem import exists
+from epispark.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 LOAD_TIME = "_load_timestamp"
 SOURCE_FILE = "_source_file"
-
-# Files larger than this are read by many tasks.
-CSV_SPLIT_BYTES_SETTING = "spark.epispark.csvSplitBytes"
-_DEFAULT_SPLIT_BYTES = 256 * 1024 * 1024
+SOURCE_LINE = "_source_line"
 
 # Quotes are doubled, a backslash is plain text, outer spaces count, and only an empty field is null.
 _DIALECT = {
@@ -32,7 +31,42 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_BYTE_ORDER_MARK = "\ufeff"
+
+# The types that a column without a declared one may get, narrowest first, and the pattern of their values.
+_INFERRED_TYPES = (
+    (IntegerType(), ""),
+    (WHOLE, ""),
+    (NUMBER, ""),
+    (DateType(), r"\A\d{4}-\d\d-\d\d\z"),
+    (INSTANT, r"\A\d{4}-\d\d-\d\d"),
+)
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """What became of every line of some CSV files. ``records`` are those of ``read_records``."""
+
+    records: DataFrame
+
+    @property
+    def numbered_by_position(self) -> bool:
+        """Whether the files lack row numbers, so that a row's number shifts when an earlier file is added."""
+        return "row_no" not in self.records.schema["fields"].dataType.names
+
+    def rows(self, numbered: bool = True) -> DataFrame:
+        """The records that could be read, each with the load time, its file and its line."""
+        numbering = ["row_no"] if numbered and self.numbered_by_position else []
+        source = named(**{SOURCE_FILE: "file_name", SOURCE_LINE: "line_no"})
+        readable = self.records.where(F.col("outcome").isin(LOADED, BAD_NUMBER))
+        return with_load_time(readable.select(*numbering, "fields.*", *source))
+
+    def quarantine(self) -> DataFrame:
+        """The place, outcome and original text of everything that was not loaded just as it stood."""
+        return self.records.where(F.col("outcome") != LOADED).select("file_name", "line_no", "outcome", "raw_line")
+
+    def outcomes(self) -> DataFrame:
+        """How often each outcome occurs in each file."""
+        return self.records.groupBy("file_name", "outcome").agg(row_count("record_count"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -45,38 +79,39 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_TIME, F.lit(datetime.now(timezone.utc)))
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer_from: float = 1.0) -> DataFrame:
-    """Load a CSV file or folder, adding the load time and the source's name to every row.
-
-    Columns get their type from ``schema`` by name, and others stay text; without a schema Spark infers
-    the types from the share ``infer_from`` of the rows. If the schema has ``row_no`` and the files do not,
-    rows are numbered in file order.
+def open_csv(spark: SparkSession, path: str, schema: StructType | None = None, staging: str | None = None) -> CsvTable:
+    """Read a CSV file or folder, matching columns by each file's own header, and warn of all that is amiss.
 
-    In a file whose lines end in CRLF, a CRLF within a value may be read as LF. Files from ``write_csv`` are
-    not affected.
+    Columns get their type from ``schema`` by name, and others stay text; without a schema each gets the
+    narrowest type that holds all its values. The lines are kept in ``staging``, or else in a new folder.
 
-    Raises ``FileNotFoundError`` if the path is absent and ``ValueError`` if it holds no rows.
+    Raises ``FileNotFoundError`` if the path is absent and ``ValueError`` if it holds no readable rows.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"no such table: {path}")
-    header = _header(spark, path)
-    if not header or _reader(spark).csv(path, _as_text(header)).isEmpty():
-        raise ValueError(f"table has no rows: {path}")
-    if schema is None:
-        rows = _reader(spark).csv(path, inferSchema=True, samplingRatio=infer_from).toDF(*header)
-    else:
-        rows = _read_declared(spark, path, header, schema)
-    return with_load_time(rows).withColumn(SOURCE_FILE, F.lit(path.rstrip("/").rpartition("/")[2]))
+    records = read_records(spark, path, schema or StructType(), staging or new_folder(spark, "csv"))
+    found = dict(records.groupBy("outcome").count().collect())
+    if not found.keys() & {LOADED, BAD_NUMBER}:
+        raise ValueError(f"table has no rows that can be read: {path} {found}")
+    if found.keys() != {LOADED}:
+        log.warning("not every line of %s is sound: %s; load_sender_files lists them", path, found)
+    return CsvTable(records if schema else _with_inferred_types(records))
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType | None = None, staging: str | None = None) -> DataFrame:
+    """The rows of ``open_csv``. If the schema has ``row_no`` and the files do not, they get it in file order."""
+    numbered = schema is not None and "row_no" in schema.names
+    return open_csv(spark, path, schema, staging).rows(numbered).drop(SOURCE_LINE)
 
 
 def load_raw_tables(
-    spark: SparkSession, folder: str, feeds: Sequence[Feed] = CORE_FEEDS
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = CORE_FEEDS, staging: str | None = None
 ) -> dict[Feed, DataFrame]:
     """Load the raw CSV tables of a folder. A missing table is skipped with a warning; an empty one fails."""
 
     def load(feed: Feed) -> DataFrame | None:
         try:
-            return load_csv(spark, f"{folder}/{feed.csv_name}", feed.schema)
+            return load_csv(spark, f"{folder}/{feed.csv_name}", feed.schema, staging)
         except FileNotFoundError as missing:
             log.warning("skipping %s: %s", feed.name, missing)
             return None
@@ -84,28 +119,18 @@ def load_raw_tables(
     return {feed: rows for feed, rows in zip(feeds, map_together(spark, load, feeds)) if rows is not None}
 
 
-def _read_declared(spark: SparkSession, path: str, header: list[str], schema: StructType) -> DataFrame:
-    layout = StructType([schema[field.name] if field.name in schema.names else field for field in _as_text(header)])
-    numbering = ["row_no"] if "row_no" in schema.names and "row_no" not in header else []
-    if largest_file(spark, path) > int(spark.conf.get(CSV_SPLIT_BYTES_SETTING, str(_DEFAULT_SPLIT_BYTES))):
-        fields = F.from_csv("record", layout.toDDL(), _DIALECT).alias("fields")
-        return read_csv_records(spark, path).select(*numbering, fields).select(*numbering, "fields.*")
-    rows = _reader(spark).csv(path, layout)
-    return number_in_file_order(rows).select("row_no", *map(column, header)) if numbering else rows
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, header=True, multiLine=True)
-
-
-def _as_text(header: list[str]) -> StructType:
-    return StructType([StructField(name, TEXT) for name in header])
+def _with_inferred_types(records: DataFrame) -> DataFrame:
+    texts = {name: F.col("fields")[name] for name in records.schema["fields"].dataType.names}
+    fits = (
+        F.array(*(F.every(text.rlike(form) & _is_null_or_fits(text, kind)) for kind, form in _INFERRED_TYPES))
+        for text in texts.values()
+    )
+    values = {}
+    for name, verdicts in zip(texts, records.where(F.col("outcome") == LOADED).agg(*fits).first()):
+        kinds = (kind for (kind, _), holds_all in zip(_INFERRED_TYPES, verdicts) if holds_all)
+        values[name] = typed_value(texts[name], next(kinds, TEXT))
+    return records.withColumn("fields", F.struct(*named(**values)))
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    try:
-        return [name.removeprefix(_BYTE_ORDER_MARK) for name in _reader(spark).csv(path).columns]
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return []
-        raise
+def _is_null_or_fits(text: Column, data_type: DataType) -> Column:
+    return text.isNull() | typed_value(text, data_type).isNotNull()

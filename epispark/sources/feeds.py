@@ -1,16 +1,16 @@
 """Finding the input tables in a folder, as Parquet or as CSV."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.schemas import CASE_FILE_LINES, Feed
 from epispark.session import map_together
-from epispark.sources.csv_files import load_csv, load_raw_tables
+from epispark.sources.csv_files import SOURCE_FILE, SOURCE_LINE, load_raw_tables, open_csv
 from epispark.sources.file_order import read_file_lines
 from epispark.sources.filesystem import exists
-from epispark.sources.workspace import temporary_table
+from epispark.sources.workspace import temporary_folder
 
 
 def parquet_path(folder: str, feed: Feed) -> str:
@@ -20,12 +20,20 @@ def parquet_path(folder: str, feed: Feed) -> str:
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read a table with its declared schema, from Parquet if the folder has that and otherwise from CSV."""
+    return identified_feed(spark, folder, feed)[0].drop(SOURCE_LINE)
+
+
+def identified_feed(spark: SparkSession, folder: str, feed: Feed) -> tuple[DataFrame, tuple[str, ...]]:
+    """The rows of ``read_feed``, and the columns that still name each of them once the table has grown."""
     parquet, csv = parquet_path(folder, feed), f"{folder}/{feed.csv_name}"
     if exists(spark, parquet):
-        return spark.read.schema(feed.schema).parquet(parquet)
+        return spark.read.schema(feed.schema).parquet(parquet), ("line_id" if feed is CASE_FILE_LINES else "row_no",)
     if not exists(spark, csv):
         raise FileNotFoundError(f"found neither {parquet} nor {csv}")
-    return read_file_lines(spark, csv) if feed is CASE_FILE_LINES else load_csv(spark, csv, feed.schema)
+    if feed is CASE_FILE_LINES:
+        return read_file_lines(spark, csv), ("file_name", "line_no")
+    table, numbered = open_csv(spark, csv, feed.schema), "row_no" in feed.schema.names
+    return table.rows(numbered), (SOURCE_FILE, SOURCE_LINE) if numbered and table.numbered_by_position else ("row_no",)
 
 
 def read_feeds(spark: SparkSession, folder: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
@@ -42,13 +50,12 @@ def delivered_feeds(
     A missing table is skipped with a warning, unless it is ``required``. CSV is parsed once and held as
     Parquet during the block.
     """
-    with ExitStack() as staged:
+    with temporary_folder(spark, "csv") as staging:
 
         def find(feed: Feed) -> DataFrame | None:
             if exists(spark, parquet_path(folder, feed)):
                 return spark.read.parquet(parquet_path(folder, feed))
-            loaded = load_raw_tables(spark, folder, [feed])
-            return staged.enter_context(temporary_table(loaded[feed])) if loaded else None
+            return load_raw_tables(spark, folder, [feed], staging).get(feed)
 
         tables = {feed: rows for feed, rows in zip(feeds, map_together(spark, find, feeds)) if rows is not None}
         if absent := [feed.name for feed in required if feed not in tables]:

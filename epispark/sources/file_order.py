@@ -1,76 +1,46 @@
-"""Recovering the position of each row in the files it was read from, and records that span lines."""
+"""Reading text files in parallel without losing track of where each line stands."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named, present, row_count
-from epispark.functions.csv_records import is_well_quoted
-from epispark.operators.skew import lookup_join, running_totals
+from epispark.functions.columns import named, row_count
+from epispark.operators.skew import lookup_join
 from epispark.schemas import CASE_FILE_LINES
 from epispark.sources.workspace import checkpoint
 
 
-def number_in_file_order(scan: DataFrame) -> DataFrame:
-    """Add ``row_no`` (over all files by path), ``_line_no`` (within the file) and ``_file_name``.
+def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Each line as ``value``, with its ``file_name``, its ``split`` and a ``counter`` that rises within that.
 
-    ``scan`` must come straight from a file reader. A task reads each split of a file in order, so a row's
-    number is its place in the split plus the rows of all earlier splits: only the splits get sorted. The
-    checkpoint fixes the counters, which would otherwise depend on how Spark packs splits into tasks.
+    The counters depend on how Spark packs splits into tasks, so the lines must be stored before they are numbered.
     """
     position = named(
-        _file_name=F.col("_metadata.file_name"),
-        _split=F.struct("_metadata.file_path", "_metadata.file_block_start"),
-        _counter=F.monotonically_increasing_id(),
+        file_name=F.col("_metadata.file_name"),
+        split=F.struct("_metadata.file_path", "_metadata.file_block_start"),
+        counter=F.monotonically_increasing_id(),
     )
-    rows = checkpoint(scan.select("*", *position))
-    splits = rows.groupBy("_split").agg(row_count("size"), F.max("_counter").alias("last"))
-    in_order = Window.orderBy("_split")
-    offsets = splits.select(
-        "_split",
-        *named(
-            _in_all=F.sum("size").over(in_order) - F.col("last"),
-            _in_file=F.sum("size").over(in_order.partitionBy("_split.file_path")) - F.col("last"),
-        ),
-    )
-    return (
-        lookup_join(rows, checkpoint(offsets), "_split", spread_by="_counter")
-        .withColumns({"row_no": F.expr("_counter + _in_all"), "_line_no": F.expr("_counter + _in_file")})
-        .drop("_split", "_counter", "_in_file", "_in_all")
-    )
-
-
-def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of delivered files, unparsed. Files whose path sorts later count as delivered later."""
-    lines = number_in_file_order(spark.read.text(folder))
-    return lines.select("row_no", "_file_name", "_line_no", "value").toDF(*CASE_FILE_LINES.fields)
+    return spark.read.text(path, lineSep=line_end).select("value", *position)
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each ``record`` below the headers of CSV files, with its first line as ``row_no``.
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Add ``line_no`` within the file, and ``file_no`` and ``line_id`` over all files by path, each from 1.
 
-    Spark reads a file whose values may span lines in a single task. This reads it as lines, in parallel.
-    Lines with an odd number of quotes open and close such a record by turns, so only the lines between
-    them are shuffled and joined again. A stray quote would upset that count, and fails the read.
+    A task reads a split in order, so a line's number is its place in the split plus the lines of all earlier
+    splits: only the splits get sorted.
     """
-    lines = number_in_file_order(spark.read.text(path, lineSep="\n"))
-    turns = checkpoint(lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("_file_name", "row_no"))
-    continued = checkpoint(
-        running_totals(turns, ["_file_name"], ["row_no"], {"turn": F.lit(1)})
-        .groupBy("_file_name", F.ceil(F.col("turn") / 2))
-        .agg(*named(first_line=F.min("row_no"), last_line=F.max("row_no")))
-        .select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("row_no"))
+    splits = stored.groupBy("split").agg(row_count("size"), F.max("counter").alias("last"))
+    in_order = Window.orderBy("split")
+    offsets = named(
+        line_id=F.sum("size").over(in_order) - F.col("last"),
+        line_no=F.sum("size").over(in_order.partitionBy("split.file_path")) - F.col("last"),
+        file_no=F.dense_rank().over(Window.orderBy("split.file_path")),
     )
-    marked = lookup_join(lines, continued, "row_no", "left", spread_by="row_no")
+    placed = lookup_join(stored, checkpoint(splits.select("split", *offsets)), "split", spread_by="counter")
+    numbers = {name: F.col(name) + F.col("counter") for name in ("line_id", "line_no")}
+    return placed.withColumns(numbers).drop("split", "counter")
 
-    record = F.regexp_replace("value", r"\r\z", "")
-    whole_lines = marked.where("first_line IS NULL AND _line_no > 1").select("row_no", record.alias("record"))
-    pieces = F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"]
-    complaint = F.format_string("stray or unclosed quote in %s at line %d", "_file_name", "line")
-    joined_lines = (
-        marked.where(present("first_line"))
-        .groupBy("_file_name", "first_line")
-        .agg(*named(value=F.array_join(pieces, "\n"), line=F.min("_line_no")))
-        .where("line > 1")
-        .select("first_line", F.when(is_well_quoted(record), record).otherwise(F.raise_error(complaint)))
-    )
-    return whole_lines.where("record != ''").union(joined_lines)
+
+def read_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of delivered files, unparsed. Files whose path sorts later count as delivered later."""
+    lines = number_lines(checkpoint(scan_lines(spark, folder)))
+    return lines.withColumnRenamed("value", "line_text").select(CASE_FILE_LINES.fields)

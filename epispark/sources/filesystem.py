@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,11 +32,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
-def largest_file(spark: SparkSession, path: str) -> int:
-    """The size in bytes of a file, or of the largest data file in a folder."""
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     storage, location = _locate(spark, path)

@@ -23,7 +23,11 @@ FIXED_ROWS = {
     "cleaning_dry_run": 14,
     "age_sex_chi_square": 1,
 }
-REFUSING = {"extract_raw_tables": ValueError, "profile_raw_files": FileNotFoundError}
+REFUSING = {
+    "extract_raw_tables": ValueError,
+    "profile_raw_files": FileNotFoundError,
+    "load_sender_files": FileNotFoundError,
+}
 
 
 @pytest.fixture(scope="module")

@@ -1,7 +1,6 @@
-"""Reading and writing. The garbled values and damaged files here are made up for the tests."""
+"""Finding inputs, publishing outputs and storing batches."""
 
 import logging
-import random
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,42 +12,11 @@ from epispark.operators.shapes import add_up, listing
 from epispark.schemas import CASE_FILE_LINES, CASES, CONTACTS, JURISDICTIONS
 from epispark.session import session_settings
 from epispark.sources.batch_tables import BatchTable, MergedTable
-from epispark.sources.csv_files import CSV_SPLIT_BYTES_SETTING, load_csv, load_raw_tables, write_csv
+from epispark.sources.csv_files import load_csv, load_raw_tables
 from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import OutputFolder
 from epispark.sources.workspace import shared_folder, temporary_table
 from tests.comparison import assert_same_rows
-from tests.tables import frame
-
-
-@pytest.fixture(params=["small", "large"])
-def file_size(spark, request):
-    """Have files count as small, or as so large that they are read in many splits."""
-    splitting = {CSV_SPLIT_BYTES_SETTING: "0", "spark.sql.files.maxPartitionBytes": "4000"}
-    with session_settings(spark, splitting if request.param == "large" else {}):
-        yield
-
-
-def test_every_value_survives_csv(spark, out, file_size):
-    draw = random.Random(8)
-    texts = ["".join(draw.choices(',"\\\n\r\t #a\0é😀', k=draw.randint(1, 5))) for _ in range(2_000)]
-    rows = [{"exposure_setting": text, "days_monitored": draw.random()} for text in (*texts, "NA", "null", None)]
-    original = frame(spark, CONTACTS, rows)
-    write_csv(original, out)
-    assert_same_rows(load_csv(spark, out, CONTACTS.schema).select(original.columns), original)
-
-
-def test_a_file_with_crlf_line_ends_has_its_line_breaks_read_as_lf(spark, tmp_path):
-    (tmp_path / "list.csv").write_bytes(b'remark,size\r\n"two\r\nlines",1\r\n,2\r\n')
-    loaded = load_csv(spark, str(tmp_path / "list.csv"))
-    assert_same_rows(loaded.select("remark", "size"), [("two\nlines", 1), (None, 2)])
-
-
-def test_loading_adds_one_load_time_and_the_source(spark, tmp_path):
-    (tmp_path / "list.csv").write_text("\ufeffname,size\na,1\nb,2\n")
-    loaded = load_csv(spark, str(tmp_path / "list.csv"))
-    assert loaded.dtypes[:2] == [("name", "string"), ("size", "int")]
-    assert [row[1] for row in loaded.select("_load_timestamp", "_source_file").distinct().collect()] == ["list.csv"]
 
 
 def test_missing_tables_are_skipped_and_empty_ones_refused(spark, tmp_path, caplog):
@@ -64,27 +32,15 @@ def test_missing_tables_are_skipped_and_empty_ones_refused(spark, tmp_path, capl
         read_feed(spark, str(tmp_path), CONTACTS)
 
 
-def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path, file_size):
+def test_rows_without_numbers_get_them_in_file_order(spark, tmp_path):
     for file in range(3):
         records = (f'C{file * 500 + n},"{chr(10) * (n % 4)}x"' for n in range(500))
         (tmp_path / f"part-{file}.csv").write_text("\n".join(["case_id,report_source", *records]))
-    loaded = load_csv(spark, str(tmp_path), CASES.schema)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        loaded = load_csv(spark, str(tmp_path), CASES.schema)
     assert [row.case_id for row in loaded.orderBy("row_no").collect()] == [f"C{n}" for n in range(1_500)]
 
 
-@pytest.mark.parametrize("file_size", ["large"], indirect=True)
-def test_a_large_file_is_read_by_many_tasks_and_refused_with_a_stray_quote(spark, tmp_path, file_size):
-    lines = ["case_id,sex", *(f"C{n},M" for n in range(3_000))]
-    (tmp_path / "sound.csv").write_bytes("\r\n".join(lines).encode())
-    loaded = load_csv(spark, str(tmp_path / "sound.csv"), CASES.schema)
-    per_task = loaded.where("sex = 'M'").groupBy(F.spark_partition_id()).count().collect()
-    assert len(per_task) > 3 and sum(row["count"] for row in per_task) == 3_000
-
-    (tmp_path / "damaged.csv").write_text("\n".join([*lines, 'C"1,M', "C2,F"]))
-    with pytest.raises(Exception, match="damaged.csv at line 3002"):
-        load_csv(spark, str(tmp_path / "damaged.csv"), CASES.schema).collect()
-
-
 def test_delivered_files_are_read_as_numbered_lines(spark, tmp_path):
     folder = tmp_path / CASE_FILE_LINES.csv_name
     folder.mkdir()
@@ -102,6 +58,23 @@ def test_publishing_again_replaces_and_keeps_the_old_edition(spark, out):
     assert spark.read.parquet(f"{out}/_replaced/numbers/*").count() == 3
 
 
+@pytest.mark.parametrize("kind", ["table", "csv"])
+def test_a_failed_write_leaves_the_old_edition_in_place(spark, out, kind):
+    publish = getattr(OutputFolder(spark, out), kind)
+    publish("numbers", spark.range(3))
+    before = sorted(Path(out).rglob("*"))
+    with pytest.raises(Exception, match="failing for the test"):
+        publish("numbers", spark.range(5).select(F.expr("if(id = 4, raise_error('failing for the test'), id) AS id")))
+    assert sorted(Path(out).glob("numbers/**/*")) == before[1:] and not Path(out, "_replaced").exists()
+
+
+def test_a_report_is_in_order_across_its_files(spark, out, at_scale):
+    assert OutputFolder(spark, out).csv("numbers", spark.range(100).repartition(4), [F.desc("id")]) == 100
+    files = sorted(Path(out, "numbers").glob("*.csv"))
+    assert len(files) > 1
+    assert [int(line) for file in files for line in file.read_text().split()[1:]] == list(range(99, -1, -1))
+
+
 def test_a_batch_counts_once_and_in_order(spark, out):
     table = BatchTable(spark, out, "id bigint")
     assert table.read().count() == 0
