@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import counts, first_match, named, present
+from epispark.functions.columns import counts, first_match, present
 from epispark.functions.csv_records import fits_layout, is_integer, is_number, record_fields, strict_number
 from epispark.functions.dates import strict_date
 from epispark.operators.keys import join_on_id, keep_first
-from epispark.operators.skew import lookup_join
+from epispark.operators.skew import lookup_join, possible_partners
 from epispark.schemas import CASES, Feed
 
 # The first line of a file is its header.
@@ -95,14 +95,27 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return keep_first(records, ["case_id"], [F.desc("line_id")])
 
 
-def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored cases, with each ``delivered`` one put in as a whole row and marked by ``merge_action``.
+def new_deliveries(stored: DataFrame, delivered: DataFrame, merge_no: int) -> DataFrame:
+    """The ``delivered`` cases that would change the table, with their ``merge_action`` and ``merge_no``.
 
-    Only ids are joined, so a delivery small enough to broadcast spares the stored table a shuffle.
-    Both tables should be cheap to read more than once.
+    ``stored`` holds the original cases under the merge number 0, and what each later merge brought. Only the
+    rows of delivered ids are shuffled.
     """
-    known = stored.select("case_id", *named(merge_action=F.lit("updated")))
-    incoming = join_on_id(delivered, known, "case_id", how="left").fillna({"merge_action": "inserted"})
-    untouched = lookup_join(stored, delivered.select("case_id"), "case_id", "left_anti", spread_by="case_id")
-    kept = untouched.select(*CASES.fields, *named(merge_action=F.lit("kept")))
-    return incoming.unionByName(kept, allowMissingColumns=True)
+    partners = possible_partners(stored, delivered, "case_id", delivered.count())
+    current = keep_first(partners, ["case_id"], [F.desc("merge_no")])
+    content = F.struct(*delivered.columns)
+    action = first_match({"updated": "merge_action != 'inserted'"}, otherwise="inserted")
+    return (
+        join_on_id(delivered, current.select("case_id", "merge_action", content.alias("was")), "case_id", how="left")
+        .where(~content.eqNullSafe(F.col("was")))
+        .withColumns({"merge_action": action, "merge_no": F.lit(merge_no)})
+        .drop("was")
+    )
+
+
+def merge_deliveries(stored: DataFrame) -> DataFrame:
+    """Each case as its latest merge left it. The original rows are shuffled only if the deliveries are large."""
+    delivered = stored.where("merge_no > 0")
+    ids = delivered.select("case_id").distinct()
+    untouched = lookup_join(stored.where("merge_no = 0"), ids, "case_id", "left_anti", spread_by=None)
+    return untouched.unionByName(keep_first(delivered, ["case_id"], [F.desc("merge_no")]))

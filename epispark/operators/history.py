@@ -9,13 +9,12 @@ from epispark.functions.columns import Condition, counts, named, row_count, rows
 from epispark.operators.keys import (
     ARRIVAL_ORDER,
     by_key,
-    join_on_id,
     keep_first,
     latest_first,
     prefixed,
     with_sort_prefix,
 )
-from epispark.operators.skew import route_by_size, split_running_totals
+from epispark.operators.skew import possible_partners, route_by_size, split_running_totals
 from epispark.operators.validation import repeated_rows
 from epispark.schemas import Feed
 
@@ -88,9 +87,10 @@ def current_versions(rows: DataFrame, key: str) -> DataFrame:
 def signed_changes(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
     """The ``arriving`` rows that become current, with ``sign`` 1, and those that they displace, with -1.
 
-    ``arriving`` has one row per record. A row that is no newer than a stored one changes nothing.
+    ``arriving`` has one row per record. A row that is no newer than a stored one changes nothing. Of
+    ``stored``, hardly more is shuffled than the versions of the arriving records.
     """
-    rivals = join_on_id(stored, arriving, key, how="left_semi").withColumn("_arriving", F.lit(False))
+    rivals = possible_partners(stored, arriving, key, arriving.count()).withColumn("_arriving", F.lit(False))
     newest_first = by_key(arriving, [key]).orderBy(*latest_first(), "_arriving")
     rank = F.row_number().over(newest_first)
     sign = F.when((rank == 1) & F.col("_arriving"), 1).when((rank == 2) & F.lag("_arriving").over(newest_first), -1)

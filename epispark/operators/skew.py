@@ -148,6 +148,19 @@ def lookup_join(
     return salted_join(rows, lookup, key, how, spread_by=spread_by)
 
 
+def possible_partners(rows: DataFrame, others: DataFrame, key: str, n_others: int) -> DataFrame:
+    """All ``rows`` whose key occurs among ``n_others`` others, and a few more, without shuffling ``rows``.
+
+    The others' keys are broadcast as a set of hash bits, which never exceeds the broadcast limit.
+    """
+    n_words = max(1, min(16 * n_others, _setting(rows, BROADCAST_BYTES_SETTING) // 16))
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(n_words)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    words = others.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def with_group_values(
     rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current. Given the same ``output_dir`` again, each goes on where it stopped."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,10 @@ from epispark.schemas import CASE_FILE_LINES, CASES, TEXT, WHOLE
 from epispark.session import run_together
 from epispark.sources.amended_counts import AmendedCounts
 from epispark.sources.arrivals import DEFAULT_BATCHES, Arrivals
-from epispark.sources.batch_tables import BatchTable, MergedTable
+from epispark.sources.batch_tables import MergedTable
 from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import job_folder
-from epispark.sources.workspace import checkpoint
+from epispark.sources.workspace import checkpoint, counted_checkpoint
 
 
 def incremental_case_load(
@@ -27,7 +28,7 @@ def incremental_case_load(
     """Merge the reports received since the last run into the stored cases, keeping first occurrences."""
     folder = job_folder(spark, output_dir, "incremental_case_load")
     table = MergedTable(spark, f"{folder}/cases", CASES.schema, partial(deduplicate, feed=CASES))
-    for batch, reports in Arrivals(read_feed(spark, data_dir, CASES)).pending([table], batches):
+    for batch, reports in Arrivals.of_feed(spark, data_dir, CASES).pending(folder, [table], batches):
         table.upsert(batch, deduplicate(reports, CASES))
     return (
         table.read()
@@ -43,22 +44,25 @@ def incremental_case_load(
 def upsert_case_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered CSV lines into the stored cases, where the last usable line of a case replaces its row."""
     folder = job_folder(spark, output_dir, "upsert_case_deliveries")
-    schema = CASES.subset(*CASES.fields).add("merge_action", TEXT).add("line_id", WHOLE)
-    table = BatchTable(spark, f"{folder}/cases", schema)
-    quarantine = BatchTable(spark, f"{folder}/quarantine", CASE_FILE_LINES.schema)
+    schema = CASES.subset(*CASES.fields).add("merge_action", TEXT).add("line_id", WHOLE).add("merge_no", WHOLE)
+    table = MergedTable(spark, f"{folder}/cases", schema, deliveries.merge_deliveries)
+    quarantine = MergedTable(spark, f"{folder}/quarantine", CASE_FILE_LINES.schema)
     lines = read_feed(spark, data_dir, CASE_FILE_LINES)
 
     def start_table() -> None:
-        table.replace(0, kept(spark, data_dir, CASES).withColumn("merge_action", F.lit("kept")))
+        table.append(0, kept(spark, data_dir, CASES).withColumns({"merge_action": F.lit("kept"), "merge_no": F.lit(0)}))
 
     def set_aside() -> None:
         unusable = lines.where(deliveries.IS_RECORD).where(~deliveries.is_usable_case())
         new_lines = unusable.join(quarantine.read(), ["file_name", "line_no", "line_text"], "left_anti")
-        quarantine.append(quarantine.next_batch(), new_lines)
+        quarantine.upsert(quarantine.next_batch(), new_lines)
 
     first_steps = [set_aside] if table.batches() else [set_aside, start_table]
     delivered, *_ = run_together(spark, lambda: checkpoint(deliveries.latest_deliveries(lines)), *first_steps)
-    table.replace(table.next_batch(), deliveries.merge_deliveries(table.read(), delivered))
+    merge_no = table.next_batch()
+    changes, n_changes = counted_checkpoint(deliveries.new_deliveries(table.stored_rows(), delivered, merge_no))
+    if n_changes:
+        table.upsert(merge_no, changes)
     shown = ["disease_name", "report_date", "case_status", "investigation_status", "days_to_close"]
     return table.read().select("case_id", *shown, "merge_action", "line_id")
 
@@ -69,14 +73,13 @@ def weekly_summary_refresh(
     """Apply the reports received since the last run to a stored weekly summary, moving amended cases."""
     folder = job_folder(spark, output_dir, "weekly_summary_refresh")
     week = ["disease_name", "week_start"]
-    reports = (
-        read_feed(spark, data_dir, CASES)
-        .withColumn("week_start", week_start(strict_date("report_date")))
-        .select("case_id", *week, "case_status", "hospitalized", "died", *ARRIVAL_ORDER)
-    )
-    summary = AmendedCounts(spark, folder, reports.schema, "case_id", week, OUTCOME_COUNTS, max_count_folders=1)
-    for batch, arriving in Arrivals(reports).pending([summary.versions, summary.counts], batches):
-        summary.apply(batch, arriving)
+    needed = ["case_id", *week, "case_status", "hospitalized", "died", *ARRIVAL_ORDER]
+    feed = Arrivals.of_feed(spark, data_dir, CASES)
+    reports = replace(feed, rows=feed.rows.withColumn("week_start", week_start(strict_date("report_date"))))
+    schema = reports.rows.select(needed).schema
+    summary = AmendedCounts(spark, folder, schema, "case_id", week, OUTCOME_COUNTS, max_count_folders=1)
+    for batch, arriving in reports.pending(folder, [summary.versions, summary.counts], batches):
+        summary.apply(batch, arriving.select(needed))
     return summary.counts.read()
 
 

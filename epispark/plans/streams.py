@@ -4,13 +4,10 @@ The number of ``batches`` does not change a result. Given the same ``output_dir`
 where it stopped.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from epispark.schemas import CASE_FILE_LINES, CASES, CONTACTS, LAB_RESULTS, Feed
+from epispark.schemas import CASE_FILE_LINES, CASES, CONTACTS, LAB_RESULTS
 from epispark.sources.arrivals import DEFAULT_BATCHES, Arrivals
-from epispark.sources.feeds import read_feed
 from epispark.sources.outputs import job_folder
 from epispark.streaming.case_counts import OutbreakAlerts, WeeklyCounts
 from epispark.streaming.contact_totals import ContactTotals
@@ -25,7 +22,7 @@ def stream_case_file_ingest(
 ) -> DataFrame:
     """Append sound case records once and quarantine bad lines as they land; return a receipt per file."""
     consumer = CaseFileIngest(spark, job_folder(spark, output_dir, "stream_case_file_ingest"))
-    return replay(consumer, batches, lines=Arrivals(read_feed(spark, data_dir, CASE_FILE_LINES), by="line_id"))
+    return replay(consumer, batches, lines=Arrivals.of_feed(spark, data_dir, CASE_FILE_LINES))
 
 
 def stream_weekly_counts(
@@ -33,7 +30,7 @@ def stream_weekly_counts(
 ) -> DataFrame:
     """Live weekly counts per disease that ignore repeats and credit late reports to their own week."""
     consumer = WeeklyCounts(spark, job_folder(spark, output_dir, "stream_weekly_counts"))
-    return replay(consumer, batches, cases=_arrivals(spark, data_dir, CASES, consumer.FIELDS))
+    return replay(consumer, batches, cases=Arrivals.of_feed(spark, data_dir, CASES, consumer.FIELDS))
 
 
 def stream_outbreak_alerts(
@@ -46,7 +43,7 @@ def stream_outbreak_alerts(
 ) -> DataFrame:
     """An alert the moment a week's count passes ``factor`` times the mean of the four weeks before."""
     consumer = OutbreakAlerts(spark, job_folder(spark, output_dir, "stream_outbreak_alerts"), min_count, factor)
-    return replay(consumer, batches, cases=_arrivals(spark, data_dir, CASES, consumer.FIELDS))
+    return replay(consumer, batches, cases=Arrivals.of_feed(spark, data_dir, CASES, consumer.FIELDS))
 
 
 def stream_quality_monitor(
@@ -54,7 +51,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """The daily quality of the incoming case feed per sending system."""
     consumer = QualityMonitor(spark, job_folder(spark, output_dir, "stream_quality_monitor"))
-    return replay(consumer, batches, cases=_arrivals(spark, data_dir, CASES, consumer.FIELDS))
+    return replay(consumer, batches, cases=Arrivals.of_feed(spark, data_dir, CASES, consumer.FIELDS))
 
 
 def stream_feed_gaps(
@@ -66,7 +63,7 @@ def stream_feed_gaps(
 ) -> DataFrame:
     """The times that a jurisdiction's case feed fell silent for more than ``hours``."""
     consumer = FeedGaps(spark, job_folder(spark, output_dir, "stream_feed_gaps"), hours)
-    return replay(consumer, batches, cases=_arrivals(spark, data_dir, CASES, consumer.FIELDS))
+    return replay(consumer, batches, cases=Arrivals.of_feed(spark, data_dir, CASES, consumer.FIELDS))
 
 
 def stream_contact_totals(
@@ -74,7 +71,7 @@ def stream_contact_totals(
 ) -> DataFrame:
     """Each case's contact totals, kept current as follow-ups replace earlier messages."""
     consumer = ContactTotals(spark, job_folder(spark, output_dir, "stream_contact_totals"))
-    return replay(consumer, batches, contacts=_arrivals(spark, data_dir, CONTACTS, consumer.FIELDS))
+    return replay(consumer, batches, contacts=Arrivals.of_feed(spark, data_dir, CONTACTS, consumer.FIELDS))
 
 
 def stream_lab_case_match(
@@ -85,11 +82,7 @@ def stream_lab_case_match(
     hours: int = 720,
 ) -> DataFrame:
     """Positive results paired with the case reports received within ``hours``, and those with no report."""
-    labs = _arrivals(spark, data_dir, LAB_RESULTS, LabCaseMatch.LAB_FIELDS)
-    cases = _arrivals(spark, data_dir, CASES, LabCaseMatch.CASE_FIELDS)
+    labs = Arrivals.of_feed(spark, data_dir, LAB_RESULTS, LabCaseMatch.LAB_FIELDS)
+    cases = Arrivals.of_feed(spark, data_dir, CASES, LabCaseMatch.CASE_FIELDS)
     consumer = LabCaseMatch(spark, job_folder(spark, output_dir, "stream_lab_case_match"), hours)
     return replay(consumer, batches, labs=labs, cases=cases)
-
-
-def _arrivals(spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str]) -> Arrivals:
-    return Arrivals(read_feed(spark, data_dir, feed).select(*fields))

@@ -1,28 +1,37 @@
-"""Cutting a stored feed into batches in the order of arrival.
-
-A batch is numbered by the position at which it ends: the time of receipt in microseconds, or a serial
-number. The numbers of the finished batches therefore tell a later run where to go on.
-"""
+"""Cutting a stored feed into batches in the order of arrival, and finding the rows that are new in it."""
 
+import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.schemas import INSTANT
-from epispark.sources.batch_tables import BatchTable
+from epispark.schemas import CASE_FILE_LINES, INSTANT, Feed
+from epispark.sources.batch_tables import BatchTable, MergedTable
+from epispark.sources.feeds import identified_feed
+from epispark.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 3
 
 
 @dataclass(frozen=True, eq=False)
 class Arrivals:
-    """Rows with the column, a timestamp or a whole number and never null, that rises as they arrive."""
+    """Rows with the columns that name each for good, and the one, never null, that rises as they arrive."""
 
     rows: DataFrame
+    identity: Sequence[str] = ("row_no",)
     by: str = "received_at"
 
+    @classmethod
+    def of_feed(cls, spark: SparkSession, data_dir: str, feed: Feed, fields: Sequence[str] = ()) -> "Arrivals":
+        """A feed's rows, with only ``fields`` besides their identity if any are given."""
+        rows, identity = identified_feed(spark, data_dir, feed)
+        narrowed = rows.select(*dict.fromkeys([*fields, *identity])) if fields else rows
+        return cls(narrowed, identity, "line_id" if feed is CASE_FILE_LINES else "received_at")
+
     def position(self) -> Column:
         """Each row's position of arrival, as a whole number."""
         return F.unix_micros(self.by) if self._timed else F.col(self.by)
@@ -32,25 +41,44 @@ class Arrivals:
         rows = self.rows if after is None else self.rows.where(F.col(self.by) > self._value(after))
         return rows if through is None else rows.where(F.col(self.by) <= self._value(through))
 
-    def batch_ends(self, after: int | None, batches: int) -> list[int]:
-        """The ends of ``batches`` equal stretches that cover all rows beyond a position."""
+    def batch_ends(self, batches: int) -> list[int]:
+        """The positions at which ``batches`` equal stretches end that cover all rows."""
         if batches < 1:
             raise ValueError("there must be at least one batch")
-        first, last = self.between(after).agg(F.min(self.position()), F.max(self.position())).first()
+        first, last = self.rows.agg(F.min(self.position()), F.max(self.position())).first()
         if first is None:
             return []
         return sorted({first + (last - first) * step // batches for step in range(1, batches + 1)})
 
-    def pending(self, tables: Sequence[BatchTable], batches: int) -> Iterator[tuple[int, DataFrame]]:
-        """The number and rows of each batch that ``tables`` still lack.
+    def without(self, taken: DataFrame) -> "Arrivals":
+        """The rows that are not among those ``taken`` before, wherever in the order they lie.
+
+        As a rule they all lie beyond the last one taken, which a checksum shows without a shuffle.
+        """
+        checksum = (F.count("*"), F.bit_xor(F.xxhash64(*self.identity)))
+        last, *known = taken.agg(F.max(self.position()), *checksum).first()
+        if last is None:
+            return self
+        if list(self.between(None, last).agg(*checksum).first()) == known:
+            return replace(self, rows=self.between(last))
+        log.warning("the feed has changed before its last known row; what is new there is taken out of order")
+        return replace(self, rows=checkpoint(self.rows.join(taken, list(self.identity), "left_anti")))
+
+    def pending(self, folder: str, tables: Sequence[BatchTable], batches: int) -> Iterator[tuple[int, DataFrame]]:
+        """The number and rows of each batch that ``tables``, which ignore a row that comes twice, still lack.
 
-        A batch that reached only some of the tables before a stop comes first, with the rows it had then.
+        The rows taken are listed in ``folder`` once the caller asks for the next batch. A batch that reached
+        only the first table before a stop comes first, without rows, to be finished from what that one holds.
         """
-        last = [max(table.batches(), default=None) for table in tables]
-        after = None if None in last else min(last)
-        begun = sorted(set(last) - {after})
-        for end in begun + self.batch_ends(max(begun, default=after), batches):
-            yield end, self.between(after, end)
+        marks = list(dict.fromkeys([*self.identity, self.by]))
+        taken = MergedTable(self.rows.sparkSession, f"{folder}/taken", self.rows.select(marks).schema)
+        following = {table.next_batch() for table in tables}
+        if len(following) > 1:
+            yield max(following) - 1, self.rows.limit(0)
+        new, after = self.without(taken.read()), None
+        for number, end in enumerate(new.batch_ends(batches), max(following)):
+            yield number, new.between(after, end)
+            taken.upsert(number, new.between(after, end))
             after = end
 
     @property

@@ -1,15 +1,17 @@
 """Matching positive laboratory messages with case reports as both feeds arrive."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from epispark.definitions import POSITIVE
-from epispark.functions.columns import named, present, row_count
+from epispark.functions.columns import counts, named, present
 from epispark.functions.dates import MICROS_PER_HOUR
-from epispark.operators.skew import many_to_many_join
+from epispark.operators.skew import many_to_many_join, possible_partners
 from epispark.session import run_together
-from epispark.sources.batch_tables import BatchTable
+from epispark.sources.batch_tables import MergedTable
 from epispark.sources.workspace import cached
 from epispark.streaming.runner import Consumer, each_batch
 
@@ -19,7 +21,8 @@ class LabCaseMatch(Consumer):
 
     Rows wait in the table ``recent`` until the other feed has moved past their window, and a result that
     leaves it without a report is appended with null case columns. Each feed must arrive in order, give or
-    take ``disorder_hours``.
+    take ``disorder_hours``. A batch only appends to both tables: a result that it settles is appended again as
+    answered, and rows that have left their window go when the table is next compacted.
 
     Spark's stream-stream join files its state by key, so it cannot split a hot case. Joining each batch to
     the waiting rows can, and spares the rows of a long batch a trip through the state store.
@@ -34,9 +37,9 @@ class LabCaseMatch(Consumer):
             raise ValueError("the window must last more than 0 hours")
         super().__init__(spark, folder)
         self.hours, self.disorder_hours = hours, disorder_hours
-        self.matches = BatchTable(spark, f"{folder}/matches", f"{self._SHARED_COLUMNS}, lag_seconds bigint")
+        self.matches = MergedTable(spark, f"{folder}/matches", f"{self._SHARED_COLUMNS}, lag_seconds bigint")
         waiting = f"{self._SHARED_COLUMNS}, lab_time timestamp, case_time timestamp, answered boolean"
-        self.recent = BatchTable(spark, f"{folder}/recent", waiting)
+        self.recent = MergedTable(spark, f"{folder}/recent", waiting, self._still_waiting)
 
     def writers(self, labs: DataFrame, cases: DataFrame) -> list[DataStreamWriter]:
         """The query that takes in both feeds and appends to ``matches``."""
@@ -51,54 +54,83 @@ class LabCaseMatch(Consumer):
         return self.matches.read().unionByName(self.recent.read().where("NOT answered").to(self.matches.schema))
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
-        earlier = self.recent.read(before=batch).withColumn("is_new", F.lit(False))
-        rows = earlier.unionByName(arrived.withColumn("is_new", F.lit(True)))
-        size, lab_clock, case_clock = rows.agg(
-            row_count("size"), F.unix_micros(F.max("lab_time")), F.unix_micros(F.max("case_time"))
-        ).first()
-        expired = self._passed("lab_time", case_clock) | self._passed("case_time", lab_clock)
-
-        with cached(self._new_pairs(rows, size)) as pairs:
-            paired = pairs.select("lab_row_no", F.lit(True).alias("paired")).distinct()
-            given_up = rows.where(expired & ~F.col("answered")).join(paired, "lab_row_no", "left_anti")
-            waiting_results = (
-                rows.where(~expired & present("lab_time"))
-                .join(paired, "lab_row_no", "left")
-                .withColumn("answered", F.coalesce("paired", "answered"))
+        earlier = self.recent.stored_rows(before=batch).withColumn("is_new", F.lit(False))
+        arrived = arrived.withColumn("is_new", F.lit(True))
+        rows = earlier.unionByName(arrived)
+        size, n_new, *clocks = rows.agg(*counts(size="true", n_new="is_new"), *_clocks()).first()
+        result_expired, report_expired = self._expired(*clocks)
+
+        touched = possible_partners(earlier, arrived, "case_id", n_new).unionByName(arrived)
+        with cached(self._new_pairs(touched, size)) as pairs:
+            concerned = rows.where(present("lab_time") & (F.col("is_new") | result_expired))
+            results = _latest_state(_together(concerned, _as_answered(pairs)))
+            given_up = results.where(result_expired & ~F.col("answered"))
+            waiting = _together(
+                arrived.where(present("case_time") & ~report_expired),
+                results.where(~result_expired),
+                _as_answered(_latest_state(earlier.where(result_expired)).where("NOT answered")),
             )
-            waiting = waiting_results.drop("paired").unionByName(rows.where(~expired & present("case_time")))
             run_together(
                 self.spark,
-                lambda: self.matches.append(batch, pairs.unionByName(given_up, allowMissingColumns=True)),
-                lambda: self.recent.replace(batch, waiting),
+                lambda: self.matches.upsert(batch, _together(pairs, given_up)),
+                lambda: self.recent.upsert(batch, waiting),
             )
 
     def _new_pairs(self, rows: DataFrame, size: int) -> DataFrame:
-        """Join by case and time slot. A slot is as long as a result's window, which so touches just two."""
+        """Join by case and time slot, new results with all reports and earlier results with new reports.
+
+        A slot is as long as a result's window, which so touches just two.
+        """
         reach = self.hours * MICROS_PER_HOUR
 
-        def meeting_point(micros: str) -> Column:
-            return F.struct("case_id", F.expr(f"{micros} - pmod({micros}, {2 * reach:d})").alias("slot"))
+        def meeting_point(micros: str, report_is_new: str) -> Column:
+            slot = F.expr(f"{micros} - pmod({micros}, {2 * reach:d})")
+            return F.struct("case_id", *named(slot=slot, report_is_new=F.expr(report_is_new)))
 
-        both_ends = F.array(*(meeting_point(f"unix_micros(lab_time) {sign} {reach:d}") for sign in "-+"))
-        results = rows.where(present("case_id", "lab_time")).select(
-            "case_id", "lab_row_no", "lab_id", "lab_time", *named(new_result="is_new", point=F.explode(both_ends))
+        ends = [f"unix_micros(lab_time) {sign} {reach:d}" for sign in "-+"]
+        points = F.array(*(meeting_point(end, report_is_new) for end in ends for report_is_new in ("true", "false")))
+        results = (
+            _latest_state(rows.where(present("case_id", "lab_time")), "is_new")
+            .withColumn("point", F.explode(points))
+            .where("is_new OR point.report_is_new")
         )
         reports = rows.where(present("case_time")).select(
-            "case_row_no",
-            "disease_name",
-            "case_time",
-            *named(new_report="is_new", point=meeting_point("unix_micros(case_time)")),
+            "case_row_no", "disease_name", "case_time", meeting_point("unix_micros(case_time)", "is_new").alias("point")
         )
-        apart = F.abs(F.unix_micros("case_time") - F.unix_micros("lab_time"))
         return (
             many_to_many_join(results, reports, "point", ("lab_row_no", "case_row_no"), max_rows=size)
-            .where(F.expr("new_result OR new_report") & (apart <= reach))
+            .where(F.abs(F.unix_micros("case_time") - F.unix_micros("lab_time")) <= reach)
             .withColumn("lag_seconds", F.unix_seconds("case_time") - F.unix_seconds("lab_time"))
-            .select(self.matches.schema.names)
+            .select(*self.matches.schema.names, "lab_time")
         )
 
+    def _still_waiting(self, stored: DataFrame) -> DataFrame:
+        result_expired, report_expired = self._expired(*stored.agg(*_clocks()).first())
+        results = _latest_state(stored.where(present("lab_time") & ~result_expired))
+        return _together(stored.where(present("case_time") & ~report_expired), results)
+
+    def _expired(self, lab_clock: int | None, case_clock: int | None) -> tuple[Column, Column]:
+        return self._passed("lab_time", case_clock), self._passed("case_time", lab_clock)
+
     def _passed(self, received: str, other_feeds_clock: int | None) -> Column:
         """True, and never null, for the rows whose window the other feed has left behind."""
         patience = (self.hours + self.disorder_hours) * MICROS_PER_HOUR
         return F.coalesce(F.unix_micros(received) + patience < F.lit(other_feeds_clock), F.lit(False))
+
+
+def _clocks() -> list[Column]:
+    return [F.unix_micros(F.max("lab_time")), F.unix_micros(F.max("case_time"))]
+
+
+def _together(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda united, table: united.unionByName(table, allowMissingColumns=True), tables)
+
+
+def _as_answered(results: DataFrame) -> DataFrame:
+    return results.withColumn("answered", F.lit(True))
+
+
+def _latest_state(results: DataFrame, *kept: str) -> DataFrame:
+    """One row per result, which is answered if any of its rows says so."""
+    result = ["lab_row_no", "lab_id", "case_id", "lab_time", *kept]
+    return results.groupBy(*result).agg(F.max("answered").alias("answered"))

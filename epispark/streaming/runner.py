@@ -26,7 +26,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-_DELIVERY = "through"
+_DELIVERY = "delivery"
 
 # A query copies the session's settings as it starts, so starts must not overlap.
 _starting = threading.Lock()
@@ -96,7 +96,7 @@ def replay(consumer: Consumer, batches: int, **feeds: Arrivals) -> DataFrame:
     """Send stored feeds through a consumer in the order of arrival, and return its result.
 
     Each feed is cut into ``batches`` deliveries, and one lands only when the one before is processed. Run
-    again on the same folder, a replay goes on with the rows beyond the last delivery that landed.
+    again on the same folder, a replay goes on with the rows that have not landed yet.
     """
     spark = consumer.spark
     landing = {name: f"{consumer.folder}/_landing/{name}" for name in feeds}
@@ -104,8 +104,10 @@ def replay(consumer: Consumer, batches: int, **feeds: Arrivals) -> DataFrame:
 
         def prepare(name: str) -> list[str]:
             filesystem.make_folder(spark, landing[name])
-            landed = map(_delivery_end, filesystem.list_names(spark, landing[name]))
-            return _stage(feeds[name], max(landed, default=None), batches, f"{staging}/{name}")
+            feed, n_landed = feeds[name], len(filesystem.list_names(spark, landing[name]))
+            if n_landed:
+                feed = feed.without(spark.read.schema(feed.rows.schema).parquet(landing[name]))
+            return _stage(feed, n_landed, batches, f"{staging}/{name}")
 
         deliveries = map_together(spark, prepare, feeds)
         streams = {name: watch(spark, landing[name], feed.rows.schema) for name, feed in feeds.items()}
@@ -118,16 +120,11 @@ def replay(consumer: Consumer, batches: int, **feeds: Arrivals) -> DataFrame:
     return consumer.result()
 
 
-def _stage(feed: Arrivals, after: int | None, batches: int, folder: str) -> list[str]:
-    """Write the rows beyond a position as deliveries, in one pass, and return their names in order."""
-    ends = feed.batch_ends(after, batches)
+def _stage(feed: Arrivals, first_number: int, batches: int, folder: str) -> list[str]:
+    """Write the rows as numbered deliveries, in one pass, and return their names in order."""
+    ends = feed.batch_ends(batches)
     if not ends:
         return []
-    delivery = first_match({str(end): feed.position() <= end for end in ends}).cast("long")
-    feed.between(after, ends[-1]).withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
-    names = filesystem.list_names(feed.rows.sparkSession, folder)
-    return sorted((name for name in names if name.startswith(_DELIVERY)), key=_delivery_end)
-
-
-def _delivery_end(name: str) -> int:
-    return int(name.removeprefix(f"{_DELIVERY}="))
+    delivery = first_match({f"{first_number:06d}-{step:06d}": feed.position() <= end for step, end in enumerate(ends)})
+    feed.rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
+    return [name for name in filesystem.list_names(feed.rows.sparkSession, folder) if name.startswith(_DELIVERY)]

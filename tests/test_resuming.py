@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from epispark.streaming.contact_totals import ContactTotals
 from epispark.streaming.lab_matching import LabCaseMatch
 from epispark.streaming.runner import start, watch
 from tests.comparison import assert_matches_sql, assert_same_rows, cleaned_rows
-from tests.tables import START, frame, write_tables
+from tests.tables import START, case_line, frame, write_tables
 
 
 class Stopped(Exception):
@@ -44,6 +45,9 @@ def stop_before_marking(monkeypatch, table: str, nth: int) -> None:
         ("stream_feed_gaps", "gaps"),
         ("stream_contact_totals", "counts"),
         ("stream_case_file_ingest", "receipts"),
+        ("stream_lab_case_match", "matches"),
+        ("stream_lab_case_match", "recent"),
+        ("weekly_summary_refresh", "taken"),
     ],
 )
 def test_resumes_after_a_stop_with_other_batches(spark, awkward_dir, out, monkeypatch, job, table):
@@ -64,6 +68,28 @@ def test_goes_on_when_the_feeds_have_grown(spark, awkward, awkward_dir, tmp_path
     assert_matches_sql(JOBS[job](spark, awkward_dir, out, batches=2), job, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job", ["incremental_case_load", "weekly_summary_refresh", "stream_weekly_counts", "stream_contact_totals"]
+)
+def test_a_second_run_takes_rows_that_tie_with_the_last_or_come_late(spark, tmp_path, out, job):
+    message = {"disease_name": "Pox", "report_date": "2020-12-01", "case_id": "A", "received_at": START}
+    first = [message, message | {"case_id": "B"}]
+    grown = [*first, message | {"case_id": "tied"}, message | {"case_id": "late", "received_at": START - timedelta(9)}]
+    for name, rows in (("first", first), ("grown", grown), ("same", grown)):
+        folder = write_tables(tmp_path / name, cases=rows, contacts=rows)
+        assert_matches_sql(JOBS[job](spark, folder, out, batches=1), job, folder)
+
+
+def test_ingest_takes_a_file_that_sorts_before_those_already_loaded(spark, tmp_path, out):
+    (tmp_path / "case_files").mkdir()
+    for name, case_ids in (("north", "AB"), ("east", "CDE")):
+        lines = ["header", *(case_line(case_id=case_id) for case_id in case_ids)]
+        (tmp_path / "case_files" / f"{name}.csv").write_text("\n".join(lines))
+        receipts = JOBS["stream_case_file_ingest"](spark, str(tmp_path), out, batches=1)
+    assert_same_rows(receipts, [("north.csv", 2, 0, 1), ("east.csv", 3, 0, 1)])
+    assert_same_rows(spark.read.parquet(f"{out}/accepted").select("case_id"), "ABCDE")
+
+
 def test_amendments_in_any_order_over_many_batches(spark, awkward, awkward_dir, out):
     totals = ContactTotals(spark, out).totals
     messages = frame(spark, CONTACTS, awkward["contacts"]).select(*ContactTotals.FIELDS)
@@ -90,6 +116,8 @@ def test_merging_deliveries_survives_a_stop_and_a_repeat(spark, awkward_dir, out
     merged = JOBS[job](spark, awkward_dir, out)
     assert_matches_sql(merged, job, awkward_dir)
     assert_same_rows(JOBS[job](spark, awkward_dir, out).drop("merge_action"), merged.drop("merge_action"))
+    written = [spark.read.parquet(str(batch)) for batch in Path(out, "cases").glob("add_[1-9]*")]
+    assert [batch.count() for batch in written] == [merged.where("merge_action != 'kept'").count()] * 2
     unusable = "line_no > 1 AND line_text != '' AND (NOT sound OR fields[1] IS NULL)"
     assert_same_rows(
         spark.read.parquet(f"{out}/quarantine/add_*").select("line_id", "line_text"),
