@@ -1,30 +1,37 @@
 """Finding cases that were entered a second time under an unrelated id.
 
-Two cases match if they have the same disease and jurisdiction, were reported within a few days of each
-other, and agree on enough other fields. Agreement is scored in bits of surprise, and the busier a series,
-the more bits are needed, which keeps chance matches about equally rare everywhere.
+Two cases can match if they have the same disease and jurisdiction and were reported within a few days of each
+other. The fields that both have filled in alike are scored in bits of surprise, so a rare value counts for more
+than a common one and a blank for nothing. They match if
 
-No pairs are compared. A case gets one signature for each smallest set of its fields that would score enough.
-Matching cases are exactly those that share a signature, so linking each case to the one before it under
-that signature connects the same groups as comparing all pairs would.
+- they are alike in every field but at most two that one of them leaves blank, however busy their series is; or
+- they differ in at most two scored fields, and score enough to single out one case among those of their week.
+  A contradiction needs more bits than a blank.
+
+No pairs are compared. A case gets one signature for each choice of fields that it could do without, and cases
+that follow each other under a signature are linked, which connects the same groups as comparing all pairs would.
 """
 
 import json
+import math
 import operator
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.definitions import SERIES
-from epispark.functions.columns import how_many, indicator, named, present
+from epispark.functions.columns import how_many, named, present, row_count, rows_of
+from epispark.operators.cleaning import base_id
 from epispark.operators.graphs import connected_components
+from epispark.operators.keys import keep_top
 from epispark.operators.series import by_report_week
 from epispark.operators.skew import find_hot_keys, lookup_join, salted_join, with_group_values
 from epispark.sources.workspace import checkpoint, temporary_table
 
-# What agreement on a field scores: two unrelated cases agree on it about once in 2 ** bits times.
-AGREEMENT_BITS = {
+# The scored fields. Until the data say otherwise, a value is taken to occur once in 2 ** bits cases.
+PRIOR_BITS = {
     "age_years": 6,
     "days_to_close": 5,
     "onset_date": 3,
@@ -34,81 +41,124 @@ AGREEMENT_BITS = {
     "sex": 1,
     "case_status": 1,
 }
-FULL_AGREEMENT = sum(AGREEMENT_BITS.values())
+PRIOR_CASES = 100
+# These say too little to be scored, but cases that are alike in every field must agree on them too.
+FLAGS = ("hospitalized", "icu_admission", "died", "imported_flag", "outbreak_associated")
+# Cases that are alike in every field match unless they are too empty to score this.
+ALIKE_BITS = 15
+# The bits by which the margin shrinks where cases differ only by the blanks of one of them.
+BLANK_ALLOWANCE_BITS = 3
+
+_MAX_DIFFERENCES = 2
+_VALUES_LISTED = 200
 
 
 def duplicate_groups(cases: DataFrame, max_days_apart: int = 3, margin_bits: int = 11) -> DataFrame:
     """The cases that match another, grouped by chains of matches and compared with their group's first case.
 
-    ``match_score`` is the agreement with that case in bits, and ``conflicting_fields`` counts the fields
-    that both have filled in differently. Cases without disease, jurisdiction or report date match none.
+    ``match_score`` is the agreement with that case in bits, and ``conflicting_fields`` counts the fields that
+    both have filled in differently. ``is_resubmission`` marks an id with a copy suffix, and ``unrelated_ids``
+    is false for a group that consists of one id and such copies. Cases without disease, jurisdiction or
+    report date match none.
     """
     fields = [*SERIES, "report_date"]
-    with temporary_table(cases.where(present(*fields)).select("case_id", *fields, *AGREEMENT_BITS)) as records:
-        groups = connected_components(_links(records, max_days_apart, margin_bits))
+    with temporary_table(cases.where(present(*fields)).select("case_id", *fields, *PRIOR_BITS, *FLAGS)) as records:
+        bits = value_bits(records)
+        groups = connected_components(_links(records, bits, max_days_apart, margin_bits))
         members = groups.toDF("case_id", "group_id", "group_size")
-        firsts = records.select(*named(group_id="case_id", first=F.struct(*AGREEMENT_BITS)))
         hot = find_hot_keys(members, ["group_id"])
-        agrees = {field: F.col(field) == F.col("first")[field] for field in AGREEMENT_BITS}
-        score = reduce(operator.add, (indicator(agrees[field]) * bits for field, bits in AGREEMENT_BITS.items()))
-        return checkpoint(
-            salted_join(members.join(records, "case_id"), firsts, "group_id", spread_by="case_id", hot=hot).select(
-                "case_id",
-                "group_id",
-                "group_size",
-                *fields,
-                *named(match_score=score, conflicting_fields=how_many(~agree for agree in agrees.values())),
-            )
+        mixed = {"unrelated_ids": F.max(base_id("case_id") != base_id("group_id"))}
+        members = with_group_values(members, ["group_id"], mixed, hot).join(records, "case_id")
+        firsts = records.select(*named(group_id="case_id", first=F.struct(*PRIOR_BITS)))
+        agrees = {field: F.col(field) == F.col("first")[field] for field in PRIOR_BITS}
+        comparison = named(
+            match_score=reduce(operator.add, (F.when(agrees[field], bits[field]).otherwise(0) for field in bits)),
+            conflicting_fields=how_many(~agree for agree in agrees.values()),
+            is_resubmission=F.col("case_id") != base_id("case_id"),
         )
+        compared = salted_join(members, firsts, "group_id", spread_by="case_id", hot=hot)
+        return checkpoint(compared.select("case_id", "group_id", "group_size", *fields, *comparison, "unrelated_ids"))
+
+
+def value_bits(records: DataFrame) -> dict[str, Column]:
+    """For each scored field, the surprise that another case has the same value; null for a blank.
+
+    A value outside a field's commonest few hundred counts as no rarer than the last of those. Onsets keep
+    their prior, because among cases reported on the same days no onset is as rare as it is overall.
+    """
+    counted = [field for field in PRIOR_BITS if field != "onset_date"]
+    values = records.select(rows_of({"field": F.lit(field), "value": F.col(field).cast("string")} for field in counted))
+    frequencies = values.where(present("value")).groupBy("field", "value").agg(row_count("n"))
+    commonest = keep_top(frequencies, ["field"], [F.desc("n"), "value"], _VALUES_LISTED, "rank").collect()
+
+    def bits(field: str) -> Column:
+        seen = {row.value: row.n for row in commonest if row.field == field}
+        prior, total = PRIOR_CASES / 2 ** PRIOR_BITS[field], sum(seen.values()) + PRIOR_CASES
+        surprise = {value: math.log2(total / (n + prior)) for value, n in seen.items()}
+        listed = F.from_json(F.lit(json.dumps(surprise)), "map<string, double>")[F.col(field).cast("string")]
+        return F.when(present(field), F.coalesce(listed, F.lit(max(surprise.values(), default=PRIOR_BITS[field]))))
+
+    return {field: bits(field) for field in PRIOR_BITS}
 
 
 def required_bits(cases: DataFrame, margin_bits: int) -> DataFrame:
     """Per series, the ``required`` score: enough to single out a case among those of its week, plus a margin."""
     crowding = F.sum(F.col("case_count") ** 2) / F.sum("case_count")
-    required = F.least(F.ceil(F.log2(crowding)) + margin_bits, F.lit(FULL_AGREEMENT))
-    return by_report_week(cases, SERIES).groupBy(*SERIES).agg(required.cast("int").alias("required"))
+    return by_report_week(cases, SERIES).groupBy(*SERIES).agg((F.log2(crowding) + margin_bits).alias("required"))
 
 
-def _links(records: DataFrame, max_days_apart: int, margin_bits: int) -> DataFrame:
+def _links(records: DataFrame, bits: dict[str, Column], max_days_apart: int, margin_bits: int) -> DataFrame:
     series = F.struct(*SERIES).alias("series")
     thresholds = checkpoint(required_bits(records, margin_bits).select(series, "required"))
-    filled = reduce(operator.add, (indicator(present(field)) * (1 << i) for i, field in enumerate(AGREEMENT_BITS)))
-    usable_sets = F.filter(_sufficient_sets()[F.col("required")], lambda fields: fields.bitwiseAND(filled) == fields)
-
-    # Cases that are alike in everything are linked at once, and only the first of them goes on.
-    profile = [*SERIES, "report_date", *AGREEMENT_BITS]
-    candidates = lookup_join(
-        with_group_values(records, profile, {"first_alike": F.min("case_id")}).select("*", series),
-        thresholds,
-        "series",
-        spread_by="case_id",
-    ).withColumn("sets", usable_sets)
-    is_first = F.col("case_id") == F.col("first_alike")
-    alike = candidates.where(~is_first & (F.size("sets") > 0)).select(*named(source="first_alike", target="case_id"))
-
-    chosen = (F.when(F.bit_get("fields", F.lit(i)) == 1, F.col(field)) for i, field in enumerate(AGREEMENT_BITS))
-    in_time = Window.partitionBy("signature", "series").orderBy("report_date", "case_id")
-    successive = (
-        candidates.where(is_first)
-        .withColumn("fields", F.explode("sets"))
-        .withColumn("signature", F.xxhash64("series", "fields", *chosen))
+    profile = [*SERIES, "report_date", *PRIOR_BITS, *FLAGS]
+    profiled = with_group_values(records, profile, {"first_alike": F.min("case_id")}).select("*", series)
+    scored = checkpoint(
+        lookup_join(profiled, thresholds, "series", spread_by="case_id")
         .select(
+            *("case_id", "first_alike", "report_date", "required"),
             *named(
-                source=F.lag("case_id").over(in_time),
-                target="case_id",
-                days_apart=F.datediff("report_date", F.lag("report_date").over(in_time)),
-            )
+                series=F.xxhash64("series"),
+                flags=F.xxhash64(*(F.coalesce(flag, F.lit("")) for flag in FLAGS)),
+                hashes=F.array(*(F.xxhash64(F.lit(field), field) for field in PRIOR_BITS)),
+                bits=F.array(*bits.values()),
+                lenient=F.col("required") - BLANK_ALLOWANCE_BITS,
+            ),
         )
-        .where(F.col("days_apart") <= max_days_apart)
+        .withColumn("score", F.expr("aggregate(bits, 0D, (total, more) -> total + zeroifnull(more))"))
+        .withColumn("whole", F.expr("aggregate(hashes, series, (whole, one) -> whole ^ one)"))
+        .where(F.col("score") >= F.least("lenient", F.lit(ALIKE_BITS)))
+    )
+    # Cases that are alike even in their report date are linked at once, and only the first of them goes on.
+    same_day = scored.where("case_id != first_alike").select(*named(source="first_alike", target="case_id"))
+    return same_day.unionByName(_successive(_signatures(scored.where("case_id = first_alike")), max_days_apart))
+
+
+def _signatures(scored: DataFrame) -> DataFrame:
+    """Each case's signatures. Under one that it ``vouches`` for, it matches every case reported close enough."""
+    places = [*range(len(PRIOR_BITS)), *[-1] * _MAX_DIFFERENCES]
+    choices = F.from_json(F.lit(json.dumps(sorted(set(combinations(places, _MAX_DIFFERENCES))))), "array<array<int>>")
+    left_out = [f"left_out[{n}]" for n in range(_MAX_DIFFERENCES)]
+    rest = F.expr(" - ".join(["score", *(f"zeroifnull(get(bits, {place}))" for place in left_out)]))
+    only_blanks = F.expr(" AND ".join(f"get(bits, {place}) IS NULL" for place in left_out))
+    signature = F.expr(" ^ ".join(["whole", *(f"zeroifnull(get(hashes, {place}))" for place in left_out)]))
+    with_flags = signature.bitwiseXOR(F.when(rest < F.col("lenient"), F.col("flags")).otherwise(0))
+    vouches = only_blanks | (rest >= F.col("required"))
+    return (
+        scored.withColumn("left_out", F.explode(choices))
+        .where(rest >= F.least("lenient", F.lit(ALIKE_BITS)))
+        .select("case_id", "report_date", *named(signature=with_flags, vouches=vouches))
     )
-    return alike.unionByName(successive.drop("days_apart"))
 
 
-def _sufficient_sets() -> Column:
-    """By required score, the sets of fields, as bit masks, that reach it and would not with a field less."""
-    by_score: list[list[int]] = [[] for _ in range(FULL_AGREEMENT + 1)]
-    for mask in range(1, 1 << len(AGREEMENT_BITS)):
-        scores = [bits for i, bits in enumerate(AGREEMENT_BITS.values()) if mask >> i & 1]
-        for required in range(sum(scores) - min(scores) + 1, sum(scores) + 1):
-            by_score[required].append(mask)
-    return F.from_json(F.lit(json.dumps(by_score)), "array<array<int>>")
+def _successive(signatures: DataFrame, max_days_apart: int) -> DataFrame:
+    """Link each case to the nearest case before it and after it that vouches for the same signature."""
+    in_time = Window.partitionBy("signature").orderBy("report_date", "case_id")
+    voucher = "if(vouches, struct(report_date, case_id), NULL)"
+    nearest = F.array(*(F.expr(f"{side}({voucher}) IGNORE NULLS").over(in_time) for side in ("lag", "lead")))
+    return (
+        signatures.withColumn("nearest", nearest)
+        .withColumn("other", F.explode("nearest"))
+        .where(F.abs(F.datediff("report_date", "other.report_date")) <= max_days_apart)
+        .select(*named(source=F.col("other.case_id"), target="case_id"))
+        .distinct()
+    )

@@ -27,6 +27,11 @@ DateParser = Callable[[str], Column]
 _COPY_SUFFIXES = r"(?:-DUP)++\z"
 
 
+def base_id(name: str) -> Column:
+    """An id without the outer spaces and copy suffixes that resubmitting adds."""
+    return F.regexp_replace(F.trim(name), _COPY_SUFFIXES, "")
+
+
 def deduplicate(raw: DataFrame, feed: Feed) -> DataFrame:
     """The first delivered row of each record."""
     return keep_first(raw, [feed.id_column])
@@ -136,7 +141,7 @@ def collapse_resubmissions(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
         "case_id",
         "row_no",
         *named(
-            base_id=F.regexp_replace(F.trim("case_id"), _COPY_SUFFIXES, ""),
+            base_id=base_id("case_id"),
             first=F.struct(*named(kept_row_no="row_no", kept_case_id="case_id"), *fields),
         ),
     )
