@@ -3,15 +3,19 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from epispark.plans.catalog import JOBS
 from epispark.session import build_session
 from epispark.sources.outputs import OutputFolder
 
 log = logging.getLogger("epispark")
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How an option is read, by the type of the job's parameter.
 _OPTION_TYPES = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -21,14 +25,15 @@ _OPTION_TYPES = {
     str: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("epispark", description="Case-surveillance analytics on Apache Spark.")
+    parser = argparse.ArgumentParser("epispark", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder with the input tables, as Parquet or CSV")
@@ -45,18 +50,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and write what it returns to ``result`` in the output folder. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, output_dir, file_format = (options.pop(key) for key in ("job", "input", "output", "format"))
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"epispark {name}")
     try:
-        result = JOBS[name](spark, data_dir, **options)
+        result = jobs[name](spark, data_dir, **options)
     except (FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return 1

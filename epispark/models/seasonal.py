@@ -1,13 +1,16 @@
 """Outbreak weeks against a seasonal baseline, after Farrington et al. (1996).
 
 Each series gets a quasi-Poisson regression with a trend and two yearly harmonics. Weeks far above the fit
-are weighted down and the model is fitted again, so that outbreaks do not raise their own threshold.
+are weighted down and the model is fitted again, so that outbreaks do not raise their own threshold. A week
+without cases counts as zero, unless the whole feed is silent around it.
 
 The functions that run on the executors are pickled by value and use nothing else from the package, so it
 need not be installed there.
 """
 
 import sys
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -16,10 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.definitions import SERIES
-from epispark.functions.columns import named
-from epispark.functions.dates import weeks_between
 from epispark.operators.series import by_report_week
-from epispark.operators.shapes import overall
 from epispark.session import shuffle_width
 from epispark.sources.workspace import checkpoint
 
@@ -31,6 +31,9 @@ _REFITS = 4
 # Weeks whose standardised residual exceeds this count as past outbreaks.
 _OUTBREAK_RESIDUAL = 2.58
 _MAX_STEPS = 50
+# A longer silence of the whole feed was not observed, and a much longer one parts periods that are fitted apart.
+_MAX_QUIET_WEEKS = 4
+_MAX_BRIDGED_WEEKS = 52
 
 
 def seasonal_alerts(cases: DataFrame, z: float = 3.09, min_cases: int = 3) -> DataFrame:
@@ -39,40 +42,70 @@ def seasonal_alerts(cases: DataFrame, z: float = 3.09, min_cases: int = 3) -> Da
     A week alerts with at least ``min_cases`` and a count over ``z`` standard deviations above the fit; the
     default is exceeded by chance once in a thousand weeks. The fit uses the whole period, empty weeks too.
     """
-    weekly = checkpoint(by_report_week(cases, SERIES))
-    span = overall(weekly, F.struct(*named(first=F.min("week_start"), last=F.max("week_start"))))
-    series = weekly.select(
-        "*",
-        *named(
-            week=weeks_between(span["first"], "week_start"),
-            weeks=weeks_between(span["first"], span["last"]) + 1,
-            expected_count=F.lit(0.0),
-            dispersion=F.lit(0.0),
-        ),
-    )
-    # A series has at most one row per week. The rows are few but fitting takes time, so spread them widely.
-    tasks = shuffle_width(cases.sparkSession)
-    fitted = series.repartition(tasks, *SERIES).groupBy(*SERIES).applyInPandas(_fit_series, series.schema)
-
     # Counts are close to normal on the scale of their 2/3 power.
     expected, count = F.col("expected_count"), F.col("case_count")
     threshold = expected * (1 + 2 / 3 * z * F.sqrt(F.col("dispersion") / expected)) ** 1.5
-    return fitted.drop("week", "weeks").withColumns(
+    return _fitted_weeks(cases, SERIES, lambda weeks: weeks[weeks["case_count"] > 0]).withColumns(
         {"threshold": threshold, "is_alert": (count > threshold) & (count >= min_cases)}
     )
 
 
-def _fit_series(weeks_with_cases: pd.DataFrame) -> pd.DataFrame:
-    places = weeks_with_cases["week"].to_numpy()
-    counts = np.zeros(weeks_with_cases["weeks"].iloc[0])
-    counts[places] = weeks_with_cases["case_count"]
-    expected, dispersion = fit_baseline(counts)
-    return weeks_with_cases.assign(expected_count=expected[places], dispersion=dispersion)
+def cusum_alerts(cases: DataFrame, slack: float = 1, limit: float = 4) -> DataFrame:
+    """Add up each disease's weekly excess over its seasonal fit, to catch a rise that no single week gives away.
+
+    The ``excess`` is counted in the deviations that the series really shows, so alerts do not multiply with
+    volume. The sum loses ``slack`` every week, never falls below 0, and starts afresh after passing ``limit``.
+    """
+
+    def add_up(weeks: pd.DataFrame) -> pd.DataFrame:
+        excess = _residuals(weeks["case_count"], weeks["expected_count"]) / np.sqrt(weeks["dispersion"])
+        sums = accumulate(excess, lambda total, more: max(total * (total <= limit) + more - slack, 0), initial=0.0)
+        return weeks.assign(excess=excess, cusum=list(sums)[1:])
+
+    summed = _fitted_weeks(cases, ["disease_name"], add_up, ["excess", "cusum"])
+    return summed.withColumn("is_alert", F.col("cusum") > limit)
+
+
+def _fitted_weeks(
+    cases: DataFrame,
+    series: Sequence[str],
+    finish: Callable[[pd.DataFrame], pd.DataFrame],
+    added: Sequence[str] = (),
+) -> DataFrame:
+    """What ``finish`` makes of each series' observed weeks, in order, with their fit."""
+    weekly = checkpoint(by_report_week(cases, series).withColumn("week_start", F.unix_date("week_start")))
+    observed = _observed_weeks([row[0] for row in weekly.select("week_start").distinct().collect()])
+    periods = np.split(observed, np.flatnonzero(np.diff(observed) > 7 * _MAX_BRIDGED_WEEKS) + 1)
+
+    def fit(weeks_with_cases: pd.DataFrame) -> pd.DataFrame:
+        counts, fitted = weeks_with_cases.set_index("week_start")["case_count"], []
+        for mondays in periods:
+            if (filled := counts.reindex(mondays, fill_value=0).to_numpy()).any():
+                expected, dispersion = fit_baseline(filled, (mondays - mondays[0]) // 7)
+                weeks = dict(weeks_with_cases.iloc[0][list(series)], week_start=mondays, case_count=filled)
+                fitted.append(finish(pd.DataFrame(weeks).assign(expected_count=expected, dispersion=dispersion)))
+        return pd.concat(fitted)
+
+    # A series has at most one row per week. The rows are few but fitting takes time, so spread them widely.
+    spread = weekly.repartition(shuffle_width(cases.sparkSession), *series)
+    schema = weekly.withColumns(dict.fromkeys(["expected_count", "dispersion", *added], F.lit(0.0))).schema
+    fitted = spread.groupBy(*series).applyInPandas(fit, schema)
+    return fitted.withColumn("week_start", F.date_from_unix_date("week_start"))
+
+
+def _observed_weeks(with_cases: Sequence[int]) -> np.ndarray:
+    """The Mondays, as day numbers, of the weeks with cases and of the short silences between them."""
+    mondays = sorted(with_cases)
+    gaps = (range(one + 7, following, 7) for one, following in zip(mondays, mondays[1:]))
+    return np.array(sorted([*mondays, *(day for gap in gaps if len(gap) <= _MAX_QUIET_WEEKS for day in gap)]), int)
+
+
+def _residuals(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return 1.5 * (counts ** (2 / 3) - expected ** (2 / 3)) / expected ** (1 / 6)
 
 
-def fit_baseline(counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """The expected count of each week of one series, and its variance as a multiple of the mean."""
-    weeks = np.arange(len(counts))
+def fit_baseline(counts: np.ndarray, weeks: np.ndarray) -> tuple[np.ndarray, float]:
+    """The expected count of each of the numbered ``weeks`` of a series, and its variance as a multiple of the mean."""
     angles = 2 * np.pi * np.outer(weeks, np.arange(1, _HARMONICS + 1)) / _WEEKS_PER_YEAR
     trend = (weeks - weeks.mean()) / max(len(weeks), _WEEKS_PER_YEAR)
     design = np.column_stack([np.ones(len(weeks)), trend, np.sin(angles), np.cos(angles)])
@@ -82,7 +115,7 @@ def fit_baseline(counts: np.ndarray) -> tuple[np.ndarray, float]:
     for _ in range(1 + _REFITS):
         coefficients = _poisson_fit(design, counts, weights, coefficients)
         expected = np.exp(design @ coefficients)
-        residuals = 1.5 * (counts ** (2 / 3) - expected ** (2 / 3)) / expected ** (1 / 6)
+        residuals = _residuals(counts, expected)
         dispersion = max(1.0, np.sum(weights * residuals**2) / max(weights.sum() - design.shape[1], 1))
         standardised = residuals / np.sqrt(dispersion)
         # A lone case is no outbreak, however unexpected.

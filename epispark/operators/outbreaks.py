@@ -123,29 +123,6 @@ def rolling_alerts(cases: DataFrame, weeks: int = 4, k: float = 2) -> DataFrame:
     )
 
 
-def cusum_alerts(
-    cases: DataFrame, weeks: int = 8, gap_weeks: int = 2, slack: float = 1, limit: float = 4
-) -> DataFrame:
-    """Add up each disease's weekly excess, to catch a slow rise that no single week gives away.
-
-    The excess is counted in Poisson deviations above the mean of ``weeks`` earlier weeks, less ``slack``.
-    The last ``gap_weeks`` stay out of that mean, so that a rise does not lift its own baseline at once. The
-    sum never falls below 0, which makes it the running total less its lowest point so far.
-    """
-    in_time = Window.partitionBy("disease_name").orderBy("week_start")
-    baseline = in_time.rowsBetween(-gap_weeks - weeks, -gap_weeks - 1)
-    mean = F.col("baseline_mean")
-    excess = (F.col("case_count") - mean) / F.sqrt(F.greatest(mean, F.lit(1))) - slack
-    return (
-        fill_weeks(by_report_week(cases, ["disease_name"]), ["disease_name"])
-        .withColumn("baseline_mean", F.when(F.count("*").over(baseline) == weeks, F.avg("case_count").over(baseline)))
-        .withColumn("total", F.sum(excess).over(in_time))
-        .withColumn("cusum", F.round(F.col("total") - F.least(F.min("total").over(in_time), F.lit(0)), 6))
-        .withColumn("is_alert", F.zeroifnull("cusum") > limit)
-        .drop("total")
-    )
-
-
 def endemic_baselines(cases: DataFrame, deviations: float = 3, min_spread: float = 1) -> DataFrame:
     """Each series' weekly mean and spread, after repeatedly removing the weeks that stand out above them.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark.definitions import BECAME_CASE, SERIES
-from epispark.functions.columns import counts, holds, named, present, row_count, rows_of, sum_where
+from epispark.functions.columns import counts, holds, indicator, named, present, row_count, rows_of, sum_where
 from epispark.functions.rates import percent, ratio
 from epispark.operators.keys import keep_top
 from epispark.operators.series import levels
@@ -110,9 +110,15 @@ def spread_concentration(summarized: DataFrame, share: float = 0.8) -> DataFrame
     ``dispersion`` is the negative binomial k by the method of moments: the smaller, the more superspreading,
     and null where the counts vary no more than by chance. ``pct_top_spreaders`` is the smallest percentage
     of the cases that accounts for ``share`` of the secondary cases.
+
+    Tracers file contacts of unknown origin under one catch-all id, which would pass for a superspreader. So each
+    disease has a row for the ``scope`` 'all' and one for 'without_largest', and ``pct_from_largest`` says how
+    much of the spread a single id holds.
     """
     each, cases = F.col("n_contacts_became_case"), F.col("cases")
-    disease = Window.partitionBy("disease_name")
+    is_largest = each == F.max(each).over(Window.partitionBy("disease_name"))
+    scopes = [{"scope": F.lit("all"), "cases": cases}, {"scope": F.lit("without_largest"), "cases": "but_largest"}]
+    disease = Window.partitionBy("disease_name", "scope")
     higher = disease.orderBy(each.desc()).rowsBetween(Window.unboundedPreceding, -1)
     unexplained = F.sum(each * cases).over(disease) * share - F.zeroifnull(F.sum(each * cases).over(higher))
     needed = F.when(each > 0, F.least(cases, F.greatest(unexplained / each, F.lit(0))))
@@ -122,8 +128,11 @@ def spread_concentration(summarized: DataFrame, share: float = 0.8) -> DataFrame
         summarized.where(_TRACED)
         .groupBy("disease_name", each)
         .agg(row_count("cases"))
+        .withColumn("but_largest", cases - indicator(is_largest))
+        .select("disease_name", each, rows_of(scopes))
+        .where(cases > 0)
         .withColumn("needed", needed)
-        .groupBy("disease_name")
+        .groupBy("disease_name", "scope")
         .agg(
             *named(
                 traced_cases=F.sum(cases),
@@ -131,6 +140,7 @@ def spread_concentration(summarized: DataFrame, share: float = 0.8) -> DataFrame
                 dispersion=F.when(excess_variance > 0, total * total / excess_variance),
                 pct_without_spread=percent(sum_where(each == 0, cases), n),
                 pct_top_spreaders=percent(F.sum("needed"), n),
+                pct_from_largest=percent(F.max(each), total),
             )
         )
     )

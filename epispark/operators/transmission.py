@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named, present, row_count, sum_where
-from epispark.functions.dates import week_start
+from epispark.functions.columns import counts, named, present, row_count, sum_where, sums
+from epispark.functions.dates import utc_day, week_start
 from epispark.functions.rates import ratio, share_within
 from epispark.operators.distributions import describe_counts, value_counts
 from epispark.operators.graphs import connected_components, distances_from_roots
@@ -14,6 +14,8 @@ from epispark.operators.keys import select_by_id
 from epispark.operators.skew import find_hot_keys, salted_join
 from epispark.sources.workspace import checkpoint
 
+_MAX_DAYS_FROM_REPORT = 365
+
 
 def usable_links(links: DataFrame) -> DataFrame:
     """The links between two different ids, as ``source`` and ``target``. Repeats stay."""
@@ -75,25 +77,33 @@ def serial_intervals(links: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def has_plausible_onset(cases: DataFrame) -> Column:
+    """False where the onset lies over a year from the report, or else from receipt, as placeholder dates do."""
+    known = F.coalesce("report_date", utc_day("received_at")) if "received_at" in cases.columns else "report_date"
+    return F.coalesce(F.abs(F.datediff(known, "onset_date")) <= _MAX_DAYS_FROM_REPORT, F.lit(True))
+
+
 def reproduction_numbers(links: DataFrame, cases: DataFrame, infectious_days: int = 28) -> DataFrame:
     """Per disease and week of onset, the new cases for each case that was infectious then (Cori et al., 2013).
 
     A case's infectiousness is spread over the ``infectious_days`` after its onset as the disease's observed
-    serial intervals are. The number is null for a week in which no case was infectious.
+    serial intervals are. The number is null for a week in which no case was infectious. Cases that are not
+    ``plausible`` are counted as ``implausible_onsets`` in their week and enter no estimate.
     """
     profile = (
-        _interval_counts(links, cases)
+        _interval_counts(links, cases.where("plausible"))
         .where(F.col("value").between(1, infectious_days))
         .withColumn("weight", ratio("frequency", F.sum("frequency").over(Window.partitionBy("disease_name"))))
     )
-    daily = checkpoint(
-        cases.where(present("disease_name", "onset_date")).groupBy("disease_name", "onset_date").agg(row_count("n"))
-    )
-    onsets = daily.groupBy("disease_name", week_start("onset_date").alias("week_start")).agg(F.sum("n").alias("onsets"))
+    tallies = {"onsets": "plausible", "implausible_onsets": "NOT plausible"}
+    day = ["disease_name", "onset_date"]
+    daily = checkpoint(cases.where(present(*day)).groupBy(*day).agg(*counts(**tallies)))
+    onsets = daily.groupBy("disease_name", week_start("onset_date").alias("week_start")).agg(*sums(*tallies))
     infectious = (
-        daily.join(profile, "disease_name")
+        daily.where("onsets > 0")
+        .join(profile, "disease_name")
         .groupBy("disease_name", week_start(F.date_add("onset_date", "value")).alias("week_start"))
-        .agg(F.sum(F.col("n") * F.col("weight")).alias("infectiousness"))
+        .agg(F.sum(F.col("onsets") * F.col("weight")).alias("infectiousness"))
     )
     weekly = onsets.join(infectious, ["disease_name", "week_start"], "left")
     return weekly.withColumns(

@@ -1,9 +1,13 @@
 """Jobs that detect and describe outbreaks."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epispark.models.seasonal import seasonal_alerts
+from epispark.models import seasonal
 from epispark.operators import outbreaks
+from epispark.operators.backtesting import backtest
 from epispark.plans.inputs import cleaned
 from epispark.schemas import CASES
 
@@ -33,12 +37,19 @@ def rolling_four_week_alerts(spark: SparkSession, data_dir: str, weeks: int = 4,
 
 def cusum_alerts(spark: SparkSession, data_dir: str, slack: float = 1.0, limit: float = 4.0) -> DataFrame:
     """Each week per disease, tested on its accumulated excess, which reveals a slow and sustained rise."""
-    return outbreaks.cusum_alerts(cleaned(spark, data_dir, CASES), slack=slack, limit=limit)
+    return seasonal.cusum_alerts(cleaned(spark, data_dir, CASES), slack=slack, limit=limit)
 
 
 def seasonal_model_alerts(spark: SparkSession, data_dir: str, z: float = 3.09, min_cases: int = 3) -> DataFrame:
     """Each week with cases per jurisdiction and disease, tested against a seasonal model with a trend."""
-    return seasonal_alerts(cleaned(spark, data_dir, CASES), z, min_cases)
+    return seasonal.seasonal_alerts(cleaned(spark, data_dir, CASES), z, min_cases)
+
+
+def alert_rule_backtest(
+    spark: SparkSession, data_dir: str, first_week: date = date(2023, 1, 2), k: Sequence[int] = (2, 3)
+) -> DataFrame:
+    """What each alert rule would have caught of the flagged outbreaks, how early, and with how many alerts."""
+    return backtest(cleaned(spark, data_dir, CASES), first_week, k)
 
 
 def endemic_baselines(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:

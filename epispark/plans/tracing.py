@@ -68,8 +68,10 @@ def serial_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reproduction_numbers(spark: SparkSession, data_dir: str, infectious_days: int = 28) -> DataFrame:
     """The weekly reproduction number of each disease, which is above 1 while it is spreading."""
     links = read_feed(spark, data_dir, CASE_LINKS)
-    with temporary_table(cleaned(spark, data_dir, CASES).select("case_id", "disease_name", "onset_date")) as cases:
-        return checkpoint(transmission.reproduction_numbers(links, cases, infectious_days))
+    cases = cleaned(spark, data_dir, CASES)
+    plausible = transmission.has_plausible_onset(cases).alias("plausible")
+    with temporary_table(cases.select("case_id", "disease_name", "onset_date", plausible)) as onsets:
+        return checkpoint(transmission.reproduction_numbers(links, onsets, infectious_days))
 
 
 def transmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,17 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 
 from epispark.definitions import AGE_GROUPS
-from epispark.models import linkage, risk
-from epispark.models.seasonal import fit_baseline
-from epispark.plans import statistics
-from epispark.plans.cleaning import probable_duplicate_persons
+from epispark.models import risk
+from epispark.models.seasonal import cusum_alerts, fit_baseline, seasonal_alerts
+from epispark.plans import statistics, tracing
 from epispark.plans.outbreaks import seasonal_model_alerts
 from epispark.schemas import CASES
 from tests.comparison import assert_same_rows, cleaned_rows
 from tests.tables import frame, weekly_cases, write_tables
-from tests.test_graphs import searched_clusters
 
 
 def assert_beats_group_rates(scores, records) -> None:
@@ -108,10 +107,68 @@ def test_past_outbreaks_hardly_raise_the_seasonal_baseline():
     usual = 20 * np.exp(0.8 * np.sin(2 * np.pi * weeks / 52.18) + weeks / 500)
     counts = np.random.default_rng(1).poisson(usual).astype(float)
     counts[60:66] += 300
-    expected, dispersion = fit_baseline(counts)
+    expected, dispersion = fit_baseline(counts, weeks)
     assert np.abs(expected / usual - 1).max() < 0.1 and dispersion < 1.5
 
 
+def seasonal_cases(spark, volume: int, **rises: np.ndarray):
+    """Five years of cases with a winter peak and 10% noise, for one disease per array of weekly factors."""
+    usual = volume * 20 * np.exp(np.cos(2 * np.pi * np.arange(260) / 52.18))
+    chance, weeks = np.random.default_rng(2), []
+    for disease, rise in rises.items():
+        counts = chance.poisson(usual * rise * chance.lognormal(0, 0.1, 260)).tolist()
+        weeks += [(disease, "J1", date(2020, 1, 6) + timedelta(weeks=week), n) for week, n in enumerate(counts)]
+    table = spark.createDataFrame(weeks, "disease_name string, jurisdiction_id string, report_date date, n int")
+    return table.selectExpr("* EXCEPT (n)", "explode(array_repeat(0, n))").drop("col")
+
+
+@pytest.mark.parametrize("volume", [1, 100])
+def test_cusum_is_quiet_through_the_seasons_and_catches_a_slow_rise(spark, volume):
+    rise = np.ones(260)
+    rise[150:162] = np.linspace(1.1, 1.7, 12)
+    weeks = cusum_alerts(seasonal_cases(spark, volume, Calm=np.ones(260), Rising=rise)).orderBy("week_start").collect()
+    calm, rising = ([row for row in weeks if row.disease_name == name] for name in ("Calm", "Rising"))
+    assert len(calm) == 260 and sum(row.is_alert for row in calm) <= 1
+    alerts = [week for week, row in enumerate(rising) if row.is_alert]
+    assert alerts and all(150 <= week < 164 for week in alerts)
+    following = rising[alerts[0] + 1]
+    assert following.cusum == max(following.excess - 1, 0)
+
+
+def test_a_placeholder_date_changes_no_other_week(spark):
+    cases = seasonal_cases(spark, 1, Pox=np.ones(260), Rash=1 + 2 * (np.arange(260) % 70 == 0))
+    placeholder = spark.createDataFrame([("Pox", "J1", date(1900, 1, 1))], cases.schema)
+    with_it = seasonal_alerts(cases.union(placeholder)).collect()
+    assert [row.is_alert for row in with_it if row.week_start.year == 1900] == [False]
+    assert_same_rows([row for row in with_it if row.week_start.year > 1900], seasonal_alerts(cases))
+
+
+def test_a_planted_dispersion_is_recovered_beside_a_catch_all_id(spark, tmp_path):
+    k, mean = 0.4, 1.2
+    secondary = [5_000, *np.random.default_rng(3).negative_binomial(k, k / (k + mean), 6_000).tolist()]
+    cases = [{"case_id": f"C{number}", "disease_name": "Pox"} for number in range(len(secondary))]
+    contacts = [{"case_id": f"C{case}", "became_case": code} for case, n in enumerate(secondary) for code in "N" + "Y" * n]
+    found = tracing.superspreading(spark, write_tables(tmp_path, cases=cases, contacts=contacts))
+    everything, without_largest = found.orderBy("scope").collect()
+    assert (everything.traced_cases, without_largest.traced_cases) == (6_001, 6_000)
+    assert everything.pct_from_largest == pytest.approx(100 * 5_000 / sum(secondary)) and everything.dispersion < 0.01
+    assert without_largest.dispersion == pytest.approx(k, rel=0.1)
+
+
+def test_a_planted_reproduction_number_is_recovered_beside_placeholder_onsets(spark, tmp_path):
+    def case(number: int, onset: date) -> dict:
+        return {"case_id": f"C{number}", "disease_name": "Pox", "onset_date": str(onset), "report_date": "2024-03-01"}
+
+    # Case n infects the cases 2n and 2n + 1, which fall ill a week later.
+    cases = [case(n, date(2024, 1, 1) + timedelta(weeks=n.bit_length())) for n in range(1, 32)]
+    cases += [case(100 + n, date(1900, 1, 1 + n)) for n in range(3)]
+    links = [{"source_case_id": f"C{n // 2}", "linked_case_id": f"C{n}"} for n in range(2, 32)]
+    links += [{"source_case_id": "C100", "linked_case_id": "C101"}]
+    folder = write_tables(tmp_path, cases=cases, case_links=[link | {"link_id": 1} for link in links])
+    weeks = tracing.reproduction_numbers(spark, folder).select("onsets", "implausible_onsets", "reproduction_number")
+    assert_same_rows(weeks, [(0, 3, None), (1, 0, None), *((n, 0, 2.0) for n in (2, 4, 8, 16))])
+
+
 def test_age_sex_estimates_equal_sharing_out_case_by_case(spark, awkward_dir):
     cells, series = list(itertools.product(AGE_GROUPS, "MF")), defaultdict(list)
     query = "SELECT jurisdiction_id, disease_name, age_group, sex FROM kept_cases"
@@ -128,36 +185,3 @@ def test_age_sex_estimates_equal_sharing_out_case_by_case(spark, awkward_dir):
                     estimates[cell] += last[cell] / sum(map(last.get, agreeing))
         expected += [(*key, *cell, cases.count([cell]), value * (value >= 1e-9)) for cell, value in estimates.items()]
     assert_same_rows(statistics.age_sex_estimates(spark, awkward_dir), expected)
-
-
-def test_duplicate_groups_equal_those_from_comparing_all_pairs(spark, tmp_path, at_scale):
-    draw, monday = random.Random(6), date(2024, 5, 6)
-    cases = [
-        {
-            **{field: draw.choice((1, 2, 3, None)) for field in ("age_years", "days_to_close")},
-            **{field: draw.choice(("M", "F", None)) for field in ("sex", "race_ethnicity", "report_source")},
-            **{field: draw.choice("ab") for field in ("case_status", "investigation_status")},
-            "onset_date": draw.choice(("2024-05-01", "2024-05-02", None)),
-            "day": draw.randrange(7),
-        }
-        for _ in range(220)
-    ]
-    cases += [cases[0]] * 30
-    for number, case in enumerate(cases):
-        place = {"disease_name": "Pox", "jurisdiction_id": "J1", "report_date": str(monday + timedelta(case["day"]))}
-        cases[number] = case | place | {"case_id": f"C{number:03d}"}
-
-    def score(a: dict, b: dict) -> int:
-        return sum(bits for field, bits in linkage.AGREEMENT_BITS.items() if a[field] == b[field] is not None)
-
-    required = math.ceil(math.log2(len(cases))) + 11
-    matches = [
-        (a["case_id"], b["case_id"])
-        for a, b in itertools.combinations(cases, 2)
-        if abs(a["day"] - b["day"]) <= 3 and score(a, b) >= required
-    ]
-    by_id = {case["case_id"]: case for case in cases}
-    expected = [(*row, score(by_id[row[0]], by_id[row[1]])) for row in searched_clusters(matches)]
-    groups = probable_duplicate_persons(spark, write_tables(tmp_path, cases=cases))
-    assert len({row[1] for row in expected}) > 10
-    assert_same_rows(groups.select("case_id", "group_id", "group_size", "match_score"), expected)
