@@ -51,23 +51,24 @@ def missingness(
 ) -> DataFrame:
     """One row per field with its nulls, its completeness and a status that judges the rounded percentage."""
     nulls = {(field,): column(field).isNull() for field in fields or data_fields(rows)}
+    return judge_nulls(count_conditions(rows, ["field"], nulls), warn_above, alert_above)
+
+
+def judge_nulls(
+    counted: DataFrame, warn_above: float = MISSING_WARNING_PCT, alert_above: float = MISSING_ALERT_PCT
+) -> DataFrame:
+    """The report of ``missingness`` from each field's nulls, as ``count_conditions`` gives them."""
     levels = {
         f"ALERT — >{alert_above:g}% missing": F.col("pct_missing") > alert_above,
         f"WARNING — >{warn_above:g}% missing": F.col("pct_missing") > warn_above,
     }
-    return (
-        count_conditions(rows, ["field"], nulls)
-        .select(
-            "field",
-            *named(
-                total_records="total_rows",
-                missing_count="matching_rows",
-                pct_missing=percent("matching_rows", "total_rows", 1),
-                completeness_pct=percent(F.col("total_rows") - F.col("matching_rows"), "total_rows", 1),
-            ),
-        )
-        .withColumn("status", first_match(levels, otherwise="OK"))
+    figures = named(
+        total_records="total_rows",
+        missing_count="matching_rows",
+        pct_missing=percent("matching_rows", "total_rows", 1),
+        completeness_pct=percent(F.col("total_rows") - F.col("matching_rows"), "total_rows", 1),
     )
+    return counted.select("field", *figures).withColumn("status", first_match(levels, otherwise="OK"))
 
 
 def cleaned_nulls(raw: DataFrame, feed: Feed, with_values: Sequence[str] = ()) -> DataFrame:

@@ -21,8 +21,9 @@ from epispark.functions.columns import (
 from epispark.functions.dates import strict_date
 from epispark.functions.rates import percent
 from epispark.operators.cleaning import applicable_flags
+from epispark.operators.completeness import data_fields
 from epispark.operators.keys import FILE_ORDER
-from epispark.operators.shapes import count_conditions, labelled, overall, union_all
+from epispark.operators.shapes import count_conditions, listing
 from epispark.operators.skew import lookup_join, running_totals
 from epispark.schemas import CONTACTS, Feed
 from epispark.sources.workspace import checkpoint
@@ -49,15 +50,18 @@ def numbered_repeats(raw: DataFrame, key: str) -> DataFrame:
     return numbered.withColumnRenamed("occurrence_total", "copies").where("copies > 1")
 
 
-def orphan_keys(rows: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """Each value of ``key`` that is null or that no parent has, with its ``row_count``.
+def orphan_keys(
+    rows: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None, *, null_matches: bool = False
+) -> DataFrame:
+    """Each value of ``key`` that no parent has, with its ``row_count``.
 
-    Both tables may repeat a key without limit, so their keys are counted together instead of joined.
+    A null key is always among them, unless ``null_matches`` lets a parent with a null key answer for it. Both
+    tables may repeat a key without limit, so their keys are counted together instead of joined.
     """
-    known = parents.select(column(parent_key or key).alias(key), F.lit(True).alias("_known")).where(present(key))
+    known = parents.select(column(parent_key or key).alias(key), F.lit(True).alias("_known"))
     return (
         rows.select(key, F.lit(False).alias("_known"))
-        .unionByName(known)
+        .unionByName(known if null_matches else known.where(present(key)))
         .groupBy(key)
         .agg(row_count("row_count"), F.max("_known").alias("_known"))
         .where("NOT _known")
@@ -65,9 +69,12 @@ def orphan_keys(rows: DataFrame, parents: DataFrame, key: str, parent_key: str |
     )
 
 
-def orphan_rows(raw: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    """The rows without a parent, each with the number of such rows that share its key."""
-    return _rows_with_keys(raw, orphan_keys(raw, parents, key, parent_key), key, count="rows_with_key")
+def orphan_rows(
+    raw: DataFrame, parents: DataFrame, key: str, parent_key: str | None = None, *, null_matches: bool = False
+) -> DataFrame:
+    """The rows with one of the ``orphan_keys``, each with the number of such rows that share its key."""
+    orphans = orphan_keys(raw, parents, key, parent_key, null_matches=null_matches)
+    return _rows_with_keys(raw, orphans, key, count="rows_with_key")
 
 
 def code_violations(rows: DataFrame, valid: CodeLists) -> dict[str, Column]:
@@ -147,26 +154,28 @@ def flags_by_sender(kept: DataFrame) -> DataFrame:
     )
 
 
-def check_table(raw: DataFrame, feed: Feed, repeated: DataFrame, parents: DataFrame | None) -> DataFrame:
-    """One violation count per check of a table, given its ``repeated_rows`` and the table that it refers to.
+def count_row_faults(raw: DataFrame, feed: Feed) -> DataFrame:
+    """From one scan, the rows that fail each check on single rows, and as the check 'null' each field's nulls."""
+    nulls = {("null", field): column(field).isNull() for field in data_fields(raw)}
+    return count_conditions(raw, ["check_name", "field"], nulls | _row_checks(raw, feed))
+
+
+def check_table(
+    raw: DataFrame, feed: Feed, row_faults: DataFrame, repeated: DataFrame, parents: DataFrame | None
+) -> DataFrame:
+    """One violation count per check of a table, given its ``count_row_faults``, ``repeated_rows`` and parents.
 
     A check is skipped if a column or table that it needs is absent.
     """
-    findings = {("duplicate", feed.id_column): repeated.agg(row_count("violations"))}
+    counted = row_faults.collect()
+    findings = {(row.check_name, row.field): row.matching_rows for row in counted if row.check_name != "null"}
+    findings["duplicate", feed.id_column] = repeated.count()
     parent_key = PARENT_FEEDS[feed].id_column
     if parents is not None and parent_key in raw.columns:
-        orphans = orphan_keys(raw, parents, parent_key)
-        findings["orphan", parent_key] = orphans.agg(F.zeroifnull(F.sum("row_count")).alias("violations"))
-    checks = [
-        labelled(found, check_name=check, field=field).withColumn("total_rows", overall(raw, F.count("*")))
-        for (check, field), found in findings.items()
-    ]
-    if conditions := _row_checks(raw, feed):
-        counted = count_conditions(raw, ["check_name", "field"], conditions)
-        checks.append(counted.withColumnRenamed("matching_rows", "violations"))
-    return labelled(union_all(checks), table_name=feed.name).select(
-        "check_name", "table_name", "field", "violations", "total_rows"
-    )
+        findings["orphan", parent_key] = orphan_keys(raw, parents, parent_key).agg(F.sum("row_count")).first()[0] or 0
+    checks = ((check, feed.name, field, n, counted[0].total_rows) for (check, field), n in findings.items())
+    layout = "check_name string, table_name string, field string, violations bigint, total_rows bigint"
+    return listing(raw.sparkSession, checks, layout)
 
 
 def _row_checks(raw: DataFrame, feed: Feed) -> dict[tuple[str, str], Condition]:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.definitions import CRITICAL_CASE_CODES, ICU_NOT_HOSPITALIZED, ORDERED_DATES
-from epispark.functions.columns import counts
-from epispark.operators import case_counts, cleaning, completeness, descriptive, frequencies, validation
+from epispark.definitions import CRITICAL_CASE_CODES, ICU_NOT_HOSPITALIZED, ORDERED_DATES, UNKNOWN_CODES, VALID_CODES
+from epispark.functions.columns import any_of, counts
+from epispark.operators import case_counts, cleaning, completeness, descriptive, disclosure, frequencies, validation
 from epispark.operators.shapes import empty_table, listing, preview, schema_listing
 from epispark.plans import steps
-from epispark.plans.inputs import cleaned
+from epispark.plans.inputs import cleaned, kept
 from epispark.schemas import CASES, CONTACTS, CORE_FEEDS, JURISDICTIONS, LAB_RESULTS
 from epispark.session import map_together, run_together
 from epispark.sources.feeds import delivered_feeds, read_feed, read_feeds
@@ -77,15 +77,17 @@ def large_case_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _publish_case_summaries(output: OutputFolder, flagged: DataFrame, rows_read: int) -> DataFrame:
-    with temporary_table(flagged) as kept:
-        weekly = case_counts.weekly_totals(cleaning.standardize_dates(kept, ["report_date"]))
-        by_jurisdiction = completeness.missing_dates(kept)
+    week = ["epi_year", "epi_week", "disease_name"]
+    with temporary_table(flagged) as cases:
+        weekly = case_counts.weekly_totals(cleaning.standardize_dates(cases, ["report_date"]))
+        by_jurisdiction = completeness.missing_dates(cases)
         published, tally, _ = run_together(
             output.spark,
-            lambda: output.report("weekly_summary", weekly, ["epi_year", "epi_week", "disease_name"]),
-            lambda: kept.agg(*counts(kept="true", reversed="_date_logic_error = 1")).first(),
+            lambda: output.report("weekly_summary", weekly, week),
+            lambda: cases.agg(*counts(kept="true", reversed="_date_logic_error = 1")).first(),
             lambda: output.csv("jurisdiction_missing_dates", by_jurisdiction, ["avg_completeness_score"]),
         )
+    output.csv("weekly_preview", published.orderBy(*week).limit(10))
     output.figures(
         "run_figures",
         {"rows_read": rows_read, "duplicates_removed": rows_read - tally.kept, "onset_after_report": tally.reversed},
@@ -98,23 +100,34 @@ def quality_checks_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = OutputFolder.for_job(spark, output_dir, "quality_checks_run")
     tables = read_feeds(spark, data_dir, CORE_FEEDS)
     cases = tables[CASES]
-    findings = {
+    keys = {
         "duplicate_case_ids": validation.duplicate_keys(cases, "case_id"),
         "orphan_lab_case_ids": validation.orphan_keys(tables[LAB_RESULTS], cases, "case_id"),
-        "onset_after_report": cases.where(validation.out_of_order(*ORDERED_DATES[CASES])),
-        "invalid_codes": validation.invalid_code_rows(cases, CRITICAL_CASE_CODES),
-        "icu_not_hospitalized": cases.where(ICU_NOT_HOSPITALIZED),
     }
-    sizes, found, *_ = run_together(
+    faults = {
+        "onset_after_report": validation.out_of_order(*ORDERED_DATES[CASES]),
+        "invalid_codes": any_of(validation.code_violations(cases, CRITICAL_CASE_CODES).values()),
+        "icu_not_hospitalized": ICU_NOT_HOSPITALIZED,
+    }
+
+    def publish(findings: dict[str, DataFrame]) -> list[tuple[str, int]]:
+        return map_together(spark, lambda name: (name, output.csv(name, findings[name])), findings)
+
+    def publish_faulty_rows() -> list[tuple[str, int]]:
+        with temporary_table(cases.where(any_of(faults.values()))) as faulty:
+            return publish({name: faulty.where(fault) for name, fault in faults.items()})
+
+    sizes, found_keys, found_rows, *_ = run_together(
         spark,
         lambda: map_together(spark, lambda feed: (feed.name, tables[feed].count()), tables),
-        lambda: map_together(spark, lambda name: (name, output.csv(name, findings[name])), findings),
+        lambda: publish(keys),
+        publish_faulty_rows,
         lambda: output.csv("case_completeness_overview", completeness.overview(cases)),
         lambda: output.csv(
             "jurisdiction_completeness_status", completeness.traffic_lights(cases), ["avg_completeness_score"]
         ),
     )
-    return listing(spark, sizes + found, "item string, item_count bigint")
+    return listing(spark, sizes + found_keys + found_rows, "item string, item_count bigint")
 
 
 def descriptive_statistics_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -163,3 +176,16 @@ def situation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     with temporary_table(completeness.cleaned_nulls(read_feed(spark, data_dir, CASES), CASES, needed)) as cases:
         missingness = checkpoint(completeness.missingness(cases))
         return steps.publish_situation_report(output, cases, case_counts.weekly_summary(cases), missingness)
+
+
+def public_use_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_cases: int = 5
+) -> DataFrame:
+    """Publish one row per case without ids, blanking fields until ``min_cases`` cases share each profile."""
+    output = OutputFolder.for_job(spark, output_dir, "public_use_release")
+    dated = cleaning.standardize_dates(kept(spark, data_dir, CASES), ["report_date"])
+    coded = cleaning.standardize_codes(dated, VALID_CODES[CASES], UNKNOWN_CODES[CASES])
+    cells, held_back = disclosure.suppress_rare(coded, min_cases)
+    release = output.report("release", disclosure.numbered_records(cells), ["record_no"])
+    output.figures("suppression", held_back)
+    return release

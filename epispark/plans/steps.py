@@ -13,6 +13,7 @@ from epispark.operators.shapes import labelled, union_all
 from epispark.schemas import CASES, CONTACTS, DELIVERY_COLUMNS, LAB_RESULTS, MESSAGE_FEEDS, Feed
 from epispark.session import map_together, run_together
 from epispark.sources.outputs import OutputFolder
+from epispark.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -36,28 +37,36 @@ def publish_missingness(output: OutputFolder, tables: Mapping[str, DataFrame]) -
     """Write each named table's missingness report, worst field first, and return them all."""
 
     def publish(name: str) -> DataFrame:
-        report = labelled(completeness.missingness(tables[name]), table_name=name)
-        return output.report(f"missingness_{name}", report, [F.desc("pct_missing"), "field"])
+        return _publish_missingness(output, name, completeness.missingness(tables[name]))
 
     return union_all(map_together(output.spark, publish, tables))
 
 
+def _publish_missingness(output: OutputFolder, name: str, report: DataFrame) -> DataFrame:
+    return output.report(f"missingness_{name}", labelled(report, table_name=name), [F.desc("pct_missing"), "field"])
+
+
 def publish_validation(output: OutputFolder, tables: Mapping[Feed, DataFrame]) -> Validation:
     """Run the validation suite on those raw tables that are there, and write its findings."""
     feeds = [feed for feed in MESSAGE_FEEDS if feed in tables]
 
-    def examine(feed: Feed) -> tuple[DataFrame, DataFrame]:
-        repeated = output.table(f"duplicates_{feed.name}", validation.repeated_rows(tables[feed], feed.id_column))
-        return repeated, validation.check_table(tables[feed], feed, repeated, tables.get(PARENT_FEEDS[feed]))
-
-    examined, missingness = run_together(
-        output.spark,
-        lambda: map_together(output.spark, examine, feeds),
-        lambda: publish_missingness(output, {feed.name: tables[feed] for feed in feeds}),
-    )
-    repeated, checks = zip(*examined)
-    counted = output.report("checks", union_all(checks).hint("rebalance"), ["table_name", "check_name", "field"])
-    return Validation(counted, missingness, dict(zip(feeds, repeated)))
+    def examine(feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
+        raw, parents = tables[feed], tables.get(PARENT_FEEDS[feed])
+        faults, repeated = run_together(
+            output.spark,
+            lambda: checkpoint(validation.count_row_faults(raw, feed)),
+            lambda: output.table(f"duplicates_{feed.name}", validation.repeated_rows(raw, feed.id_column)),
+        )
+        nulls = completeness.judge_nulls(faults.where("check_name = 'null'"))
+        return repeated, *run_together(
+            output.spark,
+            lambda: validation.check_table(raw, feed, faults, repeated, parents),
+            lambda: _publish_missingness(output, feed.name, nulls),
+        )
+
+    repeated, checks, missingness = zip(*map_together(output.spark, examine, feeds))
+    counted = output.report("checks", union_all(checks), ["table_name", "check_name", "field"])
+    return Validation(counted, union_all(missingness), dict(zip(feeds, repeated)))
 
 
 def publish_cleaned(output: OutputFolder, raw: DataFrame, feed: Feed) -> CleanedTable:

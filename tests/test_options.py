@@ -124,3 +124,9 @@ def test_sample_size_is_rounded_up_exactly_and_the_prefix_changes_the_draw(spark
     table = spark.range(100).selectExpr("string(id) AS key", "1 AS stratum")
     first, second = ({row.key for row in stratified_sample(table, "key", ["stratum"], 0.07, p).collect()} for p in "ab")
     assert len(first) == len(second) == 7 and first != second
+
+
+def test_a_null_parent_key_answers_for_null_keys_only_on_request(spark):
+    rows, parents = (spark.createDataFrame(keys, "key string") for keys in ([("a",), (None,)], [(None,)]))
+    assert_same_rows(validation.orphan_keys(rows, parents, "key"), [("a", 1), (None, 1)])
+    assert_same_rows(validation.orphan_keys(rows, parents, "key", null_matches=True), [("a", 1)])

@@ -84,6 +84,7 @@ def test_large_case_run_from_the_command_line_twice(spark, csv_dir, awkward_dir,
         "duplicates_removed": 900 - kept,
         "onset_after_report": reversed_dates,
     }
+    assert csv_rows(f"{out}/weekly_preview") == csv_rows(f"{out}/weekly_summary")[:10]
     assert {row["column_name"]: row["data_type"] for row in csv_rows(f"{out}/schema")}["age_years"] == "double"
 
 
