@@ -3,7 +3,7 @@
 A signature is 24 chunks of six 8-bit symbols, and the distance of two is the number of symbols that differ.
 By the pigeonhole principle, two within ``RADIUS`` have a chunk with at most one error. Each chunk is indexed
 once for every place where that error may lie, with that place blanked, so the two are certain to share a key.
-Sets of Jaccard similarity 0.8 lie beyond the radius about once in 10,000 times, and at 0.85 once in 50 million.
+Sets of Jaccard similarity 0.8 lie beyond the radius about once in 9,000 times, and at 0.85 once in 35 million.
 
 The join's result is a cover rather than a list of pairs: every signature gets a family, and two within the
 radius are either in the same family or together in one of the tiles that span two families.

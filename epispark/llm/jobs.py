@@ -151,3 +151,19 @@ def archive_contents(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, output_dir, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).drop("url", "payload")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_scores,
+        quality_verdicts,
+        near_duplicate_groups,
+        repeated_passages,
+        benchmark_leaks,
+        sequence_layout,
+        shard_layout,
+        token_file_contents,
+        archive_contents,
+    )
+}

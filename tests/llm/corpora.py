@@ -45,7 +45,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c"),
     (9004, "One"),
-    (9005, "ÉCOLE école glued \x00 \x1c 漢字 🙂 <|endoftext|>\n\n  it's"),
+    (9005, "ÉCOLE école\u00a0glued \x00 \x1c 漢字 🙂 <|endoftext|>\n\n  it's"),
     (9006, "x" * 3_000),
     (9007, prose("long", 6_000)),
     (9008, prose("repeated row", 70)),

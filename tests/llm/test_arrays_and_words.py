@@ -14,7 +14,8 @@ from tests.llm.corpora import lower, split
 
 examples = settings(deadline=None, database=None, derandomize=True, max_examples=200)
 
-_PIECES = [*" \t\n\r\x0b\x00\x1c\x85\xa0  　́aAzÉéΣà1.,'!🙂", "  ", "'s", "longerword", "<|endoftext|>"]
+_SPACES = " \t\n\r\x0b\x00\x1c\x85\xa0\u2003\u2028\u3000"
+_PIECES = [*_SPACES, *"\u0301aAzÉéΣà1.,'!🙂", "  ", "'s", "longerword", "<|endoftext|>"]
 texts = st.lists(st.lists(st.sampled_from(_PIECES), max_size=25).map("".join), min_size=1, max_size=6)
 
 
@@ -33,7 +34,7 @@ def test_words_and_shingles_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_folding_ignores_case_and_punctuation():
-    folded = folded_words(pa.array(["“Größe”, l’ÉTÉ—2 ans!", "grösse l été 2 ans", "grosse l ete 2 ans"]))
+    folded = folded_words(pa.array(["“Größe”, l’ÉTÉ—2\u00a0ans!", "grösse l été 2 ans", "grosse l ete 2 ans"]))
     assert folded.row(0).tolist() == folded.row(1).tolist() != folded.row(2).tolist()
 
 

@@ -23,7 +23,8 @@ def test_quality_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spar
     verdicts = jobs.quality_verdicts(spark, sample_dir)
     verdicts.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
-    labelled = verdicts.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id").where("toxic = 0 AND n_words >= 20")
+    labels = jobs.read_table(spark, sample_dir, "labels")
+    labelled = verdicts.join(labels, "doc_id").where("toxic = 0 AND n_words >= 20")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 

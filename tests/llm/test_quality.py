@@ -75,7 +75,8 @@ def test_a_rule_gets_no_credit_for_what_an_earlier_one_rejects():
 def test_words_learnt_from_labels_reject_unlabelled_documents(spark):
     rows = [(n, prose(n % 7, 60) + " Grumbox, you zorp!" * (n % 4 == 0)) for n in range(80)]
     docs = documents(spark, [*rows, (80, prose(0, 60) + " zorp"), (81, prose(0, 900) + " zorp zorp")])
-    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(40)] + [(None, 1), (1, None)], "doc_id long, toxic int")
+    marks = [(n, int(n % 4 == 0)) for n in range(40)] + [(None, 1), (1, None)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     blocked = quality.words_to_block(docs, labels)
     assert blocked == ["grumbox", "you", "zorp"]
     remaining = quality.drop_rejected(docs, [quality.blocked_words_rule(blocked)])

@@ -11,9 +11,11 @@ from tests.llm.corpora import ODD_ROWS, documents, ordered, prose, with_clashing
 
 ROWS = [(7 * number % 120, prose(number % 40, 200)) for number in range(120)] + ODD_ROWS
 
+phrases = st.lists(st.integers(0, 3), min_size=1, max_size=4)
+
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=4), st.integers(1, 20)), min_size=1), st.data())
+@given(st.lists(st.tuples(phrases, st.integers(1, 20)), min_size=1), st.data())
 def test_any_range_expands_to_the_ids_that_were_compressed(runs, data):
     ids = np.array([one for phrase, times in runs for one in phrase * times], np.uint32)
     grammar = compress(ids)

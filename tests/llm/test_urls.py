@@ -25,7 +25,8 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
         f"http://a.example{long_path}y": ("a.example", f"{long_path}y", None, "allow", False),
         **dict.fromkeys(("shop.test/en/", "", None), ("", "", None, "allow", False)),
     }
-    listed = urls(spark, ["https://shop.test/en", "ftp://É.example/bad/", f"http://a.example{long_path}", None, ""] * 2)
+    entries = ["https://shop.test/en", "ftp://É.example/bad/", f"http://a.example{long_path}", None, ""]
+    listed = urls(spark, entries * 2)
     pages = with_clashing_columns(urls(spark, list(cases) * 2)).withColumn("verdict", F.lit(1))
     judged = judge_urls(pages, with_clashing_columns(listed), RULES)
     expected = [(url, *outcome) for url, outcome in cases.items()]
