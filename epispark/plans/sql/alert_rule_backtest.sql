@@ -1,19 +1,22 @@
 WITH counted AS (
-    SELECT disease_name, jurisdiction_id, week_start, count(*) AS n, count(*) FILTER (outbreak_associated = 'Y') AS flagged
+    SELECT disease_name, jurisdiction_id, week_start, count(*) AS n,
+        count(*) FILTER (outbreak_associated = 'Y') AS flagged
     FROM dated_cases
     WHERE disease_name IS NOT NULL AND jurisdiction_id IS NOT NULL
     GROUP BY ALL
 ),
 calendar AS (
     SELECT disease_name, jurisdiction_id, sum(n) AS total,
-        unnest(generate_series(DATE '2023-01-02' - 156 * 7, greatest(max(week_start), DATE '2023-01-02'), INTERVAL 7 DAY))::DATE
-            AS week_start
+        unnest(generate_series(
+            DATE '2023-01-02' - 156 * 7, greatest(max(week_start), DATE '2023-01-02'), INTERVAL 7 DAY
+        ))::DATE AS week_start
     FROM counted
     GROUP BY disease_name, jurisdiction_id
 ),
 judged AS (
     SELECT disease_name, jurisdiction_id, week_start, coalesce(n, 0) AS cases,
-        coalesce(flagged >= 5 AND flagged * (SELECT count(DISTINCT week_start) FROM counted) >= 3 * total, false) AS in_outbreak,
+        coalesce(flagged >= 5 AND flagged * (SELECT count(DISTINCT week_start) FROM counted) >= 3 * total, false)
+            AS in_outbreak,
         list(coalesce(n, 0)) OVER (
             PARTITION BY disease_name, jurisdiction_id ORDER BY week_start ROWS BETWEEN 156 PRECEDING AND 1 PRECEDING
         ) AS past

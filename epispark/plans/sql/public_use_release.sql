@@ -26,10 +26,12 @@ after_month AS (
     WINDOW alike AS (PARTITION BY disease_name, report_month, jurisdiction_id, age_group, sex, race_ethnicity)
 )
 SELECT row_number() OVER (
-        ORDER BY disease_name NULLS FIRST, report_month NULLS FIRST, jurisdiction_id NULLS FIRST, age_group NULLS FIRST,
-            sex NULLS FIRST, race_ethnicity NULLS FIRST, hospitalized NULLS FIRST, died NULLS FIRST
+        ORDER BY disease_name NULLS FIRST, report_month NULLS FIRST, jurisdiction_id NULLS FIRST,
+            age_group NULLS FIRST, sex NULLS FIRST, race_ethnicity NULLS FIRST, hospitalized NULLS FIRST,
+            died NULLS FIRST
     ) AS record_no, *
 FROM (
     FROM after_month
-    QUALIFY count(*) OVER (PARTITION BY disease_name, report_month, jurisdiction_id, age_group, sex, race_ethnicity) >= 5
+    WINDOW alike AS (PARTITION BY disease_name, report_month, jurisdiction_id, age_group, sex, race_ethnicity)
+    QUALIFY count(*) OVER alike >= 5
 )

@@ -1,5 +1,6 @@
 WITH onsets AS (
-    SELECT case_id, disease_name, onset, abs(coalesce(reported, received_at::TIMESTAMP::DATE) - onset) <= 365 AS plausible
+    SELECT case_id, disease_name, onset,
+        abs(coalesce(reported, received_at::TIMESTAMP::DATE) - onset) <= 365 AS plausible
     FROM kept_cases
     WHERE disease_name IS NOT NULL AND onset IS NOT NULL
 ),

@@ -21,7 +21,8 @@ REPORTS = table(
     ("A", "Flu", "J1", "2021-12-30", None, 30, "F", "x", "Portal"),
 )
 OUTCOMES = table(
-    "hospitalized icu_admission died case_status investigation_status close_date outbreak_associated completeness_score",
+    "hospitalized icu_admission died case_status investigation_status close_date "
+    "outbreak_associated completeness_score",
     ("Y", "Y", None, "Confirmed", "Closed", "2022-01-04", "Y", 100),
     ("Y", "N", "Y", "Probable", "Complete", "2022-01-11", "N", 90),
     ("N", None, "N", "Confirmed", "Open", None, "N", 70),
@@ -53,7 +54,8 @@ TABLES = {
         ("J2", "Two", "South", 60_000, "Rural", "Low"),
     ),
     "case_links": table(
-        "link_id source_case_id linked_case_id", (1, "A", "B"), (2, "A", "B"), (3, "A", "C"), (4, "B", "D"), (5, "C", "E")
+        "link_id source_case_id linked_case_id",
+        *((number, *ends) for number, ends in enumerate(("AB", "AB", "AC", "BD", "CE"))),
     ),
 }
 
@@ -81,7 +83,11 @@ EXPECTED = {
         ("J2", 2022, "Flu", 1, 0, 0, 0, None, *TWO, 1.67),
     ],
     "contact_tracing_metrics": [("J1", "Pox", 2, 3, 2, 1, 1, 66.7, 33.3, 33.3)],
-    "disease_year_counts": [("Pox", 2021, 1, 1, 0, 0, 100), ("Pox", 2022, 2, 1, 1, 50, 50), ("Flu", 2022, 1, 0, 0, 0, 0)],
+    "disease_year_counts": [
+        ("Pox", 2021, 1, 1, 0, 0, 100),
+        ("Pox", 2022, 2, 1, 1, 50, 50),
+        ("Flu", 2022, 1, 0, 0, 0, 0),
+    ],
     "weekly_prior_week": [
         ("Pox", "2021-W52", 2, 2, 1, 50, None, 2),
         ("Pox", "2022-W03", 1, 0, 0, 0, 2, -1),

@@ -34,17 +34,18 @@ def test_every_value_survives_csv(spark, out, file_size):
 
 def test_every_damaged_line_is_set_aside_and_no_record_is_lost(spark, tmp_path, file_size, caplog):
     sound = [(f"C{n},M,{n}", "loaded", (f"C{n}", "M", n)) for n in range(1_500)]
+    mimic = "holds\nC0,F,7\n\ncase_id,sex,age_years\n"
     parts = [
         ('x,"cut', "damaged", None),
         *sound,
         ('5" pipe', "damaged", None),
         ('y,"cut again', "damaged", None),
         ('A,"two\r\nlines",1e1', "loaded", ("A", "two\r\nlines", 10)),
-        ('B,"holds\nC0,F,7\n\ncase_id,sex,age_years\n""",2', "loaded", ("B", 'holds\nC0,F,7\n\ncase_id,sex,age_years\n"', 2)),
+        (f'B,"{mimic}""",2', "loaded", ("B", f'{mimic}"', 2)),
         # The second line of the first record and the first line of the next would also pass for one record.
         ('"C\n",F,3', "loaded", ("C\n", "F", 3)),
         ('",F,\n",F,4', "loaded", (",F,\n", "F", 4)),
-        ("﻿case_id,sex,age_years", "repeated_header", None),
+        ("\ufeffcase_id,sex,age_years", "repeated_header", None),
         ("x,y", "damaged", None),
         ("x,y,1,z", "damaged", None),
         ("", "empty", None),
@@ -81,7 +82,7 @@ def test_a_file_without_a_proper_header_is_refused(spark, tmp_path, first_line):
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
-    lines = ["﻿name,small,large,ratio,day,blank", "1,1,1,1,2024-01-02,", "b,,9999999999,0.5,2024-01-03,"]
+    lines = ["\ufeffname,small,large,ratio,day,blank", "1,1,1,1,2024-01-02,", "b,,9999999999,0.5,2024-01-03,"]
     (tmp_path / "list.csv").write_text("\n".join(lines))
     loaded = load_csv(spark, str(tmp_path / "list.csv"))
     assert [kind for _, kind in loaded.dtypes[:6]] == ["string", "int", "bigint", "double", "date", "string"]
@@ -92,7 +93,7 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 def test_loading_reports_the_outcomes_per_file_and_keeps_the_original_text(spark, tmp_path, out):
     (tmp_path / CASES.csv_name).write_text("row_no,case_id,age_years\n1,A,3\n2,B,old\nthree,C,4\n")
     counted = load_sender_files(spark, str(tmp_path), out)
-    assert_same_rows(counted, [("cases", CASES.csv_name, outcome, 1) for outcome in ("loaded", "bad_number", "damaged")])
+    assert_same_rows(counted, [("cases", CASES.csv_name, kind, 1) for kind in ("loaded", "bad_number", "damaged")])
     assert_same_rows(spark.read.parquet(f"{out}/cases").select("case_id", "age_years"), [("A", 3), ("B", None)])
     quarantine = spark.read.parquet(f"{out}/quarantine/cases").select("line_no", "raw_line")
     assert_same_rows(quarantine, [(3, "2,B,old"), (4, "three,C,4")])
@@ -104,7 +105,8 @@ def test_a_constrained_load_adds_no_row_twice_when_an_earlier_file_arrives(spark
     files.mkdir(parents=True)
     for name in ("lab_results", "contacts", "jurisdictions"):
         (files.parent / f"{name}.parquet").write_bytes((tmp_path / "empty" / f"{name}.parquet").read_bytes())
-    header = "case_id,disease_code,disease_name,report_source,jurisdiction_id,investigation_status,data_source,case_status"
+    header = "case_id,disease_code,disease_name,report_source,jurisdiction_id,investigation_status,data_source"
+    header += ",case_status"
     for name, case_ids in (("north", "ABC"), ("east", "DA")):
         (files / f"{name}.csv").write_text("\n".join([header, *(f"{one},x,x,x,x,x,x,Suspect" for one in case_ids)]))
         outcomes = constrained_table_load(spark, str(files.parent), out)

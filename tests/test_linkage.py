@@ -92,7 +92,8 @@ def test_planted_re_entries_are_found_however_busy_the_series(spark, tmp_path, c
     cases += [reported(case, case_id) for case_id, (_, _, case) in planted.items()]
     cases.append(reported(originals[complete[-1]], f"C{complete[-1]}-DUP"))
 
-    found = {row.case_id: row for row in probable_duplicate_persons(spark, write_tables(tmp_path, cases=cases)).collect()}
+    folder = write_tables(tmp_path, cases=cases)
+    found = {row.case_id: row for row in probable_duplicate_persons(spark, folder).collect()}
     groups = {case_id: row.group_id for case_id, row in found.items()}
     caught = Counter(kind for one, (kind, other, _) in planted.items() if groups.get(one, one) == groups.get(other))
     recall = {kind: caught[kind] / n for kind, n in Counter(kind for kind, *_ in planted.values()).items()}

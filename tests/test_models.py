@@ -147,7 +147,7 @@ def test_a_planted_dispersion_is_recovered_beside_a_catch_all_id(spark, tmp_path
     k, mean = 0.4, 1.2
     secondary = [5_000, *np.random.default_rng(3).negative_binomial(k, k / (k + mean), 6_000).tolist()]
     cases = [{"case_id": f"C{number}", "disease_name": "Pox"} for number in range(len(secondary))]
-    contacts = [{"case_id": f"C{case}", "became_case": code} for case, n in enumerate(secondary) for code in "N" + "Y" * n]
+    contacts = [case | {"became_case": code} for case, n in zip(cases, secondary) for code in "N" + "Y" * n]
     found = tracing.superspreading(spark, write_tables(tmp_path, cases=cases, contacts=contacts))
     everything, without_largest = found.orderBy("scope").collect()
     assert (everything.traced_cases, without_largest.traced_cases) == (6_001, 6_000)

@@ -10,7 +10,8 @@ from tests.test_outputs import csv_rows
 
 
 def test_rare_cases_lose_fields_until_they_blend_in_or_are_withheld(spark, tmp_path, out):
-    usual = {"disease_name": "Pox", "report_date": "2024-01-05", "jurisdiction_id": "J1", "age_group": "65+", "sex": "F"}
+    usual = {"disease_name": "Pox", "report_date": "2024-01-05", "jurisdiction_id": "J1"}
+    usual |= {"age_group": "65+", "sex": "F"}
     cases = [usual | {"race_ethnicity": race} for race in "aabc"]
     cases += [usual | {"jurisdiction_id": "J2", "sex": "M"}, usual | {"jurisdiction_id": "J3", "died": "yes"}]
     cases += [{"disease_name": "Rare"}]
