@@ -26,7 +26,8 @@ from epispark.llm.words import terminated
 
 # This byte never occurs in UTF-8. It ends each text and fills the context before its start.
 BOUNDARY = b"\xff"
-# The subtrees at this depth are weighed apart, in many tasks. Above them there are at most 65,535 nodes.
+# The subtrees at this depth are weighed apart, in many tasks. Above them there are at most 65,535 nodes, and with
+# contexts of four bytes each of them has at most 2 ** 24 grams, however large the corpus.
 SPLIT_DEPTH = 2
 MAX_DEPTH = 6
 

@@ -83,8 +83,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
-    """Each document's group of near duplicates, and whether it is the one that stays."""
-    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir), shingle_words).drop("row_key")
+    """Each document's group of near duplicates, and whether its id is the one that stays."""
+    groups = near_duplicates.find_near_duplicates(read_documents(spark, data_dir), shingle_words)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).drop("row_key")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
