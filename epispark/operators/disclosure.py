@@ -20,7 +20,7 @@ _RECORDS_PER_PIECE = 10_000
 def suppress_rare(cases: DataFrame, min_cases: int) -> tuple[DataFrame, dict[str, int]]:
     """The released profiles and outcomes with their number of ``cases``, and how much was held back.
 
-    Round by round, the cases whose profile fewer than ``min_cases`` share lose one more field; those that stay
+    Step by step, the cases whose profile fewer than ``min_cases`` share lose one more field; those that stay
     rare are withheld. Equal cases travel as one counted row, so with cleaned codes a profile has at most 16 rows.
     """
     dated = cases.withColumn("report_month", F.date_format("report_date", "yyyy-MM"))

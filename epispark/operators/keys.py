@@ -30,6 +30,11 @@ def with_sort_prefix(rows: DataFrame, *key: str) -> DataFrame:
     return rows if name in rows.columns else rows.withColumn(name, _sort_prefix(rows, key))
 
 
+def without_sort_prefix(rows: DataFrame, *key: str) -> DataFrame:
+    """Drop the column of ``with_sort_prefix``."""
+    return rows.drop(_prefix_name(key))
+
+
 def select_by_id(rows: DataFrame, key: str, name: str, *columns: ColumnOrName) -> DataFrame:
     """``columns`` with the id under a new name, keeping the partitioning from ``with_sort_prefix``."""
     prefix = F.col(_prefix_name([key])).alias(_prefix_name([name]))

@@ -7,7 +7,7 @@ from epispark.operators import cleaning
 from epispark.operators.shapes import count_conditions, labelled, union_all
 from epispark.plans import steps
 from epispark.plans.inputs import cleaned, kept
-from epispark.schemas import CASES, CONTACTS, CORE_FEEDS, JURISDICTIONS, LAB_RESULTS, MESSAGE_FEEDS, Feed
+from epispark.schemas import CASES, CONTACTS, CORE_FEEDS, LAB_RESULTS, MESSAGE_FEEDS, Feed
 from epispark.sources.feeds import read_feed, read_feeds
 from epispark.sources.outputs import OutputFolder
 
@@ -46,9 +46,7 @@ def analytical_dataset(
     With ``also_csv`` the four tables are exported under ``csv`` as well, for tools that cannot read Parquet.
     """
     output = OutputFolder.for_job(spark, output_dir, "analytical_dataset")
-    raw = read_feeds(spark, data_dir, CORE_FEEDS)
-    tables = steps.publish_all_cleaned(output, raw)
-    analytical = steps.publish_analytical(output, tables, raw[JURISDICTIONS])
+    tables, analytical = steps.publish_processed(output, read_feeds(spark, data_dir, CORE_FEEDS))
     if also_csv:
         stored = {f"{feed.name}_clean": table.rows for feed, table in tables.items()}
         for name, rows in (stored | {"analytical_dataset": analytical}).items():

@@ -26,9 +26,9 @@ def surveillance_run(spark: SparkSession, data_dir: str, output_dir: str | None
     with delivered_feeds(spark, data_dir, CORE_FEEDS, required=[CASES]) as delivered:
         raw = {feed: empty_table(spark, feed.schema) for feed in CORE_FEEDS if feed not in delivered} | delivered
         steps.publish_validation(output.section("validation"), delivered)
-        tables, jurisdictions = run_together(
+        (tables, analytical), jurisdictions = run_together(
             spark,
-            lambda: steps.publish_all_cleaned(processed, raw),
+            lambda: steps.publish_processed(processed, raw),
             lambda: processed.table("jurisdictions", raw[JURISDICTIONS]),
         )
     cases = tables[CASES].rows
@@ -42,13 +42,12 @@ def surveillance_run(spark: SparkSession, data_dir: str, output_dir: str | None
         section = output.section("situation_report")
         steps.publish_situation_report(section, cases, weekly, missingness.drop("table_name"))
 
-    analytical, *_ = run_together(
+    run_together(
         spark,
-        lambda: steps.publish_analytical(processed, tables, jurisdictions),
         publish_situation_report,
         lambda: steps.publish_jurisdiction_summary(reports, cases, jurisdictions),
+        lambda: steps.publish_tracing_metrics(reports, analytical),
     )
-    steps.publish_tracing_metrics(reports, analytical)
     covered = case_counts.coverage(analytical)
     sizes = {
         "raw_cases": tables[CASES].figures["rows_read"],

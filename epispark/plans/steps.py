@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from epispark.definitions import PARENT_FEEDS
-from epispark.functions.columns import counts
+from epispark.functions.columns import column, counts
 from epispark.operators import case_counts, cleaning, completeness, enrichment, incidence, tracing, validation
+from epispark.operators.keys import with_sort_prefix, without_sort_prefix
 from epispark.operators.shapes import labelled, union_all
-from epispark.schemas import CASES, CONTACTS, DELIVERY_COLUMNS, LAB_RESULTS, MESSAGE_FEEDS, Feed
+from epispark.schemas import CASES, CONTACTS, DELIVERY_COLUMNS, JURISDICTIONS, LAB_RESULTS, MESSAGE_FEEDS, Feed
 from epispark.session import map_together, run_together
 from epispark.sources.outputs import OutputFolder
 from epispark.sources.workspace import checkpoint
@@ -71,29 +72,41 @@ def publish_validation(output: OutputFolder, tables: Mapping[Feed, DataFrame]) -
 
 def publish_cleaned(output: OutputFolder, raw: DataFrame, feed: Feed) -> CleanedTable:
     """Write a cleaned table, and next to it what cleaning changed, counted during the same pass."""
+    return _store_cleaned(output, raw, feed, *_observed_cleaning(raw, feed))
+
+
+def _observed_cleaning(raw: DataFrame, feed: Feed) -> tuple[DataFrame, Observation]:
     kept, effects = cleaning.deduplicate(raw, feed), Observation()
     observed = kept.observe(effects, *counts(rows_kept="true", **cleaning.cleaning_effects(kept, feed)))
     dated = cleaning.standardize_dates(observed.drop(*DELIVERY_COLUMNS), feed.date_fields)
-    rows = cleaning.standardize_values(dated, feed)
+    return cleaning.standardize_values(dated, feed), effects
+
+
+def _store_cleaned(
+    output: OutputFolder, raw: DataFrame, feed: Feed, rows: DataFrame, effects: Observation
+) -> CleanedTable:
     stored, rows_read = run_together(output.spark, lambda: output.table(f"{feed.name}_clean", rows), raw.count)
     figures = {"rows_read": rows_read, "rows_removed": rows_read - effects.get["rows_kept"], **effects.get}
     output.figures(f"{feed.name}_cleaning", figures)
     return CleanedTable(stored, figures)
 
 
-def publish_all_cleaned(output: OutputFolder, tables: Mapping[Feed, DataFrame]) -> dict[Feed, CleanedTable]:
-    """Write the cleaned cases, tests and contacts."""
-    stored = map_together(output.spark, lambda feed: publish_cleaned(output, tables[feed], feed), MESSAGE_FEEDS)
-    return dict(zip(MESSAGE_FEEDS, stored))
-
-
-def publish_analytical(
-    output: OutputFolder, tables: Mapping[Feed, CleanedTable], jurisdictions: DataFrame
-) -> DataFrame:
-    """Write the analytical table, partitioned by epidemiological year so that readers can skip years."""
-    cases, labs, contacts = (tables[feed].rows for feed in (CASES, LAB_RESULTS, CONTACTS))
-    rows = enrichment.analytical_table(cases, labs, contacts, jurisdictions)
-    return output.table("analytical_dataset", rows, partition_by=["epi_year"])
+def publish_processed(
+    output: OutputFolder, raw: Mapping[Feed, DataFrame]
+) -> tuple[dict[Feed, CleanedTable], DataFrame]:
+    """Write the three cleaned tables and the analytical table, which is partitioned by epidemiological year.
+
+    The cases are shuffled once: the analytical table is joined on the partitioning that deduplicates them, and
+    the cleaned cases are then copied out of it.
+    """
+    children = (LAB_RESULTS, CONTACTS)
+    labs, contacts = map_together(output.spark, lambda feed: publish_cleaned(output, raw[feed], feed), children)
+    rows, effects = _observed_cleaning(with_sort_prefix(raw[CASES], "case_id"), CASES)
+    joined = enrichment.analytical_table(rows, labs.rows, contacts.rows, raw[JURISDICTIONS])
+    analytical = output.table("analytical_dataset", without_sort_prefix(joined, "case_id"), partition_by=["epi_year"])
+    copied = analytical.select(*map(column, without_sort_prefix(rows, "case_id").columns))
+    cases = _store_cleaned(output, raw[CASES], CASES, copied, effects)
+    return {CASES: cases, LAB_RESULTS: labs, CONTACTS: contacts}, analytical
 
 
 def publish_weekly_summary(output: OutputFolder, cases: DataFrame, fill_gaps: bool = False) -> DataFrame:

@@ -71,3 +71,11 @@ def test_a_small_batch_neither_shuffles_nor_rewrites_the_history(spark, tmp_path
     assert 0 < task_total(events, "Output Metrics", "Records Written") < 200
     assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < 1_000
     assert_matches_sql(result, job, grown)
+
+
+def test_cases_are_shuffled_once_for_cleaning_and_the_analytical_table(spark, tmp_path, at_scale):
+    child = [{"case_id": "ID-1"}]
+    folder = write_tables(tmp_path, cases=[{}] * 2_000, lab_results=child, contacts=child)
+    with logged_events(spark, tmp_path / "events") as events:
+        JOBS["analytical_dataset"](spark, folder)
+    assert 2_000 <= task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < 2_100
