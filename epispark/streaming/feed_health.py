@@ -68,7 +68,7 @@ class QualityMonitor(Consumer):
 class FeedGaps(Consumer):
     """Silences of a jurisdiction longer than ``hours``, recorded when it resumes.
 
-    Batches must come in the order of arrival.
+    Batches should come in the order of arrival. A row that is older than the last one heard changes nothing.
     """
 
     FIELDS = ("jurisdiction_id", "received_at")
@@ -97,7 +97,8 @@ class FeedGaps(Consumer):
             *named(first=F.min("received_at"), last=F.max("received_at"))
         )
         silence = F.unix_micros("resumed_at") - F.unix_micros("silent_from")
-        previous = F.lag("last").over(Window.partitionBy("jurisdiction_id").orderBy("period"))
+        earlier = Window.partitionBy("jurisdiction_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+        previous = F.max("last").over(earlier)
         with cached(receipts):
             heard = self.last_heard.read(before=batch).unionByName(receipts, allowMissingColumns=True)
             gaps = (

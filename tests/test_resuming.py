@@ -80,6 +80,13 @@ def test_a_second_run_takes_rows_that_tie_with_the_last_or_come_late(spark, tmp_
         assert_matches_sql(JOBS[job](spark, folder, out, batches=1), job, folder)
 
 
+def test_a_late_row_opens_no_gap_in_a_feed(spark, tmp_path, out):
+    rows = [{"jurisdiction_id": "J1", "received_at": START + timedelta(days)} for days in (0, 2, 4, 6, 8, 1, 10)]
+    for size in (5, 7):
+        gaps = JOBS["stream_feed_gaps"](spark, write_tables(tmp_path / str(size), cases=rows[:size]), out, batches=1)
+    assert gaps.collect() == []
+
+
 def test_ingest_takes_a_file_that_sorts_before_those_already_loaded(spark, tmp_path, out):
     (tmp_path / "case_files").mkdir()
     for name, case_ids in (("north", "AB"), ("east", "CDE")):
