@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import named, row_count
@@ -24,12 +24,12 @@ from epispark.llm.hamming import (
 from epispark.llm.words import plain_words, shingles
 from epispark.operators.graphs import connected_components
 from epispark.operators.keys import keep_first
-from epispark.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_values
+from epispark.operators.skew import HotKeys, Route, find_hot_keys, salted_join, with_group_values
 from epispark.sources.workspace import checkpoint
 
 # What a document weighs in a block beyond its shingles, which limits the documents of a block as well.
 _DOCUMENT_WEIGHT = 300
-_COLUMNS_AT_ONCE = 2_048
+_CELLS_AT_ONCE = 1 << 22
 
 
 def find_near_duplicates(
@@ -102,7 +102,7 @@ def _sign(batches: Batches, shingle_words: int) -> Batches:
         yield pa.record_batch({name: chunk[name] for name in DOCUMENT} | made)
 
 
-def _links(docs: DataFrame, nodes: DataFrame, confirm, block_shingles: int, store: Store) -> DataFrame:
+def _links(docs: DataFrame, nodes: DataFrame, confirm: Route, block_shingles: int, store: Store) -> DataFrame:
     """Confirmed links between different sets, enough of them to connect whatever all links would."""
     hot_keys = find_hot_keys(nodes, ["key"], derive=index_keys)
     entries = store(shared_keys(nodes, hot_keys))
@@ -116,7 +116,7 @@ def _links(docs: DataFrame, nodes: DataFrame, confirm, block_shingles: int, stor
     found = with_findings(docs.select("doc_id", "text"), store(wanted), "inner")
     texts = store(keep_first(found.select("node", "row.text"), ["node"], ["node"]))
 
-    def links_in(tiles: DataFrame, *order) -> DataFrame:
+    def links_in(tiles: DataFrame, *order: Column) -> DataFrame:
         filled = salted_join(tiles, texts, "node", spread_by="tile")
         return store(grouped(filled, ["tile"], *order, "node").mapInArrow(confirm, "source long, target long"))
 
@@ -174,10 +174,10 @@ def _intersections(sets: Ragged) -> np.ndarray:
     positions = np.flatnonzero(is_shared[member])
     rows, columns = sets.row_at(positions), (np.cumsum(is_shared) - 1)[member[positions]]
     n_sets, n_columns = len(sets.lengths), np.count_nonzero(is_shared)
-    common = np.zeros((n_sets, n_sets))
-    for first in range(0, n_columns, _COLUMNS_AT_ONCE):
-        incidence = np.zeros((n_sets, min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
-        inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
+    common, step = np.zeros((n_sets, n_sets)), _CELLS_AT_ONCE // n_sets
+    for first in range(0, n_columns, step):
+        incidence = np.zeros((n_sets, min(step, n_columns - first)), np.float32)
+        inside = (columns >= first) & (columns < first + step)
         incidence[rows[inside], columns[inside] - first] = 1
         common += incidence @ incidence.T
     return common

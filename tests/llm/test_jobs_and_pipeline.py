@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from epispark.cli import main
 from epispark.llm import jobs
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, as_tuples, documents, edited, ordered, split, with_clashing_columns, words
@@ -29,6 +30,11 @@ def test_quality_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spar
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_a_job_runs_from_the_command_line(spark, sample_dir, out):
+    assert main(["shard_layout", "--input", sample_dir, "--output", out, "--n-shards", "3"], jobs.JOBS) == 0
+    assert as_tuples(spark.read.parquet(f"{out}/result").where("slot = 0"), "shard") == [(0,), (1,), (2,)]
+
+
 def write_inputs(spark, folder, rows: list[tuple], item: str) -> str:
     docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")))
     docs.write.parquet(str(folder / "documents.parquet"))

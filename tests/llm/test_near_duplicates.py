@@ -65,7 +65,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     nine = words("threshold", 9)
     exactly_at_threshold = [(1, " ".join(nine)), (2, " ".join(nine[:8]))]
     just_below = [(3, " ".join(words("below", 8))), (4, " ".join(words("below", 7)))]
-    same_id = [(5, edited(words("same", 200), seed, 1)) for seed in range(2)]
+    same_id = [(5, edited(words("same", 100_000), seed, 1)) for seed in range(2)]
     docs = with_clashing_columns(documents(spark, exactly_at_threshold + just_below + same_id + ODD_ROWS))
     remaining = drop_near_duplicates(docs)
     assert remaining.dtypes == docs.dtypes
