@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named
+from epispark.functions.columns import named, present
 from epispark.llm.arrays import Batches, Ragged, chunks, mix, offsets_of, ranges, text_sizes, whole_groups
 from epispark.llm.compact_windows import passage_signatures
 from epispark.llm.frames import DOCUMENT, Store, bound, grouped, identified, restore, scratch_tables, with_findings
@@ -62,7 +62,7 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     """
     texts = identified(docs)
     with scratch_tables(docs.sparkSession, "passages") as store:
-        candidates = store(_candidates(texts, likeness))
+        candidates = store(_candidates(texts, likeness, store))
         slices = grouped(_slices(texts, candidates, likeness, store), ["row_key"], "doc_id", F.desc("is_own"))
         schema = f"{_PARTIES}, start long, end long, content long"
         verdicts = store(slices.mapInArrow(partial(_verify, likeness=likeness), schema))
@@ -98,25 +98,35 @@ def cut_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     return restore(with_findings(docs, checkpoint(cuts)).withColumn("text", F.explode(unless_empty)), "text")
 
 
-def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _candidates(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """Passages from ``first`` to ``last`` that have the signatures of those ``shift`` further on in ``source``."""
+    width = likeness.width
 
     def sign(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             hashes = shingles(plain_words(chunk["text"]), likeness.shingle_words)
-            key, *positions = passage_signatures(hashes, likeness.width, likeness.bands, likeness.hashes_per_band)
-            row = hashes.row_at(positions[0])
-            columns = [chunk[name].take(row) for name in DOCUMENT] + [at - hashes.offsets[row] for at in positions]
-            yield pa.record_batch([*columns, key], [*DOCUMENT, "first", "last", "anchor", "key"])
+            key, first, last, anchor = passage_signatures(hashes, width, likeness.bands, likeness.hashes_per_band)
+            row = hashes.row_at(first)
+            # Three positions cross the shuffle as the digits of one number, with the anchor leading.
+            extent = ((anchor - hashes.offsets[row]) * width + anchor - first) * width + anchor - last
+            yield pa.record_batch({name: chunk[name].take(row) for name in DOCUMENT} | {"extent": extent, "key": key})
 
     def signed(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(sign, "doc_id long, row_key long, first long, last long, anchor long, key long")
-
-    place = F.struct(*DOCUMENT, "anchor")
-    hot = find_hot_keys(texts, ["key"], derive=signed)
-    later = with_group_values(signed(texts), ["key"], {"origin": F.min(place)}, hot).where(place != F.col("origin"))
-    source, shift = F.col("origin").dropFields("anchor"), F.col("origin.anchor") - F.col("anchor")
-    aligned = later.select(*DOCUMENT, "first", "last", *named(source=source, shift=shift))
+        return some.mapInArrow(sign, "doc_id long, row_key long, extent long, key long")
+
+    # The rows of a hot key are spread over all tasks, stored, and only then given the first of them all.
+    place, hot = F.struct(*DOCUMENT, "extent"), find_hot_keys(texts, ["key"], derive=signed)
+    is_hot = hot.include(["key"]) if hot else F.lit(False)
+    bucket = Window.partitionBy("key", F.when(is_hot, F.col("row_key")))
+    found = signed(texts).withColumns({"origin": F.min(place).over(bucket), "key": F.when(is_hot, F.col("key"))})
+    found = store(found.where(present("key") | (place != F.col("origin"))))
+    of_hot_keys = with_group_values(found.where(present("key")).drop("origin"), ["key"], {"origin": F.min(place)}, hot)
+    later = found.where("key IS NULL").unionByName(of_hot_keys.where(place != F.col("origin")))
+
+    anchor, source = F.expr(f"extent DIV {width**2}"), F.col("origin").dropFields("extent")
+    shift = F.when(source != F.struct(*DOCUMENT), F.expr(f"origin.extent DIV {width**2}") - anchor).otherwise(0)
+    first, last = anchor - F.expr(f"extent DIV {width} % {width}"), anchor - F.col("extent") % width
+    aligned = later.select(*DOCUMENT, *named(first=first, last=last, source=source, shift=shift))
     runs = _islands(aligned, [*DOCUMENT, "source", "shift"], "first", "last", gap=2 * _MARGIN)
     return runs.agg(*named(first=F.min("first"), last=F.max("last"))).drop("island")
 
