@@ -1,5 +1,6 @@
 """Rejecting junk by a cascade of rules that stops at the first one broken. Only DataFrame functions are used."""
 
+import string
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
@@ -7,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import counts, named, row_count
+from epispark.functions.columns import any_of, counts, named, row_count
 from epispark.llm.frames import bound, bounded_sample, restore, set_aside, text_or_empty
 from epispark.llm.words import BLANKS
 
 WINDOW_WORDS = 8
+SYMBOLS = "#*$%&|<>"
 
 
 class Rule(NamedTuple):
@@ -40,7 +42,8 @@ def word_characters(words: Column) -> Column:
 
 def symbols(text: Column) -> Column:
     """The number of characters that are typical of markup and spam."""
-    return F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long")
+    has_any = any_of(text.contains(symbol) for symbol in SYMBOLS)
+    return F.when(has_any, _length_without(text, f"^{SYMBOLS}")).otherwise(0)
 
 
 def filled_lines(text: Column) -> Column:
@@ -103,8 +106,21 @@ def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
 
-def _characters(text: Column, kind: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{kind}]+", "")).cast("long")
+def _length_without(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[{characters}]+", "")).cast("long")
+
+
+def _share_rule(name: str, others: str, max_percent: int) -> Rule:
+    """Rejects a text if over ``max_percent`` of its words' characters lie outside the class ``others``."""
+
+    def rejects(text: Column, words: Column) -> Column:
+        # There are no fewer characters than words, so most texts pass before their characters are counted.
+        return bound(
+            100 * _length_without(text, others),
+            lambda found: (found > max_percent * _count(words)) & (found > max_percent * word_characters(words)),
+        )
+
+    return Rule(name, rejects)
 
 
 def _has_odd_word_length(_: Column, words: Column) -> Column:
@@ -122,8 +138,8 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("symbols", lambda text, words: 10 * symbols(text) > _count(words)),
     Rule("repeated_lines", lambda text, _: bound(filled_lines(text), lambda lines: 2 * repeats(lines) > _count(lines))),
-    Rule("capitals", lambda text, words: 5 * _characters(text, r"\p{Lu}") > 2 * word_characters(words)),
-    Rule("few_letters", lambda text, words: 5 * _characters(text, r"\p{L}\p{M}") < 2 * word_characters(words)),
+    _share_rule("capitals", r"^\p{Lu}", 40),
+    _share_rule("few_letters", rf"{string.ascii_letters}{BLANKS}\p{{L}}\p{{M}}", 60),
     Rule("word_length", _has_odd_word_length),
     Rule("stutter", _stutters),
 )
