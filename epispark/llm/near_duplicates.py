@@ -41,7 +41,7 @@ def find_near_duplicates(
     may not be below 80. A component is all that links reach, and is named by its smallest id. Candidates come
     from the Hamming join of MinHash signatures; every link is confirmed on the full sets, in tiles of two
     blocks of about ``block_shingles``. Equal sets count as one, and copies that link with their family's head
-    are not compared with each other, so a group of close copies takes time in proportion to its size.
+    meet only their own block, so a group of close copies takes time in proportion to its size.
 
     A text with fewer words than a shingle is one shingle. One that is null or has no words links with nothing,
     and a long one is compared whole. Of rows that share the smallest id, ``row_key`` picks the one kept;
