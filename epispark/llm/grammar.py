@@ -99,11 +99,11 @@ def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     """
     pair_bits, slot_bits = 8 * pairs.itemsize, len(wanted).bit_length() + 4
     factor = (GOLDEN >> (64 - pair_bits)).astype(pairs.dtype)
-    table = np.zeros(1 << slot_bits, np.int32)
-    table[(wanted * factor) >> (pair_bits - slot_bits)] = np.arange(len(wanted))
-    choices = table.take((pairs * factor) >> (pair_bits - slot_bits))
-    positions = np.flatnonzero(wanted.take(choices) == pairs)
-    choices = choices[positions]
+    own_slots, slots = ((values * factor) >> (pair_bits - slot_bits) for values in (wanted, pairs))
+    choice_in, pair_in = np.zeros(1 << slot_bits, np.int32), np.full(1 << slot_bits, wanted[-1])
+    choice_in[own_slots], pair_in[own_slots] = np.arange(len(wanted)), wanted
+    positions = np.flatnonzero(pair_in.take(slots) == pairs)
+    choices = choice_in.take(slots.take(positions))
 
     adjacent = np.diff(positions) == 1
     beaten = np.zeros(len(positions), bool)

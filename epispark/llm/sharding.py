@@ -13,6 +13,8 @@ from epispark.sources.workspace import checkpoint
 
 # Limits the tasks of a job and the cut points that each receives. A larger corpus gets longer stretches.
 _MAX_STRETCHES = 100_000
+# Enough to be worth starting a task, and short of a whole number, so that no sliver of a chunk is left over.
+CHUNKS_PER_STRETCH = 2.8
 
 
 def text_size() -> Column:
@@ -46,7 +48,7 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[ColumnOrName], size: Colum
     return restore(_laid_end_to_end(rows, order, size).select("row", F.col("before").alias(name)), name)
 
 
-def in_stretches(docs: DataFrame, stretch_bytes: int) -> DataFrame:
+def in_stretches(docs: DataFrame, stretch_bytes: float) -> DataFrame:
     """``doc_id`` and ``text`` in order of id, in partitions of about ``stretch_bytes``, numbered by ``stretch``.
 
     The cuts follow from the documents alone. Unlike those of a sampled range partitioning they are the same

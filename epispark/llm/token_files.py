@@ -21,7 +21,7 @@ from epispark.llm.arrays import Batches, Ragged, chunks, offsets_of
 from epispark.llm.files import INDEX, claim_folder, open_file, write_file
 from epispark.llm.frames import scratch_tables
 from epispark.llm.grammar import Grammar, compress
-from epispark.llm.sharding import in_stretches, with_prefix_sums
+from epispark.llm.sharding import CHUNKS_PER_STRETCH, in_stretches, with_prefix_sums
 from epispark.llm.tokenizing import share_encoder
 from epispark.session import shuffle_width
 from epispark.sources.filesystem import qualified
@@ -54,7 +54,7 @@ def write_token_files(
         entries = []
 
         def shards(offset: int = 0) -> Iterator[bytes]:
-            for chunk in chunks(batches, shard_bytes * 3 // 2):
+            for chunk in chunks(batches, shard_bytes):
                 ids = encoder().encode(chunk["text"], end_id).ids
                 grammar = compress(ids.values)
                 shard = _to_bytes(grammar, chunk["doc_id"], ids.lengths)
@@ -70,7 +70,7 @@ def write_token_files(
             yield pa.record_batch(columns, [field.split()[0] for field in _SHARDS.split(",")])
 
     with scratch_tables(spark, "token-files") as store:
-        shards = store(in_stretches(docs, shard_bytes).mapInArrow(write, _SHARDS))
+        shards = store(in_stretches(docs, CHUNKS_PER_STRETCH * shard_bytes).mapInArrow(write, _SHARDS))
         index = with_prefix_sums(shards, ["stretch", "offset"], "n_tokens", "start")
     return write_and_read(index.drop("stretch"), f"{folder}/{INDEX}")
 

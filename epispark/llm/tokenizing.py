@@ -1,6 +1,7 @@
 """Encoding texts with a tokenizer file of the ``tokenizers`` library, each distinct word only once."""
 
-import os
+import re
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -10,16 +11,19 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from epispark.llm.arrays import Ragged
+from epispark.llm.arrays import GOLDEN, Ragged, offsets_of, ranges
 from epispark.llm.words import is_blank
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 5_000
+_SLOT_BITS = 21
+_LONGEST_REMEMBERED = 15
+_MAX_REMEMBERED_IDS = 8 << 20
+
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
-_BEFORE_END_OF_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_SENTENCE_ENDS = tuple(b".!?")
-_CLOSERS = tuple(b"\"')]")
-_PROBE = " It's  a test.\n\nÉté \u00a0 x\t(12345) ...\r\n end?\n  "
+_BEFORE_END_OF_SPACE = b"\x80\x81\x9a\xa0\xc2"
+_SENTENCE_ENDS = b".!?"
+_CLOSERS = b"\"')]"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = " It's  a test, e.g. this one.\nOr\n\nÉté \u00a0 x\t(12345) ...\r\n end?\n  "
 
 
 class Encoded(NamedTuple):
@@ -32,16 +36,19 @@ class Encoded(NamedTuple):
 class WordEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Texts are cut where white space begins, and the ids of the resulting words are remembered. That needs a
-    tokenizer whose tokens never run from a word into the white space after it; any other is refused.
+    Texts are cut where white space begins and before a word's closing comma or full stop, and the ids of the
+    resulting words are remembered in a table of fixed size. That suits tokenizers that split there themselves,
+    as byte-level and word-level BPE do. One that gives other ids for a test text is refused.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._spelling = _spelling_of_plain_words(self._tokenizer)
+        # A slot holds a word's bytes and length in two numbers, then where its ids start and how many they are.
+        self._slots = np.zeros((1 << _SLOT_BITS, 3), np.int64)
+        self._ids = array("I")
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE]), 0).ids.values[:-1].tolist() != whole:
             raise ValueError("this tokenizer's tokens depend on more than one word")
@@ -50,26 +57,38 @@ class WordEncoder:
         """The ids of each text, followed by ``end_id``."""
         text = Ragged.from_bytes(texts)
         cuts = _word_cuts(text)
-        ids = self._ids_of(Ragged(text.values, cuts).to_bytes())
-        ids_before = ids.offsets.to_numpy().astype(np.int64)
-        offsets = ids_before[np.searchsorted(cuts, text.offsets)]
-        with_ends = Ragged(np.insert(ids.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        ids = self._ids_of(Ragged(text.values, cuts))
+        offsets = ids.offsets[np.searchsorted(cuts, text.offsets)]
+        with_ends = Ragged(np.insert(ids.values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         stops = np.flatnonzero(_ends_sentence(text.values, cuts[:-1]))
-        return Encoded(with_ends, ids_before[stops] + text.row_at(cuts[stops]))
-
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        parts = [self._ids]
-        for start in range(known, len(numbered.dictionary), _WORDS_PER_CALL):
-            new = numbered.dictionary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            texts = [word.decode(errors="replace") for word in new]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        ids = pa.concat_arrays(parts)
-        # Frequent words turn up early, so the first ones are those worth remembering.
-        self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return ids.take(numbered.indices[known:])
+        return Encoded(with_ends, ids.offsets[stops] + text.row_at(cuts[stops]))
+
+    def _ids_of(self, words: Ragged) -> Ragged:
+        if len(self._ids) > _MAX_REMEMBERED_IDS:
+            self._slots[:], self._ids = 0, array("I")
+        front, back = _packed(words)
+        hashes = (front.view(np.uint64) ^ (back.view(np.uint64) * GOLDEN >> 7)) * GOLDEN
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        held_front, held_back, places = self._slots.take(slots, axis=0).T
+        new = np.flatnonzero((held_front != front) | (held_back != back) | (words.lengths > _LONGEST_REMEMBERED))
+
+        numbered = words.to_bytes().take(new).dictionary_encode()
+        places[new] = self._tokenize(numbered.dictionary)[numbered.indices.to_numpy()]
+        self._slots[slots[new]] = np.column_stack((front[new], back[new], places[new]))
+        counts = places & 0xFFFFFFFF
+        return Ragged(np.frombuffer(self._ids, np.uint32).take(ranges(places >> 32, counts)), offsets_of(counts))
+
+    def _tokenize(self, words: pa.Array) -> np.ndarray:
+        """Remember the ids of these words, and return their places."""
+        model, edges = self._tokenizer.model, [len(self._ids)]
+        for encoded in words.to_numpy(zero_copy_only=False):
+            word = encoded.decode(errors="replace")
+            if self._spelling and _PLAIN_WORD.fullmatch(word):
+                self._ids.fromlist([token.id for token in model.tokenize(word.translate(self._spelling))])
+            else:
+                self._ids.fromlist(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            edges.append(len(self._ids))
+        return np.array(edges[:-1], np.int64) << 32 | np.diff(edges)
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordEncoder]:
@@ -82,25 +101,72 @@ def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Word
 
     def encoder() -> WordEncoder:
         if "encoder" not in shared.value:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
         return shared.value["encoder"]
 
     return encoder
 
 
+def _spelling_of_plain_words(tokenizer: Tokenizer) -> list[str] | None:
+    """A ``str.translate`` table that gives a plain word as the tokenizer hands it to its model, if there is one.
+
+    Normalising and splitting take most of the tokenizer's time, yet as a rule only respell such a word.
+    """
+
+    def pieces(word: str) -> list[str]:
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+        return None
+    spelling = ["".join(pieces(chr(code))) for code in range(256)]
+    letters = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+    holds = all(pieces(word) == [word.translate(spelling)] for word in (letters, f" {letters[::-1]}"))
+    return spelling if holds else None
+
+
+def _packed(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The first eight bytes of each word, and the next seven with the length."""
+    padded = np.append(words.values, np.zeros(16, np.uint8))
+    eight_from = np.ndarray(len(padded) - 7, "<i8", padded, strides=1)
+    lengths, starts = np.minimum(words.lengths, _LONGEST_REMEMBERED + 1), words.offsets[:-1]
+    low_bytes = np.array([(1 << 8 * n) - 1 for n in range(8)] + [-1] * 9)
+    front, back, long = eight_from[starts] & low_bytes.take(lengths), lengths.copy(), np.flatnonzero(lengths > 8)
+    back[long] |= (eight_from[starts[long] + 8] & low_bytes.take(lengths[long] - 8)) << 8
+    return front, back
+
+
 def _word_cuts(text: Ragged) -> np.ndarray:
-    """The ends of all texts, and the blanks that follow a character which is certainly not white space."""
+    """The ends of all texts and of all words, and the starts of words that open a line."""
     data = text.values
     blanks = np.flatnonzero(is_blank(data))
     last, before_last = data.take(blanks - 1, mode="clip"), data.take(blanks - 2, mode="clip")
+    word_ends = blanks[(last > 0x20) & ((last < 0x80) | ~_is_among(before_last, _BEFORE_END_OF_SPACE))]
+    marks = blanks[_is_among(last, b",.")] - 1
+    line_starts = word_ends[data[word_ends] == ord("\n")] + 1
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = (last > 0x20) & ((last < 0x80) | ~np.isin(before_last, _BEFORE_END_OF_SPACE))
-    is_cut[text.offsets] = True
+    is_cut[text.offsets] = is_cut[word_ends] = True
+    is_cut[marks[_is_letter(data, marks - 1) | _is_accented_letter(data, marks - 2)]] = True
+    is_cut[line_starts[_is_letter(data, line_starts) | _is_accented_letter(data, line_starts)]] = True
     return np.flatnonzero(is_cut)
 
 
+def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.any([data == byte for byte in wanted], axis=0)
+
+
+def _is_letter(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return (data.take(positions, mode="clip") | 0x20) - np.uint8(ord("a")) < 26
+
+
+def _is_accented_letter(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """In UTF-8, the characters that start with C3 are letters, but for the signs to multiply and divide."""
+    return (data.take(positions, mode="clip") == 0xC3) & ~_is_among(data.take(positions + 1, mode="clip"), b"\x97\xb7")
+
+
 def _ends_sentence(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     last = data.take(cuts - 1, mode="clip")
-    mark = np.where(np.isin(last, _CLOSERS), data.take(cuts - 2, mode="clip"), last)
-    return np.isin(mark, _SENTENCE_ENDS) | np.isin(data[cuts], tuple(b"\r\n"))
+    mark = np.where(_is_among(last, _CLOSERS), data.take(cuts - 2, mode="clip"), last)
+    return _is_among(mark, _SENTENCE_ENDS) | _is_among(data[cuts], b"\r\n")

@@ -7,15 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
+from epispark.llm import tokenizing
 from epispark.llm.arrays import chunks, whole_groups
 from epispark.llm.tokenizing import WordEncoder
 from epispark.llm.words import folded_words, plain_words, shingles
 from tests.llm.corpora import lower, split
 
-examples = settings(deadline=None, database=None, derandomize=True, max_examples=200)
+examples = settings(deadline=None, database=None, derandomize=True, max_examples=400)
 
 _SPACES = " \t\n\r\x0b\x00\x1c\x85\xa0\u2003\u2028\u3000"
-_PIECES = [*_SPACES, *"\u0301aAzÉéΣà1.,'!🙂", "  ", "'s", "longerword", "<|endoftext|>"]
+_PIECES = [*_SPACES, *"\u0301aAzÉéΣà×1.,'!🙂", "  ", "'s", "longerword", "<|endoftext|>"]
 texts = st.lists(st.lists(st.sampled_from(_PIECES), max_size=25).map("".join), min_size=1, max_size=6)
 
 
@@ -66,6 +67,16 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, plain_i
         assert [ids.row(row).tolist() for row in range(len(texts))] == [[*plain_ids(path, text), 7] for text in texts]
 
 
+def test_words_that_share_a_slot_or_a_long_start_are_told_apart(byte_bpe, word_bpe, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 2)
+    monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_IDS", 100)
+    similar = [f" {'abcdefghijklmnopqrs'[:length]}{end}" for length in range(19) for end in ("", "x", "\x00", "ÿ")]
+    for path in (byte_bpe, word_bpe):
+        encoder = WordEncoder(Path(path).read_text("utf-8"))
+        for text in (*similar, *similar[::-1], "".join(similar)):
+            assert encoder.encode(pa.array([text]), 7).ids.values.tolist() == [*plain_ids(path, text), 7]
+
+
 def test_a_tokenizer_that_looks_beyond_words_is_refused(byte_bpe):
     tokenizer = Tokenizer.from_file(byte_bpe)
     tokenizer.normalizer = normalizers.Prepend("_")

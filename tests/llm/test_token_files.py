@@ -38,7 +38,7 @@ def test_alphabets_around_the_16_bit_limit(n_ids):
 
 def test_files_give_back_every_document_in_order_and_any_one_alone(spark, word_bpe, plain_ids, out):
     docs = with_clashing_columns(documents(spark, ROWS))
-    index = write_token_files(docs, out, word_bpe, end_id=2, shard_bytes=60_000).collect()
+    index = write_token_files(docs, out, word_bpe, end_id=2, shard_bytes=40_000).collect()
     read = read_token_files(spark, out).orderBy("start").collect()
 
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read]
