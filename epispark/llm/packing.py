@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.llm.arrays import Batches, Ragged, chunks, ranges
-from epispark.llm.sharding import in_stretches
+from epispark.llm.sharding import CHUNKS_PER_STRETCH, in_stretches
 from epispark.llm.tokenizing import Encoded, share_encoder
 
 SEQUENCES = (
@@ -39,13 +39,13 @@ def pack_documents(
     end_id: int = 0,
     pad_id: int = 0,
     costs: CutCosts = CutCosts(),
-    stretch_bytes: int = 3 << 20,
+    chunk_bytes: int = 3 << 20,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, the padded ``ids`` and the ``pieces`` it holds.
 
     Documents, each followed by ``end_id``, keep the order of their ids, and no token is dropped. Dynamic
     programming chooses the cuts with the least sum of padding and ``costs``. It does so for about
-    ``stretch_bytes`` of text at a time, which bounds a task's memory and wastes less than one sequence each
+    ``chunk_bytes`` of text at a time, which bounds a task's memory and wastes less than one sequence each
     time. ``ids`` are little-endian unsigned 32-bit integers. Sequence ids ascend, with gaps, and the result
     does not depend on how the input is partitioned.
 
@@ -59,7 +59,7 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         made = 0
-        for chunk in chunks(batches, stretch_bytes * 3 // 2):
+        for chunk in chunks(batches, chunk_bytes):
             encoded = encoder().encode(chunk["text"], end_id)
             cuts = cheapest_cuts(*allowed_cuts(encoded, length, costs), length)
             sizes = np.diff(cuts)
@@ -75,7 +75,7 @@ def pack_documents(
             )
             made += len(sizes)
 
-    return in_stretches(docs, stretch_bytes).mapInArrow(pack, SEQUENCES)
+    return in_stretches(docs, CHUNKS_PER_STRETCH * chunk_bytes).mapInArrow(pack, SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

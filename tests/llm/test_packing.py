@@ -7,7 +7,7 @@ import pytest
 from epispark.llm.packing import cheapest_cuts, pack_documents, pieces_of
 from tests.llm.corpora import ODD_ROWS, as_tuples, documents, ordered, prose, with_clashing_columns
 
-ROWS = [(7 * number % 120, prose(number, 3 * number)) for number in range(120)] + ODD_ROWS
+ROWS = [(7 * number % 170, prose(number, 3 * number)) for number in range(170)] + ODD_ROWS
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -30,7 +30,7 @@ def test_no_choice_of_cuts_is_cheaper(seed):
 
 def test_pieces_hold_every_token_once_and_in_order(spark, byte_bpe, plain_ids):
     docs = with_clashing_columns(documents(spark, ROWS))
-    sequences = pack_documents(docs, byte_bpe, pad_id=9, stretch_bytes=80_000).checkpoint()
+    sequences = pack_documents(docs, byte_bpe, pad_id=9, chunk_bytes=80_000).checkpoint()
     rebuilt, contents = [], {}
     for piece in pieces_of(sequences).orderBy("sequence_id", "offset").collect():
         if piece.start == 0:
@@ -45,9 +45,10 @@ def test_pieces_hold_every_token_once_and_in_order(spark, byte_bpe, plain_ids):
     assert [row[:1] for row in rebuilt] == ordered(row[:1] for row in ROWS)
     for sequence in sequences.collect():
         assert unpacked(sequence.ids) == contents[sequence.sequence_id] + [9] * (1024 - sequence.n_tokens)
+    assert len({sequence_id >> 40 for sequence_id in contents}) > 1
     assert sum(map(len, contents.values())) > 0.96 * 1024 * len(contents)
 
-    again = pack_documents(docs.repartition(5), byte_bpe, pad_id=9, stretch_bytes=80_000)
+    again = pack_documents(docs.repartition(5), byte_bpe, pad_id=9, chunk_bytes=80_000)
     assert as_tuples(again, "sequence_id", "ids") == as_tuples(sequences, "sequence_id", "ids")
 
 
