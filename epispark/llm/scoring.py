@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions.columns import named, row_count, sum_where
-from epispark.llm.arrays import Batches, Ragged, chunks, tally
+from epispark.llm.arrays import Batches, Ragged, changes, chunks, tally
 from epispark.llm.context_trees import MAX_DEPTH, SPLIT_DEPTH, gram_probabilities, grams_of
 from epispark.llm.frames import scratch_tables, text_or_empty
 from epispark.llm.words import plain_words
@@ -79,22 +79,27 @@ def _tokens_of(texts: pa.Array) -> Ragged:
 def _count(batches: Batches, depth: int) -> Batches:
     """How often each key is ``seen``, and ``trained`` on, summed over as much of the task as its memory allows."""
 
-    def summed(parts: list[pa.Table]) -> pa.Table:
-        keys = pa.concat_tables(parts).group_by("key", use_threads=False)
-        return keys.aggregate([("seen", "sum"), ("trained", "sum")]).rename_columns(["key", "seen", "trained"])
+    def summed(parts: list[np.ndarray]) -> np.ndarray:
+        keys, *amounts = np.concatenate(parts, axis=1)
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(changes(keys[order]))
+        return np.stack([keys[order[starts]], *(np.add.reduceat(amount[order], starts) for amount in amounts)])
+
+    def as_batches(counts: np.ndarray) -> list[pa.RecordBatch]:
+        return pa.table(list(counts), ["key", "seen", "trained"]).to_batches(50_000)
 
     held = []
     for chunk in chunks(batches):
         for weight, wanted in ((0, chunk["held_out"]), (1, pc.invert(chunk["held_out"]))):
             texts = chunk["text"].filter(wanted)
             keys, seen = tally(np.concatenate((grams_of(texts, depth).values, _tokens_of(texts).values)))
-            held.append(pa.table({"key": keys, "seen": seen, "trained": weight * seen}))
-        if sum(map(len, held)) > 3 * _KEYS_HELD_BY_A_TASK // 2:
+            held.append(np.stack((keys, seen, weight * seen)))
+        if sum(part.shape[1] for part in held) > _KEYS_HELD_BY_A_TASK:
             held = [summed(held)]
-            if len(held[0]) > _KEYS_HELD_BY_A_TASK:
-                yield from held.pop().to_batches(100_000)
+            if held[0].shape[1] > _KEYS_HELD_BY_A_TASK * 2 // 3:
+                yield from as_batches(held.pop())
     if held:
-        yield from summed(held).to_batches(100_000)
+        yield from as_batches(summed(held))
 
 
 def _least_common(counts: DataFrame, max_keys: int) -> int:
