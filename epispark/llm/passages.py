@@ -115,7 +115,8 @@ def _candidates(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame
         return some.mapInArrow(sign, "doc_id long, row_key long, extent long, key long")
 
     # The rows of a hot key are spread over all tasks, stored, and only then given the first of them all.
-    place, hot = F.struct(*DOCUMENT, "extent"), find_hot_keys(texts, ["key"], derive=signed)
+    hot = find_hot_keys(texts, ["key"], derive=lambda sample: signed(sample).select("row_key", "key").distinct())
+    place = F.struct(*DOCUMENT, "extent")
     is_hot = hot.include(["key"]) if hot else F.lit(False)
     bucket = Window.partitionBy("key", F.when(is_hot, F.col("row_key")))
     found = signed(texts).withColumns({"origin": F.min(place).over(bucket), "key": F.when(is_hot, F.col("key"))})
@@ -144,7 +145,8 @@ def _slices(texts: DataFrame, candidates: DataFrame, likeness: Likeness, store:
     wanted = theirs.unionByName(own, allowMissingColumns=True).fillna(0, ["shift", "first", "last"])
 
     load = F.sum(F.col("end") - F.col("start") + 1)
-    wanted = with_group_values(wanted, ["source"], {"load": load}, find_hot_keys(candidates, ["source"]))
+    loads = wanted.groupBy("source").agg(load.alias("load"))
+    wanted = salted_join(wanted, loads, "source", spread_by="row_key", hot=find_hot_keys(candidates, ["source"]))
     part = F.pmod(F.col("row_key"), F.ceil(F.col("load") / _SHINGLES_PER_REQUEST))
     source_id = F.col("source.doc_id").alias("source_id")
     request = F.struct(*DOCUMENT, source_id, "is_own", "first", "last", "start", "end", "shift")
