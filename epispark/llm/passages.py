@@ -115,14 +115,14 @@ def _candidates(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame
         return some.mapInArrow(sign, "doc_id long, row_key long, extent long, key long")
 
     # The rows of a hot key are spread over all tasks, stored, and only then given the first of them all.
-    hot = find_hot_keys(texts, ["key"], derive=lambda sample: signed(sample).select("row_key", "key").distinct())
-    place = F.struct(*DOCUMENT, "extent")
+    place, hot = F.struct(*DOCUMENT, "extent"), find_hot_keys(texts, ["key"], derive=signed)
     is_hot = hot.include(["key"]) if hot else F.lit(False)
     bucket = Window.partitionBy("key", F.when(is_hot, F.col("row_key")))
     found = signed(texts).withColumns({"origin": F.min(place).over(bucket), "key": F.when(is_hot, F.col("key"))})
     found = store(found.where(present("key") | (place != F.col("origin"))))
-    of_hot_keys = with_group_values(found.where(present("key")).drop("origin"), ["key"], {"origin": F.min(place)}, hot)
-    later = found.where("key IS NULL").unionByName(of_hot_keys.where(place != F.col("origin")))
+    one_row_per_hot_key = found.where(present("key")).groupBy("key").agg(F.min(place).alias("first_of_all"))
+    found = found.join(F.broadcast(one_row_per_hot_key), "key", "left")
+    later = found.withColumn("origin", F.coalesce("first_of_all", "origin")).where(place != F.col("origin"))
 
     anchor, source = F.expr(f"extent DIV {width**2}"), F.col("origin").dropFields("extent")
     shift = F.when(source != F.struct(*DOCUMENT), F.expr(f"origin.extent DIV {width**2}") - anchor).otherwise(0)
