@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from epispark.llm.arrays import GOLDEN, changes, offsets_of, tally
+from epispark.llm.arrays import GOLDEN, changes, offsets_of
 
 # A rule takes three numbers to store, so it pays from its fourth use.
 _MIN_USES = 4
@@ -13,6 +13,8 @@ _MIN_USES = 4
 _FREQUENCY_BAND = 16
 # Once all frequent pairs have had their turn, a pass that saves less than this share is the last.
 _MIN_SAVING = 0.02
+# Few enough for their slots to stay in the processor's cache.
+_PAIRS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def compress(ids: np.ndarray) -> Grammar:
 
     while room := (1 << bits) - len(lengths):
         pairs = (sequence[:-1].astype(pair_type) << bits) | sequence[1:]
-        distinct, uses = tally(pairs)
+        distinct, uses = _repeated(pairs)
         threshold = max(_MIN_USES, uses.max(initial=0) // _FREQUENCY_BAND)
         frequent = np.flatnonzero(uses >= threshold)
         if not len(frequent):
@@ -91,6 +93,13 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(alphabet, left, right, lengths[len(alphabet) :], sequence)
 
 
+def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur ``_MIN_USES`` times or more, in order, and how often. Most pairs are rarer than that."""
+    ordered, reach = np.sort(pairs), _MIN_USES - 1
+    edges = np.flatnonzero(np.diff(ordered[reach:] == ordered[:-reach], prepend=False, append=False))
+    return ordered[edges[::2]], edges[1::2] - edges[::2] + reach
+
+
 def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of wanted pairs, none overlapping another, and which pair each holds.
 
@@ -99,11 +108,15 @@ def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     """
     pair_bits, slot_bits = 8 * pairs.itemsize, len(wanted).bit_length() + 4
     factor = (GOLDEN >> (64 - pair_bits)).astype(pairs.dtype)
-    own_slots, slots = ((values * factor) >> (pair_bits - slot_bits) for values in (wanted, pairs))
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values * factor) >> (pair_bits - slot_bits)
+
     choice_in, pair_in = np.zeros(1 << slot_bits, np.int32), np.full(1 << slot_bits, wanted[-1])
-    choice_in[own_slots], pair_in[own_slots] = np.arange(len(wanted)), wanted
-    positions = np.flatnonzero(pair_in.take(slots) == pairs)
-    choices = choice_in.take(slots.take(positions))
+    choice_in[slots(wanted)], pair_in[slots(wanted)] = np.arange(len(wanted)), wanted
+    blocks = np.array_split(pairs, 1 + len(pairs) // _PAIRS_AT_ONCE)
+    positions = np.flatnonzero(np.concatenate([pair_in.take(slots(block), mode="wrap") == block for block in blocks]))
+    choices = choice_in.take(slots(pairs.take(positions)))
 
     adjacent = np.diff(positions) == 1
     beaten = np.zeros(len(positions), bool)

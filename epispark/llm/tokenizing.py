@@ -3,31 +3,38 @@
 import re
 from array import array
 from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from epispark.llm.arrays import GOLDEN, Ragged, offsets_of, ranges
+from epispark.llm.arrays import GOLDEN, Ragged, chunks, offsets_of, ranges
 from epispark.llm.words import is_blank
 
 _SLOT_BITS = 21
 _LONGEST_REMEMBERED = 15
 _MAX_REMEMBERED_IDS = 8 << 20
+# Little enough for a step's arrays and tokens to stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 256
 
 # The last byte but one of every white-space character that takes several bytes in UTF-8.
 _BEFORE_END_OF_SPACE = b"\x80\x81\x9a\xa0\xc2"
+_WORD_ENDS = b'!"#$%&()*+,.'
 _SENTENCE_ENDS = b".!?"
 _CLOSERS = b"\"')]"
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_PROBE = " It's  a test, e.g. this one.\nOr\n\nÉté \u00a0 x\t(12345) ...\r\n end?\n  "
+_PROBE = " It's  a test, e.g. this one.\nOr\n\nÉté \u00a0 x\t(12345) so!! x$$ f(x) ...\r\n end?\n  "
 
 
 class Encoded(NamedTuple):
-    """The ``ids`` of several texts, and the positions among all of them at which a sentence or line ends."""
+    """The ``ids`` of several texts, and the positions among them at which a sentence or line ends inside a text."""
 
     ids: Ragged
     sentence_ends: np.ndarray
@@ -36,7 +43,7 @@ class Encoded(NamedTuple):
 class WordEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Texts are cut where white space begins and before a word's closing comma or full stop, and the ids of the
+    Texts are cut where white space begins and between a letter and a mark such as a comma, and the ids of the
     resulting words are remembered in a table of fixed size. That suits tokenizers that split there themselves,
     as byte-level and word-level BPE do. One that gives other ids for a test text is refused.
     """
@@ -49,19 +56,29 @@ class WordEncoder:
         # A slot holds a word's bytes and length in two numbers, then where its ids start and how many they are.
         self._slots = np.zeros((1 << _SLOT_BITS, 3), np.int64)
         self._ids = array("I")
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self.encode(pa.array([_PROBE]), 0).ids.values[:-1].tolist() != whole:
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        if self.encode(pa.array([probe]), 0).ids.values[:-1].tolist() != whole:
             raise ValueError("this tokenizer's tokens depend on more than one word")
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """The ids of each text, followed by ``end_id``."""
+        batches = chunks([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
+        parts = [self._encode_at_once(some, end_id) for some in [batch["text"] for batch in batches] or [texts]]
+        values, lengths = zip(*((part.ids.values, part.ids.lengths) for part in parts))
+        starts = offsets_of([len(ids) for ids in values])
+        sentence_ends = np.concatenate([start + part.sentence_ends for start, part in zip(starts, parts)])
+        return Encoded(Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths))), sentence_ends)
+
+    def _encode_at_once(self, texts: pa.Array, end_id: int) -> Encoded:
         text = Ragged.from_bytes(texts)
         cuts = _word_cuts(text)
         ids = self._ids_of(Ragged(text.values, cuts))
         offsets = ids.offsets[np.searchsorted(cuts, text.offsets)]
         with_ends = Ragged(np.insert(ids.values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         stops = np.flatnonzero(_ends_sentence(text.values, cuts[:-1]))
-        return Encoded(with_ends, ids.offsets[stops] + text.row_at(cuts[stops]))
+        row = text.row_at(cuts[stops])
+        return Encoded(with_ends, (ids.offsets[stops] + row)[cuts[stops] > text.offsets[row]])
 
     def _ids_of(self, words: Ragged) -> Ragged:
         if len(self._ids) > _MAX_REMEMBERED_IDS:
@@ -80,15 +97,25 @@ class WordEncoder:
 
     def _tokenize(self, words: pa.Array) -> np.ndarray:
         """Remember the ids of these words, and return their places."""
-        model, edges = self._tokenizer.model, [len(self._ids)]
-        for encoded in words.to_numpy(zero_copy_only=False):
-            word = encoded.decode(errors="replace")
-            if self._spelling and _PLAIN_WORD.fullmatch(word):
-                self._ids.fromlist([token.id for token in model.tokenize(word.translate(self._spelling))])
-            else:
-                self._ids.fromlist(self._tokenizer.encode(word, add_special_tokens=False).ids)
-            edges.append(len(self._ids))
-        return np.array(edges[:-1], np.int64) << 32 | np.diff(edges)
+        words = words.cast(pa.string(), safe=False)
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^{_PLAIN_WORD.pattern}$")) & bool(self._spelling)
+        first, counts = len(self._ids), self._tokenize_plain(words.filter(is_plain))
+        for word in words.filter(~is_plain).cast(pa.binary()).to_pylist():
+            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            self._ids.fromlist(ids)
+            counts.append(len(ids))
+        places, counts = np.empty(len(words), np.int64), np.array(counts, np.int64)
+        places[np.argsort(~is_plain, kind="stable")] = (first + offsets_of(counts)[:-1]) << 32 | counts
+        return places
+
+    def _tokenize_plain(self, words: pa.Array) -> list[int]:
+        """Remember the ids that the model itself gives these plain words, and return how many each has."""
+        tokenize, words, counts = self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False), []
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            tokens = [tokenize(word.translate(self._spelling)) for word in words[start : start + _WORDS_AT_ONCE]]
+            self._ids.fromlist(list(map(attrgetter("id"), chain.from_iterable(tokens))))
+            counts.extend(map(len, tokens))
+        return counts
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordEncoder]:
@@ -140,10 +167,11 @@ def _packed(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
 def _word_cuts(text: Ragged) -> np.ndarray:
     """The ends of all texts and of all words, and the starts of words that open a line."""
     data = text.values
-    blanks = np.flatnonzero(is_blank(data))
+    signs = np.flatnonzero(data <= max(_WORD_ENDS))
+    found = data.take(signs)
+    blanks, marks = signs[is_blank(found)], signs[_is_among(found, _WORD_ENDS)]
     last, before_last = data.take(blanks - 1, mode="clip"), data.take(blanks - 2, mode="clip")
     word_ends = blanks[(last > 0x20) & ((last < 0x80) | ~_is_among(before_last, _BEFORE_END_OF_SPACE))]
-    marks = blanks[_is_among(last, b",.")] - 1
     line_starts = word_ends[data[word_ends] == ord("\n")] + 1
 
     is_cut = np.zeros(len(data) + 1, bool)

@@ -16,7 +16,7 @@ from tests.llm.corpora import lower, split
 examples = settings(deadline=None, database=None, derandomize=True, max_examples=400)
 
 _SPACES = " \t\n\r\x0b\x00\x1c\x85\xa0\u2003\u2028\u3000"
-_PIECES = [*_SPACES, *"\u0301aAzÉéΣà×1.,'!🙂", "  ", "'s", "longerword", "<|endoftext|>"]
+_PIECES = [*_SPACES, *"\u0301aAzÉéΣà×1.,'!$(\"-🙂", "  ", "'s", "longerword", "<|endoftext|>"]
 texts = st.lists(st.lists(st.sampled_from(_PIECES), max_size=25).map("".join), min_size=1, max_size=6)
 
 
@@ -77,6 +77,26 @@ def test_words_that_share_a_slot_or_a_long_start_are_told_apart(byte_bpe, word_b
             assert encoder.encode(pa.array([text]), 7).ids.values.tolist() == [*plain_ids(path, text), 7]
 
 
+def test_the_size_of_a_step_changes_no_id_and_no_sentence_end(encoders, monkeypatch):
+    texts = pa.array(["One. Two!\nThree", "", "café$$ (four.) five?", "six."] * 3)
+
+    def encoded(encoder: WordEncoder) -> list[list[int]]:
+        (values, offsets), sentence_ends = encoder.encode(texts, 7)
+        return [values.tolist(), offsets.tolist(), sentence_ends.tolist()]
+
+    at_once = [encoded(encoder) for encoder in encoders.values()]
+    monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", 17)
+    assert [encoded(encoder) for encoder in encoders.values()] == at_once
+    assert all(len(encoder.encode(texts[:0], 7).ids.values) == 0 for encoder in encoders.values())
+
+
+def test_a_tokenizer_with_an_added_token_of_several_words_is_refused(byte_bpe):
+    tokenizer = Tokenizer.from_file(byte_bpe)
+    tokenizer.add_tokens(["node.js"])
+    with pytest.raises(ValueError, match="more than one word"):
+        WordEncoder(tokenizer.to_str())
+
+
 def test_a_tokenizer_that_looks_beyond_words_is_refused(byte_bpe):
     tokenizer = Tokenizer.from_file(byte_bpe)
     tokenizer.normalizer = normalizers.Prepend("_")
