@@ -1,20 +1,21 @@
 """Finding and cutting passages that a document shares, word for word or nearly, with an earlier one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import named, present
-from epispark.llm.arrays import Batches, Ragged, chunks, mix, offsets_of, ranges, text_sizes, whole_groups
+from epispark.functions.columns import named
+from epispark.llm.arrays import Batches, Ragged, changes, chunks, mix, offsets_of, ranges, tally, text_sizes, whole_groups
 from epispark.llm.compact_windows import passage_signatures
 from epispark.llm.frames import DOCUMENT, Store, bound, grouped, identified, restore, scratch_tables, with_findings
 from epispark.llm.words import BLANKS, RollingHash, plain_words, shingles
-from epispark.operators.skew import find_hot_keys, salted_join, with_group_values
+from epispark.operators.skew import find_hot_keys, lookup_join, possible_partners, salted_join, with_group_values
 from epispark.sources.workspace import checkpoint
 
 # Passages this close to a candidate are verified along with it.
@@ -22,6 +23,12 @@ _MARGIN = 16
 # A text from which very many passages are wanted is handed to several tasks, each with about this many shingles.
 _SHINGLES_PER_REQUEST = 200_000
 _PARTIES = "doc_id long, row_key long, source_id long"
+# A larger bucket is cut into blocks of about this many members, and every two blocks meet in a tile.
+_MEMBERS_PER_BLOCK = 10_000
+# The sizes of one step of the search in a tile. They bound its memory, not its reach.
+_PASSAGES_AT_ONCE, _PAIRS_AT_ONCE = 2_048, 8_192
+# What a row says of a document's words: like a source's, the same, a candidate but no copy, or under one signature.
+_ALIKE, _VERBATIM, _UNSETTLED, _SIGNED = range(4)
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,11 @@ class Likeness:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """The most shingles of a passage that one like it can lack."""
+        return self.width * (100 - self.min_percent) // (100 + self.min_percent)
+
 
 def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The spans, from ``start_word`` up to ``end_word``, in which a document repeats its ``source_doc_ids``.
@@ -54,7 +66,8 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Documents are named by ``doc_id`` and ``row_key``, and a source always comes before the document in that
     order. Passages that share a signature are verified against the first of them rather than pairwise, so one
     that a million documents hold costs a million comparisons. Those that are not its exact copy are then
-    grouped by their full content: no verbatim repeat is missed, whatever came first.
+    grouped by their full content, and the distinct ones are searched for among all earlier ones with their
+    signature: neither a verbatim nor an edited repeat is hidden by what came first.
 
     Words lie between blanks, and A to Z count as lower case. A text that is null or shorter than a passage has
     no spans, a long one is searched whole, and repeats within one text do not count. Null ids come first.
@@ -62,15 +75,17 @@ def find_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     """
     texts = identified(docs)
     with scratch_tables(docs.sparkSession, "passages") as store:
-        candidates = store(_candidates(texts, likeness, store))
-        slices = grouped(_slices(texts, candidates, likeness, store), ["row_key"], "doc_id", F.desc("is_own"))
-        schema = f"{_PARTIES}, start long, end long, content long"
-        verdicts = store(slices.mapInArrow(partial(_verify, likeness=likeness), schema))
-
-        document = F.struct(*DOCUMENT)
-        by_content = with_group_values(verdicts.where("content IS NOT NULL"), ["content"], {"source": F.min(document)})
-        verbatim = by_content.where(document != F.col("source")).withColumn("source_id", F.col("source.doc_id"))
-        spans = verdicts.where("content IS NULL").unionByName(verbatim.drop("source"))
+        followers = _followers(texts, likeness, store)
+        verdicts = store(_verdicts(texts, store(_runs(followers)), likeness, store))
+        spans = verdicts.where(F.col("kind") == _ALIKE).drop("content", "shingles")
+        spans = spans.unionByName(store(_verbatim(verdicts)))
+
+        members = store(_members(followers, verdicts.where(F.col("kind") == _UNSETTLED), spans, likeness))
+        further = store(_runs(_pairs_in_buckets(members, likeness, store)))
+        parties = further.select(F.explode(F.array("row_key", "source.row_key")).alias("row_key"))
+        involved = possible_partners(texts, parties, "row_key", parties.count())
+        edited = _verdicts(involved, further, likeness, store).where(F.col("kind") == _ALIKE)
+        spans = spans.unionByName(edited.drop("content", "shingles"))
         sources = F.sort_array(F.collect_set("source_id"))
         merged = _islands(spans, DOCUMENT, "start", "end").agg(
             *named(start_word=F.min("start"), end_word=F.max("end"), source_doc_ids=sources)
@@ -98,8 +113,8 @@ def cut_repeated_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     return restore(with_findings(docs, checkpoint(cuts)).withColumn("text", F.explode(unless_empty)), "text")
 
 
-def _candidates(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
-    """Passages from ``first`` to ``last`` that have the signatures of those ``shift`` further on in ``source``."""
+def _followers(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """Passages from ``first`` to ``last`` whose signature ``key`` first occurs ``shift`` further on in ``source``."""
     width = likeness.width
 
     def sign(batches: Batches) -> Batches:
@@ -118,20 +133,193 @@ def _candidates(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame
     place, hot = F.struct(*DOCUMENT, "extent"), find_hot_keys(texts, ["key"], derive=signed)
     is_hot = hot.include(["key"]) if hot else F.lit(False)
     bucket = Window.partitionBy("key", F.when(is_hot, F.col("row_key")))
-    found = signed(texts).withColumns({"origin": F.min(place).over(bucket), "key": F.when(is_hot, F.col("key"))})
-    found = store(found.where(present("key") | (place != F.col("origin"))))
-    one_row_per_hot_key = found.where(present("key")).groupBy("key").agg(F.min(place).alias("first_of_all"))
+    found = signed(texts).withColumns({"origin": F.min(place).over(bucket), "is_hot": is_hot})
+    found = store(found.where(F.col("is_hot") | (place != F.col("origin"))))
+    one_row_per_hot_key = found.where("is_hot").groupBy("key").agg(F.min(place).alias("first_of_all"))
     found = found.join(F.broadcast(one_row_per_hot_key), "key", "left")
     later = found.withColumn("origin", F.coalesce("first_of_all", "origin")).where(place != F.col("origin"))
 
     anchor, source = F.expr(f"extent DIV {width**2}"), F.col("origin").dropFields("extent")
     shift = F.when(source != F.struct(*DOCUMENT), F.expr(f"origin.extent DIV {width**2}") - anchor).otherwise(0)
     first, last = anchor - F.expr(f"extent DIV {width} % {width}"), anchor - F.col("extent") % width
-    aligned = later.select(*DOCUMENT, *named(first=first, last=last, source=source, shift=shift))
+    return later.select(*DOCUMENT, "key", *named(first=first, last=last, source=source, shift=shift))
+
+
+def _runs(aligned: DataFrame) -> DataFrame:
+    """Candidates: neighbouring passages that have the same ``source`` and ``shift``, merged."""
     runs = _islands(aligned, [*DOCUMENT, "source", "shift"], "first", "last", gap=2 * _MARGIN)
     return runs.agg(*named(first=F.min("first"), last=F.max("last"))).drop("island")
 
 
+def _verdicts(texts: DataFrame, candidates: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """What ``_verify`` makes of the candidates."""
+    slices = grouped(_slices(texts, candidates, likeness, store), ["row_key"], "doc_id", F.desc("is_own"))
+    schema = f"{_PARTIES}, kind int, start long, end long, content long, shingles binary"
+    return slices.mapInArrow(partial(_verify, likeness=likeness), schema)
+
+
+def _verbatim(verdicts: DataFrame) -> DataFrame:
+    """Spans of unsettled passages whose content an earlier document holds too."""
+    document, hashed = F.struct(*DOCUMENT), verdicts.where("content IS NOT NULL").drop("kind", "shingles")
+    by_content = with_group_values(hashed, ["content"], {"source": F.min(document)})
+    repeats = by_content.where(document != F.col("source")).withColumn("source_id", F.col("source.doc_id"))
+    runs = _islands(repeats, [*DOCUMENT, "source_id"], "start", "start", gap=1)
+    return runs.agg(*named(kind=F.lit(_VERBATIM), start=F.min("start"), end=F.max("end"))).drop("island")
+
+
+def _members(followers: DataFrame, unsettled: DataFrame, spans: DataFrame, likeness: Likeness) -> DataFrame:
+    """The followers that copy no earlier document exactly, as runs of passages with one ``key``.
+
+    A run has its ``shingles``, and in ``is_open`` a byte for each passage: whether it has words outside the spans.
+    """
+    width, min_words = likeness.width, likeness.min_words
+
+    def cut(batches: Batches) -> Batches:
+        for rows, _ in whole_groups(chunks(batches, sizes=partial(text_sizes, column="shingles")), "row_key"):
+            slices, kind = Ragged.from_bytes(rows["shingles"], "<u4"), rows["kind"].to_numpy()
+            # With the document's number as their leading digits, the positions of all rows are in order.
+            origin = np.cumsum(_document_changes(rows)) << 32
+            start, end = (origin + rows[name].to_numpy() for name in ("start", "end"))
+            counts = np.maximum(slices.lengths - width + 1, 0)
+            passages, places = ranges(start, counts), ranges(slices.offsets[:-1], counts)
+            is_new = ~_inside(passages, min_words, start[kind == _VERBATIM], end[kind == _VERBATIM])
+            passages, places = passages[is_new], places[is_new]
+
+            is_span = (kind == _ALIKE) | (kind == _VERBATIM)
+            begins, reached = start[is_span], np.maximum.accumulate(end[is_span])
+            opens = begins > np.append(0, reached[:-1])
+            is_open = ~_inside(passages, min_words, begins[opens], reached[np.roll(opens, -1)])
+
+            signed = np.flatnonzero(kind == _SIGNED)
+            low, high = np.searchsorted(passages, (start[signed], end[signed] - min_words + 1))
+            row, held = np.repeat(signed, high - low), ranges(low, high - low)
+            heads = np.flatnonzero(changes(row) | changes(places[held] - np.arange(len(held))))
+            flags = Ragged(is_open[held], np.append(heads, len(held)))
+            row, first, lengths = row[heads], held[heads], flags.lengths + width - 1
+            pieces = Ragged(slices.values[ranges(places[first], lengths)], offsets_of(lengths))
+            run = {"start": passages[first] - origin[row], "shingles": pieces.to_bytes(), "is_open": flags.to_bytes()}
+            yield pa.record_batch({name: rows[name].take(row) for name in (*DOCUMENT, "key")} | run)
+
+    extent = named(kind=F.lit(_SIGNED), start=F.col("first"), end=F.col("last") + min_words)
+    known = unsettled.unionByName(spans, allowMissingColumns=True).drop("source_id", "content")
+    known = known.unionByName(followers.select(*DOCUMENT, "key", *extent), allowMissingColumns=True)
+    known = known.withColumn("shingles", F.coalesce("shingles", F.lit(b"")))
+    schema = "doc_id long, row_key long, key long, start long, shingles binary, is_open binary"
+    return grouped(known, ["row_key"], "doc_id", "start").mapInArrow(cut, schema)
+
+
+def _pairs_in_buckets(members: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """Open passages, at ``first``, that are like one with their key ``shift`` further on in an earlier ``source``."""
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / _MEMBERS_PER_BLOCK).alias("n_blocks"))
+    sized = lookup_join(members, store(sizes.where("n_blocks > 1")), "key", "left", spread_by="row_key")
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    blocks = F.pmod(F.xxhash64("row_key", "start"), n_blocks), F.col("other")
+    copies = sized.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    tile = F.xxhash64("key", F.least(*blocks), F.greatest(*blocks))
+    tiles = grouped(copies.withColumn("tile", tile).drop("key", "n_blocks", "other"), ["tile"], *DOCUMENT, "start")
+    schema = f"{_PARTIES}, source_key long, first long, shift long"
+    pairs = tiles.mapInArrow(partial(_search_tiles, likeness=likeness), schema)
+    source = F.struct(*named(doc_id=F.col("source_id"), row_key=F.col("source_key")))
+    return pairs.select(*DOCUMENT, "first", "shift", *named(last=F.col("first"), source=source))
+
+
+def _search_tiles(batches: Batches, likeness: Likeness) -> Batches:
+    """Name the documents and positions of the ``_twins`` in each tile."""
+    for rows, _ in whole_groups(chunks(batches, sizes=partial(text_sizes, column="shingles")), "tile"):
+        slices = Ragged.from_bytes(rows["shingles"], "<u4")
+        flags = Ragged.from_bytes(rows["is_open"], "?")
+        wanted = ranges(slices.offsets[:-1], flags.lengths)[flags.values]
+        tile, document = np.cumsum(changes(rows["tile"].to_numpy())), np.cumsum(_document_changes(rows))
+        origin = slices.offsets[:-1] - rows["start"].to_numpy()
+        for at, source, distance in _twins(slices, tile, document, wanted, likeness):
+            row = slices.row_at(at)
+            parties = [rows[name].take(side) for side in (row, source) for name in DOCUMENT]
+            columns = [*parties, at - origin[row], distance + origin[row] - origin[source]]
+            yield pa.record_batch(columns, [*DOCUMENT, "source_id", "source_key", "first", "shift"])
+
+
+def _twins(
+    slices: Ragged, tile: np.ndarray, document: np.ndarray, wanted: np.ndarray, likeness: Likeness
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``wanted`` passages that repeat an earlier document of their tile, with the twin's row and distance.
+
+    A twin holds one of any ``slack + 1`` shingles of a passage. So the earlier holders of its rarest ones are
+    tried in order, until one is a twin or none is left. A passage whose ends lie at different distances comes twice.
+    """
+    width, slack, index = likeness.width, likeness.slack, np.arange(len(slices.values))
+    row = np.repeat(np.arange(len(tile)), slices.lengths)
+    in_tile = (tile[row] << 32) | slices.values
+    holders = np.argsort(in_tile, kind="stable")
+    is_first = changes(in_tile[holders])
+    first_holder, own_holder = np.empty_like(index), np.empty_like(index)
+    first_holder[holders] = np.maximum.accumulate(index * is_first)
+    own_holder[holders] = np.maximum.accumulate(index * (is_first | changes(document[row[holders]])))
+    n_earlier = own_holder - first_holder
+
+    is_new = n_earlier == 0
+    n_new = offsets_of(is_new)
+    wanted = wanted[(n_new[wanted + width] - n_new[wanted] <= slack) & ~is_new[wanted] & ~is_new[wanted + width - 1]]
+    rarities = sliding_window_view((n_earlier << 32) | index, width)
+    for done in range(0, len(wanted), _PASSAGES_AT_ONCE):
+        waiting, n_tried = wanted[done : done + _PASSAGES_AT_ONCE], 0
+        rarest = np.partition(rarities[waiting], slack)[:, : slack + 1] & 0xFFFFFFFF
+        while len(waiting):
+            probes, _ = tally(rarest.ravel())
+            step = min(n_tried, _PAIRS_AT_ONCE // len(probes)) + 1
+            counts = np.clip(n_earlier[probes] - n_tried, 0, step)
+            here, there = np.repeat(probes, counts), holders[ranges(first_holder[probes] + n_tried, counts)]
+            pairs = np.stack((there - here, row[there], row[here]))
+            pairs = pairs[:, np.lexsort(pairs)]
+            distance, source, target = pairs[:, np.any([changes(part) for part in pairs], axis=0)]
+
+            pair, at, distances = _repeats(slices, target, source, distance, likeness)
+            found, settled, earliest = np.intersect1d(waiting, at, return_indices=True)
+            if len(found):
+                front, back = distances[:, earliest]
+                twin, is_displaced = source[pair[earliest]], front != back
+                both = np.append(np.arange(len(found)), np.flatnonzero(is_displaced))
+                yield found[both], twin[both], np.append(front, back[is_displaced])
+            n_tried += step
+            goes_on = n_earlier[rarest[:, slack]] > n_tried
+            goes_on[settled] = False
+            waiting, rarest = waiting[goes_on], rarest[goes_on]
+
+
+def _repeats(
+    slices: Ragged, target: np.ndarray, source: np.ndarray, distance: np.ndarray, likeness: Likeness
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of each ``target`` row that are like one about ``distance`` away in its ``source`` row.
+
+    Returns their pairs, their positions and the distances to the partners of their two ends. Both ends must
+    have one: spans are trimmed to shingles with a partner, which would otherwise leave less than a passage.
+    """
+    width, slack = likeness.width, likeness.slack
+    lengths = slices.lengths[target] + 2 * slack
+    pair, places = np.repeat(np.arange(len(target)), lengths), ranges(slices.offsets[target] - slack, lengths)
+
+    def padded(row: np.ndarray, at: np.ndarray, filler: int) -> np.ndarray:
+        is_held = (slices.offsets[row][pair] <= at) & (at < slices.offsets[row + 1][pair])
+        return np.where(is_held, slices.values.take(at, mode="clip"), filler)
+
+    ours = Ragged(padded(target, places, 0), offsets_of(lengths))
+    partner, common = _overlaps(ours, padded(source, places + distance[pair], 1), width)
+    alike = np.flatnonzero(common >= width - slack)
+    whole = alike[(partner[alike] >= 0) & (partner[alike + width - 1] >= 0)]
+    ends = np.stack((whole, whole + width - 1))
+    return pair[whole], places[whole], distance[pair[whole]] + partner[ends] - ends
+
+
+def _document_changes(rows: pa.RecordBatch) -> np.ndarray:
+    """True at the first of each document's adjacent rows."""
+    return changes(rows["row_key"].to_numpy()) | changes(rows["doc_id"].fill_null(0).to_numpy())
+
+
+def _inside(starts: np.ndarray, length: int, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the ``length`` words from each start lie within one of the spans, which are ordered by ``begins``."""
+    reached = np.maximum.accumulate(np.append(0, ends))
+    return starts + length <= reached[np.searchsorted(begins, starts, side="right")]
+
+
 def _slices(texts: DataFrame, candidates: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """For each candidate the source's shingles, and for each document its own shingles around all candidates."""
     reach = {"start": F.greatest(F.col("first") - _MARGIN, F.lit(0)), "end": F.col("last") + likeness.width + _MARGIN}
@@ -169,7 +357,10 @@ def _slices(texts: DataFrame, candidates: DataFrame, likeness: Likeness, store:
 
 
 def _verify(batches: Batches, likeness: Likeness) -> Batches:
-    """Spans that are like their source, and the ``content`` hash of each candidate that is no exact copy."""
+    """Spans that are like their source, and the candidates that are no exact copy.
+
+    Those come twice: one by one with a ``content`` hash, and in runs with their ``shingles``.
+    """
     width = likeness.width
     small_batches = chunks(batches, sizes=partial(text_sizes, column="shingles"))
     for rows, _ in whole_groups(small_batches, "row_key"):
@@ -181,27 +372,34 @@ def _verify(batches: Batches, likeness: Likeness) -> Batches:
         lengths = np.where(is_own, 0, np.minimum(slices.lengths, slices.offsets[own + 1] - origin - start))
         places = ranges(origin + start, lengths)
         ours = Ragged(slices.values[places], offsets_of(lengths))
-        matched, common = _overlaps(ours, slices.values[ranges(slices.offsets[:-1], lengths)], width)
+        partner, common = _overlaps(ours, slices.values[ranges(slices.offsets[:-1], lengths)], width)
 
-        def verdicts(row: np.ndarray, at: np.ndarray, n_words, content: pa.Array) -> pa.RecordBatch:
-            span = {"start": at - origin[row], "end": at - origin[row] + n_words, "content": content}
+        def verdicts(kind: int, row: np.ndarray, at: np.ndarray, n_words, **evidence: pa.Array) -> pa.RecordBatch:
+            word = at - origin[row]
+            span = {"kind": np.full(len(row), kind, np.int32), "start": word, "end": word + n_words}
+            span |= {"content": pa.nulls(len(row), pa.int64()), "shingles": pa.nulls(len(row), pa.binary())} | evidence
             return pa.record_batch({name: rows[name].take(row) for name in (*DOCUMENT, "source_id")} | span)
 
         alike = np.flatnonzero(100 * common >= likeness.min_percent * (2 * width - common))
-        begins, ends = _spans(ours, alike, matched, width)
+        begins, ends = _spans(ours, alike, np.flatnonzero(partner >= 0), width)
         n_words = ends - begins + likeness.shingle_words - 1
-        yield verdicts(ours.row_at(begins), places[begins], n_words, pa.nulls(len(begins), pa.int64()))
+        yield verdicts(_ALIKE, ours.row_at(begins), places[begins], n_words)
 
         is_open = np.zeros(len(slices.values), bool)
         is_open[ranges(origin + first, np.where(is_own, 0, last - first + 1))] = True
         is_open[places[common == width]] = False
         unsettled = np.flatnonzero(is_open)
-        content = RollingHash(mix(slices.values.astype(np.uint64))).of(unsettled, width)
-        yield verdicts(slices.row_at(unsettled), unsettled, likeness.min_words, pa.array(content.view(np.int64)))
+        content = pa.array(RollingHash(mix(slices.values.astype(np.uint64))).of(unsettled, width).view(np.int64))
+        yield verdicts(_VERBATIM, slices.row_at(unsettled), unsettled, likeness.min_words, content=content)
+
+        heads = np.flatnonzero(changes(unsettled - np.arange(len(unsettled))))
+        at, sizes = unsettled[heads], np.diff(heads, append=len(unsettled)) + width - 1
+        runs = Ragged(slices.values[ranges(at, sizes)], offsets_of(sizes)).to_bytes()
+        yield verdicts(_UNSETTLED, slices.row_at(at), at, sizes + likeness.shingle_words - 1, shingles=runs)
 
 
 def _overlaps(ours: Ragged, theirs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where our shingles have a partner in the same row of theirs, and how many each aligned passage shares.
+    """The partner of each of our shingles in the same row of theirs, or -1, and how many each aligned passage shares.
 
     A shingle has one partner at most: the one opposite, or else an equal one that an edit has displaced.
     """
@@ -215,7 +413,9 @@ def _overlaps(ours: Ragged, theirs: np.ndarray, width: int) -> tuple[np.ndarray,
     enters = np.bincount(np.maximum(np.maximum(here, there) - width + 1, 0), minlength=len(row) + 1)
     leaves = np.bincount(np.minimum(here, there) + 1, minlength=len(row) + 1)
     fits = np.arange(len(row)) + width <= ours.offsets[row + 1]
-    return np.sort(here), np.cumsum(enters - leaves)[:-1] * fits
+    partner = np.full(len(row), -1)
+    partner[here] = there
+    return partner, np.cumsum(enters - leaves)[:-1] * fits
 
 
 def _spans(ours: Ragged, alike: np.ndarray, matched: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

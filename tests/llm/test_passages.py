@@ -1,5 +1,6 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -81,6 +82,42 @@ def test_no_verbatim_repeat_is_missed_when_others_came_first_with_its_signatures
     assert all(max(sources) < doc_id for doc_id, *_, sources in found)
 
 
+@pytest.mark.parametrize(("n_others", "members_per_block"), [(200, 25), (1_500, 10_000)])
+def test_edited_passages_among_frequent_lines_are_found(spark, monkeypatch, n_others, members_per_block):
+    monkeypatch.setattr(passages, "_MEMBERS_PER_BLOCK", members_per_block, raising=False)
+    # Made-up lines, so frequent that unrelated texts come first with nearly every signature, and made-up edits.
+    chance, lines = random.Random(2), [words(f"line {seed}", 10) for seed in range(16)]
+    texts = [sum(chance.sample(lines, 8), []) for _ in range(n_others + 30)]
+    for number, original in enumerate(texts[n_others:]):
+        edit = [[f"changed{number}"], [f"inserted{number}", original[44]], []][number % 3]
+        texts.append(original[:44] + edit + original[45:])
+
+    alike, edited_copies, holders = set(), set(), defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        shingles = [" ".join(text[at : at + 5]) for at in range(len(text) - 4)]
+        windows = [frozenset(shingles[at : at + 46]) for at in range(len(shingles) - 45)]
+        shared = Counter(other for shingle in shingles for other in holders[shingle])
+        for other in (texts[other] for other, n_shared in shared.items() if n_shared > 40):
+            theirs = [" ".join(other[at : at + 5]) for at in range(len(other) - 4)]
+            for (start, ours), at in product(enumerate(windows), range(len(theirs) - 45)):
+                common = ours.intersection(theirs[at : at + 46])
+                if len(common) / (92 - len(common)) >= 0.8:
+                    places = {(doc_id, word) for word in range(start, start + 50)}
+                    alike |= places
+                    is_in_order = [one for one in shingles if one in common] == [one for one in theirs if one in common]
+                    if is_in_order and {shingles[start], shingles[start + 45]} <= common:
+                        edited_copies |= places
+        for shingle in shingles:
+            holders[shingle].append(doc_id)
+
+    found = as_tuples(find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))), *SPAN)
+    covered = {(doc_id, at) for doc_id, start, end, _ in found for at in range(start, end)}
+    traced = {doc_id for doc_id, *_, sources in found if doc_id - 30 in sources}
+    assert traced >= set(range(n_others + 30, len(texts)))
+    assert edited_copies <= covered <= alike
+    assert all(max(sources) < doc_id for doc_id, *_, sources in found)
+
+
 def test_cutting_keeps_the_first_copy_and_all_other_characters(spark):
     one, other = (" ".join(words(seed, 60)) for seed in ("one", "other"))
     first = [(None, f"{other}\n\n{one}")]
