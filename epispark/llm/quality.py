@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from epispark.functions.columns import any_of, counts, named, row_count
 from epispark.llm.frames import bound, bounded_sample, restore, set_aside, text_or_empty
 from epispark.llm.words import BLANKS
+from epispark.sources.workspace import checkpoint
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -156,15 +157,21 @@ def blocked_words_rule(blocked: Collection[str]) -> Rule:
 
 
 def words_to_block(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, max_words: int = 1_000) -> list[str]:
-    """Words that at least four different ``toxic`` texts use and no other text does, the commonest first.
+    """Words that at least four different ``toxic`` texts use and few others do, the commonest first.
 
-    They are taken from at most ``sample_rows`` labelled documents. Rows with a null id or label are ignored.
+    A word's toxic texts must be four times its others, both in number and as a share of their kind, so that neither
+    a stray use nor a mostly toxic sample decides. They are taken from at most ``sample_rows`` labelled documents.
+    Rows with a null id or label are ignored.
     """
     sample = bounded_sample(labels.select("doc_id", "toxic").dropna(), sample_rows, "doc_id")
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").distinct()
-    uses = texts.select(F.explode(F.array_distinct(_letter_runs(F.col("text")))).alias("word"), "toxic")
-    tallied = uses.groupBy("word").agg(*counts(in_toxic="toxic = 1", in_others="toxic != 1"))
-    telling = tallied.where("word != '' AND in_toxic >= 4 AND in_others = 0")
+    # Every text is given the empty word, whose tally is thus the number of texts of each kind.
+    held = F.array_union(_letter_runs(F.col("text")), F.array(F.lit("")))
+    uses = texts.select(F.explode(held).alias("word"), "toxic")
+    tallied = checkpoint(uses.groupBy("word").agg(*counts(in_toxic="toxic = 1", in_others="toxic != 1")))
+    _, n_toxic, n_others = tallied.where("word = ''").first() or ("", 0, 0)
+    min_ratio = 4 * max(1, n_toxic / max(n_others, 1))
+    telling = tallied.where("word != '' AND in_toxic >= 4").where(F.col("in_toxic") >= min_ratio * F.col("in_others"))
     return [row.word for row in telling.orderBy(F.desc("in_toxic"), "word").take(max_words)]
 
 

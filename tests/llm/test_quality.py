@@ -81,3 +81,9 @@ def test_words_learnt_from_labels_reject_unlabelled_documents(spark):
     assert blocked == ["grumbox", "you", "zorp"]
     remaining = quality.drop_rejected(docs, [quality.blocked_words_rule(blocked)])
     assert as_tuples(remaining, "doc_id") == [(n,) for n in range(82) if n % 4 or n == 80]
+
+
+def test_a_stray_use_does_not_clear_a_word_and_a_mostly_toxic_sample_blocks_no_common_one(spark):
+    rows = [(n, f"{n} the" + " zorp" * (n <= 40)) for n in range(48)]
+    labels = spark.createDataFrame([(n, int(n < 40)) for n in range(48)], "doc_id long, toxic int")
+    assert quality.words_to_block(documents(spark, rows), labels) == ["zorp"]
