@@ -5,14 +5,12 @@ from functools import cached_property
 
 import numpy as np
 
-from epispark.llm.arrays import GOLDEN, changes, offsets_of
+from epispark.llm.arrays import GOLDEN, changes, mix, offsets_of
 
 # A rule takes three numbers to store, so it pays from its fourth use.
 _MIN_USES = 4
 # A pass replaces all pairs that are at least one in this many times as frequent as the commonest.
 _FREQUENCY_BAND = 16
-# Once all frequent pairs have had their turn, a pass that saves less than this share is the last.
-_MIN_SAVING = 0.02
 # Few enough for their slots to stay in the processor's cache.
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -60,37 +58,51 @@ class Grammar:
 def compress(ids: np.ndarray) -> Grammar:
     """Replace the most frequent pairs of adjacent symbols by new symbols, again and again, while that pays.
 
-    A pass takes a whole band of frequencies rather than a single pair. It also stops when the symbols would
-    no longer fit 16 bits, unless the ids alone need more.
+    A pass takes a whole band of frequencies rather than a single pair. The passes go on until no pair has
+    ``_MIN_USES`` uses, with symbols of 32 bits once 16 are too few.
     """
     used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(used)
-    symbol_type, pair_type = (np.uint16, np.uint32) if len(alphabet) <= 1 << 16 else (np.uint32, np.uint64)
-    bits = np.iinfo(symbol_type).bits
-    sequence = (np.cumsum(used) - 1).astype(symbol_type)[ids]
-    rules, lengths = np.empty(0, pair_type), np.ones(len(alphabet), np.int64)
-
-    while room := (1 << bits) - len(lengths):
-        pairs = (sequence[:-1].astype(pair_type) << bits) | sequence[1:]
+    sequence = (np.cumsum(used) - 1).astype(np.uint32)[ids]
+    left, right, lengths = np.empty(0, np.uint32), np.empty(0, np.uint32), np.ones(len(alphabet), np.int64)
+    # Once known, where a frequent pair may start. No rule ever reaches across the middle of a rare one.
+    is_live = None
+
+    while True:
+        symbol_type, pair_type = (np.uint16, np.uint32) if len(lengths) <= 1 << 16 else (np.uint32, np.uint64)
+        bits = np.iinfo(symbol_type).bits
+        starts = slice(None) if is_live is None else np.flatnonzero(is_live[:-1])
+        pairs = (sequence[:-1][starts].astype(pair_type, copy=False) << bits) | sequence[1:][starts]
         distinct, uses = _repeated(pairs)
+        doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
+        overlapping = _every_second(doubles[1:][np.diff(doubles) == 1])
+        surplus = np.sort(sequence[overlapping].astype(pair_type) * ((1 << bits) + 1))
+        uses -= np.searchsorted(surplus, distinct, side="right") - np.searchsorted(surplus, distinct)
         threshold = max(_MIN_USES, uses.max(initial=0) // _FREQUENCY_BAND)
         frequent = np.flatnonzero(uses >= threshold)
         if not len(frequent):
-            break
-        wanted = distinct[frequent[np.argsort(uses[frequent], kind="stable")]][-room:]
+            return Grammar(alphabet, left, right, lengths[len(alphabet) :], sequence.astype(symbol_type))
+        # Ties are scrambled. In the order of their symbols, a rising run would lose only one pair per pass.
+        ranks = (uses[frequent].astype(np.uint64) << 32) | (mix(distinct[frequent].astype(np.uint64)) >> 32)
+        wanted = distinct[frequent[np.argsort(ranks, kind="stable")]]
         positions, choices = _occurrences(pairs, wanted)
+        if is_live is not None:
+            positions = starts[positions]
+        if threshold == _MIN_USES:
+            is_live = np.zeros(len(sequence), bool)
+            is_live[positions] = True
+        positions, choices = _without_overlaps(positions, choices)
 
         pays = np.bincount(choices, minlength=len(wanted)) >= _MIN_USES
         replaced = pays[choices]
         positions, new = positions[replaced], wanted[pays]
-        sequence[positions] = (len(lengths) + np.cumsum(pays) - 1)[choices[replaced]]
-        sequence = np.delete(sequence, positions + 1)
-        rules = np.concatenate((rules, new))
-        lengths = np.concatenate((lengths, lengths[new >> bits] + lengths[new.astype(symbol_type)]))
-        if not len(new) or (threshold == _MIN_USES and len(positions) < _MIN_SAVING * len(sequence)):
-            break
-    left, right = (rules >> bits).astype(symbol_type), rules.astype(symbol_type)
-    return Grammar(alphabet, left, right, lengths[len(alphabet) :], sequence)
+        sequence[positions + 1] = (len(lengths) + np.cumsum(pays) - 1)[choices[replaced]]
+        sequence = np.delete(sequence, positions)
+        if is_live is not None:
+            is_live = np.delete(is_live, positions)
+        firsts, seconds = (new >> bits).astype(symbol_type), new.astype(symbol_type)
+        left, right = np.append(left, firsts), np.append(right, seconds)
+        lengths = np.append(lengths, lengths[firsts] + lengths[seconds])
 
 
 def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,30 +113,39 @@ def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(pairs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of wanted pairs, none overlapping another, and which pair each holds.
-
-    Pairs later in ``wanted`` win overlaps. They also win a shared slot of the lookup table, in which case
-    the other pair waits for the next pass.
-    """
+    """All positions of wanted pairs, and which pair each holds."""
     pair_bits, slot_bits = 8 * pairs.itemsize, len(wanted).bit_length() + 4
     factor = (GOLDEN >> (64 - pair_bits)).astype(pairs.dtype)
 
     def slots(values: np.ndarray) -> np.ndarray:
         return (values * factor) >> (pair_bits - slot_bits)
 
-    choice_in, pair_in = np.zeros(1 << slot_bits, np.int32), np.full(1 << slot_bits, wanted[-1])
-    choice_in[slots(wanted)], pair_in[slots(wanted)] = np.arange(len(wanted)), wanted
+    choice_in, is_taken = np.zeros(1 << slot_bits, np.int32), np.zeros(1 << slot_bits, bool)
+    choice_in[slots(wanted)], is_taken[slots(wanted)] = np.arange(len(wanted)), True
     blocks = np.array_split(pairs, 1 + len(pairs) // _PAIRS_AT_ONCE)
-    positions = np.flatnonzero(np.concatenate([pair_in.take(slots(block), mode="wrap") == block for block in blocks]))
-    choices = choice_in.take(slots(pairs.take(positions)))
-
+    positions = np.flatnonzero(np.concatenate([is_taken.take(slots(block), mode="wrap") for block in blocks]))
+    held = pairs.take(positions)
+    choices = choice_in.take(slots(held))
+    # The few pairs whose slot names another are looked up by bisection.
+    unsure, order = np.flatnonzero(wanted.take(choices) != held), np.argsort(wanted)
+    choices[unsure] = order.take(np.searchsorted(wanted[order], held[unsure]), mode="clip")
+    is_wanted = wanted.take(choices) == held
+    return positions[is_wanted], choices[is_wanted]
+
+
+def _without_overlaps(positions: np.ndarray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences that stand when the higher choice wins each overlap."""
     adjacent = np.diff(positions) == 1
     beaten = np.zeros(len(positions), bool)
     beaten[:-1] = adjacent & (choices[1:] > choices[:-1])
     beaten[1:] |= adjacent & (choices[:-1] > choices[1:])
     # In a run of one symbol the pair overlaps itself, and every second occurrence gives way.
-    repeats = np.flatnonzero(adjacent & (choices[:-1] == choices[1:])) + 1
-    run_starts = np.maximum.accumulate(np.where(changes(repeats - np.arange(len(repeats))), repeats, 0))
-    beaten[repeats[(repeats - run_starts) % 2 == 0]] = True
+    beaten[_every_second(np.flatnonzero(adjacent & (choices[:-1] == choices[1:])) + 1)] = True
     standing = np.flatnonzero(~beaten)
     return positions[standing], choices[standing]
+
+
+def _every_second(positions: np.ndarray) -> np.ndarray:
+    """The first, third and so on of each run of consecutive positions."""
+    run_starts = np.maximum.accumulate(np.where(changes(positions - np.arange(len(positions))), positions, 0))
+    return positions[(positions - run_starts) % 2 == 0]

@@ -1,3 +1,5 @@
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,16 @@ def test_alphabets_around_the_16_bit_limit(n_ids):
     assert len(grammar.left) and np.array_equal(grammar.expand(0, len(ids)), ids)
 
 
+@pytest.mark.parametrize("n_ids", [30_000, 65_530])
+def test_a_long_passage_that_is_a_small_share_of_the_ids_is_folded_whole(n_ids):
+    chance = np.random.default_rng(0)
+    rest = np.concatenate([chance.permutation(n_ids) for _ in range(8)])
+    ids = np.concatenate([np.append(part, np.arange(1_000)) for part in np.split(rest, 4)]).astype(np.uint32)
+    grammar = compress(ids)
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < 4
+    assert grammar.rule_lengths.max() == 1_000 and np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
 def test_files_give_back_every_document_in_order_and_any_one_alone(spark, word_bpe, plain_ids, out):
     docs = with_clashing_columns(documents(spark, ROWS))
     index = write_token_files(docs, out, word_bpe, end_id=2, shard_bytes=40_000).collect()
