@@ -51,8 +51,8 @@ def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sender_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw CSV tables despite differing headers and damaged lines, and count the outcomes per file.
 
-    Each table is written under its name. Damaged lines, repeated headers and records with unreadable numbers
-    are written under ``quarantine``, with their file, line and original text.
+    Each table is written under its name, with each row's outcome. Damaged lines, repeated headers and records
+    with unreadable numbers are written under ``quarantine``, with their file, line and original text.
     """
     output = OutputFolder.for_job(spark, output_dir, "load_sender_files")
     if not (feeds := [feed for feed in CORE_FEEDS if exists(spark, f"{data_dir}/{feed.csv_name}")]):
@@ -60,7 +60,7 @@ def load_sender_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def load(feed: Feed) -> DataFrame:
         table = open_csv(spark, f"{data_dir}/{feed.csv_name}", feed.schema, staging)
-        output.table(feed.name, table.rows(numbered="row_no" in feed.schema.names))
+        output.table(feed.name, table.rows(numbered="row_no" in feed.schema.names, with_outcome=True))
         output.section("quarantine").table(feed.name, table.quarantine())
         return labelled(table.outcomes(), table_name=feed.name)
 

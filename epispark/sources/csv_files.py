@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 LOAD_TIME = "_load_timestamp"
 SOURCE_FILE = "_source_file"
 SOURCE_LINE = "_source_line"
+LOAD_OUTCOME = "_load_outcome"
 
 # Quotes are doubled, a backslash is plain text, outer spaces count, and only an empty field is null.
 _DIALECT = {
@@ -53,12 +54,13 @@ class CsvTable:
         """Whether the files lack row numbers, so that a row's number shifts when an earlier file is added."""
         return "row_no" not in self.records.schema["fields"].dataType.names
 
-    def rows(self, numbered: bool = True) -> DataFrame:
-        """The records that could be read, each with the load time, its file and its line."""
+    def rows(self, numbered: bool = True, with_outcome: bool = False) -> DataFrame:
+        """The records that could be read, each with the load time, its file, its line and, if asked, its outcome."""
         numbering = ["row_no"] if numbered and self.numbered_by_position else []
         source = named(**{SOURCE_FILE: "file_name", SOURCE_LINE: "line_no"})
+        outcome = [F.col("outcome").alias(LOAD_OUTCOME)] if with_outcome else []
         readable = self.records.where(F.col("outcome").isin(LOADED, BAD_NUMBER))
-        return with_load_time(readable.select(*numbering, "fields.*", *source))
+        return with_load_time(readable.select(*numbering, "fields.*", *source, *outcome))
 
     def quarantine(self) -> DataFrame:
         """The place, outcome and original text of everything that was not loaded just as it stood."""

@@ -3,8 +3,11 @@
 Spark's own reader takes a file whose values may span lines in a single task, lets an unclosed quote swallow the
 rest of it, and applies one header to a whole folder. Here the files are read as lines, parsed by their own
 headers and stored once. Lines are joined only where their quotes and field counts prove them to be one record.
+A sound line is stored as its fields, without its text, and stays out of the shuffles that join the others.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,12 +17,14 @@ from epispark.functions.csv_records import fields_ended, record_fields, typed_va
 from epispark.operators.skew import find_hot_keys, lookup_join, running_totals
 from epispark.schemas import DELIVERY_COLUMNS, TEXT
 from epispark.sources.file_order import number_lines, scan_lines
-from epispark.sources.workspace import checkpoint, counted_table
+from epispark.sources.workspace import checkpoint, counted_checkpoint, counted_table
 
 LOADED, BAD_NUMBER, DAMAGED, REPEATED_HEADER, EMPTY = "loaded", "bad_number", "damaged", "repeated_header", "empty"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _MAX_COLUMNS = 2_000
+# Version 2 of Parquet stores line counters, ids and times as differences from the row before.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def read_records(spark: SparkSession, path: str, declared: StructType, staging: str) -> DataFrame:
@@ -29,7 +34,7 @@ def read_records(spark: SparkSession, path: str, declared: StructType, staging:
     headers, its ``outcome``, its ``raw_line`` and its ``fields``. These are the columns of all headers, typed as
     ``declared`` and otherwise text. The outcome is ``loaded``; ``bad_number`` if a value does not fit its type
     and so is null; ``damaged`` for a wrong number of fields, a stray or unclosed quote, or an unreadable row
-    number or time of receipt; ``repeated_header``; or ``empty``.
+    number or time of receipt; ``repeated_header``; or ``empty``. A ``loaded`` record has no ``raw_line``.
     """
     lines = scan_lines(spark, path, "\n")
     headers = checkpoint(_headers(lines))
@@ -39,14 +44,13 @@ def read_records(spark: SparkSession, path: str, declared: StructType, staging:
     lines = lookup_join(lines.withColumn("file", F.col("split.file_path")), forms, "file", spread_by="counter")
 
     quoted = _parse(lines.drop("file"), layout).withColumn("quoting", _quoting())
-    stored, tally = counted_table(quoted, staging, quoted="quoting IS NOT NULL", turning="quoting.turns")
+    slim = quoted.withColumn("value", F.when(_needs_text(), F.col("value")))
+    stored, tally = counted_table(slim, staging, _COMPACT, quoted="quoting IS NOT NULL", turning="quoting.turns")
     records = number_lines(stored)
     if tally["turning"] > 1:
-        continued = checkpoint(_continued_lines(records, tally["quoted"]))
-        marked = lookup_join(records, continued, "line_id", "left", spread_by="line_id")
-        joined = checkpoint(_parse(_join_lines(marked.where("first_line IS NOT NULL")), layout))
-        records = marked.where("first_line IS NULL").select(joined.columns).union(joined)
-    position = named(row_no=F.col("line_id") - F.col("file_no"), raw_line=_without_line_end())
+        records = _whole_records(records, checkpoint(_continued_lines(records, tally["quoted"])), layout, staging)
+    raw_line = F.when(F.col("outcome") != LOADED, _without_line_end())
+    position = named(row_no=F.col("line_id") - F.col("file_no"), raw_line=raw_line)
     return records.where("line_no > 1").select("file_name", "line_no", *position, "outcome", "fields")
 
 
@@ -59,9 +63,10 @@ def _names() -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    file = F.col("split.file_path")
-    starts = lines.where("split.file_block_start = 0").groupBy(F.xxhash64(file), file.alias("file"))
-    return starts.agg(F.min_by("value", "counter").alias("value")).select("file", _names().alias("names"))
+    """Each file's column names. Collecting makes Spark group by hash; for ``min_by`` alone it sorts all lines."""
+    starts = lines.where("split.file_block_start = 0").groupBy(F.col("split.file_path").alias("file"))
+    firsts = starts.agg(*named(value=F.min_by("value", "counter"), file_name=F.collect_set("file_name")[0]))
+    return firsts.select("file", "file_name", _names().alias("names"))
 
 
 def _layout(headers: DataFrame, declared: StructType) -> StructType:
@@ -82,7 +87,7 @@ def _layout(headers: DataFrame, declared: StructType) -> StructType:
 
 
 def _parse(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Add the ``fields`` and ``outcome`` of each ``value``, taken as a whole record."""
+    """Add the ``fields``, ``spelling`` and ``outcome`` of each ``value``, taken as a whole record."""
     texts = {field.name: F.expr(f"nullif(get(texts, form.places[{n}]), '')") for n, field in enumerate(layout)}
     values = {field.name: typed_value(texts[field.name], field.dataType) for field in layout}
     typed = [field.name for field in layout if field.dataType != TEXT]
@@ -96,12 +101,36 @@ def _parse(lines: DataFrame, layout: StructType) -> DataFrame:
     }
     return (
         lines.withColumn("texts", record_fields(_without_line_end()))
-        .withColumn("fields", F.struct(*named(**values)))
+        .withColumns({"fields": F.struct(*named(**values)), "spelling": _spelling(texts, layout)})
         .withColumn("outcome", first_match(outcomes, LOADED))
         .drop("texts")
     )
 
 
+def _spelling(texts: Mapping[str, Column], layout: StructType) -> Column:
+    """What the fields do not tell of a line: how typed values were written, unnamed columns, and its line end."""
+    typed = {f"field_{n}": texts[field.name] for n, field in enumerate(layout) if field.dataType != TEXT}
+    blanks = F.zip_with("form.names", "texts", lambda name, text: F.when(name == "", text))
+    unnamed = F.when(F.array_contains("form.names", ""), blanks)
+    return F.struct(*named(**typed, unnamed=unnamed, crlf=F.col("value").endswith("\r")))
+
+
+def _respelled(layout: StructType) -> Column:
+    """The exact text of a sound line without quotes, from its ``fields`` and ``spelling``."""
+    texts = (
+        F.col("fields")[field.name] if field.dataType == TEXT else F.col(f"spelling.field_{n}")
+        for n, field in enumerate(layout)
+    )
+    by_name = F.map_from_arrays(F.lit(layout.names), F.array(*texts))
+    in_order = F.transform("form.names", lambda name, n: F.coalesce(by_name[name], F.get("spelling.unnamed", n)))
+    return F.concat(F.array_join(in_order, ",", ""), F.when(F.col("spelling.crlf"), "\r").otherwise(""))
+
+
+def _needs_text() -> Column:
+    """True for a line that may be quarantined, or may lie inside a record and be beyond ``_respelled``."""
+    return (F.col("outcome") != LOADED) | F.col("quoting.as_later").isNotNull() | ~F.is_valid_utf8("value")
+
+
 def _quoting() -> Column:
     """For a line with quotes: whether it ``turns`` into or out of a quoted value, and the fields that it ends."""
     line = _without_line_end()
@@ -137,6 +166,24 @@ def _continued_lines(lines: DataFrame, n_quoted: int) -> DataFrame:
     return records.select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_id"))
 
 
+def _whole_records(lines: DataFrame, continued: DataFrame, layout: StructType, staging: str) -> DataFrame:
+    """The stored lines, with those that are ``continued`` replaced by the records that they make up.
+
+    Sound lines are looked up only among the mimics: lines inside a quoted value that pass for records themselves.
+    """
+    sound, doubtful = lines.where("value IS NULL"), lines.where("value IS NOT NULL")
+    mimics, n_mimics = counted_checkpoint(continued.join(doubtful, "line_id", "left_anti"))
+    marked = lookup_join(doubtful, continued, "line_id", "left", spread_by=None)
+    if n_mimics:
+        sound = lookup_join(sound, mimics, "line_id", "left", spread_by=None)
+        marked = marked.unionByName(sound.where("first_line IS NOT NULL").withColumn("value", _respelled(layout)))
+        sound = sound.where("first_line IS NULL")
+    kept = ["file_no", "file_name", "line_no", "line_id", "value", "outcome", "fields"]
+    joined = _parse(_join_lines(marked.where("first_line IS NOT NULL")), layout).select(kept)
+    settled, _ = counted_table(marked.where("first_line IS NULL").select(kept).union(joined), staging, _COMPACT)
+    return sound.withColumn("outcome", F.lit(LOADED)).select(kept).union(settled)
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
     records = lines.groupBy("first_line", "file_no", "file_name", "form")

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -57,13 +57,15 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(rows.observe(observation, *counts(rows="true"))), observation.get["rows"]
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+def write_and_read(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, with any ``options`` for the writer, and return that table."""
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def counted_table(rows: DataFrame, folder: str, **conditions: Condition) -> tuple[DataFrame, dict[str, int]]:
+def counted_table(
+    rows: DataFrame, folder: str, options: Mapping[str, str] | None = None, **conditions: Condition
+) -> tuple[DataFrame, dict[str, int]]:
     """Write ``rows`` under ``folder``, counting in the same pass all ``rows`` and those of each condition.
 
     Loops use this rather than ``checkpoint``, which hands the optimizer's size estimate on from one join to
@@ -71,7 +73,7 @@ def counted_table(rows: DataFrame, folder: str, **conditions: Condition) -> tupl
     """
     observation = Observation()
     observed = rows.observe(observation, *counts(rows="true", **conditions))
-    return write_and_read(observed, f"{folder}/{uuid.uuid4().hex}"), observation.get
+    return write_and_read(observed, f"{folder}/{uuid.uuid4().hex}", options), observation.get
 
 
 @contextmanager

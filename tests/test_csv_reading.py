@@ -8,7 +8,7 @@ import pytest
 from epispark.plans.loading import constrained_table_load, load_sender_files
 from epispark.schemas import CASES, CONTACTS
 from epispark.session import session_settings
-from epispark.sources.csv_files import SOURCE_FILE, load_csv, open_csv, write_csv
+from epispark.sources.csv_files import LOAD_OUTCOME, SOURCE_FILE, load_csv, open_csv, write_csv
 from tests.comparison import assert_same_rows
 from tests.running import AT_SCALE
 from tests.tables import frame, write_tables
@@ -67,6 +67,19 @@ def test_every_damaged_line_is_set_aside_and_no_record_is_lost(spark, tmp_path,
     assert "'damaged': 5" in caplog.text
 
 
+def test_lines_that_pass_for_records_stay_as_written_inside_a_value(spark, tmp_path, file_size):
+    inside = ["007,x,1e1,C0,2024-01-02\r", "+8,, 2.50 , é ,2024-01-02T03:04:05+01:00", ",,,,", '9,"",1,C1,2024-01-02']
+    remark = "\n".join(["see", *inside, "above"])
+    record = f'1,y,old,"{remark}",2024-01-03'
+    lines = ["row_no,,age_years,case_id,received_at", record, '"2","z","5","B","2024-01-04"']
+    (tmp_path / "a.csv").write_text("sex,case_id,row_no\nF,A,0\n")
+    (tmp_path / "b.csv").write_text("\n".join(lines), newline="")
+    table = open_csv(spark, str(tmp_path), CASES.schema)
+    expected = [(0, "A", "loaded"), (1, remark.replace('""', '"'), "bad_number"), (2, "B", "loaded")]
+    assert_same_rows(table.rows(with_outcome=True).select("row_no", "case_id", LOAD_OUTCOME), expected)
+    assert_same_rows(table.quarantine(), [("b.csv", 2, "bad_number", record)])
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, out):
     (tmp_path / "large.csv").write_text("\n".join(["case_id,sex", *(f"C{n},M" for n in range(6_000))]))
     with session_settings(spark, SPLITTING):

@@ -1,14 +1,20 @@
 """How much jobs scan, shuffle and write, as Spark's event log records it."""
 
 import json
+import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
 
+from epispark.operators.skew import BROADCAST_BYTES_SETTING
 from epispark.plans.catalog import JOBS
-from tests.comparison import assert_matches_sql
+from epispark.plans.loading import load_sender_files
+from epispark.schemas import CASES
+from epispark.session import session_settings
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.running import AT_SCALE
 from tests.tables import START, case_line, write_tables
 
 
@@ -79,3 +85,17 @@ def test_cases_are_shuffled_once_for_cleaning_and_the_analytical_table(spark, tm
     with logged_events(spark, tmp_path / "events") as events:
         JOBS["analytical_dataset"](spark, folder)
     assert 2_000 <= task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < 2_100
+
+
+def test_sound_csv_lines_are_staged_once_and_not_shuffled(spark, tmp_path, out):
+    """The made-up remarks are random, so that no copy of them compresses to less than their 2 MB of noise."""
+    draw = random.Random(3)
+    sound = [f"C{n},{draw.randbytes(200).hex()}" for n in range(10_000)]
+    spanning = [f'S{n},"two\nlines"' for n in range(50)]
+    (tmp_path / CASES.csv_name).write_text("\n".join(["case_id,report_source", *sound, *spanning]))
+    only_headers_fit = AT_SCALE | {BROADCAST_BYTES_SETTING: "1000"}
+    with session_settings(spark, only_headers_fit), logged_events(spark, tmp_path / "events") as events:
+        outcomes = load_sender_files(spark, str(tmp_path), out)
+    assert_same_rows(outcomes, [("cases", CASES.csv_name, "loaded", 10_050)])
+    assert task_total(events, "Output Metrics", "Bytes Written") < 5_000_000
+    assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < 5_000
