@@ -60,8 +60,9 @@ def load_sender_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def load(feed: Feed) -> DataFrame:
         table = open_csv(spark, f"{data_dir}/{feed.csv_name}", feed.schema, staging)
-        output.table(feed.name, table.rows(numbered="row_no" in feed.schema.names, with_outcome=True))
-        output.section("quarantine").table(feed.name, table.quarantine())
+        rows = table.rows(numbered="row_no" in feed.schema.names, with_outcome=True)
+        output.table(feed.name, rows, compression="zstd")
+        output.section("quarantine").table(feed.name, table.quarantine(), compression="zstd")
         return labelled(table.outcomes(), table_name=feed.name)
 
     with temporary_folder(spark, "csv") as staging:

@@ -41,19 +41,24 @@ def read_records(spark: SparkSession, path: str, declared: StructType, staging:
     layout = _layout(headers, declared)
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in layout.names))
     forms = headers.select("file", F.struct("names", places.cast("array<int>").alias("places")).alias("form"))
-    lines = lookup_join(lines.withColumn("file", F.col("split.file_path")), forms, "file", spread_by="counter")
+    lines = lookup_join(_with_file(lines), forms, "file", spread_by="counter")
 
     quoted = _parse(lines.drop("file"), layout).withColumn("quoting", _quoting())
-    slim = quoted.withColumn("value", F.when(_needs_text(), F.col("value")))
+    slim = quoted.withColumn("value", F.when(_needs_text(), F.col("value"))).drop("form")
     stored, tally = counted_table(slim, staging, _COMPACT, quoted="quoting IS NOT NULL", turning="quoting.turns")
-    records = number_lines(stored)
+    records = number_lines(_with_file(stored))
     if tally["turning"] > 1:
-        records = _whole_records(records, checkpoint(_continued_lines(records, tally["quoted"])), layout, staging)
+        continued = checkpoint(_continued_lines(records, tally["quoted"]))
+        records = _whole_records(records, continued, forms, layout, staging)
     raw_line = F.when(F.col("outcome") != LOADED, _without_line_end())
     position = named(row_no=F.col("line_id") - F.col("file_no"), raw_line=raw_line)
     return records.where("line_no > 1").select("file_name", "line_no", *position, "outcome", "fields")
 
 
+def _with_file(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("file", F.col("split.file_path"))
+
+
 def _without_line_end() -> Column:
     return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
 
@@ -138,6 +143,7 @@ def _quoting() -> Column:
         turns=F.regexp_count(line, F.lit('"')) % 2 == 1,
         as_first=fields_ended(line),
         as_later=fields_ended(F.concat(F.lit('"'), line)),
+        width=F.size("form.names"),
     )
     return F.when(F.col("value").contains('"'), F.struct(*summary))
 
@@ -148,8 +154,7 @@ def _continued_lines(lines: DataFrame, n_quoted: int) -> DataFrame:
     Such a record runs from one line that turns to the next, is well quoted throughout and has the header's
     number of fields. Where a line could end one and start another, the earlier record wins.
     """
-    width = F.size("form.names").alias("width")
-    quoted = lines.where("quoting IS NOT NULL").select("file_no", "line_id", "quoting.*", width)
+    quoted = lines.where("quoting IS NOT NULL").select("file_no", "line_id", "quoting.*")
     hot = find_hot_keys(quoted, ["file_no"], n_quoted)
     counted = running_totals(quoted, ["file_no"], ["line_id"], {"turn": indicator("turns")}, hot)
     continuing = {"span": F.col("turn") - indicator("turns"), "ended": "as_later", "applies": F.lit(True)}
@@ -166,7 +171,9 @@ def _continued_lines(lines: DataFrame, n_quoted: int) -> DataFrame:
     return records.select("first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_id"))
 
 
-def _whole_records(lines: DataFrame, continued: DataFrame, layout: StructType, staging: str) -> DataFrame:
+def _whole_records(
+    lines: DataFrame, continued: DataFrame, forms: DataFrame, layout: StructType, staging: str
+) -> DataFrame:
     """The stored lines, with those that are ``continued`` replaced by the records that they make up.
 
     Sound lines are looked up only among the mimics: lines inside a quoted value that pass for records themselves.
@@ -176,16 +183,18 @@ def _whole_records(lines: DataFrame, continued: DataFrame, layout: StructType, s
     marked = lookup_join(doubtful, continued, "line_id", "left", spread_by=None)
     if n_mimics:
         sound = lookup_join(sound, mimics, "line_id", "left", spread_by=None)
-        marked = marked.unionByName(sound.where("first_line IS NOT NULL").withColumn("value", _respelled(layout)))
+        inside = lookup_join(sound.where("first_line IS NOT NULL"), forms, "file", spread_by="line_id")
+        marked = marked.unionByName(inside.withColumn("value", _respelled(layout)).drop("form"))
         sound = sound.where("first_line IS NULL")
     kept = ["file_no", "file_name", "line_no", "line_id", "value", "outcome", "fields"]
-    joined = _parse(_join_lines(marked.where("first_line IS NOT NULL")), layout).select(kept)
+    whole = _join_lines(marked.where("first_line IS NOT NULL"))
+    joined = _parse(lookup_join(whole, forms, "file", spread_by="line_id"), layout).select(kept)
     settled, _ = counted_table(marked.where("first_line IS NULL").select(kept).union(joined), staging, _COMPACT)
     return sound.withColumn("outcome", F.lit(LOADED)).select(kept).union(settled)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
-    records = lines.groupBy("first_line", "file_no", "file_name", "form")
+    records = lines.groupBy("first_line", "file_no", "file_name", "file")
     joined = records.agg(*named(line_no=F.min("line_no"), value=F.array_join(in_order, "\n")))
     return joined.withColumnRenamed("first_line", "line_id")

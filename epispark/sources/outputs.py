@@ -50,10 +50,12 @@ class OutputFolder:
         """A subfolder for a group of outputs."""
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
-    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> DataFrame:
         """Write a Parquet table and return it, so that later steps read it instead of recomputing it."""
         with self.new_edition(name) as path:
-            rows.write.partitionBy(*partition_by).parquet(path)
+            rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
         stored = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
         return stored.select(*map(column, rows.columns)) if partition_by else stored
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from epispark.operators.skew import BROADCAST_BYTES_SETTING
@@ -13,6 +14,7 @@ from epispark.plans.catalog import JOBS
 from epispark.plans.loading import load_sender_files
 from epispark.schemas import CASES
 from epispark.session import session_settings
+from epispark.sources.csv_files import load_csv
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.running import AT_SCALE
 from tests.tables import START, case_line, write_tables
@@ -99,3 +101,11 @@ def test_sound_csv_lines_are_staged_once_and_not_shuffled(spark, tmp_path, out):
     assert_same_rows(outcomes, [("cases", CASES.csv_name, "loaded", 10_050)])
     assert task_total(events, "Output Metrics", "Bytes Written") < 5_000_000
     assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < 5_000
+
+
+def test_staged_csv_lines_do_not_repeat_their_header(spark, tmp_path, out):
+    lines = [",".join(CASES.fields), *(case_line(case_id=f"C{n}") for n in range(100))]
+    (tmp_path / "north.csv").write_text("\n".join(lines))
+    assert load_csv(spark, str(tmp_path / "north.csv"), CASES.schema, out).count() == 100
+    staged = pq.read_table(out).to_pylist()
+    assert len(staged) == 101 and sum("'case_id', 'disease_code'" in str(line) for line in staged) == 1
