@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from epispark.definitions import CRITICAL_CASE_CODES, VALID_CODES
 from epispark.functions.columns import any_of, column, first_match, outside
-from epispark.operators.keys import by_key, join_on_id, keep_first, null_safe_join
+from epispark.operators.keys import by_key, group_for_join, join_on_id, keep_first, null_safe_join
 from epispark.operators.shapes import count_conditions
-from epispark.operators.skew import HotKeys, salted_join
+from epispark.operators.skew import HotKeys, KeyBits, salted_join
 from epispark.schemas import CASES, CONTACTS, JURISDICTIONS, LAB_RESULTS, Feed
 
 LOADED = "loaded"
@@ -89,16 +89,52 @@ def without(rows: DataFrame, settled: DataFrame, identity: Sequence[str]) -> Dat
     return null_safe_join(rows, settled.select(*identity), identity, "left_anti")
 
 
+def doubtful_keys(raw: DataFrame, table: DeclaredTable, loaded: DataFrame, parents: DataFrame | None) -> list[KeyBits]:
+    """The ids that are repeated or already ``loaded``, and the missing parents, found from the keys alone."""
+    sound = raw.where(table.first_violation().isNull())
+    record_id = table.feed.id_column
+    ids = sound.select(record_id).union(loaded.select(record_id))
+    doubts = [KeyBits.of(record_id, ids.groupBy(F.xxhash64(record_id).alias("hash")).count().where("count > 1"))]
+    if table.parent:
+        key = table.parent.id_column
+        missing = join_on_id(group_for_join(sound, key).count(), parents.select(key), key, how="left_anti")
+        doubts.append(KeyBits.of(key, missing.select(F.xxhash64(key).alias("hash"))))
+    return doubts
+
+
+def rejectable(raw: DataFrame, table: DeclaredTable, doubts: Sequence[KeyBits]) -> DataFrame:
+    """The rows that break a constraint on their own or may hold one of the ``doubtful_keys``. All others load."""
+    return _with_doubt(raw, doubts).where(F.col("_doubt") | table.first_violation().isNotNull()).drop("_doubt")
+
+
 def admissible(
-    raw: DataFrame, table: DeclaredTable, loaded: DataFrame, parents: DataFrame | None, hot: HotKeys | None = None
+    raw: DataFrame,
+    table: DeclaredTable,
+    loaded: DataFrame,
+    parents: DataFrame | None,
+    hot: HotKeys | None = None,
+    doubts: Sequence[KeyBits] | None = None,
 ) -> DataFrame:
-    """The rows that can join those already ``loaded``: of each new id, the first that breaks no constraint."""
-    sound = raw.where(table.first_violation().isNull())
+    """The rows that can join those already ``loaded``: of each new id, the first that breaks no constraint.
+
+    Only rows that may hold one of the ``doubtful_keys`` are shuffled, to be judged exactly. Without ``doubts``
+    those keys are searched for first.
+    """
+    doubts = doubtful_keys(raw, table, loaded, parents) if doubts is None else doubts
+    sound = _with_doubt(raw.where(table.first_violation().isNull()), doubts)
+    clear, doubtful = (sound.where(condition).drop("_doubt") for condition in ("NOT _doubt", "_doubt"))
     if table.parent:
         key = table.parent.id_column
-        sound = salted_join(sound, parents.select(key), key, "left_semi", spread_by="row_no", hot=hot)
+        doubtful = salted_join(doubtful, parents.select(key), key, "left_semi", spread_by="row_no", hot=hot)
     record_id = table.feed.id_column
-    return join_on_id(keep_first(sound, [record_id]), loaded, record_id, how="left_anti")
+    return clear.unionByName(join_on_id(keep_first(doubtful, [record_id]), loaded, record_id, how="left_anti"))
+
+
+def _with_doubt(rows: DataFrame, doubts: Sequence[KeyBits]) -> DataFrame:
+    rows = rows.withColumn("_doubt", F.lit(False))
+    for keys in doubts:
+        rows = keys.mark(rows, "_marked").withColumn("_doubt", F.expr("_doubt OR _marked")).drop("_marked")
+    return rows
 
 
 def explain_rejections(

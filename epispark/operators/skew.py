@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from epispark.functions.columns import ColumnOrName, named
 from epispark.operators.keys import by_key, join_on_id, null_safe_join
 from epispark.session import shuffle_width
-from epispark.sources.workspace import checkpoint
+from epispark.sources.workspace import checkpoint, counted_checkpoint
 
 HOT_KEY_ROWS_SETTING = "spark.epispark.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.epispark.broadcastBytes"
@@ -31,6 +31,8 @@ _PROBE_ROWS_PER_HOT_KEY = 100
 # Pieces land in tasks by hash, so it takes several per task to keep the tasks evenly busy.
 _PIECES_PER_TASK = 4
 _MAX_PIECES = 20_000
+# With this many keys to a word of 64 bits, and three bits to a key, about one other key in a hundred passes for one.
+_KEYS_PER_WORD = 4
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -161,6 +163,34 @@ def possible_partners(rows: DataFrame, others: DataFrame, key: str, n_others: in
     return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
+@dataclass(frozen=True)
+class KeyBits:
+    """Some values of ``key`` as a set of hash bits, which never exceeds the broadcast limit."""
+
+    key: str
+    n_words: int
+    words: DataFrame
+
+    @classmethod
+    def of(cls, key: str, hashes: DataFrame) -> "KeyBits":
+        """Compute the set now, from the ``xxhash64`` of its values in the column ``hash``."""
+        hashes, n_keys = counted_checkpoint(hashes.select("hash"))
+        n_words = max(1, min(n_keys // _KEYS_PER_WORD, _setting(hashes, BROADCAST_BYTES_SETTING) // 16))
+        word, bits = _word_and_bits("hash", n_words)
+        return cls(key, n_words, checkpoint(hashes.groupBy(word).agg(F.bit_or(bits).alias("_bits"))))
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, true for all rows whose key is in the set and for a few more, without shuffling ``rows``."""
+        word, bits = _word_and_bits(f"xxhash64(`{self.key}`)", self.n_words)
+        probed = rows.select("*", word).join(F.broadcast(self.words), "_word", "left")
+        return probed.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def _word_and_bits(hashed: str, n_words: int) -> tuple[Column, Column]:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    return F.expr(f"pmod(shiftright({hashed}, 18), {n_words:d})").alias("_word"), F.expr(bits)
+
+
 def with_group_values(
     rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

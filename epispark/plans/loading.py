@@ -10,7 +10,7 @@ from epispark.operators.cleaning import add_epi_week
 from epispark.operators.completeness import column_profile
 from epispark.operators.constraints import DECLARED_TABLES, DeclaredTable
 from epispark.operators.shapes import labelled, union_all
-from epispark.operators.skew import find_hot_keys
+from epispark.operators.skew import KeyBits, find_hot_keys
 from epispark.schemas import CASE_FILE_LINES, CASES, CORE_FEEDS, Feed
 from epispark.session import map_together, run_together
 from epispark.sources.batch_tables import BatchTable
@@ -121,19 +121,24 @@ class _TableLoad:
         self.hot = find_hot_keys(raw, [table.parent.id_column]) if table.parent else None
         self.loaded = BatchTable(spark, f"{folder}/{feed.name}", add_epi_week(self.raw).schema)
         self.rejected = BatchTable(spark, f"{folder}/rejected/{feed.name}", labelled(self.raw, outcome="").schema)
+        self.doubts: list[KeyBits] | None = None
 
     def admit(self, parents: DataFrame | None) -> None:
-        rows = constraints.admissible(self._unsettled(), self.table, self.loaded.read(), parents, self.hot)
+        unsettled, loaded = self._unsettled(self.raw), self.loaded.read()
+        self.doubts = constraints.doubtful_keys(unsettled, self.table, loaded, parents)
+        rows = constraints.admissible(unsettled, self.table, loaded, parents, self.hot, self.doubts)
         self.loaded.append(self.loaded.next_batch(), add_epi_week(rows))
 
     def reject(self, parents: DataFrame) -> None:
-        rows = constraints.explain_rejections(self._unsettled(), self.table, parents, self.hot)
+        """Store the rows that ``admit`` has left over."""
+        left_over = self._unsettled(constraints.rejectable(self.raw, self.table, self.doubts))
+        rows = constraints.explain_rejections(left_over, self.table, parents, self.hot)
         self.rejected.append(self.rejected.next_batch(), rows)
 
     def outcomes(self) -> DataFrame:
         stored = (labelled(self.loaded.read(), outcome=constraints.LOADED), self.rejected.read())
         return union_all(rows.select("outcome") for rows in stored).groupBy("outcome").agg(row_count("row_count"))
 
-    def _unsettled(self) -> DataFrame:
+    def _unsettled(self, rows: DataFrame) -> DataFrame:
         settled = self.loaded.read().unionByName(self.rejected.read(), allowMissingColumns=True)
-        return constraints.without(self.raw, settled, self.identity)
+        return constraints.without(rows, settled, self.identity)

@@ -9,9 +9,10 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from epispark.operators.constraints import DECLARED_TABLES
 from epispark.operators.skew import BROADCAST_BYTES_SETTING
 from epispark.plans.catalog import JOBS
-from epispark.plans.loading import load_sender_files
+from epispark.plans.loading import constrained_table_load, load_sender_files
 from epispark.schemas import CASES
 from epispark.session import session_settings
 from epispark.sources.csv_files import load_csv
@@ -109,3 +110,29 @@ def test_staged_csv_lines_do_not_repeat_their_header(spark, tmp_path, out):
     assert load_csv(spark, str(tmp_path / "north.csv"), CASES.schema, out).count() == 100
     staged = pq.read_table(out).to_pylist()
     assert len(staged) == 101 and sum("'case_id', 'disease_code'" in str(line) for line in staged) == 1
+
+
+def test_a_constrained_load_shuffles_only_the_rows_whose_keys_are_in_doubt(spark, tmp_path, out):
+    """The made-up texts are random, so that each table holds 1 MB of noise that no shuffle can compress."""
+
+    def feeds(name: str, size: int) -> str:
+        draw = random.Random(5)
+        tables = {}
+        for table in DECLARED_TABLES[:3]:
+            sound = dict.fromkeys(table.not_null, "x") | {"case_status": "Suspect", "result": "Positive"}
+            tables[table.feed.name] = [
+                sound
+                | dict.fromkeys(["data_source", "lab_name", "contact_status"], draw.randbytes(500).hex())
+                | {"case_id": f"ID-{n + 1}", table.feed.id_column: f"ID-{n if n % 100 else n - 1}"}
+                | ({table.not_null[-1]: None} if n % 150 == 1 else {})
+                for n in range(size)
+            ]
+        return write_tables(tmp_path / name, **tables)
+
+    first, grown = feeds("first", 2_000), feeds("grown", 2_400)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with logged_events(spark, tmp_path / "events") as events:
+            outcomes = constrained_table_load(spark, first, out)
+        assert_matches_sql(outcomes, "constrained_table_load", first)
+        assert_matches_sql(constrained_table_load(spark, grown, out), "constrained_table_load", grown)
+    assert task_total(events, "Shuffle Write Metrics", "Shuffle Bytes Written") < 1_500_000
