@@ -24,7 +24,13 @@ LOADED, BAD_NUMBER, DAMAGED, REPEATED_HEADER, EMPTY = "loaded", "bad_number", "d
 _BYTE_ORDER_MARK = "\ufeff"
 _MAX_COLUMNS = 2_000
 # Version 2 of Parquet stores line counters, ids and times as differences from the row before.
-_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Stored lines are always read in full, so statistics for skipping them would only cost time.
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 def read_records(spark: SparkSession, path: str, declared: StructType, staging: str) -> DataFrame:
@@ -40,25 +46,24 @@ def read_records(spark: SparkSession, path: str, declared: StructType, staging:
     headers = checkpoint(_headers(lines))
     layout = _layout(headers, declared)
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in layout.names))
-    forms = headers.select("file", F.struct("names", places.cast("array<int>").alias("places")).alias("form"))
-    lines = lookup_join(_with_file(lines), forms, "file", spread_by="counter")
+    form = named(names="names", places=places.cast("array<int>"), has_blanks=F.array_contains("names", ""))
+    forms = headers.select("path", "file", F.struct(*form).alias("form"))
+    lines = lookup_join(lines.withColumn("path", F.col("split.file_path")), forms, "path", spread_by="counter")
+    lines = lines.select("value", "form", "counter", *named(split=F.col("split").withField("file_path", F.col("file"))))
 
-    quoted = _parse(lines.drop("file"), layout).withColumn("quoting", _quoting())
-    slim = quoted.withColumn("value", F.when(_needs_text(), F.col("value"))).drop("form")
+    parsed = _parse(lines, layout)
+    slim = parsed.withColumn("value", F.when(_needs_text(), F.col("value")))
     stored, tally = counted_table(slim, staging, _COMPACT, quoted="quoting IS NOT NULL", turning="quoting.turns")
-    records = number_lines(_with_file(stored))
+    records = number_lines(stored.withColumn("file", F.col("split.file_path")))
     if tally["turning"] > 1:
         continued = checkpoint(_continued_lines(records, tally["quoted"]))
-        records = _whole_records(records, continued, forms, layout, staging)
+        records = _whole_records(records, continued, forms.drop("path"), layout, staging)
+    records = lookup_join(records, headers.select("file", "file_name"), "file", spread_by="line_id")
     raw_line = F.when(F.col("outcome") != LOADED, _without_line_end())
     position = named(row_no=F.col("line_id") - F.col("file_no"), raw_line=raw_line)
     return records.where("line_no > 1").select("file_name", "line_no", *position, "outcome", "fields")
 
 
-def _with_file(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("file", F.col("split.file_path"))
-
-
 def _without_line_end() -> Column:
     return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
 
@@ -68,10 +73,14 @@ def _names() -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's column names. Collecting makes Spark group by hash; for ``min_by`` alone it sorts all lines."""
-    starts = lines.where("split.file_block_start = 0").groupBy(F.col("split.file_path").alias("file"))
+    """Each file's column names, and a number ``file`` that rises with its ``path`` and stands for it in stored lines.
+
+    Collecting makes Spark group by hash; for ``min_by`` alone it sorts all lines.
+    """
+    starts = lines.where("split.file_block_start = 0").groupBy(F.col("split.file_path").alias("path"))
     firsts = starts.agg(*named(value=F.min_by("value", "counter"), file_name=F.collect_set("file_name")[0]))
-    return firsts.select("file", "file_name", _names().alias("names"))
+    numbered = named(file=F.monotonically_increasing_id(), names=_names())
+    return firsts.orderBy("path").select("path", "file_name", *numbered)
 
 
 def _layout(headers: DataFrame, declared: StructType) -> StructType:
@@ -79,44 +88,55 @@ def _layout(headers: DataFrame, declared: StructType) -> StructType:
     names = F.array_remove("names", "")
     is_known = F.arrays_overlap(names, F.lit(declared.names)) if declared.names else F.size(names) > 0
     is_header = F.coalesce(is_known & (names == F.array_distinct(names)), F.lit(False))
-    uses = headers.select("file", is_header.alias("is_header"), F.posexplode_outer(names).alias("place", "name"))
-    firsts = uses.groupBy("name").agg(F.min(F.struct("is_header", "file", "place")).alias("first"))
+    uses = headers.select("path", is_header.alias("is_header"), F.posexplode_outer(names).alias("place", "name"))
+    firsts = uses.groupBy("name").agg(F.min(F.struct("is_header", "path", "place")).alias("first"))
     columns = firsts.orderBy("first").take(_MAX_COLUMNS + 1)
     if not columns:
         raise ValueError("table has no rows, not even a header")
     if not columns[0].first.is_header:
-        raise ValueError(f"{columns[0].first.file} does not start with a header of distinct, known columns")
+        raise ValueError(f"{columns[0].first.path} does not start with a header of distinct, known columns")
     if len(columns) > _MAX_COLUMNS:
         raise ValueError(f"the headers name more than {_MAX_COLUMNS} columns")
     return StructType([declared[name] if name in declared.names else StructField(name, TEXT) for name, _ in columns])
 
 
 def _parse(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Add the ``fields``, ``spelling`` and ``outcome`` of each ``value``, taken as a whole record."""
-    texts = {field.name: F.expr(f"nullif(get(texts, form.places[{n}]), '')") for n, field in enumerate(layout)}
+    """Add the ``quoting``, ``fields``, ``spelling`` and ``outcome`` of each ``value``, taken as a whole record.
+
+    Each step copies the row, and the ``form`` is larger than most lines, so the first step takes what is needed of it.
+    """
+    texts = {field.name: F.expr(f"nullif(get(texts, get(places, {n})), '')") for n, field in enumerate(layout)}
     values = {field.name: typed_value(texts[field.name], field.dataType) for field in layout}
-    typed = [field.name for field in layout if field.dataType != TEXT]
-    unreadable = {name: texts[name].isNotNull() & F.col("fields")[name].isNull() for name in typed}
+    typed = {field.name: F.col(f"spelling.field_{n}") for n, field in enumerate(layout) if field.dataType != TEXT}
+    unreadable = {name: text.isNotNull() & F.col("fields")[name].isNull() for name, text in typed.items()}
     outcomes = {
         EMPTY: r"value IN ('', '\r')",
-        REPEATED_HEADER: F.expr("contains(value, form.names[0])") & (_names() == F.col("form.names")),
-        DAMAGED: F.expr("array_size(texts) IS DISTINCT FROM size(form.names)")
+        REPEATED_HEADER: "is_header",
+        DAMAGED: F.expr("n_texts IS DISTINCT FROM width")
         | any_of(unreadable[name] for name in typed if name in DELIVERY_COLUMNS),
         BAD_NUMBER: any_of(unreadable.values()),
     }
+    cut = {
+        "texts": record_fields("line"),
+        "is_header": F.expr("contains(value, form.names[0])") & (_names() == F.col("form.names")),
+        "width": F.size("form.names"),
+        "places": F.col("form.places"),
+        "names_with_blanks": F.when(F.col("form.has_blanks"), F.col("form.names")),
+    }
+    picked = {"fields": F.struct(*named(**values)), "spelling": _spelling(texts, layout)}
     return (
-        lines.withColumn("texts", record_fields(_without_line_end()))
-        .withColumns({"fields": F.struct(*named(**values)), "spelling": _spelling(texts, layout)})
+        lines.withColumn("line", _without_line_end())
+        .withColumns(cut | {"quoting": _quoting()})
+        .withColumns(picked | {"n_texts": F.array_size("texts")})
         .withColumn("outcome", first_match(outcomes, LOADED))
-        .drop("texts")
+        .drop("form", "line", "n_texts", *cut)
     )
 
 
 def _spelling(texts: Mapping[str, Column], layout: StructType) -> Column:
     """What the fields do not tell of a line: how typed values were written, unnamed columns, and its line end."""
     typed = {f"field_{n}": texts[field.name] for n, field in enumerate(layout) if field.dataType != TEXT}
-    blanks = F.zip_with("form.names", "texts", lambda name, text: F.when(name == "", text))
-    unnamed = F.when(F.array_contains("form.names", ""), blanks)
+    unnamed = F.zip_with("names_with_blanks", "texts", lambda name, text: F.when(name == "", text))
     return F.struct(*named(**typed, unnamed=unnamed, crlf=F.col("value").endswith("\r")))
 
 
@@ -177,6 +197,7 @@ def _whole_records(
     """The stored lines, with those that are ``continued`` replaced by the records that they make up.
 
     Sound lines are looked up only among the mimics: lines inside a quoted value that pass for records themselves.
+    The others are parsed again from their text, because picking out their fields would decode those of all lines.
     """
     sound, doubtful = lines.where("value IS NULL"), lines.where("value IS NOT NULL")
     mimics, n_mimics = counted_checkpoint(continued.join(doubtful, "line_id", "left_anti"))
@@ -186,15 +207,16 @@ def _whole_records(
         inside = lookup_join(sound.where("first_line IS NOT NULL"), forms, "file", spread_by="line_id")
         marked = marked.unionByName(inside.withColumn("value", _respelled(layout)).drop("form"))
         sound = sound.where("first_line IS NULL")
-    kept = ["file_no", "file_name", "line_no", "line_id", "value", "outcome", "fields"]
-    whole = _join_lines(marked.where("first_line IS NOT NULL"))
-    joined = _parse(lookup_join(whole, forms, "file", spread_by="line_id"), layout).select(kept)
-    settled, _ = counted_table(marked.where("first_line IS NULL").select(kept).union(joined), staging, _COMPACT)
+    joined = _join_lines(marked.where("first_line IS NOT NULL"))
+    whole = marked.where("first_line IS NULL").select(joined.columns).union(joined)
+    kept = ["file", "file_no", "line_no", "line_id", "value", "outcome", "fields"]
+    parsed = _parse(lookup_join(whole, forms, "file", spread_by="line_id"), layout)
+    settled, _ = counted_table(parsed.select(kept), staging, _COMPACT)
     return sound.withColumn("outcome", F.lit(LOADED)).select(kept).union(settled)
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
-    records = lines.groupBy("first_line", "file_no", "file_name", "file")
+    records = lines.groupBy("first_line", "file_no", "file")
     joined = records.agg(*named(line_no=F.min("line_no"), value=F.array_join(in_order, "\n")))
     return joined.withColumnRenamed("first_line", "line_id")

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -12,7 +13,7 @@ import pytest
 from epispark.operators.constraints import DECLARED_TABLES
 from epispark.operators.skew import BROADCAST_BYTES_SETTING
 from epispark.plans.catalog import JOBS
-from epispark.plans.loading import constrained_table_load, load_sender_files
+from epispark.plans.loading import constrained_table_load, load_sender_files, profile_raw_files
 from epispark.schemas import CASES
 from epispark.session import session_settings
 from epispark.sources.csv_files import load_csv
@@ -136,3 +137,16 @@ def test_a_constrained_load_shuffles_only_the_rows_whose_keys_are_in_doubt(spark
         assert_matches_sql(outcomes, "constrained_table_load", first)
         assert_matches_sql(constrained_table_load(spark, grown, out), "constrained_table_load", grown)
     assert task_total(events, "Shuffle Write Metrics", "Shuffle Bytes Written") < 1_500_000
+
+
+def test_profiling_decodes_the_fields_of_staged_lines_once_and_no_file_paths(spark, tmp_path):
+    lines = ["case_id,report_source", *(f"C{n},x" for n in range(10)), 'S1,"two\nlines"']
+    (tmp_path / CASES.csv_name).write_text("\n".join(lines))
+    with logged_events(spark, tmp_path / "events") as events:
+        profile = profile_raw_files(spark, str(tmp_path))
+    expected = [("case_id", 11, 22), ("report_source", 11, 19), ("row_no", 11, None)]
+    assert_same_rows(profile.select("column_name", "row_count", "total_chars"), expected)
+    plans = (event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart"))
+    scans = re.findall("ReadSchema: (.*)", "".join(plans))
+    assert sum("counter:" in scan and "report_source:" in scan for scan in scans) == 1
+    assert not any("file_path:string" in scan or "file_name:" in scan for scan in scans)
